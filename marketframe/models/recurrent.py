@@ -1,0 +1,194 @@
+"""Training LSTM forecasters across the cluster by parameter averaging (McDonald, Hall and Mann, 2010).
+
+The samples are dealt into shards once and checkpointed. In each epoch every task streams its shard through Adam
+in mini-batches, starting from the shared weights, and Spark averages what the tasks arrive at. Only the averaged
+weights are collected, and a lost task is simply run again.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
+
+from marketframe.functions.arrays import class_index
+from marketframe.market import DIRECTIONS
+from marketframe.models import lstm
+from marketframe.models.base import SEQUENCE_COLUMNS, Fit, Trial, Weights, sequence_tensor
+from marketframe.models.lstm import Architecture
+from marketframe.operators.classification import cross_entropy
+from marketframe.operators.model_selection import PATIENCE
+from marketframe.operators.partitioning import task_count
+from marketframe.operators.splits import TRAIN, VALIDATION, in_split
+from marketframe.storage.scratch import checkpointed
+
+# Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
+_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
+
+# Gradients longer than this are shortened, which keeps a long sequence from blowing up a step.
+_MAX_GRADIENT_NORM = 5.0
+
+# The tasks' results are averaged in slices of this many numbers, so that no one task receives them all.
+_SLICE = 4096
+
+_SCORING_BATCH = 64
+
+
+class Optimizer:
+    """Weights with Adam's two moments and step count, as one ``state`` vector that can be averaged."""
+
+    def __init__(self, weights: Weights, state: np.ndarray | None = None):
+        size = sum(array.size for array in weights.values())
+        if state is None:
+            state = np.concatenate([*(array.ravel() for array in weights.values()), np.zeros(2 * size + 1)])
+        self.state = state.astype(np.float32)
+        self._values, self._mean, self._square = self.state[:-1].reshape(3, size)
+        parts = np.split(self._values, np.cumsum([array.size for array in weights.values()])[:-1])
+        self.weights = {name: part.reshape(array.shape) for (name, array), part in zip(weights.items(), parts)}
+
+    def step(self, gradients: Weights, learning_rate: float) -> None:
+        gradient = np.concatenate([gradients[name].ravel() for name in self.weights])
+        gradient *= _MAX_GRADIENT_NORM / max(_MAX_GRADIENT_NORM, float(np.linalg.norm(gradient)))
+        self.state[-1] += 1
+        self._mean += (1 - _BETA_1) * (gradient - self._mean)
+        self._square += (1 - _BETA_2) * (gradient**2 - self._square)
+        steps = float(self.state[-1])
+        unbiased_rate = learning_rate * math.sqrt(1 - _BETA_2**steps) / (1 - _BETA_1**steps)
+        self._values -= unbiased_rate * self._mean / (np.sqrt(self._square) + _EPSILON)
+
+
+@dataclass(frozen=True)
+class RecurrentModel:
+    """A trained network."""
+
+    kind: ClassVar[str] = "lstm"
+    weights: Weights
+
+    def predict(self, samples: DataFrame) -> DataFrame:
+        weights, has_classes = self.weights, len(self.weights["head_bias"]) > 1
+        kept = [name for name in samples.columns if name not in SEQUENCE_COLUMNS]
+        schema = StructType([samples.schema[name] for name in kept]).add("prediction", DoubleType())
+        if has_classes:
+            schema.add("probabilities", ArrayType(DoubleType()))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _SCORING_BATCH):
+                    some = batch.slice(start, _SCORING_BATCH)
+                    price, probabilities = lstm.predict(weights, sequence_tensor(some, np.float32))
+                    scored = some.select(kept).append_column("prediction", pa.array(price))
+                    if has_classes:
+                        scored = scored.append_column("probabilities", pa.array(list(probabilities)))
+                    yield scored
+
+        return samples.mapInArrow(score, schema)
+
+
+@dataclass(frozen=True)
+class RecurrentLearner:
+    """How to train a network.
+
+    With ``patience``, training stops after that many epochs without a better validation loss and keeps the best
+    weights. With ``plateau``, the learning rate halves each time that many such epochs have passed.
+    """
+
+    architecture: Architecture
+    epochs: int = 50
+    batch_size: int = 32
+    learning_rate: float = 0.001
+    patience: int | None = None
+    plateau: int | None = None
+    least_learning_rate: float = 0.0001
+    seed: int = 0
+
+    def fit(self, samples: DataFrame) -> Fit:
+        shards = self._deal(samples)
+        first = shards.filter(in_split(TRAIN)).select(F.size(F.col("steps")[0])).first()
+        if first is None:
+            return Fit.untrained(shards)
+        optimizer = Optimizer(lstm.initial_weights(self.architecture, first[0], self.seed))
+        trials, rate = [], self.learning_rate
+        best_loss, best_epoch, best_weights = math.inf, 0, optimizer.weights
+        for epoch in range(1, self.epochs + 1):
+            optimizer, loss = self._run_epoch(shards, optimizer, rate, epoch)
+            val_loss = self._validation_loss(shards, optimizer.weights)
+            trials.append(Trial(epoch, rate, loss, val_loss))
+            if val_loss is None or val_loss < best_loss:
+                best_loss, best_epoch, best_weights = val_loss, epoch, optimizer.weights
+            elif epoch - best_epoch == self.patience:
+                break
+            elif self.plateau and (epoch - best_epoch) % self.plateau == 0:
+                rate = max(rate / 2, self.least_learning_rate)
+        kept, weights = (best_epoch, best_weights) if self.patience else (len(trials), optimizer.weights)
+        model = RecurrentModel(weights)
+        return Fit(model, model.predict(shards), trials, kept)
+
+    def _deal(self, samples: DataFrame) -> DataFrame:
+        """Mix symbols and dates by a hash, into as many shards as can each fill a batch."""
+        batches = math.ceil(samples.filter(in_split(TRAIN)).count() / self.batch_size)
+        shard_count = max(1, min(batches, task_count(samples.sparkSession)))
+        lot = F.xxhash64(*(name for name in ("symbol", "target_date", "target_ts") if name in samples.columns))
+        return checkpointed(samples.repartition(shard_count, lot).sortWithinPartitions(lot))
+
+    def _run_epoch(self, shards: DataFrame, start: Optimizer, rate: float, epoch: int) -> tuple[Optimizer, float]:
+        architecture, batch_size, seed = self.architecture, self.batch_size, self.seed
+        weights, state = start.weights, start.state
+
+        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            optimizer, seen, total_loss = Optimizer(weights, state), 0, 0.0
+            for batch in batches:
+                random = np.random.default_rng([seed, epoch, batch["shard"][0].as_py(), seen])
+                for chosen in np.array_split(random.permutation(len(batch)), math.ceil(len(batch) / batch_size)):
+                    some = batch.take(chosen)
+                    x, y = sequence_tensor(some, np.float32), some["y_scaled"].to_numpy()
+                    labels = some["label"].to_numpy() if architecture.classes else None
+                    loss, gradients = lstm.loss_and_gradients(optimizer.weights, architecture, x, y, labels, random)
+                    optimizer.step(gradients, rate)
+                    seen, total_loss = seen + len(some), total_loss + loss * len(some)
+            if seen:
+                yield _in_slices(np.append(optimizer.state, np.float32(total_loss / seen)), seen)
+
+        columns = [name for name in shards.columns if name in (*SEQUENCE_COLUMNS, "y_scaled")]
+        if architecture.classes:
+            columns.append(class_index(F.col("direction"), DIRECTIONS).alias("label"))
+        train = shards.filter(in_split(TRAIN)).select(*columns, F.spark_partition_id().alias("shard"))
+        averaged = _average(train.mapInArrow(train_shard, "slice int, samples bigint, values array<float>"))
+        return Optimizer(weights, averaged[:-1]), float(averaged[-1])
+
+    def _validation_loss(self, shards: DataFrame, weights: Weights) -> float | None:
+        loss = F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)
+        if self.architecture.classes:
+            loss += cross_entropy(F.col("probabilities"), class_index(F.col("direction"), DIRECTIONS))
+        return RecurrentModel(weights).predict(shards.filter(in_split(VALIDATION))).agg(loss).first()[0]
+
+
+def _in_slices(vector: np.ndarray, samples: int) -> pa.RecordBatch:
+    starts = np.arange(0, len(vector), _SLICE, dtype=np.int32)
+    values = pa.ListArray.from_arrays(np.append(starts, np.int32(len(vector))), vector)
+    return pa.record_batch({"slice": starts, "samples": np.full(len(starts), samples), "values": values})
+
+
+def _average(slices: DataFrame) -> np.ndarray:
+    """The tasks' vectors averaged by their numbers of samples."""
+
+    def mean(copies: pa.Table) -> pa.Table:
+        values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
+        averaged = np.average(values.astype(np.float64), axis=0, weights=copies["samples"].to_numpy())
+        return pa.table({"slice": copies["slice"][:1], "values": [averaged.astype(np.float32)]})
+
+    averaged = slices.groupBy("slice").applyInArrow(mean, "slice int, values array<float>").toArrow()
+    return averaged.sort_by("slice")["values"].combine_chunks().flatten().to_numpy()
+
+
+# The four forecasters: their layers, dropout and training schedules.
+NETWORKS = {
+    "close": RecurrentLearner(Architecture((128,), 0.3, dense_units=64, dense_dropout=0.2)),
+    "change": RecurrentLearner(Architecture((64, 32), 0.2, dense_units=16), patience=PATIENCE, plateau=5),
+    "price_direction": RecurrentLearner(Architecture((128,), 0.3, dense_units=64, dense_dropout=0.2, classes=3)),
+    "daily": RecurrentLearner(Architecture((50, 50), 0.2), epochs=20),
+}
