@@ -5,7 +5,9 @@ optional rectified dense layer and a linear head. The head's first output is the
 logits. Inside this module arrays are laid out as step, unit, sample, which keeps each gate contiguous.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -87,7 +89,7 @@ def _run_layer(layer: list[np.ndarray], inputs: np.ndarray, state: np.ndarray) -
     return _Trace(inputs, gates, hidden, cells)
 
 
-def _run_stretch(weights: Weights, inputs: np.ndarray, states: list[np.ndarray], masks: list) -> list[_Trace]:
+def _run_stretch(weights: Weights, inputs: np.ndarray, states: Iterable, masks: Iterable) -> list[_Trace]:
     traces = []
     for layer, state, mask in zip(_layers(weights), states, masks):
         traces.append(_run_layer(layer, inputs, state))
@@ -99,13 +101,29 @@ def _stretches(x: np.ndarray) -> list[np.ndarray]:
     return np.split(np.ascontiguousarray(x.transpose(1, 2, 0)), range(_STRETCH, x.shape[1], _STRETCH))
 
 
+def _at_rest(before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
+    """The samples whose states a stretch left as they were, to within rounding."""
+    rounding = 4 * np.finfo(after[0].dtype).eps
+    return np.all([np.isclose(old, new, rounding, rounding).all(axis=(0, 1)) for old, new in zip(before, after)], axis=0)
+
+
 def _states_between(weights: Weights, stretches: list[np.ndarray], masks: list) -> list[list[np.ndarray]]:
-    """Each layer's hidden and cell state before every stretch and after the last."""
+    """Each layer's hidden and cell state before every stretch and after the last.
+
+    Long padding brings a state to rest. The same inputs would then leave it there again, so they are not run.
+    """
     samples, dtype = stretches[0].shape[2], stretches[0].dtype
     states = [[np.zeros((2, len(recurrent), samples), dtype) for _, recurrent, _ in _layers(weights)]]
-    for inputs in stretches:
-        traces = _run_stretch(weights, inputs, states[-1], masks)
-        states.append([np.stack([trace.hidden[-1], trace.cells[-1]]) for trace in traces])
+    for previous, inputs in zip([None, *stretches], stretches):
+        moving = np.ones(samples, bool)
+        if previous is not None and previous.shape == inputs.shape:
+            moving = (previous != inputs).any(axis=(0, 1)) | ~_at_rest(states[-2], states[-1])
+        states.append([state.copy() for state in states[-1]])
+        if moving.any():
+            only_moving = partial(np.compress, moving, axis=-1)
+            traces = _run_stretch(weights, only_moving(inputs), map(only_moving, states[-1]), map(only_moving, masks))
+            for state, trace in zip(states[-1], traces):
+                state[..., moving] = trace.hidden[-1], trace.cells[-1]
     return states
 
 
@@ -121,11 +139,19 @@ def _head(weights: Weights, dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return outputs[:, 0], odds / odds.sum(axis=1, keepdims=True)
 
 
+def predict_each(networks: Iterable[Weights], x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each network's prices and class probabilities for ``x``, an array of sample, step and feature."""
+    stretches = _stretches(x)
+    for network in networks:
+        weights = {name: array.astype(x.dtype, copy=False) for name, array in network.items()}
+        no_dropout = [np.ones((1, len(x)), x.dtype)] * len(_layers(weights))
+        hidden, _ = _states_between(weights, stretches, no_dropout)[-1][-1]
+        yield _head(weights, _dense(weights, hidden.T))
+
+
 def predict(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The price and the class probabilities for ``x``, an array of sample, step and feature, in its precision."""
-    weights = {name: array.astype(x.dtype, copy=False) for name, array in weights.items()}
-    final = _states_between(weights, _stretches(x), [1] * len(_layers(weights)))[-1]
-    return _head(weights, _dense(weights, final[-1][0].T))
+    """One network's prices and class probabilities, computed in the precision of ``x``."""
+    return next(predict_each([weights], x))
 
 
 def _back_through_layer(layer: list[np.ndarray], trace: _Trace, from_above: np.ndarray, carried: np.ndarray):

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketframe.models import lstm
-from marketframe.models.base import SEQUENCE_COLUMNS, sequence_tensor
+from marketframe.models.base import SEQUENCE_COLUMNS, Weights, sequence_tensor
 from marketframe.operators.partitioning import fan_out
 from marketframe.operators.sequences import Sequences
 from marketframe.operators.series import STEP, calendar_series
@@ -60,6 +60,13 @@ def check_models(models: DataFrame, features: int) -> DataFrame:
     return models.withColumn("reason", reason)
 
 
+def _for_raw_inputs(network: dict) -> Weights:
+    """The network's weights with its feature scaler folded in, so that all models of a tile share one input."""
+    weights = {name: np.array(network[name]) for name in WEIGHT_COLUMNS}
+    kernel = weights["input_kernel"] / np.array(network["feature_scale"])[:, None]
+    return weights | {"input_kernel": kernel, "gate_bias": weights["gate_bias"] - network["feature_mean"] @ kernel}
+
+
 def score_with_models(
     sequences: Sequences, models: DataFrame, tile_samples: int = TILE_SAMPLES, tile_models: int = TILE_MODELS
 ) -> DataFrame:
@@ -84,13 +91,12 @@ def score_with_models(
     )
     schema = to_arrow_schema(StructType.fromDDL(_SCORES))
 
-    def score(rows: pa.Table, networks: pa.Table) -> pa.Table:
-        if not len(rows) or not len(networks):
+    def score(rows: pa.Table, exported: pa.Table) -> pa.Table:
+        if not len(rows) or not len(exported):
             return schema.empty_table()
-        x, scored = sequence_tensor(rows), []
-        for network in networks.to_pylist():
-            weights = {name: np.array(network[name]) for name in WEIGHT_COLUMNS}
-            price, probabilities = lstm.predict(weights, (x - network["feature_mean"]) / network["feature_scale"])
+        networks, scored = exported.to_pylist(), []
+        outputs = lstm.predict_each(map(_for_raw_inputs, networks), sequence_tensor(rows))
+        for network, (price, probabilities) in zip(networks, outputs):
             close = price * network["price_scale"] + network["price_mean"]
             columns = [[network["run_id"]] * len(rows), rows["symbol"], rows["target_date"], close, list(probabilities)]
             scored.append(pa.table(columns, schema=schema))

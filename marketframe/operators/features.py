@@ -79,9 +79,8 @@ def with_intraday_features(bars: DataFrame, hours: MarketHours = NEW_YORK, exact
 
 
 def _next_in_session(column: str) -> Column:
-    """A frame that runs to the partition's end is quadratic in Spark, so this runs backwards from there."""
-    backwards = Window.partitionBy(*SESSION).orderBy(F.desc("bar_ts"))
-    return F.last(column, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    """The session's next value that is not null. Unlike a frame that runs to the end, this is linear in Spark."""
+    return F.expr(f"lead(`{column}`) IGNORE NULLS OVER (PARTITION BY {', '.join(SESSION)} ORDER BY bar_ts)")
 
 
 def fill_within_sessions(bars: DataFrame, column: str) -> DataFrame:
@@ -100,8 +99,8 @@ def backfill(bars: DataFrame, column: str, default: float) -> DataFrame:
         .agg(first_value.alias("_first"))
         .select(*SESSION, F.last("_first", ignorenulls=True).over(later_sessions).alias("_later"))
     )
-    filled = bars.withColumn(column, _next_in_session(column)).join(from_later, SESSION, "left")
-    return filled.withColumn(column, F.coalesce(column, "_later", F.lit(default))).select(bars.columns)
+    candidates = bars.withColumn("_next", _next_in_session(column)).join(from_later, SESSION, "left")
+    return candidates.withColumn(column, F.coalesce(column, "_next", "_later", F.lit(default))).select(bars.columns)
 
 
 def clean_features(features: DataFrame) -> DataFrame:

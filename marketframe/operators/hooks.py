@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.pages import task_records, with_task
+from marketframe.operators.partitioning import use_all_cores
 
 _CALLS = "page_id bigint, call_number int, hook string, result string"
 _CALL_TYPES = pa.schema({"page_id": pa.int64(), "call_number": pa.int32(), "hook": pa.string(), "result": pa.string()})
@@ -68,4 +69,5 @@ def run_hooks(pages: DataFrame, tasks: DataFrame, hooks: Hooks) -> DataFrame:
             yield pa.record_batch(list(zip(*some)), schema=_CALL_TYPES)
 
     records = F.to_json(task_records()).alias("records")
-    return with_task(pages, tasks).select("page_id", "url", "symbol", "kind", records).mapInArrow(run, _CALLS)
+    requests = with_task(use_all_cores(pages, "page_id"), tasks)
+    return requests.select("page_id", "url", "symbol", "kind", records).mapInArrow(run, _CALLS)

@@ -1,38 +1,43 @@
 """Putting each task's pages in order by following their tokens.
 
-Only the links between pages take part, never their bodies. A task with few pages is walked inside one row. A
-longer one is ranked by pointer doubling, in which the number of joins grows with the logarithm of its length
-and no task holds more than its share of the pages.
+Only the links between pages take part, never their bodies. Chains are ranked by pointer doubling: with the first
+n pages in order and every page knowing the one n ahead, one step finds the next n pages and doubles n. A task of
+up to ``ROW_PAGES`` pages does this inside one row. A longer one does it by joins, so no task has to hold it.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.arrays import ordered_list
 from marketframe.operators.pages import page_body, record_time, task_records, with_task
-from marketframe.operators.partitioning import computed_once
+from marketframe.operators.partitioning import computed_once, use_all_cores
 from marketframe.storage.scratch import checkpointed
 
-ROW_WALK_PAGES = 2048
+ROW_PAGES = 65_536
 
 _PAGE = ["task_id", "page_id"]
 
 
 @dataclass(frozen=True)
 class PageChains:
-    """The order of the tasks' pages, from which their records and their progress both follow."""
+    """The order of the tasks' pages, from which their records and their progress both follow.
+
+    ``tokens`` has a row for each token that a task tried, and ``chained`` one for each page of its chain.
+    """
 
     tasks: DataFrame
     pages: DataFrame
-    links: DataFrame
-    numbers: DataFrame
+    tokens: DataFrame
+    chained: DataFrame
 
     def records(self) -> DataFrame:
         """Each task's records as variants, placed by ``page_number`` and ``position``. Repeats stay."""
-        chained = with_task(self.numbers, self.tasks).join(self.pages, _PAGE)
+        # Bodies compress so well that Spark would broadcast them. The narrow side must be the one held in memory.
+        pages = self.pages.join(with_task(self.chained, self.tasks).hint("shuffle_hash"), _PAGE)
         place = ["task_id", "symbol", "kind", "page_number", "page_id"]
-        return chained.select(*place, F.posexplode(task_records()).alias("index", "record")).select(
+        return pages.select(*place, F.posexplode(task_records()).alias("index", "record")).select(
             *place,
             (F.col("index") + 1).alias("position"),
             record_time(F.col("record"), F.col("kind")).alias("record_time"),
@@ -40,118 +45,129 @@ class PageChains:
         )
 
     def progress(self) -> DataFrame:
-        """The tasks with how far each got: ``complete``, ``not_started``, ``stopped`` at a token, or in a ``loop``."""
+        """The tasks with their ``state``: complete, not_started, stopped at a token, or caught in a loop."""
         ends = (
-            self.links.join(self.numbers, _PAGE, "left")
+            self.tokens.select("task_id", "page_id", "failures")
+            .unionByName(self.chained.drop("page_id"), allowMissingColumns=True)
             .groupBy("task_id")
             .agg(
                 F.count("page_number").alias("pages_read"),
-                F.count_if("is_good").alias("good_tokens"),
+                F.count("page_id").alias("good_tokens"),
                 F.sum("failures").alias("failed_attempts"),
                 F.max_by("next_token", "page_number").alias("last_token"),
-                F.max_by("next_page_id", "page_number").alias("leads_back_to"),
+                F.max_by("leads_on", "page_number").alias("leads_back"),
             )
         )
         read = F.zeroifnull("pages_read")
         state = (
             F.when(read == 0, "not_started")
             .when(F.col("last_token").isNull(), "complete")
-            .when(F.col("leads_back_to").isNotNull(), "loop")
+            .when(F.col("leads_back"), "loop")
             .otherwise("stopped")
         )
         started_from = F.col("resume_token") if "resume_token" in self.tasks.columns else F.lit(None)
         resume_token = F.when(state == "stopped", F.col("last_token")).when(state == "not_started", started_from)
-        return self.tasks.join(ends, "task_id", "left").select(
-            *(name for name in self.tasks.columns if name != "resume_token"),
-            state.alias("state"),
-            resume_token.alias("resume_token"),
-            read.alias("pages_read"),
-            (F.zeroifnull("good_tokens") - read).alias("stray_pages"),
-            F.zeroifnull("failed_attempts").alias("failed_attempts"),
-        )
+        found = {
+            "state": state,
+            "resume_token": resume_token,
+            "pages_read": read,
+            "stray_pages": F.zeroifnull("good_tokens") - read,
+            "failed_attempts": F.zeroifnull("failed_attempts"),
+        }
+        return self.tasks.join(ends, "task_id", "left").withColumns(found).drop("good_tokens", "last_token", "leads_back")
 
 
 def unfinished(progress: DataFrame) -> DataFrame:
     """The tasks whose records are not whole. With their ``resume_token`` they can be fetched as tasks again."""
-    return progress.filter(F.col("state") != "complete")
+    return progress.filter(F.col("state") != "complete").drop("pages_read", "stray_pages", "failed_attempts")
 
 
-def follow_tokens(tasks: DataFrame, pages: DataFrame, row_walk_pages: int = ROW_WALK_PAGES) -> PageChains:
+def follow_tokens(tasks: DataFrame, pages: DataFrame, row_pages: int = ROW_PAGES) -> PageChains:
     """Follow each task's pages from its first, or from its ``resume_token`` if tasks have that column.
 
-    Of the attempts at one token, the latest good page counts. A chain ends where the next token is missing,
-    was visited already or has no good page.
+    Of the attempts at one token, the latest good page counts. A chain ends where the next token is missing, was
+    visited already or has no good page.
     """
-    links = checkpointed(_links(tasks, pages))
-    good = links.filter("is_good").select("task_id", "page_id", "next_page_id", "is_first")
-    long_tasks = good.groupBy("task_id").count().filter(F.col("count") > row_walk_pages)
-    if long_tasks.isEmpty():
-        return PageChains(tasks, pages, links, _walk_in_rows(good))
-    short = _walk_in_rows(good.join(long_tasks, "task_id", "left_anti"))
-    long = _rank_by_doubling(good.join(long_tasks, "task_id", "left_semi"))
-    return PageChains(tasks, pages, links, short.unionByName(long))
-
-
-def _links(tasks: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per task and token tried, with the page that counts for it and the page that this leads to."""
-    is_good = F.col("page").isNotNull()
-    good_id = F.when(is_good, F.col("page_id"))
-    tokens = checkpointed(
+    pages = use_all_cores(pages, *_PAGE)
+    tokens = checkpointed(_tried_tokens(tasks, pages))
+    good = tokens.filter(F.col("page_id").isNotNull()).drop("failures")
+    sizes = good.groupBy("task_id").count()
+    longest = sizes.agg(F.max("count")).first()[0] or 0
+    if longest <= row_pages:
+        chained = _rank_in_rows(good)
+    else:
+        long_tasks = checkpointed(sizes.filter(F.col("count") > row_pages))
+        short, long = (good.join(long_tasks, "task_id", how) for how in ("left_anti", "left_semi"))
+        chained = _rank_in_rows(short).unionByName(_rank_by_joins(long, longest))
+    return PageChains(tasks, pages, tokens, checkpointed(chained))
+
+
+def _tried_tokens(tasks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per task and token: the good page that counts, if any, the token it names, and the failed attempts."""
+    good_id = F.when(F.col("page").isNotNull(), F.col("page_id"))
+    tokens = (
         computed_once(pages, page=page_body("struct<next_page_token: string>"))
         .groupBy("task_id", "page_token")
         .agg(
-            F.coalesce(F.max(good_id), F.max("page_id")).alias("page_id"),
-            F.bool_or(is_good).alias("is_good"),
-            F.count_if(~is_good).alias("failures"),
+            F.max(good_id).alias("page_id"),
             F.max_by("page.next_page_token", good_id).alias("next_token"),
+            F.count_if(good_id.isNull()).alias("failures"),
         )
     )
-    targets = tokens.filter("is_good").select(
-        "task_id", F.col("page_token").alias("next_token"), F.col("page_id").alias("next_page_id")
-    )
-    links = tokens.join(targets, ["task_id", "next_token"], "left")
     if "resume_token" not in tasks.columns:
-        return links.withColumn("is_first", F.col("page_token").isNull())
-    resumed = links.join(tasks.select("task_id", "resume_token"), "task_id")
+        return tokens.withColumn("is_first", F.col("page_token").isNull())
+    resumed = tokens.join(tasks.select("task_id", "resume_token"), "task_id")
     return resumed.withColumn("is_first", F.col("page_token").eqNullSafe(F.col("resume_token"))).drop("resume_token")
 
 
-def _walk_in_rows(links: DataFrame) -> DataFrame:
-    """Take as many steps as the task has pages. Steps past the end are null, and those of a loop repeat."""
-    tasks = links.groupBy("task_id").agg(
-        F.max(F.when(F.col("is_first"), F.col("page_id"))).alias("first_page"),
-        F.map_from_entries(F.collect_list(F.struct("page_id", "next_page_id"))).alias("successor"),
-    )
-    walk = F.aggregate(
-        F.map_keys("successor"),
-        F.array("first_page"),
-        lambda path, _: F.array_append(path, F.try_element_at("successor", F.element_at(path, -1))),
-    )
-    path = F.array_distinct(F.array_compact(walk))
-    steps = tasks.select("task_id", F.posexplode(path).alias("index", "page_id"))
-    return steps.select("task_id", "page_id", (F.col("index") + 1).alias("page_number"))
+def _with_successor(good: DataFrame, address: str) -> DataFrame:
+    """Add ``ahead``: the ``address`` column of the page that a page's next token leads to."""
+    targets = good.select("task_id", F.col("page_token").alias("next_token"), F.col(address).alias("ahead"))
+    return good.join(targets, ["task_id", "next_token"], "left").withColumn("leads_on", F.col("ahead").isNotNull())
 
 
-def _rank_by_doubling(links: DataFrame) -> DataFrame:
-    """With the first n pages numbered and every page knowing the one n ahead, number the next n and double n."""
-    state = links.select(
-        "task_id", "page_id", F.col("next_page_id").alias("ahead"), F.when(F.col("is_first"), 1).alias("page_number")
+def _rank_in_rows(good: DataFrame) -> DataFrame:
+    slotted = good.withColumn("slot", F.row_number().over(Window.partitionBy("task_id").orderBy("page_id")) - 1)
+    tasks = (
+        _with_successor(slotted, "slot")
+        .groupBy("task_id")
+        .agg(
+            F.max(F.when(F.col("is_first"), F.col("slot"))).alias("first_slot"),
+            ordered_list(F.struct("page_id", "next_token", "leads_on", "ahead"), "slot").alias("slots"),
+        )
     )
-    reach = 1
-    while True:
-        hops = state.select("task_id", F.col("page_id").alias("ahead"), F.col("ahead").alias("twice_ahead"))
+
+    def doubled(state: Column, _: Column) -> Column:
+        def leap(slots: Column) -> Column:
+            return F.transform(slots, lambda slot: F.get(state["ahead"], slot))
+
+        return F.struct(F.concat(state["path"], leap(state["path"])).alias("path"), leap(state["ahead"]).alias("ahead"))
+
+    start = F.struct(F.array("first_slot").alias("path"), F.col("slots.ahead").alias("ahead"))
+    doublings = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("slots"))).cast("int"))
+    # Steps past the end of a chain are null, and those of a loop repeat.
+    path = F.array_compact(F.array_distinct(F.aggregate(doublings, start, doubled)["path"]))
+    steps = tasks.select("task_id", F.posexplode(F.transform(path, lambda slot: F.get("slots", slot))).alias("index", "page"))
+    return steps.select("task_id", "page.*", (F.col("index") + 1).alias("page_number")).drop("ahead")
+
+
+def _rank_by_joins(good: DataFrame, longest: int) -> DataFrame:
+    links = checkpointed(_with_successor(good, "page_id"))
+    state, reach = links.select(*_PAGE, "ahead", F.when(F.col("is_first"), 1).alias("page_number")), 1
+    while reach < longest:
         moving = state.filter(F.col("ahead").isNotNull())
-        known = state.select("task_id", "page_id", "page_number")
         reached = moving.filter(F.col("page_number").isNotNull()).select(
             "task_id", F.col("ahead").alias("page_id"), (F.col("page_number") + reach).alias("page_number")
         )
-        doubled = moving.join(hops, ["task_id", "ahead"]).select(*_PAGE, F.col("twice_ahead").alias("ahead"))
+        leaps = moving.select("task_id", F.col("page_id").alias("ahead"), F.col("ahead").alias("twice_ahead"))
+        doubled = moving.join(leaps, ["task_id", "ahead"]).select(*_PAGE, F.col("twice_ahead").alias("ahead"))
         state = checkpointed(
-            known.unionByName(reached)
+            state.drop("ahead")
+            .unionByName(reached)
             .unionByName(doubled, allowMissingColumns=True)
-            .groupBy("task_id", "page_id")
+            .groupBy(*_PAGE)
             .agg(F.max("ahead").alias("ahead"), F.min("page_number").alias("page_number"))
         )
         reach *= 2
-        if state.filter(F.col("page_number") == reach).isEmpty():
-            return state.filter(F.col("page_number").isNotNull()).drop("ahead")
+    numbers = state.filter(F.col("page_number").isNotNull()).drop("ahead")
+    return links.select(*_PAGE, "next_token", "leads_on").join(numbers, _PAGE)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.clock import parse_zoned_instant
 from marketframe.functions.ids import stable_uuid
 from marketframe.functions.payloads import member_text, read_json, to_double, to_whole
-from marketframe.operators.partitioning import computed_once
+from marketframe.operators.partitioning import computed_once, use_all_cores
 
 HTTP_OK = 200
 
@@ -64,7 +64,7 @@ def request_id() -> Column:
 
 def pages_as_requests(pages: DataFrame, tasks: DataFrame) -> DataFrame:
     """One request log row per page of a task: completed with its records if it was answered, else open."""
-    answered = computed_once(with_task(pages, tasks), records=task_records())
+    answered = computed_once(with_task(use_all_cores(pages, "page_id"), tasks), records=task_records())
     return answered.select(
         request_id().alias("id"),
         F.col("requested_at").alias("request_time"),
@@ -118,8 +118,9 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     kinds = {"trades": trade, "quotes": quote, "bars": bar}
     arrays = F.concat(*(_typed_arrays(page, kind, typed) for kind, typed in kinds.items()))
     reason = F.when(page.isNull(), "body is not a JSON object").alias("reason")
+    answered = use_all_cores(pages.filter(F.col("http_status") == HTTP_OK), "page_id")
     return (
-        computed_once(pages.filter(F.col("http_status") == HTTP_OK), page=page_body(_PAGE))
+        computed_once(answered, page=page_body(_PAGE))
         .select("page_id", reason, F.inline_outer(arrays))
         .select("page_id", "reason", "kind", "symbol", F.posexplode_outer("records").alias("index", "record"))
         .filter(F.col("index").isNotNull() | F.col("reason").isNotNull())

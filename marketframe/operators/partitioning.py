@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.storage.folders import file_size
+
+# The usual size of a Parquet row group, which a scan cannot split.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have: the session's shuffle partitions, and at least one per core."""
@@ -20,11 +25,13 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a table of fewer files than cores before costly parsing. Larger tables are not shuffled."""
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:
-        return rows
-    return fan_out(rows, key)
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before costly parsing, spread a table too small to give each core a row group. Larger ones are not shuffled."""
+    spark = rows.sparkSession
+    files, cores = [] if rows.isStreaming else rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _ROW_GROUP_BYTES:
+        return fan_out(rows, *keys)
+    return rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

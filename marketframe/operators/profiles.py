@@ -34,24 +34,28 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def describe_bars(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per symbol and column.
 
-    Exact quartiles hold a group's distinct values, which suits daily bars. For ticks see :func:`describe_trades`.
+    Exact quartiles sort a symbol's values in memory, which suits daily bars at some 250 a year. For ticks see
+    :func:`describe_trades`.
     """
 
-    def statistics(name: str) -> Column:
+    def summary(name: str) -> Column:
         value = F.col(name).cast("double")
-        quartiles = F.percentile(value, list(QUARTILES.values()))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("n"),
             F.avg(value).alias("mean"),
             F.stddev_samp(value).alias("stddev"),
-            F.min(value).alias("minimum"),
-            *(quartiles[place].alias(label) for place, label in enumerate(QUARTILES)),
-            F.max(value).alias("maximum"),
+            F.sort_array(F.collect_list(value)).alias("ordered"),
         )
 
-    described = bars.groupBy("symbol").agg(F.array(*map(statistics, columns)).alias("columns"))
-    return described.select("symbol", F.inline("columns"))
+    def quantile(share: float) -> Column:
+        place = (F.col("n") - 1) * share
+        below, above = (F.get("ordered", rounded(place).cast("int")) for rounded in (F.floor, F.ceil))
+        return below + (above - below) * (place - F.floor(place))
+
+    quantiles = {name: quantile(share) for name, share in {"minimum": 0.0, **QUARTILES, "maximum": 1.0}.items()}
+    described = bars.repartition("symbol").groupBy("symbol").agg(F.array(*map(summary, columns)).alias("columns"))
+    return described.select("symbol", F.inline("columns")).withColumns(quantiles).drop("ordered")
 
 
 def bar_coverage(versions: DataFrame, columns: Sequence[str], hours: MarketHours = NEW_YORK) -> DataFrame:

@@ -204,7 +204,7 @@ def transform_sessions(
         values = function(ordered[column].to_pandas())
         if len(values) != len(ordered):
             raise ValueError(f"the function returned {len(values)} values for a session of {len(ordered)} bars")
-        return ordered.append_column(name, pa.array(values, from_pandas=True).cast(arrow_type))
+        return ordered.append_column(name, pa.array(values, arrow_type, from_pandas=True))
 
     schema = StructType(list(bars.schema)).add(name, result_type)
     return fan_out(bars, *SESSION).groupBy(*SESSION).applyInArrow(transform, schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.arrays import likeliest
 from marketframe.functions.numeric import difference_bps, root_mean_square
+from marketframe.functions.urls import VENDOR_URL
 from marketframe.market import DIRECTIONS
 from marketframe.models.base import Learner
 from marketframe.models.linear import LinearLearner
@@ -63,10 +64,14 @@ def _for_all_targets(sequences: Sequences, predictions: DataFrame, *known: Colum
 
 
 def forecast_closes(
-    log: DataFrame, output: str, learner: Learner = DEFAULT_LEARNER, shape: SequenceShape = CLOSE_SHAPE
+    log: DataFrame,
+    output: str,
+    learner: Learner = DEFAULT_LEARNER,
+    shape: SequenceShape = CLOSE_SHAPE,
+    base_url: str = VENDOR_URL,
 ) -> DataFrame:
     """From the request log to each session's predicted close. The cleaned features are kept as CSV on the way."""
-    features = intraday.export_features(intraday.cleaned_log_features(log), f"{output}/features")
+    features = intraday.export_features(intraday.cleaned_log_features(log, base_url=base_url), f"{output}/features")
     training = training_sets.for_close(features, output, shape)
 
     def present(predicted: Column) -> list:
@@ -117,17 +122,17 @@ def forecast_changes(
 
 
 def forecast_prices_and_directions(
-    labelled_bars: DataFrame,
+    labelled_features: DataFrame,
     output: str,
     learner: Learner = DEFAULT_LEARNER,
     shape: SequenceShape = CLOSE_SHAPE,
     latest: int = 20,
 ) -> DataFrame:
-    """From labelled bars to each session's predicted close and direction, with test losses and class reports.
+    """From cleaned features with a ``direction`` to each session's predicted close and direction, with reports.
 
     Each symbol's ``latest`` samples are scored once more with the model and scalers as they were kept.
     """
-    training = training_sets.for_price_direction(intraday.cleaned_bar_features(labelled_bars), output, shape)
+    training = training_sets.for_price_direction(labelled_features, output, shape)
 
     def present(predicted: Column) -> list:
         known = [*SAMPLE, "split", F.col("y").alias("actual_close"), "direction"]
@@ -146,7 +151,7 @@ def forecast_prices_and_directions(
         "reports": lambda: write_reports(reports, output),
         "latest": lambda: write_table(score_with_kept_model(newest, output), f"{output}/latest_scores"),
     }
-    side_by_side(labelled_bars.sparkSession, writes)
+    side_by_side(labelled_features.sparkSession, writes)
     return _for_all_targets(training.sequences, predictions.drop("probabilities", "scaled_error"), "direction")
 
 

@@ -105,8 +105,9 @@ def unpack_to_records(pages: DataFrame, output: str) -> DataFrame:
 
 def import_trades(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Read files that each hold one JSON array of a symbol's trades, and report the files that cannot be read."""
-    elements = set_aside(json_files.read_trade_arrays(spark, folder), f"{output}/trades")
-    files = elements.rejected.select("symbol", "file", "reason").distinct()
+    typed = with_plain_names(json_files.read_trade_arrays(spark, folder))
+    columns = ["symbol", "trade_id", "trade_ts", "price", "size", "exchange", "tape", "conditions"]
+    trades = set_aside(typed.select(*columns, "file", "reason"), f"{output}/trades")
+    files = trades.rejected.select("symbol", "file", "reason").distinct()
     write_findings(files, f"{output}/unreadable_files", "trade files cannot be read")
-    typed = with_plain_names(elements.accepted)
-    return typed.select("symbol", "trade_id", "trade_ts", "price", "size", "exchange", "tape", "conditions")
+    return trades.accepted.select(columns)

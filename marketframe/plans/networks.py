@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketframe.functions.urls import VENDOR_URL
 from marketframe.models import per_symbol, saved
 from marketframe.models.base import Model, small_table
 from marketframe.models.recurrent import NETWORKS, RecurrentLearner
@@ -19,7 +20,7 @@ from marketframe.plans import intraday, training_sets
 from marketframe.plans.forecasts import direction_columns
 from marketframe.schemas import SAVED_MODELS
 from marketframe.storage.outputs import side_by_side, write_findings, write_reports, write_table
-from marketframe.storage.scratch import staged
+from marketframe.storage.scratch import checkpointed, staged
 
 
 def train_networks(
@@ -29,12 +30,13 @@ def train_networks(
     window: WindowShape,
     output: str,
     learners: Mapping[str, RecurrentLearner] = NETWORKS,
+    base_url: str = VENDOR_URL,
 ) -> DataFrame:
     """Train the four LSTM forecasters side by side, each on all symbols, and keep them under ``output/NAME``.
 
     Returns one row per network and array of weights, with how the network did.
     """
-    features = staged(intraday.cleaned_log_features(log), "features")
+    features = staged(intraday.cleaned_log_features(log, base_url=base_url), "features")
     builders = {
         "close": partial(training_sets.for_close, features),
         "change": partial(training_sets.for_change, features),
@@ -86,7 +88,7 @@ def score_models(labelled_bars: DataFrame, models: DataFrame, output: str, shape
     checked = saved.check_models(models, len(shape.features))
     unusable = checked.filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
     usable = checked.filter(F.col("reason").isNull())
-    bars = labelled_bars.join(models.select("symbol").distinct(), "symbol", "left_semi")
+    bars = labelled_bars.join(checkpointed(models.select("symbol").distinct()), "symbol", "left_semi")
     first_steps = {
         "report": lambda: write_findings(unusable, f"{output}/unusable_models", "saved models cannot be used"),
         "sequences": lambda: direction_sequences(intraday.cleaned_bar_features(bars), shape),

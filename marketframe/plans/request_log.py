@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.log_calls import changed_requests, check_points, refused_request_calls
 from marketframe.schemas import DATA_POINTS, LOG_CALLS, REQUEST_LOG
+from marketframe.storage.folders import list_names
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.outputs import side_by_side
 from marketframe.storage.scratch import checkpointed
@@ -29,6 +30,11 @@ class RequestLog:
         for table in (self.requests, self.points, self.refused_calls, self.refused_points):
             table.create()
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether a log has been created in ``folder``."""
+        return "http_request_log" in list_names(spark, folder)
+
     def take_over(self, requests: DataFrame, points: DataFrame | None = None, load: str = "history") -> None:
         """Load requests, and perhaps their points, that were logged elsewhere."""
         if "page_id" not in requests.columns:

@@ -9,6 +9,7 @@ from marketframe.operators.features import with_intraday_features
 from marketframe.operators.indicators import trade_indicators
 from marketframe.operators.trades import roll_up_trades, type_trades
 from marketframe.sources.tables import read_table
+from marketframe.storage.scratch import checkpointed
 
 
 def typed_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +24,8 @@ def trades_to_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def trades_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """The intraday features of those bars, for symbols that the vendor sends no bars for."""
-    bars = with_session_clock(trades_to_bars(spark, folder))
+    # The features read the bars twice, and bars are far fewer than trades.
+    bars = with_session_clock(checkpointed(trades_to_bars(spark, folder)))
     return with_intraday_features(bars.select("symbol", "bar_ts", "trade_date", "trade_time", *OHLCV, "number_of_trades"))
 
 

@@ -1,6 +1,5 @@
 """JSON files of trades and quotes: one record per line for exports, and one indented array per file for people."""
 
-import textwrap
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import groupby
@@ -42,8 +41,8 @@ def write_trade_arrays(trades: DataFrame, folder: str) -> None:
         for batch in batches:
             rows = zip(batch["symbol"].to_pylist(), batch["element"].to_pylist())
             for symbol, elements in groupby(rows, key=itemgetter(0)):
-                body = textwrap.indent(",\n".join(element for _, element in elements), "  ")
-                yield pa.record_batch({"symbol": [symbol], "document": [f"[\n{body}\n]"]})
+                body = ",\n".join(element for _, element in elements).replace("\n", "\n  ")
+                yield pa.record_batch({"symbol": [symbol], "document": [f"[\n  {body}\n]"]})
 
     element = F.to_json(F.struct(*_TRADE_MEMBERS), {"pretty": "true", "ignoreNullFields": "false"})
     (

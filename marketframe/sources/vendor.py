@@ -13,6 +13,7 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,8 +99,9 @@ class LivePages:
         schema = to_arrow_schema(StructType.fromDDL(VENDOR_PAGES))
 
         def fetch_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            page_ids = count(TaskContext.get().partitionId() << 40)
             for task in (task for batch in batches for task in batch.to_pylist()):
-                for page_id, page in zip(count(1), self._follow(task["url"], task["token"])):
+                for page, page_id in zip(self._follow(task["url"], task["token"]), page_ids):
                     yield pa.RecordBatch.from_pylist([{"page_id": page_id, "task_id": task["task_id"], **page}], schema)
 
         token = F.col("resume_token") if "resume_token" in tasks.columns else F.lit(None).cast("string")

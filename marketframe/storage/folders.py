@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +34,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder rather than a file."""
     file_system, location = _resolve(spark, path)
     return file_system.getFileStatus(location).isDirectory()
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()

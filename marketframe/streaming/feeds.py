@@ -19,6 +19,7 @@ from marketframe.operators.sessions import running_totals
 from marketframe.operators.trades import roll_up_trades
 from marketframe.plans.request_log import RequestLog
 from marketframe.storage.keyed_table import KeyedTable
+from marketframe.storage.scratch import checkpointed
 from marketframe.streaming import sinks
 
 
@@ -81,17 +82,20 @@ def keep_forecast_errors(forecasts: DataFrame, folder: str, every: str | None =
 def keep_session_totals(versions: DataFrame, folder: str, hours: MarketHours = NEW_YORK, every: str | None = None) -> Feed:
     """Keep each session's VWAP, extremes, volume and latest price as minute bars and their revisions arrive.
 
-    A revision can lower a high, which no running maximum can undo. So the stream keeps the current bars, and each
-    batch sums up anew the sessions that it touches.
+    A revision can lower a high, which no running maximum can undo. So the versions are kept in a table by month,
+    and each batch sums up anew the sessions that it touches.
     """
     spark = versions.sparkSession
-    changes = with_session_clock(current_bars(versions.select(*BAR_KEY, "bar_id", "high", "low", "close", "volume")), hours)
-    bars = KeyedTable(spark, f"{folder}/bars", changes.schema, [*SESSION, "bar_ts"], by_month="trade_date")
-    sessions = KeyedTable(spark, f"{folder}/sessions", running_totals(bars.read()).schema, SESSION)
+    dated = with_session_clock(versions, hours).select(*SESSION, "bar_ts", "bar_id", "high", "low", "close", "volume")
+    bars = KeyedTable(spark, f"{folder}/versions", dated.schema, [*SESSION, "bar_id"], by_month="trade_date")
+    sessions = KeyedTable(spark, f"{folder}/sessions", running_totals(dated).schema, SESSION)
 
-    def sum_up(load: str) -> None:
+    def write(batch: DataFrame, number: int) -> None:
+        load = f"batch {number}"
+        bars.append(batch, load)
         touched = bars.read_load(load).select(SESSION).distinct()
-        sessions.upsert(running_totals(bars.read_matching(touched)), load)
-        sessions.compact(when_over=sinks.MAX_LOADS)
+        sessions.upsert(running_totals(current_bars(bars.read_matching(checkpointed(touched)))), load)
+        for table in (bars, sessions):
+            table.compact(when_over=sinks.MAX_LOADS)
 
-    return Feed(sinks.upsert_changes(changes, bars, every, after_load=sum_up), sessions.read)
+    return Feed(sinks.start(spark, dated.writeStream.foreachBatch(write), folder, every), sessions.read)

@@ -1,7 +1,5 @@
 """Starting streams so that every batch takes effect exactly once, also across restarts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,6 +11,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A table is compacted once readers would have to combine more loads than this.
@@ -36,10 +35,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
             spark.conf.unset(name)
 
 
-def upsert_changes(
-    changes: DataFrame, table: KeyedTable, every: str | None, after_load: Callable[[str], None] | None = None
-) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate that each batch changes, then call ``after_load`` with the load's name."""
+def upsert_changes(changes: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregate that each batch changes."""
 
     def write(batch: DataFrame, number: int) -> None:
         load = f"batch {number}"
@@ -47,8 +44,6 @@ def upsert_changes(
             # The rows are stored already, but the stream commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         table.upsert(batch, load)
-        if after_load:
-            after_load(load)
         table.compact(when_over=MAX_LOADS)
 
     return start(table.spark, changes.writeStream.outputMode("update").foreachBatch(write), table.path, every)
