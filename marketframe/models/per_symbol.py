@@ -124,6 +124,6 @@ def score_symbols(samples: DataFrame, models: DataFrame, trainer: Trainer) -> Da
             return schema.empty_table()
         weights = dict(np.load(io.BytesIO(model["model"][0].as_py())))
         prediction = np.asarray(trainer.predict(weights, sequence_tensor(rows)), np.float64)
-        return rows.drop_columns("steps").append_column("prediction", pa.array(prediction))
+        return rows.drop_columns("steps").append_column("prediction", pa.array(prediction)).cast(schema)
 
     return samples.groupBy("symbol").cogroup(models.select("symbol", "model").groupBy("symbol")).applyInArrow(score, fields)

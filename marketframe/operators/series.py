@@ -5,6 +5,7 @@ them (:func:`calendar_series`). Its trades have no bound, so :func:`long_series`
 cuts them into chunks that carry the history they need. Indicators are written once, against :class:`Series`.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -16,13 +17,14 @@ from marketframe.storage.scratch import checkpointed
 
 STEP = "step"
 
-# Exponential averages are summed in blocks of this many rows; see Series.with_averages.
-BLOCK_ROWS = 2048
-CHUNK_ROWS = 16 * BLOCK_ROWS
+# A chunk of a long series has this many rows of its own, and copies of this many before them.
+CHUNK_ROWS, HISTORY_ROWS = 32_768, 2048
 
-# What a block's decay must lie between: its inverse has to fit a double with room for the values, and what
-# is two blocks old has to vanish far below the 1e-16 that a double can tell.
-_BLOCK_DECAY_RANGE = (1e-250, 1e-30)
+# A share of a value that is lost in any sum: a double tells only 1e-16.
+_FADED = 1e-40
+
+# A block may be this many times as long as an average's memory before its sums come near overflowing.
+_MEMORIES_PER_BLOCK = 6
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,16 @@ class Average:
     def seed_step(self) -> int:
         return self.first_step + self.seed_rows - 1
 
+    @property
+    def memory(self) -> int:
+        """The number of rows after which a value has faded from the average."""
+        if not 0 < self.weight < 1:
+            raise ValueError(f"the weight must lie between 0 and 1, not at {self.weight}")
+        rows = math.ceil(math.log(_FADED) / math.log1p(-self.weight))
+        if self.seed_step > rows:
+            raise ValueError(f"an average of weight {self.weight} must start within {rows} rows")
+        return rows
+
 
 def span_weight(span: int) -> float:
     """The weight of an exponential average over ``span`` rows."""
@@ -50,10 +62,14 @@ def span_weight(span: int) -> float:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows numbered from 1 in ``step``. Each value of ``partition`` holds a bounded, unbroken run of steps."""
+    """Rows numbered from 1 in ``step``. Each value of ``partition`` holds a bounded, unbroken run of steps.
+
+    If the series is cut into chunks, each starts with ``history`` borrowed rows, and no look-back may reach further.
+    """
 
     rows: DataFrame
     partition: Sequence[str]
+    history: int | None = None
 
     @property
     def order(self) -> WindowSpec:
@@ -67,13 +83,10 @@ class Series:
     def with_columns(self, **columns: Column) -> "Series":
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def last_rows(self, count: int) -> WindowSpec:
-        """The frame of this row and those before it, ``count`` in all."""
-        return self.order.rowsBetween(1 - count, Window.currentRow)
-
     def moving(self, statistic: Column, count: int) -> Column:
         """An aggregate over the last ``count`` rows; null until there are that many."""
-        return F.when(F.col(STEP) >= count, statistic.over(self.last_rows(count)))
+        self._check_reach(count - 1)
+        return F.when(F.col(STEP) >= count, statistic.over(self.order.rowsBetween(1 - count, Window.currentRow)))
 
     def with_averages(self, **averages: Average) -> "Series":
         """Add exponential averages using window sums only.
@@ -82,21 +95,25 @@ class Series:
         The powers would overflow on a long series, so k restarts in every block, and y[0] is the sum that the
         block before ended on. What that block itself started from has faded below rounding by then.
         """
-        step, place = F.col(STEP), (F.col(STEP) - 1) % BLOCK_ROWS + 1
+        self._check_reach(max(average.memory for average in averages.values()))
+        block_rows = _MEMORIES_PER_BLOCK * min(average.memory for average in averages.values())
+        if slow := {name: average for name, average in averages.items() if average.memory > block_rows}:
+            quick = {name: average for name, average in averages.items() if name not in slow}
+            return self.with_averages(**quick).with_averages(**slow)
+
+        step, place = F.col(STEP), (F.col(STEP) - 1) % block_rows + 1
         in_block = Window.partitionBy(*self.partition, "_block").orderBy(STEP)
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_series = Window.partitionBy(*self.partition).orderBy("_block", STEP)
         earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
 
-        growths, sums, results = {"_block": F.floor((step - 1) / BLOCK_ROWS)}, {}, {}
+        growths, sums, results = {"_block": F.floor((step - 1) / block_rows)}, {}, {}
         for name, average in averages.items():
             decay = 1 - average.weight
-            if not _BLOCK_DECAY_RANGE[0] < decay**BLOCK_ROWS < _BLOCK_DECAY_RANGE[1]:
-                raise ValueError(f"the weight {average.weight} of {name} is out of range")
             growth, block_sum = F.col(f"_growth_{name}"), F.col(f"_sum_{name}")
             seed_factor = decay**-average.seed_step / average.seed_rows
             factor = F.when(step <= average.seed_step, seed_factor).otherwise(average.weight * growth)
-            carried = F.last(F.when(place == BLOCK_ROWS, block_sum / growth), ignorenulls=True).over(earlier)
+            carried = F.last(F.when(place == block_rows, block_sum / growth), ignorenulls=True).over(earlier)
             growths[f"_growth_{name}"] = F.pow(F.lit(decay), -place)
             sums[f"_sum_{name}"] = F.sum(average.value * factor).over(so_far)
             results[name] = F.when(step >= average.seed_step, (F.coalesce(carried, F.lit(0.0)) + block_sum) / growth)
@@ -105,10 +122,14 @@ class Series:
 
     def result(self) -> DataFrame:
         """The rows, each once, without the copies that chunks borrowed as history."""
-        if "_chunk" not in self.partition:
+        if self.history is None:
             return self.rows
         return self.rows.filter(F.col("_borrowed") == 0).drop("_chunk", "_borrowed")
 
+    def _check_reach(self, rows: int) -> None:
+        if self.history is not None and rows > self.history:
+            raise ValueError(f"looking back {rows} rows needs chunks with that much history, not {self.history}")
+
 
 def calendar_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol",)) -> Series:
     """A series with at most one row per key and day, which is some 250 rows a year."""
@@ -141,11 +162,15 @@ def in_chunks(numbered: DataFrame, keys: Sequence[str], chunk_rows: int, history
     own_chunk = F.floor((F.col(STEP) - 1) / chunk_rows)
     last_reader = F.floor((F.col(STEP) - 1 + history) / chunk_rows)
     copies = numbered.select("*", F.posexplode(F.sequence(own_chunk, last_reader)).alias("_borrowed", "_chunk"))
-    return Series(fan_out(copies, *keys, "_chunk"), [*keys, "_chunk"])
+    return Series(fan_out(copies, *keys, "_chunk"), [*keys, "_chunk"], history)
 
 
 def long_series(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ("symbol",), chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame,
+    order: Sequence[str],
+    keys: Sequence[str] = ("symbol",),
+    chunk_rows: int = CHUNK_ROWS,
+    history: int = HISTORY_ROWS,
 ) -> Series:
-    """A series of any length, on which look-backs may reach one block."""
-    return in_chunks(number_rows(rows, keys, order, STEP), keys, chunk_rows, BLOCK_ROWS)
+    """A series of any length, on which look-backs may reach ``history`` rows."""
+    return in_chunks(number_rows(rows, keys, order, STEP), keys, chunk_rows, history)

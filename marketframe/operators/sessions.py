@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from marketframe.functions.clock import local_date
@@ -196,15 +196,15 @@ def transform_sessions(
 
     The function must return as many values as it was given, of the column's type unless ``result_type`` is set.
     """
-    result_type = result_type or bars.schema[column].dataType
-    arrow_type = to_arrow_type(result_type)
+    schema = StructType(list(bars.schema)).add(name, result_type or bars.schema[column].dataType)
+    arrow_schema = to_arrow_schema(schema)
 
     def transform(session: pa.Table) -> pa.Table:
         ordered = session.sort_by("bar_ts")
         values = function(ordered[column].to_pandas())
         if len(values) != len(ordered):
             raise ValueError(f"the function returned {len(values)} values for a session of {len(ordered)} bars")
-        return ordered.append_column(name, pa.array(values, arrow_type, from_pandas=True))
+        result = pa.array(values, arrow_schema.field(name).type, from_pandas=True)
+        return pa.table([*ordered.columns, result], schema=arrow_schema)
 
-    schema = StructType(list(bars.schema)).add(name, result_type)
     return fan_out(bars, *SESSION).groupBy(*SESSION).applyInArrow(transform, schema)

@@ -94,18 +94,20 @@ SELECT symbol, target_date, split, reference_price, y, (y - y_mean) / y_deviatio
 FROM samples JOIN scalers USING (symbol) JOIN targets USING (symbol)
 """
 
-_RECENT_BARS = f"SELECT * FROM ({CURRENT_DAILY_BARS}) WHERE trade_date BETWEEN DATE '2024-04-13' AND DATE '2025-03-21'"
-
 _MIN_MAX_SCALED = ", ".join(
     f"coalesce(({name} - min({name}) OVER own) / nullif(max({name}) OVER own - min({name}) OVER own, 0), 0)"
     for name in DAILY_FEATURES
 )
 
-DAILY_TRAINING_SET = f"""
+
+def windows_of(bars: str) -> str:
+    """The scaled and split windows of a statement's daily bars."""
+    recent = f"SELECT * FROM ({bars}) WHERE trade_date BETWEEN DATE '2024-04-13' AND DATE '2025-03-21'"
+    return f"""
 WITH scaled AS (
     SELECT symbol, bar_ts, close, [{_MIN_MAX_SCALED}] AS step, row_number() OVER (own ORDER BY bar_ts) - 90 AS number,
         (count(*) OVER own - 91)::DOUBLE AS samples
-    FROM ({indicators_of(_RECENT_BARS)}) WINDOW own AS (PARTITION BY symbol)
+    FROM ({indicators_of(recent)}) WINDOW own AS (PARTITION BY symbol)
 )
 SELECT symbol, bar_ts AS target_ts,
     CASE WHEN number > floor(samples * 0.8) THEN 'test'
@@ -114,3 +116,6 @@ SELECT symbol, bar_ts AS target_ts,
     step[1] AS y, close AS actual_close
 FROM scaled QUALIFY number BETWEEN 1 AND samples
 """
+
+
+DAILY_TRAINING_SET = windows_of(CURRENT_DAILY_BARS)
