@@ -16,6 +16,7 @@ from marketframe.market import NEW_YORK, MarketHours
 from marketframe.models.base import Learner
 from marketframe.models.recurrent import NETWORKS
 from marketframe.operators.daily_windows import WindowShape
+from marketframe.operators.sequences import CLOSE_SHAPE
 from marketframe.plans import daily, forecasts, ingest, intraday, networks
 from marketframe.plans.feature_table import FeatureTable
 from marketframe.plans.macd_table import MacdTable
@@ -48,10 +49,19 @@ def _learner(network: str, lstm: bool) -> Learner:
 
 
 def ingest_to_log(
-    spark, tasks: str, log: str, load: str, output: str, recorded: str = "", base_url: str = VENDOR_URL, headers: str = ""
+    spark,
+    tasks: str,
+    log: str,
+    load: str,
+    output: str,
+    recorded: str = "",
+    base_url: str = VENDOR_URL,
+    headers: str = "",
+    with_points: bool = False,
 ):
     """Fetch the tasks' pages, or replay recorded ones, into a request log. HEADERS is a JSON file of credentials."""
-    ingest.ingest_to_log(_read_tasks(spark, tasks), _page_source(spark, recorded, base_url, headers), log, load, output)
+    source = _page_source(spark, recorded, base_url, headers)
+    ingest.ingest_to_log(_read_tasks(spark, tasks), source, log, load, output, with_points)
 
 
 def export_ticks(spark, tasks: str, output: str, recorded: str = "", base_url: str = VENDOR_URL, headers: str = ""):
@@ -120,7 +130,8 @@ def export_history(spark, bars: str, first: date, last: date, output: str, symbo
 
 def forecast_closes(spark, log: str, output: str, base_url: str = VENDOR_URL, lstm: bool = False):
     """Predict each session's close from a request log."""
-    forecasts.forecast_closes(_read_log(spark, log), output, _learner("close", lstm), base_url=base_url)
+    shape = networks.CLOSE_NETWORK_SHAPE if lstm else CLOSE_SHAPE
+    forecasts.forecast_closes(_read_log(spark, log), output, _learner("close", lstm), shape, base_url)
 
 
 def forecast_changes(spark, features_csv: str, output: str, lstm: bool = False):
@@ -128,9 +139,12 @@ def forecast_changes(spark, features_csv: str, output: str, lstm: bool = False):
     forecasts.forecast_changes(spark, features_csv, output, _learner("change", lstm))
 
 
-def forecast_directions(spark, bars: str, output: str, lstm: bool = False):
-    """Predict each session's close and noon direction from labelled minute bars."""
-    features = intraday.cleaned_bar_features(_read(spark, bars, schemas.MINUTE_BARS))
+def forecast_directions(spark, bars: str, output: str, from_csv: bool = False, lstm: bool = False):
+    """Predict each session's close and noon direction from labelled minute bars, or from a labelled feature CSV."""
+    if from_csv:
+        features = csv_files.read_features(spark, bars, csv_files.LABELLED_FEATURES)
+    else:
+        features = intraday.cleaned_bar_features(_read(spark, bars, schemas.MINUTE_BARS))
     forecasts.forecast_prices_and_directions(features, output, _learner("price_direction", lstm))
 
 
@@ -142,7 +156,9 @@ def forecast_next_days(
     forecasts.forecast_next_days(rows, WindowShape(end, lookback), output, vendor, _learner("daily", lstm))
 
 
-def train_networks(spark, log: str, minute_bars: str, daily_bars: str, end: date, output: str, base_url: str = VENDOR_URL):
+def train_networks(
+    spark, log: str, minute_bars: str, daily_bars: str, end: date, output: str, base_url: str = VENDOR_URL
+):
     """Train the four LSTM forecasters on their full schedules and export their weights."""
     bars = _read(spark, minute_bars, schemas.MINUTE_BARS), _read(spark, daily_bars, schemas.DAILY_BARS)
     networks.train_networks(_read_log(spark, log), *bars, WindowShape(end), output, base_url=base_url)
@@ -197,7 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            subcommand.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_OPTION_KINDS[parameter.annotation])
+            option = "--" + parameter.name.replace("_", "-")
+            subcommand.add_argument(option, **given, **_OPTION_KINDS[parameter.annotation])
     return parser
 
 

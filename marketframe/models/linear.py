@@ -49,7 +49,9 @@ class _Spread(NamedTuple):
         return cls(moments["mean"].toArray(), (deviation > _NO_SPREAD) / np.maximum(deviation, _NO_SPREAD))
 
     def features(self) -> Column:
-        terms = [f"(inputs[{n}] - {float(m)!r}D) * {float(f)!r}D" for n, (m, f) in enumerate(zip(*self))]
+        """``inputs`` standardized, as the vector that Spark ML takes."""
+        pairs = enumerate(zip(self.mean.tolist(), self.factor.tolist()))
+        terms = [f"(inputs[{place}] - {mean!r}D) * {factor!r}D" for place, (mean, factor) in pairs]
         return array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
 
     def on_inputs(self, coefficients: np.ndarray, intercept: float) -> np.ndarray:
@@ -119,6 +121,7 @@ def _weighted_slope(y: Column, x: Column, weight: Column) -> Column:
 
 
 def _baseline(trust: float) -> Column:
+    """The usual level, moved by the share ``trust`` towards the forecast of no change."""
     return F.col("level") + float(trust) * (F.col("naive") - F.col("level"))
 
 
@@ -152,39 +155,35 @@ class LinearLearner:
     def fit(self, samples: DataFrame) -> Fit:
         rows = checkpointed(_with_lagged_inputs(samples))
         train = rows.filter(in_split(TRAIN))
-        parts = {"price": partial(self._fit_price, rows, train)}
-        if "direction" in rows.columns:
-            parts["direction"] = partial(fit_direction, train, self.direction_penalty)
-        fitted = side_by_side(rows.sparkSession, parts)
-        weights, trials, kept = fitted["price"]
-        if not trials:
+        slope = _weighted_slope(F.col("y_scaled") - F.col("level"), F.col("naive") - F.col("level"), F.col("weight"))
+        found = _describe(train, slope.alias("slope"))
+        if found is None:
             return Fit.untrained(rows)
-        model = LinearModel(weights | fitted.get("direction", Untrained()).weights)
-        return Fit(model, model.predict(rows), trials, kept)
 
-    def _fit_price(self, rows: DataFrame, train: DataFrame) -> tuple[Weights, list[Trial], int]:
-        weight = F.col("weight")
-        slope = _weighted_slope(F.col("y_scaled") - F.col("level"), F.col("naive") - F.col("level"), weight)
-        found = _describe(train, slope.alias("trust"))
-        if found is None:
-            return {}, [], 0
-        spread, trust = _Spread.of(found["moments"]), np.clip([found["trust"] or 0.0], 0.0, 1.0)
-        residuals = train.select(spread.features(), (F.col("y_scaled") - _baseline(trust[0])).alias("label"), weight)
-
-        def candidate(penalty: float) -> LinearModel:
-            ridge = LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(residuals)
-            return LinearModel({"trust": trust, "correction": spread.on_inputs(ridge.coefficients.toArray(), ridge.intercept)})
-
-        def loss(model: LinearModel, split: str) -> Column:
-            error, counted = F.col("y_scaled") - model.prediction(), F.when(in_split(split), weight)
-            return F.try_divide(F.sum(counted * error * error), F.sum(counted))
-
-        fits = {str(penalty): partial(candidate, penalty) for penalty in self.penalties}
-        candidates = list(side_by_side(rows.sparkSession, fits).values())
-        losses = rows.agg(*(F.array(loss(model, TRAIN), loss(model, VALIDATION)) for model in candidates)).first()
-        trials = [Trial(number, penalty, *pair) for number, (penalty, pair) in enumerate(zip(self.penalties, losses), 1)]
-        best = min(trials, key=lambda trial: trial.val_loss or 0.0)
-        return candidates[best.number - 1].weights, trials, best.number
+        spread, trust = _Spread.of(found["moments"]), float(np.clip(found["slope"] or 0.0, 0.0, 1.0))
+        has_direction = "direction" in rows.columns
+        direction, *candidates = side_by_side(
+            rows.sparkSession,
+            lambda: fit_direction(train, self.direction_penalty).weights if has_direction else {},
+            *(partial(_fit_correction, train, spread, trust, penalty) for penalty in self.penalties),
+        )
+        losses = rows.agg(*(F.array(_loss(model, TRAIN), _loss(model, VALIDATION)) for model in candidates)).first()
+        trials = [Trial(place + 1, penalty, *losses[place]) for place, penalty in enumerate(self.penalties)]
+        kept = min(trials, key=lambda trial: trial.val_loss or 0.0).number
+        return Fit(LinearModel(candidates[kept - 1].weights | direction), rows, trials, kept)
+
+
+def _fit_correction(train: DataFrame, spread: _Spread, trust: float, penalty: float) -> LinearModel:
+    residuals = train.select(spread.features(), (F.col("y_scaled") - _baseline(trust)).alias("label"), "weight")
+    ridge = LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(residuals)
+    correction = spread.on_inputs(ridge.coefficients.toArray(), ridge.intercept)
+    return LinearModel({"trust": np.array([trust]), "correction": correction})
+
+
+def _loss(model: LinearModel, split: str) -> Column:
+    """Aggregate: the model's weighted mean squared error on one split."""
+    error, weight = F.col("y_scaled") - model.prediction(), F.when(in_split(split), F.col("weight"))
+    return F.try_divide(F.sum(weight * error**2), F.sum(weight))
 
 
 def ridge_weights(pairs: DataFrame, terms: Sequence[str], penalty: float) -> DataFrame:

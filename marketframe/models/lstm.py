@@ -104,7 +104,7 @@ def _stretches(x: np.ndarray) -> list[np.ndarray]:
 def _at_rest(before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
     """The samples whose states a stretch left as they were, to within rounding."""
     rounding = 4 * np.finfo(after[0].dtype).eps
-    return np.all([np.isclose(old, new, rounding, rounding).all(axis=(0, 1)) for old, new in zip(before, after)], axis=0)
+    return np.isclose(np.hstack(before), np.hstack(after), rounding, rounding).all(axis=(0, 1))
 
 
 def _states_between(weights: Weights, stretches: list[np.ndarray], masks: list) -> list[list[np.ndarray]]:
@@ -154,7 +154,9 @@ def predict(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return next(predict_each([weights], x))
 
 
-def _back_through_layer(layer: list[np.ndarray], trace: _Trace, from_above: np.ndarray, carried: np.ndarray):
+def _back_through_layer(
+    layer: list[np.ndarray], trace: _Trace, from_above: np.ndarray, carried: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
     """The gradients of the layer's weights and of its inputs. ``carried``, those of its state, moves back in place."""
     kernel, recurrent, _ = layer
     write, keep, candidate, show = trace.gates.transpose(1, 0, 2, 3)
@@ -180,8 +182,8 @@ def loss_and_gradients(
     architecture: Architecture,
     x: np.ndarray,
     y: np.ndarray,
-    labels: np.ndarray | None,
     random: np.random.Generator,
+    labels: np.ndarray | None = None,
 ) -> tuple[float, Weights]:
     """The batch's mean squared error, plus the cross-entropy if there are class ``labels``, and its gradients."""
 

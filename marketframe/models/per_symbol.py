@@ -73,7 +73,7 @@ class LstmTrainer:
         optimizer = Optimizer(lstm.initial_weights(self.architecture, x.shape[2], self.seed))
         while True:
             for batch in _shuffled_batches(random, len(x), batch_size):
-                _, found = lstm.loss_and_gradients(optimizer.weights, self.architecture, x[batch], y[batch], None, random)
+                _, found = lstm.loss_and_gradients(optimizer.weights, self.architecture, x[batch], y[batch], random)
                 optimizer.step(found, self.learning_rate)
             yield optimizer.weights
 
@@ -126,4 +126,5 @@ def score_symbols(samples: DataFrame, models: DataFrame, trainer: Trainer) -> Da
         prediction = np.asarray(trainer.predict(weights, sequence_tensor(rows)), np.float64)
         return rows.drop_columns("steps").append_column("prediction", pa.array(prediction)).cast(schema)
 
-    return samples.groupBy("symbol").cogroup(models.select("symbol", "model").groupBy("symbol")).applyInArrow(score, fields)
+    with_model = samples.groupBy("symbol").cogroup(models.select("symbol", "model").groupBy("symbol"))
+    return with_model.applyInArrow(score, fields)

@@ -36,6 +36,9 @@ _MAX_GRADIENT_NORM = 5.0
 # The tasks' results are averaged in slices of this many numbers, so that no one task receives them all.
 _SLICE = 4096
 
+# Averaging makes an epoch worth only as many steps as one shard takes, so shards are not cut smaller than this.
+_LEAST_STEPS = 4
+
 _SCORING_BATCH = 64
 
 
@@ -125,13 +128,12 @@ class RecurrentLearner:
             elif self.plateau and (epoch - best_epoch) % self.plateau == 0:
                 rate = max(rate / 2, self.least_learning_rate)
         kept, weights = (best_epoch, best_weights) if self.patience else (len(trials), optimizer.weights)
-        model = RecurrentModel(weights)
-        return Fit(model, model.predict(shards), trials, kept)
+        return Fit(RecurrentModel(weights), shards, trials, kept)
 
     def _deal(self, samples: DataFrame) -> DataFrame:
-        """Mix symbols and dates by a hash, into as many shards as can each fill a batch."""
-        batches = math.ceil(samples.filter(in_split(TRAIN)).count() / self.batch_size)
-        shard_count = max(1, min(batches, task_count(samples.sparkSession)))
+        """Mix symbols and dates by a hash, into as many shards as can each take a few steps per epoch."""
+        filled = samples.filter(in_split(TRAIN)).count() // (_LEAST_STEPS * self.batch_size)
+        shard_count = max(1, min(filled, task_count(samples.sparkSession)))
         lot = F.xxhash64(*(name for name in ("symbol", "target_date", "target_ts") if name in samples.columns))
         return checkpointed(samples.repartition(shard_count, lot).sortWithinPartitions(lot))
 
@@ -147,7 +149,7 @@ class RecurrentLearner:
                     some = batch.take(chosen)
                     x, y = sequence_tensor(some, np.float32), some["y_scaled"].to_numpy()
                     labels = some["label"].to_numpy() if architecture.classes else None
-                    loss, gradients = lstm.loss_and_gradients(optimizer.weights, architecture, x, y, labels, random)
+                    loss, gradients = lstm.loss_and_gradients(optimizer.weights, architecture, x, y, random, labels)
                     optimizer.step(gradients, rate)
                     seen, total_loss = seen + len(some), total_loss + loss * len(some)
             if seen:

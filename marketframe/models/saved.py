@@ -20,7 +20,15 @@ from marketframe.storage.scratch import checkpointed
 # A task scores one tile at a time: this many of a symbol's samples with about this many of its models.
 TILE_SAMPLES, TILE_MODELS = 64, 8
 
-WEIGHT_COLUMNS = ("input_kernel", "recurrent_kernel", "gate_bias", "dense_kernel", "dense_bias", "head_kernel", "head_bias")
+WEIGHT_COLUMNS = (
+    "input_kernel",
+    "recurrent_kernel",
+    "gate_bias",
+    "dense_kernel",
+    "dense_bias",
+    "head_kernel",
+    "head_bias",
+)
 _SCALERS = ("feature_mean", "feature_scale", "price_mean", "price_scale")
 _TILE = ["symbol", "sample_block", "model_block"]
 _SCORES = "run_id bigint, symbol string, target_date date, predicted_close double, probabilities array<double>"
@@ -78,7 +86,8 @@ def score_with_models(
     model_blocks = models.groupBy("symbol").agg(F.ceil(F.count("*") / tile_models).alias("model_blocks"))
     numbered = calendar_series(sequences.targets, "target_date").rows
     sample_block = F.floor((F.col(STEP) - 1) / tile_samples).alias("sample_block")
-    targets = checkpointed(numbered.select("symbol", "target_date", "real_steps", sample_block).join(model_blocks, "symbol"))
+    in_blocks = numbered.select("symbol", "target_date", "real_steps", sample_block)
+    targets = checkpointed(in_blocks.join(model_blocks, "symbol"))
 
     each_model_block = F.explode(F.sequence(F.lit(0), F.col("model_blocks") - 1)).alias("model_block")
     samples = sequences.with_targets(lambda _: targets).samples()

@@ -16,7 +16,13 @@ _KINDS = {model.kind: model for model in (LinearModel, DirectionModel, Recurrent
 def weights_table(spark: SparkSession, model: Model) -> DataFrame:
     """A model's arrays in row-major order, with the class names that any probabilities refer to."""
     rows = [
-        {"kind": model.kind, "classes": DIRECTIONS, "name": name, "shape": array.shape, "values": array.astype(float).ravel()}
+        {
+            "kind": model.kind,
+            "classes": DIRECTIONS,
+            "name": name,
+            "shape": array.shape,
+            "values": array.astype(float).ravel(),
+        }
         for name, array in model.weights.items()
     ]
     return small_table(spark, rows, WEIGHTS)

@@ -19,6 +19,12 @@ PROBABILITY_FLOOR = 1e-7
 _SCORES = ("precision", "recall", "f1")
 
 
+def direction_columns() -> list[Column]:
+    """``probabilities`` as one column per direction, and the likeliest direction."""
+    each = [F.get("probabilities", place).alias(f"p_{name.lower()}") for place, name in enumerate(DIRECTIONS)]
+    return [*each, likeliest(F.col("probabilities"), DIRECTIONS).alias("predicted_direction")]
+
+
 def with_predicted_class(forecasts: DataFrame) -> DataFrame:
     """The forecasts that have a known class and usable probabilities, with their ``predicted_direction``."""
     probabilities = F.col("probabilities")
@@ -35,10 +41,12 @@ def _days(true: str | None = None, predicted: str | None = None) -> Column:
 
 def confusion_counts(classified: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """Days per pair of true and predicted class, pairs that never occur included."""
-    cells = [
-        F.struct(F.lit(true).alias("true_class"), F.lit(guess).alias("predicted_class"), _days(true, guess).alias("days"))
-        for true, guess in product(DIRECTIONS, repeat=2)
-    ]
+
+    def cell(true: str, predicted: str) -> Column:
+        days = _days(true, predicted).alias("days")
+        return F.struct(F.lit(true).alias("true_class"), F.lit(predicted).alias("predicted_class"), days)
+
+    cells = [cell(*pair) for pair in product(DIRECTIONS, repeat=2)]
     return classified.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
 
 
@@ -60,10 +68,11 @@ def class_scores(classified: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     classes, days = [F.col(label) for label in DIRECTIONS], F.col("days")
     macro = [reduce(add, (one[name] for one in classes)) / len(classes) for name in _SCORES]
     weighted = [ratio(reduce(add, (one[name] * one["support"] for one in classes)), days) for name in _SCORES]
+    means = [row("macro", macro, days), row("weighted", weighted, days)]
     return (
         classified.groupBy(*by)
         .agg(*map(of_class, DIRECTIONS), F.count("*").alias("days"), _accuracy().alias("accuracy"))
-        .select(*by, F.inline(F.array(*classes, row("macro", macro, days), row("weighted", weighted, days))), "accuracy")
+        .select(*by, F.inline(F.array(*classes, *means)), "accuracy")
     )
 
 

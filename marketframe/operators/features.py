@@ -93,7 +93,8 @@ def fill_within_sessions(bars: DataFrame, column: str) -> DataFrame:
 def backfill(bars: DataFrame, column: str, default: float) -> DataFrame:
     """Fill a column's nulls from the symbol's next value, in a later session if need be, else with ``default``."""
     first_value = F.min_by(column, F.when(F.col(column).isNotNull(), F.col("bar_ts")))
-    later_sessions = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    later_sessions = backwards.rowsBetween(Window.unboundedPreceding, -1)
     from_later = (
         bars.groupBy(*SESSION)
         .agg(first_value.alias("_first"))

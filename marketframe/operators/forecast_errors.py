@@ -29,7 +29,7 @@ _BINS_PER_ROW = 4096
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     """The price columns of each run's result for a date, once. Works on streams."""
-    return forecasts.select(*RUN, "target_date", "reference_price", "predicted_change", "actual_change").dropDuplicates()
+    return forecasts.select(*RUN, "target_date", "reference_price", "predicted_change", "actual_change").distinct()
 
 
 def with_closes(forecasts: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ def reconcile_trades(log: DataFrame, points: DataFrame) -> DataFrame:
     def identity(trade: Column) -> list[Column]:
         return [F.coalesce(F.to_json(trade[name]), F.lit("null")).alias(name) for name in ("i", "x", "t")]
 
-    trade_points = points.filter(F.col("data_point_type") == "trade").select(F.col("id_request").alias("id"), "data_point")
+    is_trade = F.col("data_point_type") == "trade"
+    trade_points = points.filter(is_trade).select(F.col("id_request").alias("id"), "data_point")
     logged = computed_once(trade_points, trade=read_json(F.col("data_point"), _TRADE_IDENTITY))
     answered = _among(log, "id", trade_points.select("id")).select(
         "id", F.explode(read_json(F.col("http_response"), f"array<{_TRADE_IDENTITY}>")).alias("trade")

@@ -40,7 +40,8 @@ def parse_bar_responses(log: DataFrame, timeframe: str | None = None, base_url:
         .filter(F.col("is_bars") & F.col("symbol").isNotNull() & wanted & F.col("http_response").isNotNull())
         .select(*request, "http_response")
     )
-    parsed = computed_once(use_all_cores(responses, "id"), bars=read_json(F.col("http_response"), f"array<{BAR_RECORD}>"))
+    bars = read_json(F.col("http_response"), f"array<{BAR_RECORD}>")
+    parsed = computed_once(use_all_cores(responses, "id"), bars=bars)
     elements = (
         parsed.select(*request, "bars", F.col("bars").isNotNull().alias("is_array"))
         .select(*request, "is_array", F.posexplode_outer("bars").alias("index", "bar"))

@@ -74,7 +74,8 @@ class PageChains:
             "stray_pages": F.zeroifnull("good_tokens") - read,
             "failed_attempts": F.zeroifnull("failed_attempts"),
         }
-        return self.tasks.join(ends, "task_id", "left").withColumns(found).drop("good_tokens", "last_token", "leads_back")
+        described = self.tasks.join(ends, "task_id", "left").withColumns(found)
+        return described.drop("good_tokens", "last_token", "leads_back")
 
 
 def unfinished(progress: DataFrame) -> DataFrame:
@@ -127,6 +128,7 @@ def _with_successor(good: DataFrame, address: str) -> DataFrame:
 
 
 def _rank_in_rows(good: DataFrame) -> DataFrame:
+    """Pack a task's pages into an array, in which a page's slot is its address, and double within that row."""
     slotted = good.withColumn("slot", F.row_number().over(Window.partitionBy("task_id").orderBy("page_id")) - 1)
     tasks = (
         _with_successor(slotted, "slot")
@@ -147,11 +149,13 @@ def _rank_in_rows(good: DataFrame) -> DataFrame:
     doublings = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("slots"))).cast("int"))
     # Steps past the end of a chain are null, and those of a loop repeat.
     path = F.array_compact(F.array_distinct(F.aggregate(doublings, start, doubled)["path"]))
-    steps = tasks.select("task_id", F.posexplode(F.transform(path, lambda slot: F.get("slots", slot))).alias("index", "page"))
+    in_order = F.transform(path, lambda slot: F.get("slots", slot))
+    steps = tasks.select("task_id", F.posexplode(in_order).alias("index", "page"))
     return steps.select("task_id", "page.*", (F.col("index") + 1).alias("page_number")).drop("ahead")
 
 
 def _rank_by_joins(good: DataFrame, longest: int) -> DataFrame:
+    """Double with one row per page. A loop reaches a page again under a higher number, so the least counts."""
     links = checkpointed(_with_successor(good, "page_id"))
     state, reach = links.select(*_PAGE, "ahead", F.when(F.col("is_first"), 1).alias("page_number")), 1
     while reach < longest:

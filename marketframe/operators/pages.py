@@ -1,5 +1,7 @@
 """Taking records out of vendor pages, whose bodies read ``{"KIND": {"SYMBOL": [records]}, ...}``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,25 @@ def pages_as_requests(pages: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def _typed_arrays(page: Column, kind: str, typed) -> Column:
+def responses_as_points(requests: DataFrame) -> DataFrame:
+    """One data point per record of a logged response, of the type trade, quote or bar that its URL names."""
+    point_type = F.regexp_extract("url", r"([^/?]*?)s?\?", 1).alias("data_point_type")
+    answered = F.unix_micros(F.coalesce("response_time", "request_time")).alias("answered")
+    return (
+        requests.select(F.col("id").alias("id_request"), point_type, answered, "http_response")
+        .select("*", F.posexplode(read_json(F.col("http_response"), "array<variant>")).alias("index", "record"))
+        .select(
+            stable_uuid("record", F.col("id_request"), F.col("index")).alias("id"),
+            "id_request",
+            "data_point_type",
+            F.to_json("record").alias("data_point"),
+            # A microsecond apart, so that a request's points are listed in the order of its page.
+            F.timestamp_micros(F.col("answered") + F.col("index")).alias("created_at"),
+        )
+    )
+
+
+def _typed_arrays(page: Column, kind: str, typed: Callable[[Column], dict[str, Column]]) -> Column:
     """The page's arrays of one kind as (kind, symbol, records), with records in the columns all kinds share."""
 
     def common(record: Column) -> Column:

@@ -5,15 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.session import is_one_machine
 from marketframe.storage.folders import file_size
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The usual size of a Parquet row group, which a scan cannot split.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the session's shuffle partitions, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage should have: the session's shuffle partitions, and at least one per core.
+
+    Spark's default of 200 is meant for a cluster, so on one machine only a chosen number counts.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

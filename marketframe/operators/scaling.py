@@ -19,7 +19,8 @@ SCALERS = """symbol string, feature_offset array<double>, feature_scale array<do
 
 def scaled_step(step: Column) -> Column:
     """A feature vector in scaled units, on rows that are joined with their scalers. Nulls stay."""
-    return F.transform(step, lambda value, place: (value - F.get("feature_offset", place)) / F.get("feature_scale", place))
+    offsets, scales = F.col("feature_offset"), F.col("feature_scale")
+    return F.transform(step, lambda value, place: (value - offsets[place]) / scales[place])
 
 
 def scaled_target(value: Column) -> Column:
@@ -52,11 +53,11 @@ def fit_min_max(rows: DataFrame, features: Sequence[str], target: str) -> DataFr
     )
 
 
-def fit_standard(steps: DataFrame, targets: DataFrame, length: int) -> DataFrame:
+def fit_standard(steps: DataFrame, targets: DataFrame, zero_steps: Column) -> DataFrame:
     """Scalers from the mean and population deviation, for the symbols that have a train sample.
 
     ``targets`` are the samples to fit on and ``steps`` their feature vectors, each in ``step`` once per sample that
-    holds it. Padding to ``length`` counts too: its zeros are added by formula and never made.
+    holds it. Each sample's ``zero_steps`` of padding count too; they are added by formula and never made.
     """
     value = F.col("value")
     moments = F.struct("count", "mean", "variance", "least", "greatest")
@@ -74,7 +75,7 @@ def fit_standard(steps: DataFrame, targets: DataFrame, length: int) -> DataFrame
         .agg(ordered_list(moments, "feature").alias("moments"))
     )
     per_symbol = targets.groupBy("symbol").agg(
-        F.sum(length - F.col("real_steps")).alias("zeros"),
+        F.sum(zero_steps).alias("zeros"),
         F.avg("y").alias("target_offset"),
         _unless_constant(F.stddev_pop("y"), F.min("y"), F.max("y")).alias("target_scale"),
         F.avg(F.when(in_split(TRAIN), F.col("y"))).alias("target_level"),

@@ -63,12 +63,17 @@ _CHUNK_SESSIONS = 32
 
 @dataclass(frozen=True)
 class SequenceShape:
-    """What a sequence holds: ``lookback`` earlier sessions, then the target's own bars up to ``cutoff``."""
+    """What a sequence holds: ``lookback`` earlier sessions, then the target's own bars up to ``cutoff``.
+
+    Padding is zeros that are scaled like any bar and count in the scalers. Beside a price of 0, real prices then all
+    look alike to a network. ``neutral_padding`` keeps padding out of the scalers and makes it 0 in scaled units.
+    """
 
     features: Sequence[str]
     lookback: int = 6
     cutoff: time = NOON
     fixed_length: int | None = None
+    neutral_padding: bool = False
 
     def __post_init__(self) -> None:
         if not self.features or self.lookback < 1 or self.length < 1:
@@ -105,7 +110,8 @@ class Sequences:
         """Standard scalers for the features and for ``y``, from the samples of the given splits."""
         fitted = self.where(in_split(*splits))
         steps = fitted.samples().select("symbol", F.explode_outer("steps").alias("step"))
-        return fit_standard(steps, fitted.targets, self.shape.length)
+        zero_steps = F.lit(0) if self.shape.neutral_padding else self.shape.length - F.col("real_steps")
+        return fit_standard(steps, fitted.targets, zero_steps)
 
     def samples(self, scalers: DataFrame | None = None) -> DataFrame:
         """The targets with their real ``steps``, oldest first, and the ``padding`` step that goes in front.
@@ -123,7 +129,8 @@ class Sequences:
 
         padding, scaled_columns = F.array_repeat(F.lit(0.0), len(self.shape.features)), []
         if scalers is not None:
-            rows, padding = rows.withColumn("bars", F.transform("bars", scaled_step)), scaled_step(padding)
+            rows = rows.withColumn("bars", F.transform("bars", scaled_step))
+            padding = padding if self.shape.neutral_padding else scaled_step(padding)
             y_scaled = scaled_target(F.col("y")).alias("y_scaled")
             scaled_columns = [y_scaled, "target_offset", "target_scale", "target_level"]
 
@@ -218,7 +225,9 @@ def direction_sequences(features: DataFrame, shape: SequenceShape = CLOSE_SHAPE)
 def with_one_hot_direction(targets: DataFrame) -> DataFrame:
     """Add the ``classes`` that a symbol's targets show, sorted, and the direction among them as ``y_direction``."""
     classes = F.sort_array(F.collect_set("direction").over(Window.partitionBy("symbol")))
-    return targets.withColumn("classes", classes).withColumn("y_direction", one_hot(F.col("direction"), F.col("classes")))
+    return targets.withColumn("classes", classes).withColumn(
+        "y_direction", one_hot(F.col("direction"), F.col("classes"))
+    )
 
 
 def skip_summary(targets: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from marketframe.market import DIRECTIONS, NEW_YORK, SESSION, MarketHours
 from marketframe.models.linear import fit_direction
 from marketframe.models.store import load_model, weights_table
 from marketframe.operators.bars import closed_bars, current_bars, with_session_clock
-from marketframe.operators.classification import class_scores, confusion_counts
+from marketframe.operators.classification import class_scores, confusion_counts, direction_columns
 from marketframe.operators.sessions import in_session
 from marketframe.operators.splits import TEST, TRAIN, hold_out_last, in_split, with_bar_split
-from marketframe.plans.forecasts import direction_columns
 from marketframe.storage.outputs import write_reports
 from marketframe.storage.scratch import checkpointed
 
@@ -37,6 +36,7 @@ def with_bar_inputs(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataF
         *(move_from(F.lag(close, lag).over(session)) for lag in RETURN_LAGS),
         *(move_from(F.col(name)) for name in ("open", "high", "low")),
         move_from(F.first(close).over(session.rowsBetween(Window.unboundedPreceding, Window.currentRow))),
+        # In cents, since how often a price stays unchanged depends on how many ticks it usually moves.
         F.asinh(100 * F.stddev_samp(close).over(recent)),
         F.asinh(F.try_divide("volume", F.avg("volume").over(recent))),
         F.asinh(F.unix_seconds("bar_ts") - F.lag(F.unix_seconds("bar_ts")).over(session)),

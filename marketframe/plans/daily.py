@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from marketframe.market import NEW_YORK, SESSION, MarketHours
 from marketframe.operators.bars import current_bars, select_bars
-from marketframe.operators.second_vendor import as_merged_rows, latest_per_date, parse_vendor_rows, second_vendor_changes
+from marketframe.operators.second_vendor import (
+    as_merged_rows,
+    latest_per_date,
+    parse_vendor_rows,
+    second_vendor_changes,
+)
 from marketframe.sources import csv_files
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.outputs import set_aside, side_by_side
@@ -44,14 +49,16 @@ def vendor_bars(rows: DataFrame, vendor: str, output: str) -> DataFrame:
     return current_bars(rows) if vendor == FIRST_VENDOR else normalize_second_vendor(rows, output)
 
 
-def merge_vendors(first_rows: DataFrame, second_rows: DataFrame, table_folder: str, load: str, output: str) -> DataFrame:
+def merge_vendors(
+    first_rows: DataFrame, second_rows: DataFrame, table_folder: str, load: str, output: str
+) -> DataFrame:
     """Write the first vendor's bars as a table, fill its gaps from the second's, and note where their closes differ."""
     table = KeyedTable(first_rows.sparkSession, table_folder, _MERGED, SESSION)
     first = as_merged_rows(latest_per_date(first_rows, "bar_id"), FIRST_VENDOR)
-    jobs = {
-        FIRST_VENDOR: lambda: table.replace(first, f"{load} from the first vendor"),
-        SECOND_VENDOR: lambda: normalize_second_vendor(second_rows, output),
-    }
-    second = side_by_side(table.spark, jobs)[SECOND_VENDOR]
+    _, second = side_by_side(
+        table.spark,
+        lambda: table.replace(first, f"{load} from the first vendor"),
+        lambda: normalize_second_vendor(second_rows, output),
+    )
     table.upsert(second_vendor_changes(table.read(), second), f"{load} from the second vendor")
     return table.read()

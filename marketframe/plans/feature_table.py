@@ -16,6 +16,7 @@ from marketframe.storage.scratch import checkpointed
 
 _BAR_KEY = [*SESSION, "bar_ts"]
 _BAR = [*_BAR_KEY, "trade_time", "id", "response_time", *OHLCV, "number_of_trades"]
+_CLOSES = "symbol string, trade_date date, close_at_4pm double"
 _NEXT_CLOSE = "next_day_close_at_4pm"
 
 
@@ -37,7 +38,7 @@ class FeatureTable:
         self.spark, self.timeframe, self.hours, self.base_url = spark, timeframe, hours, base_url
         stored = f"{INTRADAY_FEATURES}, response_time timestamp"
         self.features = KeyedTable(spark, f"{folder}/features", stored, _BAR_KEY, by_month="trade_date")
-        self.closes = KeyedTable(spark, f"{folder}/closes", "symbol string, trade_date date, close_at_4pm double", SESSION)
+        self.closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, SESSION)
 
     def read(self) -> DataFrame:
         """The current features."""
@@ -45,24 +46,21 @@ class FeatureTable:
 
     def merge(self, log_rows: DataFrame, load: str) -> None:
         """Merge in log rows, in whatever order they were logged. All affected sessions change in one step."""
-        done = [set(table.loads()) for table in (self.features, self.closes)]
-        if load in done[0] & done[1]:
+        in_features, in_closes = set(self.features.loads()), set(self.closes.loads())
+        if load in in_features & in_closes:
             return
-        if stopped := (done[0] ^ done[1]) - {load}:
+        if stopped := (in_features ^ in_closes) - {load}:
             raise RuntimeError(f"the load {stopped.pop()!r} stopped midway; run it again before {load!r}")
 
         parsed = parse_bar_responses(log_rows, self.timeframe, self.base_url).filter(F.col("reason").isNull())
         bars = checkpointed(winning_bars(parsed.drop("reason"), self.hours).select(_BAR))
-        if done[0] - {load}:
+        if in_features - {load}:
             bars, closes, following = self._with_stored(bars, load)
         else:
             closes = session_closes(bars, self.hours)
             following = next_session_closes(closes)
         features = with_session_features(bars, self.hours).join(following, SESSION, "left")
-        side_by_side(
-            self.spark,
-            {"features": lambda: self.features.upsert(features, load), "closes": lambda: self.closes.upsert(closes, load)},
-        )
+        side_by_side(self.spark, lambda: self.features.upsert(features, load), lambda: self.closes.upsert(closes, load))
 
     def _with_stored(self, new_bars: DataFrame, load: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All bars of the affected sessions, the closes that may have changed, and the sessions' next closes."""

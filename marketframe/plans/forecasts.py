@@ -4,19 +4,16 @@ Each keeps in its output folder the ``model``, the ``scalers``, the ``losses`` o
 its reports. The default learner is linear; pass one of ``models.recurrent.NETWORKS`` to train an LSTM instead.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.arrays import likeliest
 from marketframe.functions.numeric import difference_bps, root_mean_square
 from marketframe.functions.urls import VENDOR_URL
-from marketframe.market import DIRECTIONS
-from marketframe.models.base import Learner
+from marketframe.models.base import Fit, Learner
 from marketframe.models.linear import LinearLearner
 from marketframe.models.store import load_model, weights_table
 from marketframe.operators import classification, forecast_errors
+from marketframe.operators.classification import direction_columns
 from marketframe.operators.daily_windows import WindowShape
 from marketframe.operators.profiles import head_and_tail
 from marketframe.operators.scaling import unscaled_target
@@ -31,36 +28,33 @@ DEFAULT_LEARNER = LinearLearner()
 _PER_SYMBOL = ["symbol"]
 
 
-def direction_columns() -> list[Column]:
-    """``probabilities`` as one column per direction, and the likeliest direction."""
-    each = [F.get("probabilities", place).alias(f"p_{name.lower()}") for place, name in enumerate(DIRECTIONS)]
-    return [*each, likeliest(F.col("probabilities"), DIRECTIONS).alias("predicted_direction")]
+def _closes() -> list[Column]:
+    """A predicted sample's actual and predicted close, in price units."""
+    return [F.col("y").alias("actual_close"), unscaled_target(F.col("prediction")).alias("predicted_close")]
 
 
-def _fit_and_keep(samples: DataFrame, learner: Learner, output: str, present: Callable[[Column], list]) -> DataFrame:
-    """Fit, and write the model, its losses and the predictions, whose columns follow from the unscaled output."""
-    fit = learner.fit(samples)
-    kept = {
-        "model": weights_table(samples.sparkSession, fit.model),
-        "losses": fit.history(),
-        "predictions": fit.predictions.select(present(unscaled_target(F.col("prediction")))),
-    }
-    return write_reports(kept, output)["predictions"]
+def _keep(fit: Fit, predictions: DataFrame, output: str) -> DataFrame:
+    """Write a fit's model and losses with its predictions, and return these as read back."""
+    model = weights_table(predictions.sparkSession, fit.model)
+    return write_reports({"model": model, "losses": fit.history(), "predictions": predictions}, output)["predictions"]
 
 
-def _close_errors(predictions: DataFrame) -> DataFrame:
+def _report_close_errors(predictions: DataFrame, output: str) -> DataFrame:
     error = F.col("actual_close") - F.col("predicted_close")
-    return (
-        predictions.filter(in_split(TEST))
-        .groupBy("symbol")
-        .agg(F.count("*").alias("days"), F.avg(F.abs(error)).alias("test_mae"), root_mean_square(error).alias("test_rmse"))
+    tested = predictions.filter(in_split(TEST)).groupBy("symbol")
+    errors = tested.agg(
+        F.count("*").alias("days"),
+        F.avg(F.abs(error)).alias("test_mae"),
+        root_mean_square(error).alias("test_rmse"),
     )
+    return write_table(errors, f"{output}/test_errors")
 
 
-def _for_all_targets(sequences: Sequences, predictions: DataFrame, *known: Column | str) -> DataFrame:
-    """Symbols without a train sample have no scalers and no predictions, but their samples are still listed."""
-    targets = sequences.targets.select(*SAMPLE, "split", F.col("y").alias("actual_close"), *known)
-    return targets.join(predictions.drop(*targets.columns[len(SAMPLE) :]), SAMPLE, "left")
+def _with_untrained_symbols(predictions: DataFrame, training: training_sets.TrainingSet) -> DataFrame:
+    """A symbol without a train sample has no scalers. Its samples are listed with null predictions."""
+    untrained = training.sequences.targets.join(training.scalers, "symbol", "left_anti")
+    both = predictions.unionByName(untrained.withColumnRenamed("y", "actual_close"), allowMissingColumns=True)
+    return both.select(predictions.columns)
 
 
 def forecast_closes(
@@ -73,13 +67,10 @@ def forecast_closes(
     """From the request log to each session's predicted close. The cleaned features are kept as CSV on the way."""
     features = intraday.export_features(intraday.cleaned_log_features(log, base_url=base_url), f"{output}/features")
     training = training_sets.for_close(features, output, shape)
-
-    def present(predicted: Column) -> list:
-        return [*SAMPLE, "split", F.col("y").alias("actual_close"), predicted.alias("predicted_close")]
-
-    predictions = _fit_and_keep(training.samples, learner, output, present)
-    write_table(_close_errors(predictions), f"{output}/test_errors")
-    return _for_all_targets(training.sequences, predictions)
+    fit = learner.fit(training.samples)
+    predictions = _keep(fit, fit.predictions.select(*SAMPLE, "split", *_closes()), output)
+    _report_close_errors(predictions, output)
+    return _with_untrained_symbols(predictions, training)
 
 
 def forecast_changes(
@@ -90,23 +81,13 @@ def forecast_changes(
     shape: SequenceShape = CHANGE_SHAPE,
 ) -> DataFrame:
     """From the feature CSV to each session's predicted move from the cutoff to the close, with error reports."""
-    training = training_sets.for_change(csv_files.read_features(spark, features_csv), output, shape)
-
-    def present(predicted: Column) -> list:
-        price = F.col("reference_price")
-        actual_close, predicted_close = price + F.col("y"), price + predicted
-        return [
-            *SAMPLE,
-            "split",
-            price,
-            F.col("y").alias("actual_change"),
-            actual_close.alias("actual_close"),
-            predicted.alias("predicted_change"),
-            predicted_close.alias("predicted_close"),
-            difference_bps(actual_close - predicted_close, price).alias("error_bps"),
-        ]
-
-    predictions = _fit_and_keep(training.samples, learner, output, present)
+    fit = learner.fit(training_sets.for_change(csv_files.read_features(spark, features_csv), output, shape).samples)
+    changes = {"actual_change": F.col("y"), "predicted_change": unscaled_target(F.col("prediction"))}
+    error = difference_bps(F.col("actual_close") - F.col("predicted_close"), F.col("reference_price"))
+    prices = ["reference_price", "actual_change", "actual_close", "predicted_change", "predicted_close"]
+    rebuilt = forecast_errors.with_closes(fit.predictions.withColumns(changes))
+    predictions = _keep(fit, rebuilt.select(*SAMPLE, "split", *prices, error.alias("error_bps")), output)
+
     tested = predictions.filter(in_split(TEST))
     scored = forecast_errors.with_basis_points(tested)
     reports = {
@@ -133,13 +114,12 @@ def forecast_prices_and_directions(
     Each symbol's ``latest`` samples are scored once more with the model and scalers as they were kept.
     """
     training = training_sets.for_price_direction(labelled_features, output, shape)
+    fit = learner.fit(training.samples)
+    actual_close, predicted_close = _closes()
+    scaled_error = (F.col("y_scaled") - F.col("prediction")).alias("scaled_error")
+    columns = [*SAMPLE, "split", actual_close, "direction", predicted_close, *direction_columns()]
+    predictions = _keep(fit, fit.predictions.select(*columns, "probabilities", scaled_error), output)
 
-    def present(predicted: Column) -> list:
-        known = [*SAMPLE, "split", F.col("y").alias("actual_close"), "direction"]
-        scaled_error = (F.col("y_scaled") - F.col("prediction")).alias("scaled_error")
-        return [*known, predicted.alias("predicted_close"), *direction_columns(), "probabilities", scaled_error]
-
-    predictions = _fit_and_keep(training.samples, learner, output, present)
     tested = predictions.filter(in_split(TEST)).withColumnRenamed("direction", "true_direction")
     reports = {
         "test_losses": classification.two_target_losses(tested, F.col("scaled_error"), _PER_SYMBOL),
@@ -147,31 +127,30 @@ def forecast_prices_and_directions(
         "confusion": classification.confusion_counts(tested, _PER_SYMBOL),
     }
     newest = training.sequences.with_targets(lambda targets: head_and_tail(targets, "target_date", 0, latest))
-    writes = {
-        "reports": lambda: write_reports(reports, output),
-        "latest": lambda: write_table(score_with_kept_model(newest, output), f"{output}/latest_scores"),
-    }
-    side_by_side(labelled_features.sparkSession, writes)
-    return _for_all_targets(training.sequences, predictions.drop("probabilities", "scaled_error"), "direction")
+    side_by_side(
+        labelled_features.sparkSession,
+        lambda: write_reports(reports, output),
+        lambda: write_table(score_with_kept_model(newest, output), f"{output}/latest_scores"),
+    )
+    return _with_untrained_symbols(predictions.drop("probabilities", "scaled_error"), training)
 
 
 def score_with_kept_model(sequences: Sequences, kept_in: str) -> DataFrame:
     """Score sequences with what :func:`forecast_prices_and_directions` kept: scale, predict, unscale and label."""
     spark = sequences.targets.sparkSession
     samples = training_sets.close_samples(sequences, training_sets.read_scalers(spark, kept_in))
-    scored = load_model(spark, f"{kept_in}/model").predict(samples)
-    return scored.select(*SAMPLE, unscaled_target(F.col("prediction")).alias("predicted_close"), *direction_columns())
+    _, predicted_close = _closes()
+    return load_model(spark, f"{kept_in}/model").predict(samples).select(*SAMPLE, predicted_close, *direction_columns())
 
 
 def forecast_next_days(
-    rows: DataFrame, shape: WindowShape, output: str, vendor: str = daily.FIRST_VENDOR, learner: Learner = DEFAULT_LEARNER
+    rows: DataFrame,
+    shape: WindowShape,
+    output: str,
+    vendor: str = daily.FIRST_VENDOR,
+    learner: Learner = DEFAULT_LEARNER,
 ) -> DataFrame:
-    """From either vendor's daily rows to next-day closes by one model for all symbols, with each symbol's test error."""
-    training = training_sets.for_next_day(daily.vendor_bars(rows, vendor, output), shape, output)
-
-    def present(predicted: Column) -> list:
-        return ["symbol", "target_ts", "split", F.col("y").alias("actual_close"), predicted.alias("predicted_close")]
-
-    predictions = _fit_and_keep(training.samples, learner, output, present)
-    errors = write_table(_close_errors(predictions), f"{output}/test_errors")
-    return predictions.join(errors.select("symbol", "test_rmse"), "symbol", "left")
+    """From either vendor's daily rows to next-day closes by one pooled model, with each symbol's test error."""
+    fit = learner.fit(training_sets.for_next_day(daily.vendor_bars(rows, vendor, output), shape, output).samples)
+    predictions = _keep(fit, fit.predictions.select("symbol", "target_ts", "split", *_closes()), output)
+    return predictions.join(_report_close_errors(predictions, output).select("symbol", "test_rmse"), "symbol", "left")

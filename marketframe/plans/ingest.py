@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.fetch_tasks import DEFAULT_PAGE_LIMIT, make_tasks
 from marketframe.operators.page_chains import follow_tokens, unfinished
-from marketframe.operators.pages import pages_as_requests, record_time, unpack_pages
+from marketframe.operators.pages import pages_as_requests, record_time, responses_as_points, unpack_pages
 from marketframe.operators.trades import with_plain_names
 from marketframe.plans.request_log import RequestLog
 from marketframe.sources import json_files
@@ -60,13 +60,20 @@ def scan_symbols(
     return scan_tasks(tasks, source, scratch_folder(spark, "scan")).records
 
 
-def ingest_to_log(tasks: DataFrame, source: PageSource, log_folder: str, load: str, output: str) -> RequestLog:
-    """Log every request of a fetch, completed with its records, and report those left open in ``output``."""
+def ingest_to_log(
+    tasks: DataFrame, source: PageSource, log_folder: str, load: str, output: str, with_points: bool = False
+) -> RequestLog:
+    """Log every request of a fetch, completed with its records, and report those left open in ``output``.
+
+    ``with_points`` also logs each record as a data point of its request.
+    """
     log = RequestLog(tasks.sparkSession, log_folder)
     if load not in log.requests.loads():
         log.add_requests(pages_as_requests(source.fetch(tasks), tasks), load)
+    if with_points:
+        log.points.append(responses_as_points(log.requests.read_load(load)), load)
     report_open = partial(write_findings, log.open_requests(), f"{output}/open_requests", "requests are open")
-    side_by_side(log.spark, {"unique": log.requests.check_unique, "open": report_open})
+    side_by_side(log.spark, log.requests.check_unique, report_open)
     return log
 
 
@@ -75,11 +82,11 @@ def export_ticks(tasks: DataFrame, source: PageSource, run_time: datetime, outpu
     spark, ticks = tasks.sparkSession, tasks.filter(F.col("kind").isin(*TICK_KINDS))
     scan = scan_tasks(ticks, source, json_files.export_folder(output, "report", run_time), allow_partial=True)
     folders = {kind: json_files.export_folder(output, kind, run_time) for kind in TICK_KINDS}
-    writes = {
-        kind: partial(json_files.write_records, scan.records.filter(F.col("kind") == kind), folder)
+    writes = [
+        partial(json_files.write_records, scan.records.filter(F.col("kind") == kind), folder)
         for kind, folder in folders.items()
-    }
-    side_by_side(spark, writes)
+    ]
+    side_by_side(spark, *writes)
 
     timed = F.struct("page_number", "position", record_time(F.col("record"), F.col("kind")).alias("time"))
     written = (

@@ -53,6 +53,7 @@ class MacdTable:
 
         history = stored.join(changed.groupBy("symbol").agg(F.min("bar_ts").alias("first_change")), "symbol")
         is_before = F.col("bar_ts") < F.col("first_change")
-        seeds = greatest_rows(closed_bars(history.filter(is_before)).select(*_DAY, "ema_12", "ema_26"), ["symbol"], "bar_ts")
+        unchanged = closed_bars(history.filter(is_before)).select(*_DAY, "ema_12", "ema_26")
+        seeds = greatest_rows(unchanged, ["symbol"], "bar_ts")
         redone = latest_versions(history.filter(~is_before).select(_DAY).unionByName(changed), BAR_KEY, "bar_id")
         return seeds.unionByName(redone, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Jobs that train networks, export them and score with exported ones."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,19 +10,22 @@ from pyspark.sql.types import StructType
 
 from marketframe.functions.urls import VENDOR_URL
 from marketframe.models import per_symbol, saved
-from marketframe.models.base import Model, small_table
+from marketframe.models.base import Fit, Model, small_table
 from marketframe.models.recurrent import NETWORKS, RecurrentLearner
 from marketframe.models.store import weights_table
 from marketframe.operators.bars import current_bars
+from marketframe.operators.classification import direction_columns
 from marketframe.operators.daily_windows import WindowShape
 from marketframe.operators.sequences import CLOSE_SHAPE, SequenceShape, direction_sequences
 from marketframe.operators.splits import TEST, TRAIN, in_split
 from marketframe.plans import intraday, training_sets
-from marketframe.plans.forecasts import direction_columns
 from marketframe.schemas import SAVED_MODELS
 from marketframe.storage.outputs import side_by_side, write_findings, write_reports, write_table
 from marketframe.storage.scratch import checkpointed, staged
 
+# A close can be learned only from price levels that padding does not flatten.
+CLOSE_NETWORK_SHAPE = replace(CLOSE_SHAPE, neutral_padding=True)
+
 
 def train_networks(
     log: DataFrame,
@@ -38,7 +42,7 @@ def train_networks(
     """
     features = staged(intraday.cleaned_log_features(log, base_url=base_url), "features")
     builders = {
-        "close": partial(training_sets.for_close, features),
+        "close": partial(training_sets.for_close, features, shape=CLOSE_NETWORK_SHAPE),
         "change": partial(training_sets.for_change, features),
         "price_direction": partial(training_sets.for_price_direction, intraday.cleaned_bar_features(labelled_bars)),
         "daily": partial(training_sets.for_next_day, current_bars(daily_bars), window),
@@ -46,24 +50,28 @@ def train_networks(
 
     def train(name: str) -> DataFrame:
         folder = f"{output}/{name}"
-        fit = learners[name].fit(builders[name](folder).samples)
-        squared_error = (F.col("y_scaled") - F.col("prediction")) ** 2
-        samples, test_mse = fit.predictions.agg(F.count_if(in_split(TRAIN)), F.avg(F.when(in_split(TEST), squared_error))).first()
-        kept = write_reports({"model": weights_table(log.sparkSession, fit.model), "losses": fit.history()}, folder)
-        losses = {"loss": [trial.loss for trial in fit.trials], "val_loss": [trial.val_loss for trial in fit.trials]}
-        return kept["model"].select(
-            F.lit(name).alias("network"),
-            F.col("name").alias("weights"),
-            "shape",
-            "values",
-            F.lit(samples).cast("bigint").alias("train_samples"),
-            F.lit(fit.kept).alias("kept_epoch"),
-            *(F.lit(values).cast("array<double>").alias(f"{loss}_by_epoch") for loss, values in losses.items()),
-            F.lit(test_mse).cast("double").alias("test_mse"),
-        )
-
-    trained = side_by_side(log.sparkSession, {name: partial(train, name) for name in learners})
-    return reduce(DataFrame.unionByName, trained.values())
+        return _export(name, learners[name].fit(builders[name](folder).samples), folder)
+
+    return reduce(DataFrame.unionByName, side_by_side(log.sparkSession, *(partial(train, name) for name in learners)))
+
+
+def _export(network: str, fit: Fit, folder: str) -> DataFrame:
+    """Write a network's weights and losses, and return the weights with its scores, which are in scaled units."""
+    model = weights_table(fit.predictions.sparkSession, fit.model)
+    written = write_reports({"model": model, "losses": fit.history()}, folder)
+    tested = fit.model.predict(fit.samples.filter(in_split(TEST)))
+    test_mse = tested.agg(F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)).first()[0]
+    return written["model"].select(
+        F.lit(network).alias("network"),
+        F.col("name").alias("weights"),
+        "shape",
+        "values",
+        F.lit(fit.samples.filter(in_split(TRAIN)).count()).cast("bigint").alias("train_samples"),
+        F.lit(fit.kept).alias("kept_epoch"),
+        F.lit([trial.loss for trial in fit.trials]).cast("array<double>").alias("loss_by_epoch"),
+        F.lit([trial.val_loss for trial in fit.trials]).cast("array<double>").alias("val_loss_by_epoch"),
+        F.lit(test_mse).cast("double").alias("test_mse"),
+    )
 
 
 def as_saved_models(model: Model, scalers: DataFrame, run_name: str) -> DataFrame:
@@ -83,17 +91,20 @@ def as_saved_models(model: Model, scalers: DataFrame, run_name: str) -> DataFram
     )
 
 
-def score_models(labelled_bars: DataFrame, models: DataFrame, output: str, shape: SequenceShape = CLOSE_SHAPE) -> DataFrame:
+def score_models(
+    labelled_bars: DataFrame, models: DataFrame, output: str, shape: SequenceShape = CLOSE_SHAPE
+) -> DataFrame:
     """Score every sequence with each of its symbol's exported networks. Unusable networks are reported."""
     checked = saved.check_models(models, len(shape.features))
     unusable = checked.filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
     usable = checked.filter(F.col("reason").isNull())
     bars = labelled_bars.join(checkpointed(models.select("symbol").distinct()), "symbol", "left_semi")
-    first_steps = {
-        "report": lambda: write_findings(unusable, f"{output}/unusable_models", "saved models cannot be used"),
-        "sequences": lambda: direction_sequences(intraday.cleaned_bar_features(bars), shape),
-    }
-    scored = saved.score_with_models(side_by_side(models.sparkSession, first_steps)["sequences"], usable)
+    _, sequences = side_by_side(
+        models.sparkSession,
+        lambda: write_findings(unusable, f"{output}/unusable_models", "saved models cannot be used"),
+        lambda: direction_sequences(intraday.cleaned_bar_features(bars), shape),
+    )
+    scored = saved.score_with_models(sequences, usable)
     predictions = scored.select("run_id", "symbol", "target_date", "predicted_close", *direction_columns())
     return write_table(predictions, f"{output}/predictions")
 
@@ -108,5 +119,5 @@ def fit_each_symbol(
 ) -> DataFrame:
     """Train one daily model per symbol, keep them in ``output/models`` beside the scalers, and return the losses."""
     samples = training_sets.for_next_day(current_bars(daily_bars), window, output).samples
-    models = write_table(per_symbol.fit_symbols(samples, trainer, epochs, batch_size), f"{output}/models", large_rows=True)
-    return per_symbol.loss_curves(models)
+    models = per_symbol.fit_symbols(samples, trainer, epochs, batch_size)
+    return per_symbol.loss_curves(write_table(models, f"{output}/models", large_rows=True))

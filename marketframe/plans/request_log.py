@@ -21,7 +21,7 @@ class RequestLog:
     """The log's tables in ``folder``. Absent ones are created, and existing rows stay."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
         self.requests = KeyedTable(spark, f"{folder}/http_request_log", f"{REQUEST_LOG}, page_id bigint", ["id"])
         self.points = KeyedTable(spark, f"{folder}/data_points", DATA_POINTS, ["id"])
         self.refused_calls = KeyedTable(spark, f"{folder}/refused_calls", f"{LOG_CALLS}, reason string", ["call_id"])
@@ -51,31 +51,32 @@ class RequestLog:
 
     def open_requests(self) -> DataFrame:
         """The requests that have no response."""
-        return self.requests.read().filter(F.col("response_time").isNull()).select("id", "request_time", "url", "page_id")
+        return self.requests.read().filter(F.col("response_time").isNull()).drop("response_time", "http_response")
 
     def apply_calls(self, calls: DataFrame, load: str) -> None:
         """Apply the starts and completions among the calls, and set aside those that have no effect."""
         before = self.requests.read(before=load)
-        writes = {
-            "accepted": lambda: self.requests.upsert(changed_requests(before, calls), load),
-            "refused": lambda: self.refused_calls.upsert(refused_request_calls(before, calls), load),
-        }
-        side_by_side(self.spark, writes)
+        side_by_side(
+            self.spark,
+            lambda: self.requests.upsert(changed_requests(before, calls), load),
+            lambda: self.refused_calls.upsert(refused_request_calls(before, calls), load),
+        )
         self.requests.check_unique()
 
-    def append_points(self, calls: DataFrame, load: str) -> DataFrame:
+    def append_points(self, calls: DataFrame, load: str, requests: DataFrame | None = None) -> DataFrame:
         """Store the points among the calls whose request exists, and return each point call's ``outcome``.
 
         A start among the same calls counts from its place in the order, also if :meth:`apply_calls` has stored it
-        already under this load's name.
+        already under this load's name. Give the ``requests`` if they are logged elsewhere.
         """
-        checked = checkpointed(check_points(self.requests.read(before=load), calls))
+        known = self.requests.read(before=load) if requests is None else requests
+        checked = checkpointed(check_points(known, calls))
         is_stored = F.col("outcome") == "stored"
-        writes = {
-            "accepted": lambda: self.points.append(checked.filter(is_stored), load),
-            "refused": lambda: self.refused_points.upsert(checked.filter(~is_stored), load),
-        }
-        side_by_side(self.spark, writes)
+        side_by_side(
+            self.spark,
+            lambda: self.points.append(checked.filter(is_stored), load),
+            lambda: self.refused_points.upsert(checked.filter(~is_stored), load),
+        )
         self.points.check_unique()
         return checked
 

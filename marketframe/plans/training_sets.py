@@ -76,10 +76,10 @@ def for_next_day(bars: DataFrame, shape: WindowShape, output: str, scale_before_
     recent = select_bars(bars, shape.start, shape.end)
     indicators = checkpointed(model_indicators(recent))
     short = short_histories(recent, indicators, shape)
-    writes = {
-        "scalers": lambda: write_table(fit_window_scalers(indicators, shape, scale_before_test), f"{output}/scalers"),
-        "short": lambda: write_findings(short, f"{output}/short_histories", "symbols have too little history"),
-    }
-    scalers = side_by_side(bars.sparkSession, writes)["scalers"]
+    scalers, _ = side_by_side(
+        bars.sparkSession,
+        lambda: write_table(fit_window_scalers(indicators, shape, scale_before_test), f"{output}/scalers"),
+        lambda: write_findings(short, f"{output}/short_histories", "symbols have too little history"),
+    )
     samples = sliding_windows(indicators, scalers, shape)
     return TrainingSet(_with_baselines(samples, F.col("latest_value"), F.lit(1.0)), scalers)

@@ -9,7 +9,8 @@ def wall_clock(instant: str) -> str:
 def session_clock(instant: str) -> str:
     """The columns ``trade_date`` and ``trade_time`` of an instant."""
     wall = wall_clock(instant)
-    return f"{wall}::DATE AS trade_date, (hour({wall}) * 3600 + minute({wall}) * 60 + second({wall}))::INT AS trade_time"
+    seconds = f"hour({wall}) * 3600 + minute({wall}) * 60 + second({wall})"
+    return f"{wall}::DATE AS trade_date, ({seconds})::INT AS trade_time"
 
 
 def json_or_null(text: str) -> str:
@@ -47,3 +48,10 @@ def finite(number: str) -> str:
 def whole(text: str) -> str:
     """Text as a bigint; null unless it is a whole number."""
     return f"CASE WHEN TRY_CAST({text} AS DOUBLE) % 1 = 0 THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def stable_uuid(namespace: str, *parts: str) -> str:
+    """The UUID that the library derives from the parts that identify a row."""
+    name = ", ".join([f"'{namespace}'", *(f"({part})::VARCHAR" for part in parts)])
+    groups, layout = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", r"\1-\2-8\3-a\4-\5"
+    return f"regexp_replace(sha256(to_json([{name}])::VARCHAR), '{groups}', '{layout}')"

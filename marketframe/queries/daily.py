@@ -25,7 +25,8 @@ def _daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_history_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of 2015 to 2023, saved as CSV per symbol and read back."""
-    return daily.export_history(read_table(spark, folder, "daily_bars"), *HISTORY_DATES, scratch_folder(spark, "history"))
+    bars = read_table(spark, folder, "daily_bars")
+    return daily.export_history(bars, *HISTORY_DATES, scratch_folder(spark, "history"))
 
 
 def describe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def refresh_daily_macd(spark: SparkSession, folder: str, cut: datetime = SECOND_
 
 def second_vendor_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The second vendor's current bars in the common schema."""
-    return daily.normalize_second_vendor(read_table(spark, folder, "second_vendor_bars"), scratch_folder(spark, "vendor"))
+    rows = read_table(spark, folder, "second_vendor_bars")
+    return daily.normalize_second_vendor(rows, scratch_folder(spark, "vendor"))
 
 
 def merge_vendor_daily_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _with_averages(bars: str, order: str) -> str:
     return f"""
 WITH RECURSIVE steps AS MATERIALIZED ({_steps(bars, order)}),
 averaged AS (
-    SELECT symbol, step, close AS ema_12, close AS ema_26 FROM steps WHERE step = 1
+    SELECT symbol, step, close::DOUBLE AS ema_12, close::DOUBLE AS ema_26 FROM steps WHERE step = 1
     UNION ALL
     SELECT s.symbol, s.step, a.ema_12 + 2 / 13 * (s.close - a.ema_12), a.ema_26 + 2 / 27 * (s.close - a.ema_26)
     FROM averaged a JOIN steps s ON s.symbol = a.symbol AND s.step = a.step + 1
@@ -124,7 +124,10 @@ SECOND_VENDOR_BARS = f"""
 SELECT symbol, {wall_clock("bar_ts")}::DATE AS trade_date, bar_ts,
     {finite("bar ->> 'Open'")} AS open, {finite("bar ->> 'High'")} AS high, {finite("bar ->> 'Low'")} AS low,
     {finite("bar ->> 'Close'")} AS close, {whole("bar ->> 'Volume'")} AS volume, row_id
-FROM (SELECT *, {json_or_null("bar_json")} AS bar, {zoned_instant("bar ->> 'TimeStamp'")} AS bar_ts FROM second_vendor_bars)
+FROM (
+    SELECT *, {json_or_null("bar_json")} AS bar, {zoned_instant("bar ->> 'TimeStamp'")} AS bar_ts
+    FROM second_vendor_bars
+)
 WHERE bar_ts IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, trade_date)
 """

@@ -84,7 +84,10 @@ WHERE list_contains({_CLASSES}, true_direction) AND len(probabilities) = 3
 CONFUSION_MATRIX = f"""
 SELECT run_id, symbol, true_class, predicted_class,
     count(*) FILTER (true_direction = true_class AND guess = predicted_class) AS days
-FROM (SELECT *, unnest({_CLASSES}) AS predicted_class FROM (SELECT *, unnest({_CLASSES}) AS true_class FROM ({_CLASSIFIED})))
+FROM (
+    SELECT *, unnest({_CLASSES}) AS predicted_class
+    FROM (SELECT *, unnest({_CLASSES}) AS true_class FROM ({_CLASSIFIED}))
+)
 GROUP BY ALL
 """
 

@@ -49,6 +49,13 @@ def ingest_pages_to_log(spark: SparkSession, folder: str) -> DataFrame:
     return logged_pages(log.requests.read())
 
 
+def ingest_record_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The data points of the same ingest when each fetched record is logged under its request as well."""
+    output, (tasks, source) = scratch_folder(spark, "ingest"), _recorded_fetch(spark, folder)
+    log = ingest.ingest_to_log(tasks, source, f"{output}/log", "recorded pages", output, with_points=True)
+    return log.points.read()
+
+
 def export_trades_quotes_json(spark: SparkSession, folder: str) -> DataFrame:
     """Per task for trades or quotes, what its exported JSON files hold and whether that is all of it."""
     run_time = datetime.now(timezone.utc)

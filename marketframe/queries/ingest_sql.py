@@ -1,6 +1,6 @@
 """The results of the ingest queries in DuckDB's SQL."""
 
-from marketframe.queries.common_sql import elements, finite, json_or_null, whole, zoned_instant
+from marketframe.queries.common_sql import elements, finite, json_or_null, stable_uuid, whole, zoned_instant
 
 REQUEST_PLAN = """
 WITH checked AS (
@@ -85,15 +85,20 @@ FROM (SELECT *, {json_or_null("body")} AS page FROM vendor_pages) JOIN fetch_tas
 """
 
 LOGGED_PAGES = f"""
-SELECT page_id,
-    regexp_replace(
-        sha256(to_json(['request', task_id::VARCHAR, page_id::VARCHAR, epoch_us(requested_at)::VARCHAR])::VARCHAR),
-        '^(.{{8}})(.{{4}})(.{{3}})(.{{3}})(.{{12}}).*', '\\1-\\2-8\\3-a\\4-\\5') AS id,
+SELECT page_id, {stable_uuid("request", "task_id", "page_id", "epoch_us(requested_at)")} AS id,
     requested_at AS request_time, CASE WHEN records IS NOT NULL THEN received_at END AS response_time, url,
     to_json(records)::VARCHAR AS http_response, len(records)::INT AS record_count
 FROM ({_ANSWERS})
 """
 
+RECORD_POINTS = f"""
+WITH responses AS (SELECT id AS id_request, *, {elements("http_response")} AS records FROM ({LOGGED_PAGES}))
+SELECT {stable_uuid("record", "id_request", "position - 1")} AS id, id_request,
+    rtrim(split_part(split_part(url, '?', 1), '/', -1), 's') AS data_point_type, record::VARCHAR AS data_point,
+    coalesce(response_time, request_time) + to_microseconds(position - 1) AS created_at
+FROM (SELECT * EXCLUDE (id), unnest(records) AS record, generate_subscripts(records, 1) AS position FROM responses)
+"""
+
 RECORD_HOOKS = f"""
 WITH answers AS ({_ANSWERS}),
 each_record AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import log_reads
+from marketframe.operators.log_calls import refused_request_calls
 from marketframe.operators.partitioning import salted_lookup
 from marketframe.plans.request_log import RequestLog, without_old_requests
 from marketframe.sources.tables import read_table
@@ -18,6 +19,10 @@ def _log_and_points(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return read_table(spark, folder, "http_request_log"), read_table(spark, folder, "data_points")
 
 
+def _log_and_calls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "http_request_log"), read_table(spark, folder, "log_calls")
+
+
 def merge_log_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The log after its pending starts and completions are applied."""
     log = RequestLog(spark, scratch_folder(spark, "log"))
@@ -26,11 +31,17 @@ def merge_log_calls(spark: SparkSession, folder: str) -> DataFrame:
     return log.requests.read().drop("page_id")
 
 
+def refused_log_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The pending starts and completions that the log would refuse, with the reason for each."""
+    return refused_request_calls(*_log_and_calls(spark, folder))
+
+
 def append_data_points(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each pending data point, and how many points its request has afterwards."""
     log = RequestLog(spark, scratch_folder(spark, "log"))
-    log.take_over(*_log_and_points(spark, folder))
-    outcomes = log.append_points(read_table(spark, folder, "log_calls"), "pending calls")
+    log.points.append(read_table(spark, folder, "data_points"), "history")
+    requests, calls = _log_and_calls(spark, folder)
+    outcomes = log.append_points(calls, "pending calls", requests)
     counted = salted_lookup(outcomes, log.points.read().groupBy("id_request").count(), ["id_request"], "call_id")
     return counted.select(*outcomes.columns, F.zeroifnull("count").alias("points_of_request"))
 
@@ -87,7 +98,7 @@ def decode_data_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every request, stored or pending, is started once and completed once."""
-    return log_reads.audit_requests(read_table(spark, folder, "http_request_log"), read_table(spark, folder, "log_calls"))
+    return log_reads.audit_requests(*_log_and_calls(spark, folder))
 
 
 def reconcile_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the request log queries in DuckDB's SQL."""
 
-from marketframe.queries.common_sql import elements, finite, json_or_null, utc_instant, whole
+from marketframe.queries.common_sql import elements, finite, json_or_null, stable_uuid, utc_instant, whole
 
 _RESPONSE = json_or_null("http_response")
 _RECORD_COUNT = f"CASE WHEN json_type({_RESPONSE}) = 'ARRAY' THEN json_array_length({_RESPONSE})::INT END"
@@ -20,20 +20,32 @@ FROM known k LEFT JOIN log_calls c
 QUALIFY row_number() OVER (PARTITION BY k.id ORDER BY c.call_id DESC) = 1
 """
 
-APPEND_DATA_POINTS = r"""
-WITH judged AS (
+_IS_KNOWN = """(
+    request_id IN (SELECT id FROM http_request_log) OR EXISTS (
+        SELECT 1 FROM log_calls s
+        WHERE s.call_type = 'start' AND s.url IS NOT NULL AND s.request_id = p.request_id AND s.call_id < p.call_id
+    )
+)"""
+
+REFUSED_LOG_CALLS = f"""
+SELECT * FROM (
     SELECT *, CASE
-        WHEN request_id NOT IN (SELECT id FROM http_request_log) AND NOT EXISTS (
-            SELECT 1 FROM log_calls s
-            WHERE s.call_type = 'start' AND s.url IS NOT NULL AND s.request_id = p.request_id AND s.call_id < p.call_id
-        ) THEN 'orphan'
+        WHEN call_type = 'start' AND url IS NULL THEN 'start without a url'
+        WHEN call_type = 'start' AND {_IS_KNOWN} THEN 'start of a known id'
+        WHEN call_type = 'complete' AND NOT {_IS_KNOWN} THEN 'completion of an unknown id' END AS reason
+    FROM log_calls p
+)
+WHERE reason IS NOT NULL
+"""
+
+APPEND_DATA_POINTS = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN NOT {_IS_KNOWN} THEN 'orphan'
         WHEN data_point_type IS NULL OR payload IS NULL THEN 'incomplete' ELSE 'stored' END AS outcome
     FROM log_calls p WHERE call_type = 'point'
 )
 SELECT call_id, outcome,
-    CASE WHEN outcome = 'stored' THEN regexp_replace(
-        sha256(to_json(['point', call_id::VARCHAR, request_id, epoch_us(called_at)::VARCHAR])::VARCHAR),
-        '^(.{8})(.{4})(.{3})(.{3})(.{12}).*', '\1-\2-8\3-a\4-\5') END AS id,
+    CASE WHEN outcome = 'stored' THEN {stable_uuid("point", "call_id", "request_id", "epoch_us(called_at)")} END AS id,
     request_id AS id_request, data_point_type, payload AS data_point, called_at AS created_at,
     (SELECT count(*) FROM data_points d WHERE d.id_request = j.request_id)
         + count(*) FILTER (outcome = 'stored') OVER (PARTITION BY request_id) AS points_of_request
@@ -132,8 +144,8 @@ SELECT id, json_array(trade -> 'i', trade -> 'x', trade -> 't')::VARCHAR AS iden
 RECONCILE_POINTS = f"""
 WITH p AS (
     {_NUMBERED_COPIES}
-    FROM (SELECT id_request AS id, {json_or_null("data_point")} AS trade FROM data_points WHERE data_point_type = 'trade')
-    WHERE id IN (SELECT id FROM http_request_log)
+    FROM (SELECT id_request AS id, data_point_type, {json_or_null("data_point")} AS trade FROM data_points)
+    WHERE data_point_type = 'trade' AND id IN (SELECT id FROM http_request_log)
 ),
 r AS (
     {_NUMBERED_COPIES}

@@ -31,7 +31,8 @@ def sequences_change(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences whose target is the move from noon to the close, and the sessions that give none."""
     built = sequences.change_sequences(_log_features(spark, folder))
     write_table(sequences.skip_summary(built.targets), scratch_folder(spark, "skipped"))
-    return built.samples().select(*SAMPLE, "skip_reason", "reference_price", "real_steps", padded_steps().alias("x"), "y")
+    samples = built.samples()
+    return samples.select(*SAMPLE, "skip_reason", "reference_price", "real_steps", padded_steps().alias("x"), "y")
 
 
 def sequences_direction(spark: SparkSession, folder: str) -> DataFrame:

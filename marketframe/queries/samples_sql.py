@@ -90,7 +90,8 @@ targets AS (
     FROM samples WHERE split = 'train' GROUP BY symbol
 )
 SELECT symbol, target_date, split, reference_price, y, (y - y_mean) / y_deviation AS y_scaled,
-    list_transform(x, lambda step: list_transform(step, lambda value, k: (value - means[k]) / deviations[k])) AS x_scaled
+    list_transform(x, lambda step: list_transform(step, lambda value, k: (value - means[k]) / deviations[k]))
+        AS x_scaled
 FROM samples JOIN scalers USING (symbol) JOIN targets USING (symbol)
 """
 

@@ -10,6 +10,7 @@ from marketframe.market import OHLCV, SESSION
 from marketframe.operators import sessions
 from marketframe.operators.bars import closed_bars, current_bars, roll_up_bars, with_session_clock
 from marketframe.operators.forecast_errors import persistence_errors
+from marketframe.operators.indicators import model_indicators
 from marketframe.operators.profiles import bar_coverage
 from marketframe.plans.intraday import attach_reference_prices
 from marketframe.sources.tables import read_table
@@ -27,6 +28,11 @@ def rollup_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return roll_up_bars(closed_bars(_minute_bars(spark, folder)), ["5Min", "1Day", "1Week"])
 
 
+def minute_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven model indicators on the one-minute timeframe, along each symbol's whole series of bars."""
+    return model_indicators(_minute_bars(spark, folder), intraday=True)
+
+
 def session_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's opening, closing and last prices, and the next session's close."""
     return sessions.prices_by_session(closed_bars(_minute_bars(spark, folder)))

@@ -1,6 +1,7 @@
 """The results of the minute bar queries in DuckDB's SQL."""
 
 from marketframe.queries.common_sql import session_clock, wall_clock
+from marketframe.queries.daily_sql import indicators_of
 
 CURRENT_MINUTE_BARS = f"""
 SELECT *, {session_clock("bar_ts")} FROM minute_bars QUALIFY bar_id = max(bar_id) OVER (PARTITION BY symbol, bar_ts)
@@ -31,6 +32,8 @@ ROLLUP_MINUTE_BARS = " UNION ALL ".join(
     ]
 )
 
+MINUTE_INDICATORS = indicators_of(CURRENT_MINUTE_BARS)
+
 SESSION_PRICES = f"""
 SELECT *, CASE WHEN close_at_4pm IS NOT NULL
     THEN lead(close_at_4pm IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date) END AS next_day_close_at_4pm

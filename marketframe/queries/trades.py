@@ -26,7 +26,8 @@ def trades_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """The intraday features of those bars, for symbols that the vendor sends no bars for."""
     # The features read the bars twice, and bars are far fewer than trades.
     bars = with_session_clock(checkpointed(trades_to_bars(spark, folder)))
-    return with_intraday_features(bars.select("symbol", "bar_ts", "trade_date", "trade_time", *OHLCV, "number_of_trades"))
+    columns = ["symbol", "bar_ts", "trade_date", "trade_time", *OHLCV, "number_of_trades"]
+    return with_intraday_features(bars.select(columns))
 
 
 def tick_indicators(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,3 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which names it."""
     builder = SparkSession.builder.appName("marketframe").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -24,8 +24,14 @@ _DIALECT = {
 }
 _WRITING = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Without this, a file with other columns, or the same in another order, would be read by position.
-_READING = {**_DIALECT, "enforceSchema": "false"}
+_READING = {
+    **_DIALECT,
+    "multiLine": "true",
+    # Check the header. Otherwise a file with other columns, or the same in another order, is read by position.
+    "enforceSchema": "false",
+    # An empty field is null whatever this says. Left at its default, it would turn "" into null as well.
+    "nullValue": "\0",
+}
 
 
 def write_features(features: DataFrame, folder: str, schema: str = CLEAN_FEATURES) -> None:
@@ -42,7 +48,7 @@ def read_features(spark: SparkSession, folder: str, schema: str = CLEAN_FEATURES
         [StructField(f.name, StringType()) if f.name == "trade_time" else f for f in StructType.fromDDL(schema)]
     )
     rows = spark.read.schema(as_written).options(**_READING).csv(folder)
-    return rows.withColumn("trade_time", parse_clock(F.col("trade_time"))).fillna("", ["symbol"])
+    return rows.withColumn("trade_time", parse_clock(F.col("trade_time")))
 
 
 def write_daily_history(bars: DataFrame, first: date, last: date, output: str) -> str:

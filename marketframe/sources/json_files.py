@@ -13,7 +13,8 @@ from marketframe.functions.numeric import nan_to_null
 
 _EXPORTED = "task_id bigint, symbol string, kind string, page_number int, position int, record variant"
 _TRADE_MEMBERS = ("c", "i", "p", "s", "t", "x", "z")
-_TRADE_FILE = "c array<string>, i bigint, p double, s bigint, t string, x string, z string, unread string, symbol string"
+_TRADE_FILE = """c array<string>, i bigint, p double, s bigint, t string, x string, z string,
+    unread string, symbol string"""
 
 
 def export_folder(output: str, kind: str, run_time: datetime) -> str:

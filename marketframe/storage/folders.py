@@ -5,8 +5,12 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -16,12 +20,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = file_system.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

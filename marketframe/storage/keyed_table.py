@@ -27,6 +27,15 @@ class _Load(NamedTuple):
     attempt: str
     name: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.number:010d}.{self.action}.{self.attempt}.{quote(self.name, safe='')}"
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Load":
+        number, action, attempt, name = marker.split(".", 3)
+        return cls(int(number), action, attempt, unquote(name))
+
 
 def _month(day: str) -> Column:
     return F.year(day) * 100 + F.month(day)
@@ -36,7 +45,7 @@ class KeyedTable:
     """The table at ``path`` with one row per value of ``keys``, which are never null.
 
     ``by_month`` names a date among the keys. Rows then lie in one folder per month, and :meth:`read_matching`
-    opens only the months it needs.
+    opens only the months, and reads only the row groups, that can hold the dates it needs.
     """
 
     def __init__(
@@ -44,10 +53,11 @@ class KeyedTable:
     ):
         self.spark, self.path, self.keys, self.by_month = spark, path, list(keys), by_month
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._markers, self._known = f"{path}/loads", []
 
     def create(self) -> None:
         """Create the table if it is absent. Existing rows stay."""
-        folders.make_folder(self.spark, f"{self.path}/loads")
+        folders.make_folder(self.spark, self._markers)
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
@@ -77,11 +87,13 @@ class KeyedTable:
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        in_months = F.lit(True)
+        on_dates = F.lit(True)
         if self.by_month in wanted.columns:
-            in_months = F.col("_month").isin(wanted.agg(F.collect_set(_month(self.by_month))).first()[0])
+            dates = wanted.agg(F.collect_set(self.by_month)).first()[0]
+            months = sorted({day.year * 100 + day.month for day in dates})
+            on_dates = F.col("_month").isin(months) & F.col(self.by_month).isin(dates)
         return self._combine(
-            self._current(before), lambda stored: stored.filter(in_months).join(wanted, wanted.columns, "left_semi")
+            self._current(before), lambda stored: stored.filter(on_dates).join(wanted, wanted.columns, "left_semi")
         )
 
     def read_load(self, load: str) -> DataFrame:
@@ -101,8 +113,12 @@ class KeyedTable:
         return [f"{self.path}/rows/{name}" for name in names if name not in used]
 
     def _history(self) -> list[_Load]:
-        markers = (name.split(".", 3) for name in folders.list_names(self.spark, f"{self.path}/loads"))
-        return [_Load(int(number), action, attempt, unquote(name)) for number, action, attempt, name in markers]
+        """Markers never change, so after the first listing only the next one is looked for."""
+        known = self._known
+        while found := folders.list_names(self.spark, self._markers, f"{len(known) + 1:010d}.*" if known else "*"):
+            known = [*known, *map(_Load.from_marker, found)]
+        self._known = known
+        return known
 
     def _current(self, before: str | None = None) -> list[_Load]:
         history = list(takewhile(lambda load: load.name != before, self._history()))
@@ -122,8 +138,7 @@ class KeyedTable:
         writer.parquet(f"{self.path}/rows/_attempt={attempt}")
         if self.loads() != applied:
             raise RuntimeError(f"another writer changed {self.path} during the load {load!r}; run it again")
-        marker = f"{number:010d}.{action}.{attempt}.{quote(load, safe='')}"
-        folders.create_marker(self.spark, f"{self.path}/loads/{marker}")
+        folders.create_marker(self.spark, f"{self._markers}/{_Load(number, action, attempt, load).marker}")
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_load", "integer").add("_attempt", "string")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
 # Spark decodes thousands of rows at a time, but never across row groups, so these bound a reader's memory.
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "256"}
 
@@ -25,11 +23,11 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
-def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent Spark jobs together, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-        return {name: job.result() for name, job in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
 
 
 def write_table(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
@@ -49,8 +47,8 @@ def write_findings(rows: DataFrame, path: str, what: str) -> int:
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each report under its name in ``folder`` and return them as read back."""
     spark = next(iter(reports.values())).sparkSession
-    writes = {name: partial(write_table, rows, f"{folder}/{name}") for name, rows in reports.items()}
-    return side_by_side(spark, writes)
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in reports.items()]
+    return dict(zip(reports, side_by_side(spark, *writes)))
 
 
 def set_aside(checked: DataFrame, folder: str) -> Checked:

@@ -40,7 +40,9 @@ def _keep(changes: DataFrame, keys: Sequence[str], folder: str, every: str | Non
     return Feed(sinks.upsert_changes(changes, table, every), table.read)
 
 
-def log_pages(pages: DataFrame, tasks: DataFrame, log_folder: str, name: str = "pages", every: str | None = None) -> Feed:
+def log_pages(
+    pages: DataFrame, tasks: DataFrame, log_folder: str, name: str = "pages", every: str | None = None
+) -> Feed:
     """Log each landing page of the static ``tasks`` as a request. ``name`` tells this stream from the log's others."""
     log = RequestLog(pages.sparkSession, log_folder)
 
@@ -79,7 +81,9 @@ def keep_forecast_errors(forecasts: DataFrame, folder: str, every: str | None =
     return _keep(errors, ["symbol", "month_start"], folder, every)
 
 
-def keep_session_totals(versions: DataFrame, folder: str, hours: MarketHours = NEW_YORK, every: str | None = None) -> Feed:
+def keep_session_totals(
+    versions: DataFrame, folder: str, hours: MarketHours = NEW_YORK, every: str | None = None
+) -> Feed:
     """Keep each session's VWAP, extremes, volume and latest price as minute bars and their revisions arrive.
 
     A revision can lower a high, which no running maximum can undo. So the versions are kept in a table by month,

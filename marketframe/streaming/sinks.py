@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketframe.operators.partitioning import SHUFFLE_PARTITIONS, task_count
 from marketframe.storage.keyed_table import KeyedTable
 
 # No row is ever dropped as late, so state only grows. It belongs on disk, with small checkpoints per batch.
@@ -25,7 +26,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     ``STATE_SETTINGS`` apply unless the session has its own. A stream copies its settings when it starts.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    borrowed = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}
+    borrowed = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in borrowed.items():
         spark.conf.set(name, value)
     try:

@@ -11,7 +11,7 @@ from marketframe.schemas import TABLES
 from marketframe.sources.tables import table_path
 
 # Columns of JSON text, which may be laid out in any way.
-JSON_COLUMNS = {"record", "http_response"}
+JSON_COLUMNS = {"record", "http_response", "data_point"}
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

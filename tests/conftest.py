@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -13,7 +13,19 @@ from marketframe.operators.logged_bars import bars_from_log, parse_bar_responses
 from marketframe.operators.trades import roll_up_trades, type_trades
 from marketframe.plans import intraday
 from marketframe.schemas import TRADES
-from tests.building import START, bar, day, later, minute_bars, new_york, raw_bar, request_log, response, session_bars, table
+from tests.building import (
+    START,
+    bar,
+    day,
+    later,
+    minute_bars,
+    new_york,
+    raw_bar,
+    request_log,
+    response,
+    session_bars,
+    table,
+)
 from tests.comparing import assert_same_rows, values
 
 
@@ -28,7 +40,13 @@ def test_unfit_elements_are_rejected_one_by_one(spark):
         raw_bar(0, "09:50", 1, h=True),
         {"t": "2025-03-03T09:55:00-05:00"},
     ]
-    log = [response("a", elements), response("b", '{"c":1}'), response("c", "[{"), response("d", []), response("e", None)]
+    log = [
+        response("a", elements),
+        response("b", '{"c":1}'),
+        response("c", "[{"),
+        response("d", []),
+        response("e", None),
+    ]
     assert values(parse_bar_responses(request_log(spark, log)), "id", "position", "reason") == [
         ("a", 1, None),
         ("a", 2, "element is not an object"),
@@ -68,12 +86,19 @@ def test_running_features_start_in_the_pre_market(spark):
     assert values(found, "vwap", by="bar_ts") == pytest.approx([10, 11.5, 11.4, None])
     assert values(found, "stddev_10", by="bar_ts") == pytest.approx([None, 2**0.5, 1, None])
     assert values(found, "relative_volume_30", by="bar_ts") == pytest.approx([1, 1.5, 0.6, None])
-    assert values(features.with_direction(found, dead_band=1), "direction", by="bar_ts") == ["UP", "UNCHANGED", None, None]
+    assert values(features.with_direction(found, dead_band=1), "direction", by="bar_ts") == [
+        "UP",
+        "UNCHANGED",
+        None,
+        None,
+    ]
 
 
 def test_the_next_close_skips_evening_sessions_but_not_null_closes(spark):
     bars = [bar(0, "09:35", 1), bar(0, "15:55", 2), bar(0, "16:00", 3), bar(1, "18:00", 4), bar(2, "09:30", 5)]
-    rows = session_bars(spark, [*bars, bar(3, "10:00", 6), bar(3, "15:00", None), bar(4, "10:00", 7), bar(5, "10:00", 8, "B")])
+    rows = session_bars(
+        spark, [*bars, bar(3, "10:00", 6), bar(3, "15:00", None), bar(4, "10:00", 7), bar(5, "10:00", 8, "B")]
+    )
     columns = "open_at_930am", "close_at_4pm", "next_day_close_at_4pm"
     found = values(features.with_intraday_features(rows).filter("bar_num = 1"), *columns, by="bar_ts")
     assert found == [(None, 2, 5), (None, None, None), (5, 5, None), (None, None, 7), (None, 7, None), (None, 8, None)]
@@ -92,7 +117,11 @@ def test_backfill_crosses_sessions_but_not_symbols(spark):
 def test_cleaning_twice_changes_nothing(spark):
     bars = [bar(0, "04:00", 1), bar(1, "09:30", 2), bar(1, "09:31", None), bar(1, "09:32", 4)]
     once = features.clean_features(features.with_intraday_features(session_bars(spark, bars)))
-    assert values(once, "bar_num", "minutes_since_open", "momentum_5", by="bar_ts") == [(1, -1, 0), (1, 0, 0), (3, 2, 0)]
+    assert values(once, "bar_num", "minutes_since_open", "momentum_5", by="bar_ts") == [
+        (1, -1, 0),
+        (1, 0, 0),
+        (3, 2, 0),
+    ]
     assert_same_rows(features.clean_features(once), once)
 
 

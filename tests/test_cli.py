@@ -9,7 +9,15 @@ from marketframe.sources.tables import read_table, table_path
 
 
 def run(job: str, **options) -> None:
-    cli.main([job, *(f"--{name.replace('_', '-')}" + ("" if value is True else f"={value}") for name, value in options.items())])
+    cli.main(
+        [
+            job,
+            *(
+                f"--{name.replace('_', '-')}" + ("" if value is True else f"={value}")
+                for name, value in options.items()
+            ),
+        ]
+    )
 
 
 def test_from_recorded_pages_to_a_feature_file(spark, tables, tmp_path):

@@ -22,7 +22,9 @@ def forecasts_of(spark, *rows):
 
 
 def test_a_flat_day_is_not_up_but_has_a_sign_of_its_own(spark):
-    rows = forecasts_of(spark, (10.0, -1.0, 0.0), (10.0, 1.0, 1.0), (10.0, 1.0, -1.0), (10.0, NAN, 1.0), (INFINITY, 1.0, 1.0))
+    rows = forecasts_of(
+        spark, (10.0, -1.0, 0.0), (10.0, 1.0, 1.0), (10.0, 1.0, -1.0), (10.0, NAN, 1.0), (INFINITY, 1.0, 1.0)
+    )
     assert values(forecast_errors.change_metrics(rows), "hit_rate") == pytest.approx([200 / 3])
     summary = forecast_errors.error_summary(forecast_errors.with_basis_points(rows))
     assert values(summary, "sign_hit_rate") == pytest.approx([100 / 3])
@@ -55,10 +57,18 @@ def test_forecasts_meet_the_latest_close_of_their_own_date(spark):
 
 def test_unseen_classes_score_zero_and_a_sure_miss_has_a_finite_loss(spark):
     usable = [("UP", [0.0, 0.0, 1.0]), ("UP", [0.5, 0.5, 0.0])]
-    unusable = [("up", [0.0, 0.0, 1.0]), ("UP", [0.0, 1.0]), ("UP", [0.0, None, 1.0]), ("UP", [NAN, 0.0, 1.0]), ("UP", None)]
+    unusable = [
+        ("up", [0.0, 0.0, 1.0]),
+        ("UP", [0.0, 1.0]),
+        ("UP", [0.0, None, 1.0]),
+        ("UP", [NAN, 0.0, 1.0]),
+        ("UP", None),
+    ]
     rows = forecasts_of(spark, *((None, 1.0, 5.0, *row) for row in usable + unusable))
     scores = classification.class_scores(classification.with_predicted_class(rows))
-    assert dict(values(scores, "label", "f1")) == pytest.approx({"DOWN": 0, "UNCHANGED": 0, "UP": 2 / 3, "macro": 2 / 9, "weighted": 2 / 3})
+    assert dict(values(scores, "label", "f1")) == pytest.approx(
+        {"DOWN": 0, "UNCHANGED": 0, "UP": 2 / 3, "macro": 2 / 9, "weighted": 2 / 3}
+    )
     losses = classification.run_losses(rows, table(spark, "run_id bigint, price_scale double", [(1, 2.0)]))
     assert values(losses, "total_loss") == pytest.approx([4 - math.log(1e-7) / 2])
 
@@ -87,12 +97,16 @@ def test_approximate_trade_quartiles_are_within_one_percent_of_rank(spark, table
     assert len(described) == 2 * raw["symbol"].nunique()
     for row in described:
         numbers = raw.loc[raw["symbol"] == row["symbol"], row["measure"]].dropna()
-        assert (row["mean"], row["minimum"], row["maximum"]) == pytest.approx(tuple(numbers.agg(["mean", "min", "max"])))
+        assert (row["mean"], row["minimum"], row["maximum"]) == pytest.approx(
+            tuple(numbers.agg(["mean", "min", "max"]))
+        )
         assert_quartiles(row, numbers)
 
 
 def test_approximate_error_quartiles_are_within_one_percent_of_rank(spark, tables):
-    errors = run_sql(f"SELECT month(target_date) AS month, error_bps FROM ({FORECAST_BASIS_POINTS})", tables).to_pandas()
+    errors = run_sql(
+        f"SELECT month(target_date) AS month, error_bps FROM ({FORECAST_BASIS_POINTS})", tables
+    ).to_pandas()
     months = evaluation.approx_error_quartiles(spark, tables).collect()
     assert len(months) == errors["month"].nunique()
     for row in months:
@@ -101,7 +115,8 @@ def test_approximate_error_quartiles_are_within_one_percent_of_rank(spark, table
 
 def test_estimated_coverage_is_within_five_percent(spark, tables):
     statement = """
-        SELECT coalesce(day, 'all') AS period, count(*) AS delivered, count(DISTINCT (symbol, x, i, t)) AS distinct_trades,
+        SELECT coalesce(day, 'all') AS period, count(*) AS delivered,
+            count(DISTINCT (symbol, x, i, t)) AS distinct_trades,
             count(DISTINCT t) AS distinct_times, count(DISTINCT symbol) AS distinct_symbols
         FROM (SELECT *, received_at::DATE::VARCHAR AS day FROM trades) GROUP BY ROLLUP (day) ORDER BY period
     """
@@ -116,4 +131,8 @@ def test_coverage_tells_nulls_apart_and_counts_a_trade_once_in_all(spark):
     rows = [{"x": "a"}, {"t": "a"}, {"t": ""}, {}]
     delivered = [{"symbol": "", "received_at": START + timedelta(days=days), **row} for row in rows for days in (0, 1)]
     found = profiles.trade_coverage(table(spark, TRADES, delivered))
-    assert values(found, *found.columns) == [("2025-03-03", 4, 4, 2, 1), ("2025-03-04", 4, 4, 2, 1), ("all", 8, 4, 2, 1)]
+    assert values(found, *found.columns) == [
+        ("2025-03-03", 4, 4, 2, 1),
+        ("2025-03-04", 4, 4, 2, 1),
+        ("all", 8, 4, 2, 1),
+    ]

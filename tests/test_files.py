@@ -20,7 +20,8 @@ ODD_SYMBOLS = ["A.B", "a.b", "007", "NA", "null", " padded ", 'say "x", y', "bac
 
 def test_features_survive_csv_to_the_last_digit(spark, output):
     bars = [raw_bar(0, "09:30", 0.1, t="2025-03-03T14:30:00.000001Z"), raw_bar(6, "03:05", 1 / 3, h=None, v=2**40)]
-    log = request_log(spark, [response(f"{symbol},", bars, symbol=symbol) for symbol in ODD_SYMBOLS])
+    responses = [response(f"{symbol},\nsecond line", bars, symbol=symbol) for symbol in ODD_SYMBOLS]
+    log = request_log(spark, [*responses, response("", bars)])
     cleaned = intraday.cleaned_log_features(log)
     assert values(intraday.export_features(cleaned, output), *cleaned.columns) == values(cleaned, *cleaned.columns)
 
@@ -32,7 +33,9 @@ def test_feature_files_are_in_time_order_and_a_bad_time_reads_as_null(spark, tmp
     assert [line.split(",")[10] for line in text.splitlines()] == ["trade_time", "09:30:00", "09:35:00"]
 
     (tmp_path / "damaged.csv").write_text(text.replace(",09:35:00,", ",9h35,"))
-    assert values(csv_files.read_features(spark, f"{tmp_path}/damaged.csv"), "close", "trade_time") == [(1, 34200), (2, None)]
+    assert values(
+        csv_files.read_features(spark, f"{tmp_path}/damaged.csv"), "close", "trade_time"
+    ) == [(1, 34200), (2, None)]
     (tmp_path / "swapped.csv").write_text(text.replace("open,high", "high,open"))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         csv_files.read_features(spark, f"{tmp_path}/swapped.csv").collect()
@@ -40,14 +43,19 @@ def test_feature_files_are_in_time_order_and_a_bad_time_reads_as_null(spark, tmp
 
 def test_daily_history_is_written_per_symbol_with_bars(spark, output):
     inside = [bar(1, "00:00", 1 / 3, symbol, low=None, volume=2**40) for symbol in [*ODD_SYMBOLS, ""]]
-    bars = daily_bars(spark, [*inside, bar(0, "23:59", 1.0, "EARLY"), bar(3, "00:00", 1.0, "LATE"), bar(1, "00:00", 1.0, "NO")])
+    bars = daily_bars(
+        spark, [*inside, bar(0, "23:59", 1.0, "EARLY"), bar(3, "00:00", 1.0, "LATE"), bar(1, "00:00", 1.0, "NO")]
+    )
     found = daily.export_history(bars, day(1), day(2), output, [*ODD_SYMBOLS, "", "EARLY", "LATE"])
     assert values(found, *found.columns) == values(daily_bars(spark, inside), *found.columns)
     assert len(list(Path(output).glob("daily_2025-03-04_to_2025-03-05/symbol=*"))) == len(inside)
 
 
 def test_trades_survive_indented_arrays_and_bad_files_are_reported(spark, tmp_path):
-    rows = [(symbol, "2025-03-03T14:30:00.123456789Z", 2**62 + 1, 1 / 3, 0, "", "A", [" ", None], START) for symbol in ODD_SYMBOLS]
+    rows = [
+        (symbol, "2025-03-03T14:30:00.123456789Z", 2**62 + 1, 1 / 3, 0, "", "A", [" ", None], START)
+        for symbol in ODD_SYMBOLS
+    ]
     rows += [("", "", None, float("nan"), None, "\n", None, [], START)] * 2 + [("A.B", *[None] * 7, START)]
     trades = table(spark, TRADES, rows)
     json_files.write_trade_arrays(trades, f"{tmp_path}/files")
@@ -72,7 +80,9 @@ def database(spark, tmp_path_factory):
 def test_no_request_is_lost_at_the_edge_of_a_slice(spark, database, slices):
     rows = [response(f"r{n}", "寄付き" * 20_000 if n == 0 else None, request_time=later(n / 1e6)) for n in range(12)]
     log = request_log(spark, [*rows, response("open", None, answered=None)])
-    stored = log.withColumns({"request_time": F.unix_micros("request_time"), "response_time": utc_text("response_time")})
+    stored = log.withColumns(
+        {"request_time": F.unix_micros("request_time"), "response_time": utc_text("response_time")}
+    )
     database.append(stored.toDF(*map(str.upper, stored.columns)), f"log_{slices}", connections=2)
 
     found = read_completed_requests(spark, database, f"SELECT * FROM log_{slices}", slices=slices)
@@ -85,7 +95,9 @@ def vendor_rows(spark, *bars):
     """Bars as (day, close), or as their text."""
 
     def text(number, close):
-        return json.dumps({"TimeStamp": new_york(number, "20:00").isoformat(), "Close": close, "open": 1, "Volume": "7"})
+        return json.dumps(
+            {"TimeStamp": new_york(number, "20:00").isoformat(), "Close": close, "open": 1, "Volume": "7"}
+        )
 
     texts = [bar if isinstance(bar, str) else text(*bar) for bar in bars]
     return table(spark, SECOND_VENDOR_BARS, [(n, "AAA", text, START) for n, text in enumerate(texts)])

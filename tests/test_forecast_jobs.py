@@ -32,14 +32,19 @@ def squared_error(actual: pd.Series, predicted) -> float:
     return ((actual - predicted) ** 2).sum(skipna=False)
 
 
-def error_against_train_mean(rows: pd.DataFrame, split: str, actual="actual_close", predicted="predicted_close") -> float:
+def error_against_train_mean(
+    rows: pd.DataFrame, split: str, actual="actual_close", predicted="predicted_close"
+) -> float:
     means = rows[rows["split"] == "train"].groupby("symbol")[actual].mean()
     some = rows[(rows["split"] == split) & rows["symbol"].isin(means.index)]
     return squared_error(some[actual], some[predicted]) / squared_error(some[actual], some["symbol"].map(means))
 
 
 def entropy_against_train_shares(rows: pd.DataFrame, split: str) -> float:
-    shares, some = rows.loc[rows["split"] == "train", "direction"].value_counts(normalize=True), rows[rows["split"] == split]
+    shares, some = rows.loc[
+        rows["split"] == "train",
+        "direction",
+    ].value_counts(normalize=True), rows[rows["split"] == split]
     probabilities = some[PROBABILITIES].to_numpy()
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     assert list(some["predicted_direction"]) == [DIRECTIONS[place] for place in probabilities.argmax(axis=1)]
@@ -66,22 +71,31 @@ def test_closes_are_predicted_far_better_than_by_their_mean(spark, tables, outpu
 
 def test_a_symbol_without_a_train_sample_has_no_prediction(spark, output):
     sessions = {"LONG": 11, "SHORT": 9}
-    log = [response(name, [raw_bar(n, "09:30", n * n + 1) for n in range(count)], symbol=name) for name, count in sessions.items()]
+    log = [
+        response(name, [raw_bar(n, "09:30", n * n + 1) for n in range(count)], symbol=name)
+        for name, count in sessions.items()
+    ]
     rows = forecasts.forecast_closes(request_log(spark, log), output).toPandas()
     assert rows.groupby("symbol")["predicted_close"].agg(["size", "count"]).to_numpy().tolist() == [[4, 4], [2, 0]]
     assert error_against_train_mean(rows, "train") < 1
 
 
 def test_changes_are_fitted_and_reported(spark, tables, output):
-    csv_files.write_features(intraday.cleaned_log_features(read_table(spark, tables, "http_request_log")), f"{output}/csv")
+    csv_files.write_features(
+        intraday.cleaned_log_features(read_table(spark, tables, "http_request_log")), f"{output}/csv"
+    )
     found = forecasts.forecast_changes(spark, f"{output}/csv", output)
-    statement = f"SELECT symbol, target_date, split, reference_price, y AS actual_change FROM ({samples_sql.CHANGE_TRAINING_SET})"
-    expected = run_sql(statement, tables)
+    columns = "symbol, target_date, split, reference_price, y AS actual_change"
+    expected = run_sql(f"SELECT {columns} FROM ({samples_sql.CHANGE_TRAINING_SET})", tables)
     assert_same_table(found.select(expected.column_names).toArrow(), expected)
 
     rows = found.toPandas()
-    np.testing.assert_allclose(rows["error_bps"], rows.eval("10000 * (actual_change - predicted_change) / reference_price"))
-    deviation = rows["symbol"].map(rows[rows["split"] == "train"].groupby("symbol")["actual_change"].std(ddof=0).replace(0, 1))
+    np.testing.assert_allclose(
+        rows["error_bps"], rows.eval("10000 * (actual_change - predicted_change) / reference_price")
+    )
+    deviation = rows["symbol"].map(
+        rows[rows["split"] == "train"].groupby("symbol")["actual_change"].std(ddof=0).replace(0, 1)
+    )
     scaled = rows.assign(actual=rows["actual_change"] / deviation, predicted=rows["predicted_change"] / deviation)
     assert error_against_train_mean(scaled, "train", "actual", "predicted") < 1
     for report in ("test_metrics", "error_summary", "error_histogram", "monthly_errors"):
@@ -112,13 +126,17 @@ def test_prices_and_directions_are_fitted_and_the_kept_model_scores_alike(spark,
     ids=["first vendor", "second vendor"],
 )
 def test_next_day_closes_are_predicted_from_either_vendor(spark, tables, query, windows):
-    found, expected = query(spark, tables), run_sql(f"SELECT symbol, target_ts, split, actual_close FROM ({windows})", tables)
+    found, expected = query(spark, tables), run_sql(
+        f"SELECT symbol, target_ts, split, actual_close FROM ({windows})", tables
+    )
     assert_same_table(found.select(expected.column_names).toArrow(), expected)
     rows = found.toPandas()
     assert error_against_train_mean(rows, "train") < 0.5 and error_against_train_mean(rows, "test") < 0.5
     for _, own in rows.groupby("symbol"):
         tested = own[own["split"] == "test"]
-        np.testing.assert_allclose(own["test_rmse"] ** 2, squared_error(tested["actual_close"], tested["predicted_close"]) / len(tested))
+        np.testing.assert_allclose(
+            own["test_rmse"] ** 2, squared_error(tested["actual_close"], tested["predicted_close"]) / len(tested)
+        )
 
 
 def test_every_symbols_loss_falls(spark, tables):
@@ -150,8 +168,12 @@ def test_bar_directions_are_learned_from_earlier_bars_only(spark, tables, output
     assert_last_fifth_is_held_out(rows, "bar_ts", train_of_rest=1.0)
     assert entropy_against_train_shares(rows, "train") < 1 and entropy_against_train_shares(rows, "test") < 1
 
-    mornings = bars.filter(F.unix_seconds("bar_ts") % 86_400 < 16 * 3600).filter(F.unix_seconds("bar_ts") % 86_400 > 6 * 3600)
-    unlabelled = bar_direction.score_bars(mornings.drop("direction"), output).join(found, ["symbol", "bar_ts"], "left_semi")
+    mornings = bars.filter(F.unix_seconds("bar_ts") % 86_400 < 16 * 3600).filter(
+        F.unix_seconds("bar_ts") % 86_400 > 6 * 3600
+    )
+    unlabelled = bar_direction.score_bars(mornings.drop("direction"), output).join(
+        found, ["symbol", "bar_ts"], "left_semi"
+    )
     assert not unlabelled.isEmpty()
     assert_same_rows(unlabelled, found.join(unlabelled, ["symbol", "bar_ts"], "left_semi").select(unlabelled.columns))
 
@@ -168,11 +190,16 @@ def test_the_four_networks_train_and_an_exported_one_scores_as_it_predicts(spark
         ("daily", "input_kernel_2", [50, 200]),
         ("price_direction", "input_kernel", [15, 512]),
     ]
-    assert all(np.isfinite(np.hstack(row)).all() for row in values(trained, "values", "loss_by_epoch", "test_mse", by="network"))
+    assert all(
+        np.isfinite(np.hstack(row)).all()
+        for row in values(trained, "values", "loss_by_epoch", "test_mse", by="network")
+    )
 
     kept = f"{output}/price_direction"
     sequences = training_sets.for_price_direction(intraday.cleaned_bar_features(bars), f"{output}/again").sequences
-    exported = networks.as_saved_models(load_model(spark, f"{kept}/model"), training_sets.read_scalers(spark, kept), "test")
+    exported = networks.as_saved_models(
+        load_model(spark, f"{kept}/model"), training_sets.read_scalers(spark, kept), "test"
+    )
     assert set(values(saved.check_models(exported, 15), "reason")) == {None}
     direct, scored = forecasts.score_with_kept_model(sequences, kept), saved.score_with_models(sequences, exported)
     closes = [values(rows, "predicted_close", by=["symbol", "target_date"]) for rows in (scored, direct)]

@@ -31,7 +31,9 @@ def check(spark):
 
 def test_exchange_clock_follows_daylight_saving(check):
     winter, summer, evening = utc(2024, 3, 8, 14, 30), utc(2024, 3, 11, 13, 30), utc(2024, 3, 9, 0, 59, 59, 999999)
-    check(lambda ts: clock.clock_seconds(ts, NEW_YORK.zone), {winter: 34200, summer: 34200, evening: 71999}, "timestamp")
+    check(
+        lambda ts: clock.clock_seconds(ts, NEW_YORK.zone), {winter: 34200, summer: 34200, evening: 71999}, "timestamp"
+    )
     dates = {evening: date(2024, 3, 8), utc(1970, 1, 1, 1): date(1969, 12, 31)}
     check(lambda ts: clock.local_date(ts, NEW_YORK.zone), dates, "timestamp")
 
@@ -83,7 +85,10 @@ def test_only_whole_documents_are_well_formed(check):
 
 def test_an_unfit_element_leaves_its_neighbours_alone(check):
     document = '[{"a":1},7,{"A":2},{"a":"x"}]'
-    check(lambda text: payloads.read_json(text, "array<struct<a:string>>"), [(document, [{"a": "1"}, None, {"a": None}, {"a": "x"}])])
+    check(
+        lambda text: payloads.read_json(text, "array<struct<a:string>>"),
+        [(document, [{"a": "1"}, None, {"a": None}, {"a": "x"}])],
+    )
 
 
 def test_numbers_from_text(check):
@@ -103,7 +108,12 @@ def test_urls_are_read_verbatim(check):
         "https://dataxfeed.example/v2/stocks/bars?x": None,
     }
     check(lambda url: urls.endpoint(url, urls.VENDOR_URL), endpoints)
-    symbols = {"u?symbols=A%2EB&symbols=C": "A%2EB", "u?symbols=&symbols=C": None, "u?xsymbols=A": None, "u?a&symbols=x=y": "x=y"}
+    symbols = {
+        "u?symbols=A%2EB&symbols=C": "A%2EB",
+        "u?symbols=&symbols=C": None,
+        "u?xsymbols=A": None,
+        "u?a&symbols=x=y": "x=y",
+    }
     check(lambda url: urls.parameter(url, "symbols"), symbols)
 
 

@@ -65,9 +65,13 @@ def test_trend_indicators_agree_with_plain_loops(spark):
 
 def test_a_series_cut_into_chunks_equals_the_whole(spark):
     price = pd.Series(random_walk(9000))
-    ticks = [("HOT", f"2025-03-03T14:30:00.{n // 3:09}Z", n % 3, p, 1, None, None, None, START) for n, p in price.items()]
+    ticks = [
+        ("HOT", f"2025-03-03T14:30:00.{n // 3:09}Z", n % 3, p, 1, None, None, None, START) for n, p in price.items()
+    ]
     others = [("IDLE", "2025-03-03T14:30:00Z", 1, 5.0, size, None, None, None, START) for size in (1, 1, 2)]
-    found = trade_indicators(table(spark, TRADES, ticks[::-1] + others), chunk_rows=1000).orderBy("symbol", "step").toArrow()
+    found = trade_indicators(
+        table(spark, TRADES, ticks[::-1] + others), chunk_rows=1000
+    ).orderBy("symbol", "step").toArrow()
     fast, slow = (price.ewm(span=span, adjust=False).mean() for span in (12, 26))
     expected = {"price": price, "loss": (-price.diff()).clip(lower=0).fillna(0), "sma_50": price.rolling(50).mean()}
     assert found["step"].to_pylist() == [*range(1, 9001), 1, 2]

@@ -24,7 +24,9 @@ from tests.comparing import assert_same_rows, values
 SAMPLES = """symbol string, target_ts timestamp, split string, steps array<array<double>>, y_scaled double,
     direction string, level double, naive double, weight double"""
 
-SMALL_LSTM = RecurrentLearner(Architecture((12,), 0.05, dense_units=8, classes=3), epochs=6, batch_size=8, learning_rate=0.02)
+SMALL_LSTM = RecurrentLearner(
+    Architecture((12,), 0.05, dense_units=8, classes=3), epochs=6, batch_size=8, learning_rate=0.02
+)
 
 
 def planted(spark, count: int = 1200, signal: float = 1.0):
@@ -34,7 +36,17 @@ def planted(spark, count: int = 1200, signal: float = 1.0):
     y = signal * (x[:, -1, 0] - x[:, -2, 0]) + random.normal(0, 0.1 if signal else 1, count)
     split = np.repeat(["train", "validation", "test"], [count - 2 * (count // 6), count // 6, count // 6])
     rows = [
-        ("AB"[n % 2], START + timedelta(days=n), split[n], x[n].tolist(), y[n], "UP" if y[n] > 0 else "DOWN", 0.0, 0.0, 1.0)
+        (
+            "AB"[n % 2],
+            START + timedelta(days=n),
+            split[n],
+            x[n].tolist(),
+            y[n],
+            "UP" if y[n] > 0 else "DOWN",
+            0.0,
+            0.0,
+            1.0,
+        )
         for n in range(count)
     ]
     return table(spark, SAMPLES, rows)
@@ -44,20 +56,26 @@ def planted(spark, count: int = 1200, signal: float = 1.0):
 def test_a_planted_signal_is_found_and_the_kept_model_predicts_the_same(spark, output, learner):
     fit = learner.fit(planted(spark))
     says_up = F.col("probabilities")[2] > F.col("probabilities")[0]
-    scores = F.avg((F.col("y_scaled") - F.col("prediction")) ** 2), F.avg((says_up == (F.col("direction") == "UP")).cast("int"))
+    scores = F.avg((F.col("y_scaled") - F.col("prediction")) ** 2), F.avg(
+        (says_up == (F.col("direction") == "UP")).cast("int")
+    )
     squared_error, accuracy = fit.predictions.filter("split = 'test'").agg(*scores).first()
     assert squared_error < 0.2 and accuracy > 0.85
     assert values(fit.history().filter("kept"), "number") == [fit.kept]
 
     weights_table(spark, fit.model).write.parquet(output)
     again = load_model(spark, output).predict(planted(spark))
-    assert values(again, "prediction", by="target_ts") == pytest.approx(values(fit.predictions, "prediction", by="target_ts"), abs=1e-5)
+    assert values(again, "prediction", by="target_ts") == pytest.approx(
+        values(fit.predictions, "prediction", by="target_ts"), abs=1e-5
+    )
 
 
 @pytest.mark.parametrize("learner", [LinearLearner(), replace(SMALL_LSTM, epochs=2)], ids=["linear", "lstm"])
 def test_neither_test_samples_nor_partitioning_change_a_model(spark, learner):
     rows = planted(spark, 120)
-    changed = rows.withColumn("y_scaled", F.when(F.col("split") == "test", 99.0).otherwise(F.col("y_scaled"))).repartition(3)
+    changed = rows.withColumn(
+        "y_scaled", F.when(F.col("split") == "test", 99.0).otherwise(F.col("y_scaled"))
+    ).repartition(3)
     first, second = learner.fit(rows).model.weights, learner.fit(changed).model.weights
     for name in first:
         np.testing.assert_allclose(second[name], first[name], atol=1e-7)
@@ -76,7 +94,9 @@ def test_training_slows_down_then_stops_and_keeps_its_best_epoch(spark):
     rows = planted(spark).withColumn("y_scaled", F.when(F.col("split") == "train", 1).otherwise(-1) * F.col("y_scaled"))
     fit = RecurrentLearner(Architecture((8,)), learning_rate=0.02, patience=3, plateau=2).fit(rows)
     assert fit.kept == 1 and [trial.setting for trial in fit.trials] == [0.02, 0.02, 0.02, 0.01]
-    kept_loss = fit.predictions.filter("split = 'validation'").agg(F.avg((F.col("y_scaled") - F.col("prediction")) ** 2))
+    kept_loss = fit.predictions.filter("split = 'validation'").agg(
+        F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)
+    )
     assert kept_loss.first()[0] == pytest.approx(fit.trials[0].val_loss)
 
 
@@ -96,7 +116,9 @@ def test_ridge_weights_are_the_exact_minimum_despite_constant_and_twin_inputs(sp
     base = np.random.default_rng(1).random((count, 3))
     x, y = np.column_stack([base[:, 0], base[:, 0], np.full(count, 0.3), base[:, 1]]), base @ [1, -2, 0.1]
     pairs = table(spark, "inputs array<double>, label double", zip(x.tolist(), y))
-    assert values(ridge_weights(pairs, "abcd", 0.001), "weight", by="term") == pytest.approx(exact_ridge(x, y, 0.001), abs=1e-7)
+    assert values(ridge_weights(pairs, "abcd", 0.001), "weight", by="term") == pytest.approx(
+        exact_ridge(x, y, 0.001), abs=1e-7
+    )
     assert ridge_weights(pairs.limit(0), "abcd", 0.001).isEmpty()
 
 
@@ -104,11 +126,14 @@ def test_ridge_weights_are_the_exact_minimum_despite_constant_and_twin_inputs(sp
 def test_gradients_agree_with_finite_differences(architecture):
     random = np.random.default_rng(0)
     x, y, labels = random.normal(size=(4, 150, 2)), random.normal(size=4), np.array([0, 1, 2, 2])
-    weights = {name: array + random.normal(0, 0.1, array.shape) for name, array in lstm.initial_weights(architecture, 2, 0).items()}
+    weights = {
+        name: array + random.normal(0, 0.1, array.shape)
+        for name, array in lstm.initial_weights(architecture, 2, 0).items()
+    }
     weights["gate_bias"][3:6] = 5.0
 
     def run():
-        return lstm.loss_and_gradients(weights, architecture, x, y, labels, np.random.default_rng(1))
+        return lstm.loss_and_gradients(weights, architecture, x, y, np.random.default_rng(1), labels)
 
     for name, gradient in run()[1].items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
@@ -119,14 +144,20 @@ def test_gradients_agree_with_finite_differences(architecture):
         weights[name] += nudge
 
 
-@pytest.mark.parametrize("trainer", [per_symbol.LinearTrainer(), per_symbol.LstmTrainer(Architecture((8,)), 0.02)], ids=["linear", "lstm"])
+@pytest.mark.parametrize(
+    "trainer", [per_symbol.LinearTrainer(), per_symbol.LstmTrainer(Architecture((8,)), 0.02)], ids=["linear", "lstm"]
+)
 def test_each_symbol_learns_by_itself_and_can_be_scored_later(spark, trainer):
     rows = planted(spark)
     models = per_symbol.fit_symbols(rows, trainer)
     scored = per_symbol.score_symbols(rows.filter("split = 'test'"), models.filter("symbol = 'A'"), trainer)
-    assert tuple(scored.agg(F.count("*"), F.avg((F.col("y_scaled") - F.col("prediction")) ** 2) < 0.1).first()) == (100, True)
+    assert tuple(
+        scored.agg(F.count("*"), F.avg((F.col("y_scaled") - F.col("prediction")) ** 2) < 0.1).first()
+    ) == (100, True)
 
-    without_the_rest = per_symbol.fit_symbols(rows.filter("symbol = 'A' AND split <> 'test' OR split = 'validation'"), trainer)
+    without_the_rest = per_symbol.fit_symbols(
+        rows.filter("symbol = 'A' AND split <> 'test' OR split = 'validation'"), trainer
+    )
     assert_same_rows(per_symbol.loss_curves(without_the_rest), per_symbol.loss_curves(models).filter("symbol = 'A'"))
 
 
@@ -145,18 +176,29 @@ def step_by_step(model: dict, x: list) -> list[float]:
 def saved_model(run_id: int, **changes) -> dict:
     weights = lstm.initial_weights(Architecture((2 + run_id % 3,), dense_units=4, classes=3), 2, run_id)
     scalers = {"feature_mean": [5.0, 90.0], "feature_scale": [4.0, 30.0], "price_mean": 7.0, "price_scale": 2.0}
-    return {"run_id": run_id, "symbol": "AAA", **scalers, **{name: array.tolist() for name, array in weights.items()}, **changes}
+    return {
+        "run_id": run_id,
+        "symbol": "AAA",
+        **scalers,
+        **{name: array.tolist() for name, array in weights.items()},
+        **changes,
+    }
 
 
 def test_tiles_score_every_pair_of_model_and_sample_once(spark):
-    features = with_session_features(session_bars(spark, [bar(n, "10:00", n, symbol) for n in range(9) for symbol in ("AAA", "B")]))
+    features = with_session_features(
+        session_bars(spark, [bar(n, "10:00", n, symbol) for n in range(9) for symbol in ("AAA", "B")])
+    )
     built = direction_sequences(features, SequenceShape(["close", "volume"], lookback=1, fixed_length=500))
     models = [saved_model(run_id) for run_id in range(5)]
     stored = table(spark, SAVED_MODELS, [*models, saved_model(9, symbol="NO BARS")])
     scored = saved.score_with_models(built, stored, tile_samples=3, tile_models=2)
 
     xs = values(built.samples().filter("symbol = 'AAA'").withColumn("x", padded_steps()), "x", by="target_date")
-    found = [[close, *odds] for close, odds in values(scored, "predicted_close", "probabilities", by=["run_id", "target_date"])]
+    found = [
+        [close, *odds]
+        for close, odds in values(scored, "predicted_close", "probabilities", by=["run_id", "target_date"])
+    ]
     np.testing.assert_allclose(found, [step_by_step(model, x) for model in models for x in xs], rtol=1e-10)
 
 
@@ -180,5 +222,8 @@ def test_the_sample_networks_score_as_defined(spark, tables):
     pairs = [(model, sample) for model in models for sample in sequences if model["symbol"] == sample["symbol"]]
     assert len(scores) == len(pairs) > 0
     for model, sample in pairs:
-        found = scores.loc[(model["run_id"], sample["target_date"]), ["predicted_close", "p_down", "p_unchanged", "p_up"]]
+        found = scores.loc[
+            (model["run_id"], sample["target_date"]),
+            ["predicted_close", "p_down", "p_unchanged", "p_up"],
+        ]
         assert list(found) == pytest.approx(step_by_step(model, sample["x"]), rel=1e-9)

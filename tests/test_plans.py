@@ -27,7 +27,9 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("build", [cleaned_log_features, lambda log: with_intraday_features(bars_from_log(log, "5Min"))])
+@pytest.mark.parametrize(
+    "build", [cleaned_log_features, lambda log: with_intraday_features(bars_from_log(log, "5Min"))]
+)
 def test_the_log_is_scanned_and_parsed_once(spark, tables, no_broadcasts, build):
     plan = final_plan(build(read_table(spark, tables, "http_request_log")))
     assert plan.count("FileScan") == 1 and plan.count("parseJson") == 1
@@ -49,13 +51,18 @@ def test_the_log_is_scanned_and_parsed_once(spark, tables, no_broadcasts, build)
     ids=lambda query: query.__name__,
 )
 def test_nothing_passes_through_one_task_all_pairs_or_python(spark, tables, no_broadcasts, query):
-    assert not re.findall("SinglePartition|Cartesian|Broadcast|Python|InArrow|InPandas", final_plan(query(spark, tables)))
+    assert not re.findall(
+        "SinglePartition|Cartesian|Broadcast|Python|InArrow|InPandas", final_plan(query(spark, tables))
+    )
 
 
 def test_a_range_of_dates_and_symbols_reaches_the_scan(spark, tables):
     bars = select_bars(current_bars(read_table(spark, tables, "daily_bars")), day(0), day(5), ["AAA"]).select("close")
     scan = bars._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
-    assert all(test in scan.apply("PushedFilters") for test in ("GreaterThanOrEqual(bar_ts", "LessThan(bar_ts", "EqualTo(symbol"))
+    assert all(
+        test in scan.apply("PushedFilters")
+        for test in ("GreaterThanOrEqual(bar_ts", "LessThan(bar_ts", "EqualTo(symbol")
+    )
     assert scan.apply("ReadSchema") == "struct<bar_id:bigint,symbol:string,bar_ts:timestamp,close:double>"
 
 
@@ -65,7 +72,9 @@ def test_copies_are_reduced_before_they_are_shuffled(spark, tables):
 
 
 def test_a_lookup_is_joined_on_a_salt_as_well(spark, no_broadcasts):
-    rows, facts = spark.range(1000).selectExpr("id", "least(id, 5) AS key"), spark.range(1, 9).selectExpr("id AS key", "id AS fact")
+    rows, facts = spark.range(1000).selectExpr("id", "least(id, 5) AS key"), spark.range(1, 9).selectExpr(
+        "id AS key", "id AS fact"
+    )
     found = salted_lookup(rows, facts, ["key"], "id")
     assert sorted((row["id"], row["fact"]) for row in found.collect()) == [(n, min(n, 5) or None) for n in range(1000)]
     assert re.search(r"Join \[key#\w+, _salt#\w+\].*LeftOuter", final_plan(found))
@@ -74,4 +83,6 @@ def test_a_lookup_is_joined_on_a_salt_as_well(spark, no_broadcasts):
 def test_only_a_small_table_is_spread_before_parsing(spark, tmp_path):
     for name, files, is_shuffled in (("small", 1, True), ("large", spark.sparkContext.defaultParallelism, False)):
         spark.range(1000, numPartitions=files).write.parquet(f"{tmp_path}/{name} table")
-        assert ("Exchange" in final_plan(use_all_cores(spark.read.parquet(f"{tmp_path}/{name} table"), "id"))) == is_shuffled
+        assert (
+            "Exchange" in final_plan(use_all_cores(spark.read.parquet(f"{tmp_path}/{name} table"), "id"))
+        ) == is_shuffled

@@ -29,10 +29,12 @@ STATEMENTS = {
     ingest.paged_scan: ingest_sql.PAGED_SCAN,
     ingest.resume_stopped_fetches: ingest_sql.RESUME_STOPPED_FETCHES,
     ingest.ingest_pages_to_log: ingest_sql.LOGGED_PAGES,
+    ingest.ingest_record_points: ingest_sql.RECORD_POINTS,
     ingest.export_trades_quotes_json: ingest_sql.EXPORT_TRADES_QUOTES_JSON,
     ingest.page_records: ingest_sql.PAGE_RECORDS,
     ingest.record_hooks: ingest_sql.RECORD_HOOKS,
     request_log.merge_log_calls: request_log_sql.MERGE_LOG_CALLS,
+    request_log.refused_log_calls: request_log_sql.REFUSED_LOG_CALLS,
     request_log.append_data_points: request_log_sql.APPEND_DATA_POINTS,
     request_log.cascade_purge: request_log_sql.CASCADE_PURGE,
     request_log.request_kinds: request_log_sql.REQUEST_KINDS,
@@ -53,6 +55,7 @@ STATEMENTS = {
     trades.trades_to_features: trades_sql.TRADES_TO_FEATURES,
     trades.tick_indicators: trades_sql.TICK_INDICATORS,
     sessions.rollup_minute_bars: sessions_sql.ROLLUP_MINUTE_BARS,
+    sessions.minute_indicators: sessions_sql.MINUTE_INDICATORS,
     sessions.session_prices: sessions_sql.SESSION_PRICES,
     sessions.first_bar_per_session: sessions_sql.FIRST_BAR_PER_SESSION,
     sessions.reference_prices: sessions_sql.REFERENCE_PRICES,

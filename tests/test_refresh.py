@@ -33,7 +33,9 @@ def test_a_load_rewrites_only_the_sessions_it_affects(spark, output):
     table = FeatureTable(spark, output)
     table.merge(request_log(spark, HISTORY), "history")
     table.merge(request_log(spark, CHANGES), "changes")
-    rewritten = values(table.features.read_load("changes").select("symbol", "trade_date").distinct(), "symbol", "trade_date")
+    rewritten = values(
+        table.features.read_load("changes").select("symbol", "trade_date").distinct(), "symbol", "trade_date"
+    )
     assert rewritten == [*(("AAA", day(n)) for n in (2, 40, 41, 42, 80)), ("CCC", day(1))]
     assert_same_rows(table.read(), whole(spark, HISTORY + CHANGES))
 
@@ -57,7 +59,10 @@ def test_a_stopped_load_leaves_no_session_half_updated(spark, output, stopping_t
 def test_averages_do_not_depend_on_how_versions_are_spread_over_loads(spark, tmp_path):
     chance = random.Random(3)
     prices = [None, float("nan"), *map(float, range(1, 12))]
-    bars = daily_bars(spark, [bar(chance.randrange(25), "00:00", chance.choice(prices), chance.choice("ABCDEFGH")) for _ in range(300)])
+    bars = daily_bars(
+        spark,
+        [bar(chance.randrange(25), "00:00", chance.choice(prices), chance.choice("ABCDEFGH")) for _ in range(300)],
+    )
     at_once, by_loads = MacdTable(spark, f"{tmp_path}/once"), MacdTable(spark, f"{tmp_path}/loads")
     at_once.merge(bars, "all")
     lot = F.abs(F.hash("bar_id")) % 30

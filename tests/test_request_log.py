@@ -16,14 +16,19 @@ LOG_COLUMNS = "id", "request_time", "response_time", "url", "http_response"
 def points_of(spark, *points):
     """Points as (request, text), or with a type and seconds after ``START`` as well."""
     filled = [(*point, *("trade", 0)[len(point) - 2 :]) for point in points]
-    rows = [(f"p{n:03}", request, kind, text, later(seconds)) for n, (request, text, kind, seconds) in enumerate(filled)]
+    rows = [
+        (f"p{n:03}", request, kind, text, later(seconds)) for n, (request, text, kind, seconds) in enumerate(filled)
+    ]
     return table(spark, DATA_POINTS, rows)
 
 
 def random_calls(count: int) -> list[tuple]:
     chance = random.Random(2)
     kinds = ["start", "complete", "point", "Start"]
-    return [(chance.choice(kinds), f"r{chance.randrange(60)}", chance.choice([f"text {n}"] * 4 + [None])) for n in range(count)]
+    return [
+        (chance.choice(kinds), f"r{chance.randrange(60)}", chance.choice([f"text {n}"] * 4 + [None]))
+        for n in range(count)
+    ]
 
 
 def one_by_one(stored: list[dict], calls: list[tuple]) -> tuple[list, list, list]:
@@ -89,8 +94,13 @@ def test_ties_among_the_newest_go_to_the_smaller_id(spark):
 
 
 def test_points_can_be_listed_by_type_and_by_request(spark):
-    points = points_of(spark, ("a", "late", "trade", 9), ("a", "quote", "quote", 1), ("a", "early", "trade", 1), ("b", "b"))
-    assert values(log_reads.list_points(points, "trade", ["a"]), "position", "data_point") == [(1, "early"), (2, "late")]
+    points = points_of(
+        spark, ("a", "late", "trade", 9), ("a", "quote", "quote", 1), ("a", "early", "trade", 1), ("b", "b")
+    )
+    assert values(log_reads.list_points(points, "trade", ["a"]), "position", "data_point") == [
+        (1, "early"),
+        (2, "late"),
+    ]
     by_table = log_reads.list_points(points, requests=table(spark, "wanted string", [("a",), ("a",)]))
     assert values(by_table, "data_point", by="position") == ["quote", "early", "late"]
 
@@ -99,7 +109,9 @@ def test_parts_add_up_to_the_nested_list(spark):
     log = request_log(spark, [response("busy", "[]"), response("idle", "[]")])
     points = points_of(spark, *(("busy", str(n), "trade", n % 3) for n in range(25)), ("unknown", "{}"))
     whole = dict(values(log_reads.nest_points(log, points), "id", "points", by="id"))
-    assert whole["idle"] == [] and [int(p["data_point"]) for p in whole["busy"]] == sorted(range(25), key=lambda n: n % 3)
+    assert whole["idle"] == [] and [int(p["data_point"]) for p in whole["busy"]] == sorted(
+        range(25), key=lambda n: n % 3
+    )
     assert values(log_reads.nest_points_in_parts(log, points, 10), "id", "part", "http_response", "points") == [
         ("busy", 1, "[]", whole["busy"][:10]),
         ("busy", 2, None, whole["busy"][10:20]),

@@ -51,17 +51,33 @@ def test_histories_are_whole_across_chunks_and_for_any_choice_of_targets(spark,
 
 
 def test_skipped_sessions_are_accounted_for_and_still_serve_as_history(spark):
-    bars = [*two_bar_sessions(1), bar(1, "13:00", 5), bar(2, "10:00", 6), bar(2, "15:00", None), bar(3, "10:00", 7), bar(3, "19:00", 9)]
+    bars = [
+        *two_bar_sessions(1),
+        bar(1, "13:00", 5),
+        bar(2, "10:00", 6),
+        bar(2, "15:00", None),
+        bar(3, "10:00", 7),
+        bar(3, "19:00", 9),
+    ]
     features, shape = features_of(spark, bars).dropna(subset="close"), SequenceShape(["close"], 1, fixed_length=2)
     built = sequences.change_sequences(features, shape)
-    assert values(built.targets, "skip_reason", "y", by="target_date") == [("no_morning", None), ("no_target", None), (None, 0)]
+    assert values(built.targets, "skip_reason", "y", by="target_date") == [
+        ("no_morning", None),
+        ("no_target", None),
+        (None, 0),
+    ]
     assert sequences_in(built) == [None, None, [6, 7]]
     assert tuple(sequences.skip_summary(built.targets).first()) == ("AAA", 1, 1, 1)
-    assert values(sequences.change_sequences(features.drop("close_at_4pm"), shape).targets, "y", by="target_date") == [None, 0, 2]
+    assert values(
+        sequences.change_sequences(features.drop("close_at_4pm"), shape).targets, "y", by="target_date"
+    ) == [None, 0, 2]
 
 
 def test_directions_are_one_hot_over_the_classes_seen(spark):
-    bars = [bar(n, "10:00", 1, direction=label) for n, label in enumerate(["UNCHANGED", "UP", "DOWN", None, "UP", "UNCHANGED"])]
+    bars = [
+        bar(n, "10:00", 1, direction=label)
+        for n, label in enumerate(["UNCHANGED", "UP", "DOWN", None, "UP", "UNCHANGED"])
+    ]
     built = sequences.direction_sequences(features_of(spark, bars), SequenceShape(["close"], 1))
     found = values(sequences.with_one_hot_direction(built.targets), "classes", "y_direction", by="target_date")
     assert found == [(["DOWN", "UP"], vector) for vector in ([0, 1], [1, 0], [0, 1])]
@@ -89,7 +105,9 @@ def test_splits_are_in_time_order_and_cut_from_doubles(spark, rule, count, sizes
 
 
 def test_scalers_count_padding_skip_nulls_and_can_be_undone(spark, output):
-    bars = [bar(n, "10:00", price, high=None, volume=0) for n, price in enumerate([2, 4, 9])] + two_bar_sessions(2, symbol="NEW")
+    bars = [
+        bar(n, "10:00", price, high=None, volume=0) for n, price in enumerate([2, 4, 9])
+    ] + two_bar_sessions(2, symbol="NEW")
     shape = SequenceShape(["close", "volume", "high"], lookback=1, fixed_length=3)
     training = training_sets.for_change(features_of(spark, [*bars, bar(2, "15:00", 12)]), output, shape)
 
@@ -98,7 +116,9 @@ def test_scalers_count_padding_skip_nulls_and_can_be_undone(spark, output):
     assert scalers["feature_scale"] == pytest.approx([1.632993, 1, 1])
     train, _ = values(training.samples.withColumn("x", F.flatten(padded_steps())), "x", by="target_date")
     assert train == pytest.approx([-(1.5**0.5), 0, 0, 0, 0, None, 1.5**0.5, 0, None])
-    assert values(training.samples.withColumn("back", unscaled_target(F.col("y_scaled"))), "y", "back") == [(0, 0), (3, 3)]
+    assert values(
+        training.samples.withColumn("back", unscaled_target(F.col("y_scaled"))), "y", "back"
+    ) == [(0, 0), (3, 3)]
     assert values(spark.read.parquet(f"{output}/splits"), "symbol", "split", "first_target") == [
         ("AAA", "test", day(2)),
         ("AAA", "train", day(1)),
@@ -106,6 +126,13 @@ def test_scalers_count_padding_skip_nulls_and_can_be_undone(spark, output):
     ]
 
 
+def test_neutral_padding_stays_out_of_the_scalers(spark, output):
+    shape = SequenceShape(["close"], lookback=1, fixed_length=3, neutral_padding=True)
+    features = features_of(spark, [bar(n, "10:00", price) for n, price in enumerate([2, 4, 9])])
+    samples = training_sets.for_change(features, output, shape).samples
+    assert values(samples.withColumn("x", F.flatten(padded_steps())), "x", by="target_date") == [[0, -1, 1], [0, 1, 6]]
+
+
 def test_windows_leave_out_the_last_row_and_honour_their_target(spark):
     rows = daily_bars(spark, [row | {"low": -row["close"]} for row in closes(np.arange(10.0))])
     shape = WindowShape(day(9), lookback=3, target="low", features=("close", "low", "volume"))
@@ -117,5 +144,9 @@ def test_windows_leave_out_the_last_row_and_honour_their_target(spark):
 
 def test_symbols_with_too_little_history_are_reported(spark, output):
     bars = daily_bars(spark, closes(np.arange(24.0)) + closes(np.arange(23.0), "SHORT") + closes([1.0], "NEW"))
-    assert values(training_sets.for_next_day(bars, WindowShape(day(30), lookback=3), output).samples, "symbol") == ["AAA"]
-    assert values(spark.read.parquet(f"{output}/short_histories"), "symbol", "usable_rows") == [("NEW", 0), ("SHORT", 4)]
+    assert values(
+        training_sets.for_next_day(bars, WindowShape(day(30), lookback=3), output).samples, "symbol"
+    ) == ["AAA"]
+    assert values(
+        spark.read.parquet(f"{output}/short_histories"), "symbol", "usable_rows"
+    ) == [("NEW", 0), ("SHORT", 4)]

@@ -50,7 +50,9 @@ def test_resent_pages_add_no_trade_after_a_restart(spark, tables, tmp_path, outp
     pages = read_table(spark, tables, "vendor_pages")
     for arriving in (pages.sample(0.5, seed=1), pages):
         land(arriving, tmp_path / "landing")
-        kept = feeds.collect_trades(read_landing(spark, f"{tmp_path}/landing", TABLES["vendor_pages"]), output).caught_up()
+        kept = feeds.collect_trades(
+            read_landing(spark, f"{tmp_path}/landing", TABLES["vendor_pages"]), output
+        ).caught_up()
     assert_same_table(kept.toArrow(), run_sql(streams_sql.TRADE_RECORDS, tables))
 
 
