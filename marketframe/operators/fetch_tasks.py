@@ -1,7 +1,7 @@
 """Fetch tasks: what to ask the vendor for, and the first request of each."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,27 @@ def make_tasks(
     return tasks.select(F.xxhash64("symbol", *request).alias("task_id"), "*")
 
 
+def slice_tasks(tasks: DataFrame, length: timedelta) -> DataFrame:
+    """Cut each task's range into tasks of ``length``. Pages come one after another, but slices come in parallel.
+
+    The vendor includes both ends of a range, so a record at or after a slice's ``next_start`` belongs to the next.
+    """
+    seconds = int(length.total_seconds())
+    if seconds < 1:
+        raise ValueError("a slice must last at least a second")
+    first, last = F.unix_seconds("start_ts"), F.unix_seconds("end_ts")
+    start = F.col("_start")
+    next_start = F.when(start + seconds < last, F.timestamp_seconds(start + seconds))
+    sliced = {
+        "task_id": F.xxhash64("task_id", start),
+        "start_ts": F.timestamp_seconds(start),
+        "end_ts": F.coalesce(next_start, "end_ts"),
+        "next_start": next_start,
+    }
+    starts = F.sequence(first, F.greatest(first, last - 1), F.lit(seconds))
+    return tasks.withColumn("_start", F.explode(starts)).withColumns(sliced).drop("_start")
+
+
 def plan_requests(tasks: DataFrame, base_url: str = VENDOR_URL) -> DataFrame:
     """Add to each task the ``url`` of its first page, or else the ``problem`` that keeps it from being fetched."""
     kind, timeframe = F.col("kind"), F.col("timeframe")

@@ -10,6 +10,9 @@ from marketframe.storage.folders import file_size
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A key with more rows than this is split over tasks.
+HOT_KEY_ROWS = 50_000
+
 # The usual size of a Parquet row group, which a scan cannot split.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -25,6 +28,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should take. The check reads the key columns only."""
+    return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > HOT_KEY_ROWS
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of tasks.
 

@@ -1,6 +1,6 @@
 """Descriptions of tables: counts, ranges, missing values, quartiles and first and last rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,12 @@ from marketframe.functions.clock import local_date
 from marketframe.functions.numeric import nan_to_null
 from marketframe.market import NEW_YORK, MarketHours
 from marketframe.operators.bars import current_bars
+from marketframe.operators.partitioning import has_hot_key
+from marketframe.operators.series import sum_across_tasks
+from marketframe.storage.scratch import checkpointed
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_FIVE_NUMBERS = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
 
 # An approximate quartile's rank is off by at most one in this many rows.
 QUARTILE_ACCURACY = 1000
@@ -32,30 +36,58 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def describe_bars(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per symbol and column.
+    """Count, mean, sample deviation, extremes and exact, interpolated quartiles per symbol and column."""
+    describe = _describe_across_tasks if has_hot_key(bars, ["symbol"]) else _describe_in_rows
+    described = describe(bars.select("symbol", *(F.col(name).cast("double") for name in columns)), columns)
 
-    Exact quartiles sort a symbol's values in memory, which suits daily bars at some 250 a year. For ticks see
-    :func:`describe_trades`.
-    """
+    def interpolated(name: str, share: float) -> Column:
+        below, above = F.col(name)[0], F.col(name)[1]
+        return (below + (above - below) * (_place(share) % 1)).alias(name)
+
+    quantiles = (interpolated(name, share) for name, share in _FIVE_NUMBERS.items())
+    return described.select("symbol", "column_name", "n", "mean", "stddev", *quantiles)
+
+
+def _moments(value: str) -> list[Column]:
+    return [F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev")]
+
+
+def _place(share: float) -> Column:
+    """Where a quantile lies among ``n`` sorted values, counted from 0."""
+    return (F.col("n") - 1) * share
+
+
+def _neighbours(value_at: Callable[[Column], Column]) -> list[Column]:
+    """For each quantile, the values at the whole places below and above it."""
+    return [
+        F.array(value_at(F.floor(_place(share))), value_at(F.ceil(_place(share)))).alias(name)
+        for name, share in _FIVE_NUMBERS.items()
+    ]
+
+
+def _describe_in_rows(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For symbols known to be small: sort each column's values in an array."""
+    summaries = [
+        F.struct(F.lit(name).alias("column_name"), *_moments(name), F.sort_array(F.collect_list(name)).alias("sorted"))
+        for name in columns
+    ]
+    described = bars.repartition("symbol").groupBy("symbol").agg(F.array(*summaries).alias("columns"))
+    neighbours = _neighbours(lambda place: F.get("sorted", place.cast("int")))
+    return described.select("symbol", F.inline("columns")).select("*", *neighbours)
 
-    def summary(name: str) -> Column:
-        value = F.col(name).cast("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
-            F.sort_array(F.collect_list(value)).alias("ordered"),
-        )
 
-    def quantile(share: float) -> Column:
-        place = (F.col("n") - 1) * share
-        below, above = (F.get("ordered", rounded(place).cast("int")) for rounded in (F.floor, F.ceil))
-        return below + (above - below) * (place - F.floor(place))
+def _describe_across_tasks(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For symbols of any size: rank the values by a range sort and pick those at the quantiles' places."""
+    keys = ["symbol", "column_name"]
+    values = bars.unpivot("symbol", list(columns), "column_name", "value")
+    moments = checkpointed(values.groupBy(*keys).agg(*_moments("value")))
+    counted = values.dropna().groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    ranked = sum_across_tasks(counted, keys, ["value"], "copies", "through")
 
-    quantiles = {name: quantile(share) for name, share in {"minimum": 0.0, **QUARTILES, "maximum": 1.0}.items()}
-    described = bars.repartition("symbol").groupBy("symbol").agg(F.array(*map(summary, columns)).alias("columns"))
-    return described.select("symbol", F.inline("columns")).withColumns(quantiles).drop("ordered")
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("through") > place, F.col("value")))
+
+    return moments.join(ranked.join(moments, keys).groupBy(*keys).agg(*_neighbours(value_at)), keys, "left")
 
 
 def bar_coverage(versions: DataFrame, columns: Sequence[str], hours: MarketHours = NEW_YORK) -> DataFrame:
@@ -82,14 +114,23 @@ def bar_coverage(versions: DataFrame, columns: Sequence[str], hours: MarketHours
     )
 
 
+def _leading(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """Spark cuts each task's rows of a symbol to ``count`` before it shuffles them for this window."""
+    numbered = rows.withColumn("row_number", F.row_number().over(Window.partitionBy("symbol").orderBy(order)))
+    return numbered.filter(F.col("row_number") <= count)
+
+
+def last_rows(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """Each symbol's last ``count`` rows."""
+    return _leading(rows, F.desc(order), count).drop("row_number")
+
+
 def head_and_tail(rows: DataFrame, order: str, head: int, tail: int) -> DataFrame:
-    """Each symbol's first and last daily rows with their ``side`` and ``row_number``. A row can be on both sides."""
-    series = Window.partitionBy("symbol").orderBy(order)
-    everything = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.withColumns({"row_number": F.row_number().over(series), "_rows": F.count("*").over(everything)})
-    number = F.col("row_number")
-    sides = F.array(F.when(number <= head, "head"), F.when(number > F.col("_rows") - tail, "tail"))
-    return numbered.withColumn("side", F.explode(sides)).filter(F.col("side").isNotNull()).drop("_rows")
+    """Each symbol's first and last rows with their ``side`` and ``row_number``. A row can be on both sides."""
+    from_end = _leading(rows, F.desc(order), tail).join(rows.groupBy("symbol").count(), "symbol")
+    tails = from_end.withColumn("row_number", (F.col("count") + 1 - F.col("row_number")).cast("int")).drop("count")
+    heads = _leading(rows, F.asc(order), head)
+    return heads.withColumn("side", F.lit("head")).unionByName(tails.withColumn("side", F.lit("tail")))
 
 
 def describe_trades(trades: DataFrame) -> DataFrame:

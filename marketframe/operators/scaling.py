@@ -38,8 +38,8 @@ def _unless_constant(spread: Column, least: Column, greatest: Column) -> Column:
     return F.when((least < greatest) & (spread > 0), spread).otherwise(1.0)
 
 
-def fit_min_max(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Scalers that map each symbol's range of every feature to 0..1, with the maxima in ``feature_maximum``."""
+def fit_min_max(rows: DataFrame, features: Sequence[str], target: str, *more: Column) -> DataFrame:
+    """Scalers that map each symbol's range of every feature to 0..1, with the maxima and any ``more`` aggregates."""
     least = {name: F.min(F.col(name).cast("double")) for name in features}
     greatest = {name: F.max(F.col(name).cast("double")) for name in features}
     scale = {name: _unless_constant(greatest[name] - least[name], least[name], greatest[name]) for name in features}
@@ -50,6 +50,7 @@ def fit_min_max(rows: DataFrame, features: Sequence[str], target: str) -> DataFr
         scale[target].alias("target_scale"),
         least[target].alias("target_level"),
         F.array(*greatest.values()).alias("feature_maximum"),
+        *more,
     )
 
 

@@ -1,8 +1,8 @@
 """Ordered series of any length: numbering, moving statistics and exponential averages.
 
-A symbol's days, weeks or sessions are few, since the calendar bounds them, and one window partition holds
-them (:func:`calendar_series`). Its trades have no bound, so :func:`long_series` numbers them across tasks and
-cuts them into chunks that carry the history they need. Indicators are written once, against :class:`Series`.
+One window partition holds a key whose rows are known to be few (:func:`calendar_series`). Otherwise
+:func:`long_series` numbers the rows across tasks and cuts them into chunks that carry the history they need.
+:func:`sized_series` counts first and picks between the two. Indicators are written once, against :class:`Series`.
 """
 
 import math
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketframe.operators.partitioning import fan_out
+from marketframe.operators.partitioning import fan_out, has_hot_key
 from marketframe.storage.scratch import checkpointed
 
 STEP = "step"
@@ -137,26 +137,52 @@ def calendar_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol"
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 by ``order`` without bringing a key into one task.
+    """Number each key's rows from 1 by ``order``: by a window if all keys are small, else across tasks."""
+    if has_hot_key(rows, keys):
+        return number_across_tasks(rows, keys, order, name)
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
-    A range sort cuts a hot key into as many slices as its size calls for. A row's number is then its place in
-    its slice plus the rows in the key's earlier slices. Range bounds come from sampling, so the sorted rows
-    are checkpointed: a retry must not move a row to another slice after the slices were counted.
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range-sort rows, which cuts a hot key into as many slices as its size calls for, and note each row's place.
+
+    Range bounds come from sampling, so the result is checkpointed: a retry must not move a row to another slice
+    after the slices were counted.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = checkpointed(
+    return checkpointed(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    through_slice = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+
+
+def _through_slice(keys: Sequence[str]) -> Column:
+    return F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice"))
+
+
+def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1: a row's place in its slice plus the rows in the key's earlier slices."""
+    placed = _in_slices(rows, keys, order)
     shifts = (
         placed.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-        .select(*keys, "_slice", (through_slice - F.col("_last_place")).alias("_shift"))
+        .agg(F.count("*").alias("_total"), F.max("_place").alias("_last_place"))
+        .select(*keys, "_slice", (_through_slice(keys) - F.col("_last_place")).alias("_shift"))
     )
     number = F.col("_place") + F.col("_shift")
     return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, number.alias(name))
 
 
+def sum_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Each key's running sum of ``column``: the sum so far in the row's slice plus that of the earlier slices."""
+    placed = _in_slices(rows, keys, order)
+    shifts = (
+        placed.groupBy(*keys, "_slice")
+        .agg(F.sum(column).alias("_total"))
+        .select(*keys, "_slice", (_through_slice(keys) - F.col("_total")).alias("_shift"))
+    )
+    so_far = F.sum(column).over(Window.partitionBy(*keys, "_slice").orderBy("_place")) + F.col("_shift")
+    return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, so_far.alias(name))
+
+
 def in_chunks(numbered: DataFrame, keys: Sequence[str], chunk_rows: int, history: int) -> Series:
     """Cut rows numbered in ``step`` into chunks, each with copies of the ``history`` rows before it."""
     own_chunk = F.floor((F.col(STEP) - 1) / chunk_rows)
@@ -173,4 +199,11 @@ def long_series(
     history: int = HISTORY_ROWS,
 ) -> Series:
     """A series of any length, on which look-backs may reach ``history`` rows."""
-    return in_chunks(number_rows(rows, keys, order, STEP), keys, chunk_rows, history)
+    return in_chunks(number_across_tasks(rows, keys, order, STEP), keys, chunk_rows, history)
+
+
+def sized_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol",)) -> Series:
+    """A series that is usually short, and is cut into chunks only if a key turns out to be hot."""
+    if has_hot_key(rows, keys):
+        return long_series(rows, [order], keys)
+    return calendar_series(fan_out(rows, *keys), order, keys)

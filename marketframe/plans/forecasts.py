@@ -15,7 +15,7 @@ from marketframe.models.store import load_model, weights_table
 from marketframe.operators import classification, forecast_errors
 from marketframe.operators.classification import direction_columns
 from marketframe.operators.daily_windows import WindowShape
-from marketframe.operators.profiles import head_and_tail
+from marketframe.operators.profiles import last_rows
 from marketframe.operators.scaling import unscaled_target
 from marketframe.operators.sequences import CHANGE_SHAPE, CLOSE_SHAPE, SAMPLE, Sequences, SequenceShape
 from marketframe.operators.splits import TEST, in_split
@@ -126,7 +126,7 @@ def forecast_prices_and_directions(
         "class_scores": classification.class_scores(tested, _PER_SYMBOL),
         "confusion": classification.confusion_counts(tested, _PER_SYMBOL),
     }
-    newest = training.sequences.with_targets(lambda targets: head_and_tail(targets, "target_date", 0, latest))
+    newest = training.sequences.with_targets(lambda targets: last_rows(targets, "target_date", latest))
     side_by_side(
         labelled_features.sparkSession,
         lambda: write_reports(reports, output),

@@ -1,13 +1,14 @@
 """Ingest jobs: from fetch tasks and a page source to records, to the request log, or to JSON files."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.fetch_tasks import DEFAULT_PAGE_LIMIT, make_tasks
+from marketframe.functions.clock import parse_zoned_instant
+from marketframe.operators.fetch_tasks import DEFAULT_PAGE_LIMIT, make_tasks, slice_tasks
 from marketframe.operators.page_chains import follow_tokens, unfinished
 from marketframe.operators.pages import pages_as_requests, record_time, responses_as_points, unpack_pages
 from marketframe.operators.trades import with_plain_names
@@ -54,10 +55,18 @@ def scan_symbols(
     end: datetime,
     page_limit: int = DEFAULT_PAGE_LIMIT,
     timeframe: str | None = None,
+    slice_length: timedelta | None = None,
 ) -> DataFrame:
-    """All trades, quotes or bars of some symbols in a time range. It fails rather than return only part of them."""
-    tasks = make_tasks(spark, symbols, kind, start, end, page_limit, timeframe)
-    return scan_tasks(tasks, source, scratch_folder(spark, "scan")).records
+    """All trades, quotes or bars of some symbols in a time range. It fails rather than return only part of them.
+
+    With ``slice_length`` the range is fetched in parallel slices. A symbol's records are in time order by their
+    slice's ``start_ts``, then ``page_number``, then ``position``.
+    """
+    whole = make_tasks(spark, symbols, kind, start, end, page_limit, timeframe)
+    tasks = slice_tasks(whole, slice_length or end - start + timedelta(seconds=1))
+    records = scan_tasks(tasks, source, scratch_folder(spark, "scan")).records
+    is_own = F.coalesce(parse_zoned_instant(F.col("record_time")) < F.col("next_start"), F.lit(True))
+    return records.join(tasks.select("task_id", "start_ts", "next_start"), "task_id").filter(is_own).drop("next_start")
 
 
 def ingest_to_log(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.bars import BAR_KEY, closed_bars, current_bars
 from marketframe.operators.indicators import with_macd
-from marketframe.operators.series import calendar_series
+from marketframe.operators.series import sized_series
 from marketframe.operators.versions import greatest_rows, latest_versions
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.scratch import checkpointed
@@ -39,7 +39,7 @@ class MacdTable:
             days = days.withColumns({name: F.lit(None).cast("double") for name in ("ema_12", "ema_26")})
 
         days = checkpointed(days.withColumn("is_seed", F.col("ema_12").isNotNull()))
-        series = calendar_series(closed_bars(days), "bar_ts")
+        series = sized_series(closed_bars(days), "bar_ts")
         averaged = with_macd(series, F.coalesce("ema_12", "close"), F.coalesce("ema_26", "close")).result()
         removed = days.filter(F.col("close").isNull())
         self.table.upsert(averaged.filter(~F.col("is_seed")).unionByName(removed, allowMissingColumns=True), load)

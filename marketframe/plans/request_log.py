@@ -21,14 +21,16 @@ class RequestLog:
     """The log's tables in ``folder``. Absent ones are created, and existing rows stay."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        def table(name: str, schema: str, key: str, large_rows: bool = False) -> KeyedTable:
+            stored = KeyedTable(spark, f"{folder}/{name}", schema, [key], large_rows=large_rows)
+            stored.create()
+            return stored
+
         self.spark = spark
-        self.requests = KeyedTable(spark, f"{folder}/http_request_log", f"{REQUEST_LOG}, page_id bigint", ["id"])
-        self.points = KeyedTable(spark, f"{folder}/data_points", DATA_POINTS, ["id"])
-        self.refused_calls = KeyedTable(spark, f"{folder}/refused_calls", f"{LOG_CALLS}, reason string", ["call_id"])
-        refused_point = f"call_id bigint, outcome string, {DATA_POINTS}"
-        self.refused_points = KeyedTable(spark, f"{folder}/refused_points", refused_point, ["call_id"])
-        for table in (self.requests, self.points, self.refused_calls, self.refused_points):
-            table.create()
+        self.requests = table("http_request_log", f"{REQUEST_LOG}, page_id bigint", "id", large_rows=True)
+        self.points = table("data_points", DATA_POINTS, "id")
+        self.refused_calls = table("refused_calls", f"{LOG_CALLS}, reason string", "call_id", large_rows=True)
+        self.refused_points = table("refused_points", f"call_id bigint, outcome string, {DATA_POINTS}", "call_id")
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:

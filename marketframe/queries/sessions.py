@@ -30,7 +30,7 @@ def rollup_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The seven model indicators on the one-minute timeframe, along each symbol's whole series of bars."""
-    return model_indicators(_minute_bars(spark, folder), intraday=True)
+    return model_indicators(_minute_bars(spark, folder))
 
 
 def session_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketframe.operators.versions import latest_versions
 from marketframe.storage import folders
+from marketframe.storage.outputs import SMALL_ROW_GROUPS
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
@@ -49,10 +50,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], by_month: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        by_month: str | None = None,
+        large_rows: bool = False,
     ):
         self.spark, self.path, self.keys, self.by_month = spark, path, list(keys), by_month
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._options = SMALL_ROW_GROUPS if large_rows else {}
         self._markers, self._known = f"{path}/loads", []
 
     def create(self) -> None:
@@ -135,7 +143,7 @@ class KeyedTable:
         if self.by_month:
             monthly = rows.withColumn("_month", _month(self.by_month)).hint("rebalance", "_month")
             writer = monthly.sortWithinPartitions("_month", *self.keys).write.partitionBy("_month")
-        writer.parquet(f"{self.path}/rows/_attempt={attempt}")
+        writer.options(**self._options).parquet(f"{self.path}/rows/_attempt={attempt}")
         if self.loads() != applied:
             raise RuntimeError(f"another writer changed {self.path} during the load {load!r}; run it again")
         folders.create_marker(self.spark, f"{self._markers}/{_Load(number, action, attempt, load).marker}")

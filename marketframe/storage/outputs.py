@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 logger = logging.getLogger(__name__)
 
 # Spark decodes thousands of rows at a time, but never across row groups, so these bound a reader's memory.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "256"}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
 
 class Checked(NamedTuple):
@@ -32,7 +32,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
 def write_table(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
     """Write rows as Parquet and return them as read back. Set ``large_rows`` if one holds thousands of values."""
-    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
+    rows.write.options(**(SMALL_ROW_GROUPS if large_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -66,5 +66,5 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
     """Some columns as plain values or tuples, ordered by themselves unless ``by`` is given."""
-    found = rows.orderBy(by or list(columns)).select(*columns).toArrow().to_pylist()
+    found = rows.repartition(1).sortWithinPartitions(by or list(columns)).select(*columns).toArrow().to_pylist()
     return [row[columns[0]] if len(columns) == 1 else tuple(row.values()) for row in found]

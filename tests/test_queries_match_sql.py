@@ -2,6 +2,7 @@
 
 import pytest
 
+from marketframe.operators import partitioning
 from marketframe.queries import (
     daily,
     daily_sql,
@@ -107,3 +108,19 @@ def test_query_matches_sql(spark, tables, query):
     expected = run_sql(STATEMENTS[query], tables)
     assert len(expected)
     assert_same_table(query(spark, tables).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        daily.daily_indicators,
+        daily.daily_trend_indicators,
+        daily.describe_daily_bars,
+        daily.refresh_daily_macd,
+        request_log.request_trade_points,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_sql_when_every_key_counts_as_hot(spark, tables, monkeypatch, query):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 0)
+    assert_same_table(query(spark, tables).toArrow(), run_sql(STATEMENTS[query], tables))
