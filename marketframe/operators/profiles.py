@@ -9,7 +9,7 @@ from marketframe.functions.clock import local_date
 from marketframe.functions.numeric import nan_to_null
 from marketframe.market import NEW_YORK, MarketHours
 from marketframe.operators.bars import current_bars
-from marketframe.operators.partitioning import has_hot_key
+from marketframe.operators.partitioning import fan_out, has_hot_key
 from marketframe.operators.series import sum_across_tasks
 from marketframe.storage.scratch import checkpointed
 
@@ -35,10 +35,13 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return rows.groupBy(*by).agg(F.count("*").alias("rows"), *missing)
 
 
-def describe_bars(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact, interpolated quartiles per symbol and column."""
-    describe = _describe_across_tasks if has_hot_key(bars, ["symbol"]) else _describe_in_rows
-    described = describe(bars.select("symbol", *(F.col(name).cast("double") for name in columns)), columns)
+def describe_bars(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The current bars' count, mean, sample deviation, extremes and exact quartiles per symbol and column."""
+    numbers = ["symbol", *(F.col(name).cast("double") for name in columns)]
+    if has_hot_key(versions, ["symbol"]):
+        described = _describe_across_tasks(current_bars(versions).select(numbers), columns)
+    else:
+        described = _describe_in_rows(current_bars(fan_out(versions, "symbol")).select(numbers), columns)
 
     def interpolated(name: str, share: float) -> Column:
         below, above = F.col(name)[0], F.col(name)[1]
@@ -71,7 +74,7 @@ def _describe_in_rows(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), *_moments(name), F.sort_array(F.collect_list(name)).alias("sorted"))
         for name in columns
     ]
-    described = bars.repartition("symbol").groupBy("symbol").agg(F.array(*summaries).alias("columns"))
+    described = bars.groupBy("symbol").agg(F.array(*summaries).alias("columns"))
     neighbours = _neighbours(lambda place: F.get("sorted", place.cast("int")))
     return described.select("symbol", F.inline("columns")).select("*", *neighbours)
 

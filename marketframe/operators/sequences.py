@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from marketframe.functions.arrays import feature_vector, one_hot, ordered_list, pad_front
 from marketframe.market import NOON, SESSION
 from marketframe.operators.scaling import fit_standard, scaled_step, scaled_target
-from marketframe.operators.series import STEP, calendar_series, in_chunks
+from marketframe.operators.series import STEP, Series, calendar_series, in_chunks
 from marketframe.operators.sessions import up_to, value_as_of
 from marketframe.operators.splits import SplitRule, in_split, with_split
 from marketframe.schemas import require_columns
-from marketframe.storage.scratch import staged
+from marketframe.storage.scratch import checkpointed
 
 # The inputs of the close and direction models, in order.
 CLOSE_FEATURES = (
@@ -90,10 +90,11 @@ CHANGE_SHAPE = SequenceShape(CHANGE_FEATURES)
 
 @dataclass(frozen=True)
 class Sequences:
-    """Packed ``sessions``, and the narrow ``targets`` for which samples can be put together from them."""
+    """Packed ``sessions``, their ``numbers``, and the ``targets`` for which samples can be put together from them."""
 
     shape: SequenceShape
     sessions: DataFrame
+    numbers: DataFrame
     targets: DataFrame
 
     def with_targets(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
@@ -120,12 +121,13 @@ class Sequences:
         without a scaler are left out.
         """
         marked = self.targets.withColumn("_is_target", F.lit(True))
-        calendar = calendar_series(self.sessions.select(*SAMPLE).join(marked, SAMPLE, "left"), "target_date")
+        calendar = Series(self.numbers.join(marked, SAMPLE, "left"), ["symbol"])
         feeds_a_target = F.bool_or("_is_target").over(calendar.order.rowsBetween(0, self.shape.lookback))
         wanted = calendar.rows.withColumn("_wanted", feeds_a_target).filter("_wanted")
         if scalers is not None:
             wanted = wanted.join(scalers, "symbol")
-        rows = self.sessions.select(*SAMPLE, "bars", "morning_bars").join(wanted, SAMPLE)
+        # Spark cannot see how large the packed rows are, so it is told which side is the narrow one.
+        rows = self.sessions.select(*SAMPLE, "bars", "morning_bars").join(wanted.hint("shuffle_hash"), SAMPLE)
 
         padding, scaled_columns = F.array_repeat(F.lit(0.0), len(self.shape.features)), []
         if scalers is not None:
@@ -167,7 +169,7 @@ def _pack(bars: DataFrame, shape: SequenceShape, **session_values: Column) -> Se
         F.max_by("close", "bar_ts").cast("double").alias("last_close"),
         *(value.alias(name) for name, value in session_values.items()),
     )
-    sessions = staged(packed.withColumnRenamed("trade_date", "target_date"), "sessions", large_rows=True)
+    sessions = checkpointed(packed.withColumnRenamed("trade_date", "target_date"))
 
     calendar = calendar_series(sessions.drop("bars"), "target_date")
     available = F.sum("all_bars").over(calendar.order.rowsBetween(-shape.lookback, -1)) + F.col("morning_bars")
@@ -177,8 +179,9 @@ def _pack(bars: DataFrame, shape: SequenceShape, **session_values: Column) -> Se
         has_morning=F.col("morning_bars") > 0,
         is_last=F.lead("target_date").over(calendar.order).isNull(),
     )
-    targets = described.rows.filter(F.col(STEP) > shape.lookback).drop(STEP, "all_bars", "morning_bars", "last_close")
-    return Sequences(shape, sessions, targets)
+    numbered = checkpointed(described.rows)
+    targets = numbered.filter(F.col(STEP) > shape.lookback).drop(STEP, "all_bars", "morning_bars", "last_close")
+    return Sequences(shape, sessions, numbered.select(*SAMPLE, STEP), targets)
 
 
 def _require(bars: DataFrame, shape: SequenceShape, *more: str) -> None:

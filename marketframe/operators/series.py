@@ -6,7 +6,7 @@ One window partition holds a key whose rows are known to be few (:func:`calendar
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -202,8 +202,16 @@ def long_series(
     return in_chunks(number_across_tasks(rows, keys, order, STEP), keys, chunk_rows, history)
 
 
-def sized_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol",)) -> Series:
-    """A series that is usually short, and is cut into chunks only if a key turns out to be hot."""
+def sized_series(
+    rows: DataFrame,
+    order: str,
+    keys: Sequence[str] = ("symbol",),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Series:
+    """A series that is usually short, and is cut into chunks only if a key turns out to be hot.
+
+    ``prepare`` reduces each key's rows to those of the series. Unless a key is hot, it shares the series' shuffle.
+    """
     if has_hot_key(rows, keys):
-        return long_series(rows, [order], keys)
-    return calendar_series(fan_out(rows, *keys), order, keys)
+        return long_series(prepare(rows), [order], keys)
+    return calendar_series(prepare(fan_out(rows, *keys)), order, keys)

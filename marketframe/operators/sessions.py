@@ -17,7 +17,6 @@ from pyspark.sql.types import DataType, StructType
 
 from marketframe.functions.clock import local_date
 from marketframe.market import NEW_YORK, NOON, SESSION, MarketHours, seconds_of
-from marketframe.operators.partitioning import fan_out
 from marketframe.operators.versions import greatest_rows
 
 
@@ -207,4 +206,4 @@ def transform_sessions(
         result = pa.array(values, arrow_schema.field(name).type, from_pandas=True)
         return pa.table([*ordered.columns, result], schema=arrow_schema)
 
-    return fan_out(bars, *SESSION).groupBy(*SESSION).applyInArrow(transform, schema)
+    return bars.groupBy(*SESSION).applyInArrow(transform, schema)

@@ -8,7 +8,7 @@ from marketframe.functions.numeric import clipped, move_bps
 from marketframe.market import DIRECTIONS, NEW_YORK, SESSION, MarketHours
 from marketframe.models.linear import fit_direction
 from marketframe.models.store import load_model, weights_table
-from marketframe.operators.bars import closed_bars, current_bars, with_session_clock
+from marketframe.operators.bars import closed_bars, current_session_bars
 from marketframe.operators.classification import class_scores, confusion_counts, direction_columns
 from marketframe.operators.sessions import in_session
 from marketframe.operators.splits import TEST, TRAIN, hold_out_last, in_split, with_bar_split
@@ -43,7 +43,7 @@ def with_bar_inputs(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataF
         (close == F.lag(close).over(session)).cast("double"),
         minutes_since_open(F.col("trade_time"), hours).isNotNull().cast("double"),
     ]
-    bars = with_session_clock(closed_bars(current_bars(versions)), hours)
+    bars = closed_bars(current_session_bars(versions, hours))
     return bars.withColumn("inputs", F.array(*(clipped(value, _INPUT_LIMIT) for value in inputs)))
 
 

@@ -43,10 +43,10 @@ def normalize_second_vendor(rows: DataFrame, output: str, hours: MarketHours = N
 
 
 def vendor_bars(rows: DataFrame, vendor: str, output: str) -> DataFrame:
-    """The current daily bars from the raw rows of either vendor."""
+    """The raw rows of either vendor as daily bars that the indicators take."""
     if vendor not in VENDORS:
         raise ValueError(f"the vendor must be one of {', '.join(VENDORS)}, not {vendor!r}")
-    return current_bars(rows) if vendor == FIRST_VENDOR else normalize_second_vendor(rows, output)
+    return rows if vendor == FIRST_VENDOR else normalize_second_vendor(rows, output)
 
 
 def merge_vendors(

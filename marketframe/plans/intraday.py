@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketframe.functions.urls import VENDOR_URL
 from marketframe.market import NEW_YORK, MarketHours
-from marketframe.operators.bars import current_bars, with_session_clock
+from marketframe.operators.bars import current_session_bars
 from marketframe.operators.features import clean_features, with_intraday_features, with_session_features
 from marketframe.operators.logged_bars import BAR_COLUMNS, bars_from_log, parse_bar_responses, winning_bars
 from marketframe.operators.profiles import missing_counts
@@ -43,7 +43,7 @@ def cleaned_log_features(
 
 def cleaned_bar_features(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
     """The same features for the current versions of loaded bars. Further columns, such as a label, stay."""
-    return clean_features(with_session_features(with_session_clock(current_bars(versions), hours), hours))
+    return clean_features(with_session_features(current_session_bars(versions, hours), hours))
 
 
 def export_features(cleaned: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from marketframe.models import per_symbol, saved
 from marketframe.models.base import Fit, Model, small_table
 from marketframe.models.recurrent import NETWORKS, RecurrentLearner
 from marketframe.models.store import weights_table
-from marketframe.operators.bars import current_bars
 from marketframe.operators.classification import direction_columns
 from marketframe.operators.daily_windows import WindowShape
 from marketframe.operators.sequences import CLOSE_SHAPE, SequenceShape, direction_sequences
@@ -45,7 +44,7 @@ def train_networks(
         "close": partial(training_sets.for_close, features, shape=CLOSE_NETWORK_SHAPE),
         "change": partial(training_sets.for_change, features),
         "price_direction": partial(training_sets.for_price_direction, intraday.cleaned_bar_features(labelled_bars)),
-        "daily": partial(training_sets.for_next_day, current_bars(daily_bars), window),
+        "daily": partial(training_sets.for_next_day, daily_bars, window),
     }
 
     def train(name: str) -> DataFrame:
@@ -118,6 +117,6 @@ def fit_each_symbol(
     batch_size: int = 32,
 ) -> DataFrame:
     """Train one daily model per symbol, keep them in ``output/models`` beside the scalers, and return the losses."""
-    samples = training_sets.for_next_day(current_bars(daily_bars), window, output).samples
+    samples = training_sets.for_next_day(daily_bars, window, output).samples
     models = per_symbol.fit_symbols(samples, trainer, epochs, batch_size)
     return per_symbol.loss_curves(write_table(models, f"{output}/models", large_rows=True))

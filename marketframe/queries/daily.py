@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.market import OHLCV
-from marketframe.operators.bars import closed_bars, current_bars, weekly_bars
-from marketframe.operators.indicators import model_indicators, trend_indicators
+from marketframe.operators.bars import current_bars
+from marketframe.operators.indicators import model_indicators, trend_indicators, weekly_model_indicators
 from marketframe.operators.profiles import describe_bars, head_and_tail
 from marketframe.operators.sessions import number_sessions
 from marketframe.plans import daily
@@ -20,13 +20,12 @@ SECOND_LOAD_FROM = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
 def _daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return current_bars(read_table(spark, folder, "daily_bars"))
+    return read_table(spark, folder, "daily_bars")
 
 
 def daily_history_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of 2015 to 2023, saved as CSV per symbol and read back."""
-    bars = read_table(spark, folder, "daily_bars")
-    return daily.export_history(bars, *HISTORY_DATES, scratch_folder(spark, "history"))
+    return daily.export_history(_daily_bars(spark, folder), *HISTORY_DATES, scratch_folder(spark, "history"))
 
 
 def describe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,13 +35,13 @@ def describe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_tail_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's first five and last ten bars."""
-    ends = head_and_tail(_daily_bars(spark, folder), "bar_ts", head=5, tail=10)
+    ends = head_and_tail(current_bars(_daily_bars(spark, folder)), "bar_ts", head=5, tail=10)
     return ends.select("symbol", "side", F.col("row_number").alias("bar_number"), "bar_ts", *OHLCV)
 
 
 def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's observed trading days, numbered in order."""
-    return number_sessions(read_table(spark, folder, "daily_bars"))
+    return number_sessions(_daily_bars(spark, folder))
 
 
 def daily_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def daily_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The same seven indicators on weekly bars."""
-    return model_indicators(weekly_bars(closed_bars(_daily_bars(spark, folder))), order="week_start")
+    return weekly_model_indicators(_daily_bars(spark, folder))
 
 
 def daily_trend_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +61,7 @@ def daily_trend_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_daily_macd(spark: SparkSession, folder: str, cut: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """The stored averages and MACD after two loads: the bars fetched before ``cut``, then all others."""
-    bars, is_early = read_table(spark, folder, "daily_bars"), F.col("fetched_at") < F.lit(cut)
+    bars, is_early = _daily_bars(spark, folder), F.col("fetched_at") < F.lit(cut)
     table = MacdTable(spark, scratch_folder(spark, "macd"))
     table.merge(bars.filter(is_early), "earlier fetches")
     table.merge(bars.filter(~is_early), "later fetches")

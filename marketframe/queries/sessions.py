@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketframe.market import OHLCV, SESSION
 from marketframe.operators import sessions
-from marketframe.operators.bars import closed_bars, current_bars, roll_up_bars, with_session_clock
+from marketframe.operators.bars import closed_bars, current_bars, current_session_bars, roll_up_bars, with_session_clock
 from marketframe.operators.forecast_errors import persistence_errors
 from marketframe.operators.indicators import model_indicators
 from marketframe.operators.profiles import bar_coverage
@@ -23,6 +23,10 @@ def _minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return with_session_clock(current_bars(read_table(spark, folder, "minute_bars")))
 
 
+def _session_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return current_session_bars(read_table(spark, folder, "minute_bars"))
+
+
 def rollup_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute, daily and weekly bars rolled up from the minute bars."""
     return roll_up_bars(closed_bars(_minute_bars(spark, folder)), ["5Min", "1Day", "1Week"])
@@ -30,7 +34,7 @@ def rollup_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The seven model indicators on the one-minute timeframe, along each symbol's whole series of bars."""
-    return model_indicators(_minute_bars(spark, folder))
+    return model_indicators(read_table(spark, folder, "minute_bars"))
 
 
 def session_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +50,13 @@ def first_bar_per_session(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_prices(spark: SparkSession, folder: str, as_of: time = REFERENCE_TIME) -> DataFrame:
     """Every bar with its session's price as of 11:00 and the move from there to the close."""
-    bars = closed_bars(_minute_bars(spark, folder)).select("symbol", "bar_ts", "trade_date", "trade_time", "close")
+    bars = closed_bars(_session_bars(spark, folder)).select("symbol", "bar_ts", "trade_date", "trade_time", "close")
     return attach_reference_prices(bars, as_of, scratch_folder(spark, "prices")).drop("trade_time")
 
 
 def lookback_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's history in long form: the seven sessions before it, then its own morning."""
-    rows = sessions.lookback_rows(closed_bars(_minute_bars(spark, folder)))
+    rows = sessions.lookback_rows(closed_bars(_session_bars(spark, folder)))
     return rows.select("symbol", "target_date", "step", "sessions_back", "bar_ts", "close", "volume")
 
 
@@ -62,7 +66,7 @@ def _fill_both_ways(values: pd.Series) -> pd.Series:
 
 def session_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Missing closes filled forward and then backward within each session, by a pandas function."""
-    bars = _minute_bars(spark, folder).select("symbol", "bar_ts", "trade_date", "close")
+    bars = _session_bars(spark, folder).select("symbol", "bar_ts", "trade_date", "close")
     was_filled = F.col("close").isNull() & F.col("filled_close").isNotNull()
     filled = sessions.transform_sessions(bars, "close", _fill_both_ways, "filled_close")
     return filled.withColumn("was_filled", was_filled).drop("close")

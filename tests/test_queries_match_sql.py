@@ -117,7 +117,9 @@ def test_query_matches_sql(spark, tables, query):
         daily.daily_trend_indicators,
         daily.describe_daily_bars,
         daily.refresh_daily_macd,
+        daily.weekly_indicators,
         request_log.request_trade_points,
+        sessions.lookback_bars,
     ],
     ids=lambda query: query.__name__,
 )
