@@ -24,6 +24,8 @@ from marketframe.plans.request_log import RequestLog
 from marketframe.session import build_session
 from marketframe.sources import csv_files
 from marketframe.sources.vendor import HttpTransport, LivePages, PageSource, RecordedPages
+from marketframe.streaming import feeds
+from marketframe.streaming.landing import read_landing
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -169,6 +171,30 @@ def score_models(spark, bars: str, models: str, output: str):
     networks.score_models(_read(spark, bars, schemas.MINUTE_BARS), _read(spark, models, schemas.SAVED_MODELS), output)
 
 
+def stream_pages_to_log(spark, landing: str, tasks: str, log: str, every: str = ""):
+    """Log the pages that land in a folder, EVERY interval such as "1 minute", or else until all are logged."""
+    pages = read_landing(spark, landing, schemas.VENDOR_PAGES)
+    feeds.log_pages(pages, _read_tasks(spark, tasks), log, every=every).query.awaitTermination()
+
+
+_FEEDS = {
+    "trades": (feeds.collect_trades, schemas.VENDOR_PAGES),
+    "trade-bars": (feeds.keep_trade_bars, schemas.TRADES),
+    "request-status": (feeds.keep_request_status, schemas.LOG_CALLS),
+    "sessions": (feeds.keep_session_totals, schemas.MINUTE_BARS),
+    "daily-bars": (feeds.keep_daily_bars, schemas.DAILY_BARS),
+    "errors": (feeds.keep_forecast_errors, schemas.FORECASTS),
+}
+
+
+def stream(spark, feed: str, landing: str, table: str, every: str = ""):
+    """Keep a table current from landing files: trades, trade-bars, request-status, sessions, daily-bars or errors."""
+    if feed not in _FEEDS:
+        raise ValueError(f"the feed must be one of {', '.join(_FEEDS)}, not {feed!r}")
+    start, schema = _FEEDS[feed]
+    start(read_landing(spark, landing, schema), table, every=every).query.awaitTermination()
+
+
 COMMANDS = (
     ingest_to_log,
     export_ticks,
@@ -185,6 +211,8 @@ COMMANDS = (
     forecast_next_days,
     train_networks,
     score_models,
+    stream_pages_to_log,
+    stream,
 )
 
 

@@ -31,6 +31,11 @@ _NO_SPREAD = 1e-9
 _UNSEEN_CLASS_LOGIT = -1000.0
 
 
+def _settled(fitted: np.ndarray | float) -> np.ndarray:
+    """Fitted numbers cut to nine decimals. The digits beyond depend on the order in which tasks finish."""
+    return np.round(fitted, 9)
+
+
 def _affine(weights: np.ndarray) -> Column:
     """``inputs`` times all weights but the last, plus the last."""
     terms = [f"inputs[{place}] * {float(weight)!r}D" for place, weight in enumerate(weights[:-1]) if weight]
@@ -45,8 +50,8 @@ class _Spread(NamedTuple):
 
     @classmethod
     def of(cls, moments: Row) -> "_Spread":
-        deviation = moments["std"].toArray()
-        return cls(moments["mean"].toArray(), (deviation > _NO_SPREAD) / np.maximum(deviation, _NO_SPREAD))
+        mean, deviation = _settled(moments["mean"].toArray()), _settled(moments["std"].toArray())
+        return cls(mean, (deviation > _NO_SPREAD) / np.maximum(deviation, _NO_SPREAD))
 
     def features(self) -> Column:
         """``inputs`` standardized, as the vector that Spark ML takes."""
@@ -56,8 +61,8 @@ class _Spread(NamedTuple):
 
     def on_inputs(self, coefficients: np.ndarray, intercept: float) -> np.ndarray:
         """Weights for :func:`_affine` from those that were fitted on :meth:`features`."""
-        weights = coefficients * self.factor
-        return np.append(weights, intercept - weights @ self.mean)
+        weights = _settled(coefficients) * self.factor
+        return np.append(weights, _settled(intercept) - weights @ self.mean)
 
 
 def _describe(train: DataFrame, *more: Column) -> Row | None:
@@ -160,7 +165,7 @@ class LinearLearner:
         if found is None:
             return Fit.untrained(rows)
 
-        spread, trust = _Spread.of(found["moments"]), float(np.clip(found["slope"] or 0.0, 0.0, 1.0))
+        spread, trust = _Spread.of(found["moments"]), float(_settled(found["slope"] or 0.0).clip(0.0, 1.0))
         has_direction = "direction" in rows.columns
         direction, *candidates = side_by_side(
             rows.sparkSession,

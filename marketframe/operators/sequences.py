@@ -228,9 +228,8 @@ def direction_sequences(features: DataFrame, shape: SequenceShape = CLOSE_SHAPE)
 def with_one_hot_direction(targets: DataFrame) -> DataFrame:
     """Add the ``classes`` that a symbol's targets show, sorted, and the direction among them as ``y_direction``."""
     classes = F.sort_array(F.collect_set("direction").over(Window.partitionBy("symbol")))
-    return targets.withColumn("classes", classes).withColumn(
-        "y_direction", one_hot(F.col("direction"), F.col("classes"))
-    )
+    with_classes = targets.withColumn("classes", classes)
+    return with_classes.withColumn("y_direction", one_hot(F.col("direction"), F.col("classes")))
 
 
 def skip_summary(targets: DataFrame) -> DataFrame:

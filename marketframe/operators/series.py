@@ -75,11 +75,6 @@ class Series:
     def order(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(STEP)
 
-    @property
-    def everything(self) -> WindowSpec:
-        """The frame of all rows of the partition."""
-        return self.order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
     def with_columns(self, **columns: Column) -> "Series":
         return replace(self, rows=self.rows.withColumns(columns))
 
@@ -132,7 +127,7 @@ class Series:
 
 
 def calendar_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol",)) -> Series:
-    """A series with at most one row per key and day, which is some 250 rows a year."""
+    """A series whose keys are known to be small, as with one row per day, which is some 250 rows a year."""
     return Series(rows.withColumn(STEP, F.row_number().over(Window.partitionBy(*keys).orderBy(order))), keys)
 
 

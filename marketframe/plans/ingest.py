@@ -87,19 +87,15 @@ def ingest_to_log(
 
 
 def export_ticks(tasks: DataFrame, source: PageSource, run_time: datetime, output: str) -> DataFrame:
-    """Write the tasks' trades and quotes as JSON, apart and named by run time, and sum up what the files hold."""
+    """Write the tasks' trades and quotes as JSON to ``ticks_RUN_TIME/kind=KIND``, and sum up what the files hold."""
     spark, ticks = tasks.sparkSession, tasks.filter(F.col("kind").isin(*TICK_KINDS))
-    scan = scan_tasks(ticks, source, json_files.export_folder(output, "report", run_time), allow_partial=True)
-    folders = {kind: json_files.export_folder(output, kind, run_time) for kind in TICK_KINDS}
-    writes = [
-        partial(json_files.write_records, scan.records.filter(F.col("kind") == kind), folder)
-        for kind, folder in folders.items()
-    ]
-    side_by_side(spark, *writes)
+    scan = scan_tasks(ticks, source, json_files.run_folder(output, "report", run_time), allow_partial=True)
+    folder = json_files.run_folder(output, "ticks", run_time)
+    json_files.write_records(scan.records, folder)
 
     timed = F.struct("page_number", "position", record_time(F.col("record"), F.col("kind")).alias("time"))
     written = (
-        json_files.read_records(spark, *folders.values())
+        json_files.read_records(spark, folder)
         .groupBy("task_id")
         .agg(F.count("*").alias("records"), F.min(timed).alias("first"), F.max(timed).alias("last"))
     )

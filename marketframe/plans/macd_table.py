@@ -46,12 +46,12 @@ class MacdTable:
 
     def _from_first_change(self, arrived: DataFrame) -> DataFrame:
         """Each changed symbol's days from its earliest change on, led by the stored day before with its averages."""
-        stored = self.table.read()
-        known = stored.select(*BAR_KEY, F.col("bar_id").alias("stored_id"))
+        known = self.table.read_matching(arrived.select(BAR_KEY)).select(*BAR_KEY, F.col("bar_id").alias("stored_id"))
         is_newer = F.coalesce(F.col("bar_id") > F.col("stored_id"), F.lit(True))
         changed = checkpointed(arrived.join(known, BAR_KEY, "left").filter(is_newer).select(_DAY))
 
-        history = stored.join(changed.groupBy("symbol").agg(F.min("bar_ts").alias("first_change")), "symbol")
+        first_changes = checkpointed(changed.groupBy("symbol").agg(F.min("bar_ts").alias("first_change")))
+        history = self.table.read().join(first_changes, "symbol")
         is_before = F.col("bar_ts") < F.col("first_change")
         unchanged = closed_bars(history.filter(is_before)).select(*_DAY, "ema_12", "ema_26")
         seeds = greatest_rows(unchanged, ["symbol"], "bar_ts")

@@ -56,7 +56,7 @@ def train_networks(
 
 def _export(network: str, fit: Fit, folder: str) -> DataFrame:
     """Write a network's weights and losses, and return the weights with its scores, which are in scaled units."""
-    model = weights_table(fit.predictions.sparkSession, fit.model)
+    model = weights_table(fit.samples.sparkSession, fit.model)
     written = write_reports({"model": model, "losses": fit.history()}, folder)
     tested = fit.model.predict(fit.samples.filter(in_split(TEST)))
     test_mse = tested.agg(F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)).first()[0]

@@ -46,9 +46,11 @@ class RequestLog:
             self.points.append(points, load)
 
     def add_requests(self, requests: DataFrame, load: str) -> None:
-        """Append the requests whose ids are not logged yet."""
+        """Append the requests that are not logged yet. Only the log's rows from their span of time are searched."""
         if self.requests.loads():
-            requests = requests.join(self.requests.read().select("id"), "id", "left_anti")
+            span = requests.agg(F.unix_micros(F.min("request_time")), F.unix_micros(F.max("request_time"))).first()
+            in_span = F.col("request_time").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+            requests = requests.join(self.requests.read().filter(in_span).select("id"), "id", "left_anti")
         self.requests.append(requests, load)
 
     def open_requests(self) -> DataFrame:
@@ -57,7 +59,7 @@ class RequestLog:
 
     def apply_calls(self, calls: DataFrame, load: str) -> None:
         """Apply the starts and completions among the calls, and set aside those that have no effect."""
-        before = self.requests.read(before=load)
+        before = self._called_requests(calls, load)
         side_by_side(
             self.spark,
             lambda: self.requests.upsert(changed_requests(before, calls), load),
@@ -71,7 +73,7 @@ class RequestLog:
         A start among the same calls counts from its place in the order, also if :meth:`apply_calls` has stored it
         already under this load's name. Give the ``requests`` if they are logged elsewhere.
         """
-        known = self.requests.read(before=load) if requests is None else requests
+        known = self._called_requests(calls, load) if requests is None else requests
         checked = checkpointed(check_points(known, calls))
         is_stored = F.col("outcome") == "stored"
         side_by_side(
@@ -88,6 +90,10 @@ class RequestLog:
         self.points.replace(points, load)
         self.requests.replace(requests, load)
 
+    def _called_requests(self, calls: DataFrame, load: str) -> DataFrame:
+        """The requests that the calls name, as they were before the load. Only these are shuffled."""
+        return self.requests.read_matching(calls.select(F.col("request_id").alias("id")).distinct(), before=load)
+
 
 def without_old_requests(requests: DataFrame, points: DataFrame, before: datetime) -> tuple[DataFrame, DataFrame]:
     """Both tables without the requests made before a time and without those requests' points."""

@@ -17,19 +17,20 @@ _TRADE_FILE = """c array<string>, i bigint, p double, s bigint, t string, x stri
     unread string, symbol string"""
 
 
-def export_folder(output: str, kind: str, run_time: datetime) -> str:
-    """Where a run's records of one kind go. The run time in the name keeps earlier runs untouched."""
-    return f"{output}/{kind}_{run_time:%Y-%m-%d_%H-%M-%S}"
+def run_folder(output: str, contents: str, run_time: datetime) -> str:
+    """A folder for one run's files. The run time in its name keeps earlier runs untouched."""
+    return f"{output}/{contents}_{run_time:%Y-%m-%d_%H-%M-%S}"
 
 
 def write_records(records: DataFrame, folder: str) -> None:
-    """Write variant records whole, one per line, each with its task and its place in the fetch."""
-    records.select("task_id", "symbol", "kind", "page_number", "position", "record").write.json(folder)
+    """Write variant records whole under ``kind=KIND``, one per line, each with its task and its place in the fetch."""
+    lines = records.select("task_id", "symbol", "kind", "page_number", "position", "record")
+    lines.write.partitionBy("kind").json(folder)
 
 
-def read_records(spark: SparkSession, *folders: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_records` wrote. A damaged line fails the read instead of going missing."""
-    return spark.read.schema(_EXPORTED).option("mode", "FAILFAST").json(list(folders))
+    return spark.read.schema(_EXPORTED).option("mode", "FAILFAST").json(folder)
 
 
 def write_trade_arrays(trades: DataFrame, folder: str) -> None:

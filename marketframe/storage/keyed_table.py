@@ -19,23 +19,30 @@ from marketframe.operators.versions import latest_versions
 from marketframe.storage import folders
 from marketframe.storage.outputs import SMALL_ROW_GROUPS
 
-APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
+APPEND, UPSERT = "append", "upsert"
+
+# So many recent loads of one size are folded into one.
+FOLDED_LOADS = 16
 
 
 class _Load(NamedTuple):
+    """A load, which takes the place of the ``replaces`` latest ones that readers used until then."""
+
     number: int
     action: str
+    replaces: int
     attempt: str
     name: str
+    times_folded: int = 0
 
     @property
     def marker(self) -> str:
-        return f"{self.number:010d}.{self.action}.{self.attempt}.{quote(self.name, safe='')}"
+        return f"{self.number:010d}.{self.action}.{self.replaces}.{self.attempt}.{quote(self.name, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Load":
-        number, action, attempt, name = marker.split(".", 3)
-        return cls(int(number), action, attempt, unquote(name))
+        number, action, replaces, attempt, name = marker.split(".", 4)
+        return cls(int(number), action, int(replaces), attempt, unquote(name))
 
 
 def _month(day: str) -> Column:
@@ -81,17 +88,21 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table."""
-        self._apply(REPLACE, rows, load)
+        self._apply(APPEND, rows, load, replaces=len(self._current()))
 
-    def compact(self, when_over: int = 1) -> None:
-        """Fold the loads into one if readers have to combine more than ``when_over`` of them."""
-        current = self._current()
-        if len(current) > when_over:
-            self.replace(self.read(), f"compaction after {current[-1].number}")
+    def compact(self) -> None:
+        """Rewrite the whole table as one load, which is the fastest to read."""
+        if len(current := self._current()) > 1:
+            self._fold(current)
+
+    def fold_recent(self, count: int = FOLDED_LOADS) -> None:
+        """Keep the loads few without rewriting history: ``count`` small ones make one, ``count`` of those the next."""
+        while len(recent := self._current()[-count:]) == count and recent[0].times_folded == recent[-1].times_folded:
+            self._fold(recent)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a load. Later loads do not change the DataFrame."""
-        return self._combine(self._current(before), lambda stored: stored)
+        return self._combine(self._current(before))
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
@@ -129,11 +140,19 @@ class KeyedTable:
         return known
 
     def _current(self, before: str | None = None) -> list[_Load]:
-        history = list(takewhile(lambda load: load.name != before, self._history()))
-        start = max((place for place, load in enumerate(history) if load.action == REPLACE), default=0)
-        return history[start:]
-
-    def _apply(self, action: str, rows: DataFrame, load: str) -> None:
+        """The loads that make up the table."""
+        current = []
+        for load in takewhile(lambda load: load.name != before, self._history()):
+            kept = len(current) - load.replaces
+            times_folded = max((old.times_folded + 1 for old in current[kept:]), default=0)
+            current[kept:] = [load._replace(times_folded=times_folded)]
+        return current
+
+    def _fold(self, loads: Sequence[_Load]) -> None:
+        action = APPEND if all(load.action == APPEND for load in loads) else UPSERT
+        self._apply(action, self._combine(loads), f"fold through {loads[-1].number}", replaces=len(loads))
+
+    def _apply(self, action: str, rows: DataFrame, load: str, replaces: int = 0) -> None:
         applied = self.loads()
         if load in applied:
             return
@@ -146,7 +165,7 @@ class KeyedTable:
         writer.options(**self._options).parquet(f"{self.path}/rows/_attempt={attempt}")
         if self.loads() != applied:
             raise RuntimeError(f"another writer changed {self.path} during the load {load!r}; run it again")
-        folders.create_marker(self.spark, f"{self._markers}/{_Load(number, action, attempt, load).marker}")
+        folders.create_marker(self.spark, f"{self._markers}/{_Load(number, action, replaces, attempt, load).marker}")
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_load", "integer").add("_attempt", "string")
@@ -157,7 +176,9 @@ class KeyedTable:
         paths = [f"{self.path}/rows/_attempt={load.attempt}" for load in loads]
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/rows").parquet(*paths)
 
-    def _combine(self, loads: Sequence[_Load], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _combine(
+        self, loads: Sequence[_Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The first load and the appends after it cannot clash, so only later loads need grouping by key."""
         settled = [*loads[:1], *takewhile(lambda load: load.action == APPEND, loads[1:])]
         rows = narrow(self._scan(settled)).select(self.schema.names)

@@ -47,9 +47,10 @@ def log_pages(
     log = RequestLog(pages.sparkSession, log_folder)
 
     def write(batch: DataFrame, number: int) -> None:
-        log.requests.append(batch, f"{name} batch {number}")
+        log.add_requests(pages_as_requests(batch, tasks), f"{name} batch {number}")
+        log.requests.fold_recent()
 
-    writer = pages_as_requests(pages, tasks).writeStream.foreachBatch(write)
+    writer = pages.writeStream.foreachBatch(write)
     return Feed(sinks.start(log.spark, writer, f"{log_folder}/streams/{name}", every), log.requests.read)
 
 
@@ -100,6 +101,6 @@ def keep_session_totals(
         touched = bars.read_load(load).select(SESSION).distinct()
         sessions.upsert(running_totals(current_bars(bars.read_matching(checkpointed(touched)))), load)
         for table in (bars, sessions):
-            table.compact(when_over=sinks.MAX_LOADS)
+            table.fold_recent()
 
     return Feed(sinks.start(spark, dated.writeStream.foreachBatch(write), folder, every), sessions.read)

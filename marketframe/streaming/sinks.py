@@ -15,9 +15,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table is compacted once readers would have to combine more loads than this.
-MAX_LOADS = 200
-
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs ``every`` interval, such as ``"1 minute"``, or with None until it has caught up.
@@ -46,6 +43,6 @@ def upsert_changes(changes: DataFrame, table: KeyedTable, every: str | None) ->
             # The rows are stored already, but the stream commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         table.upsert(batch, load)
-        table.compact(when_over=MAX_LOADS)
+        table.fold_recent()
 
     return start(table.spark, changes.writeStream.outputMode("update").foreachBatch(write), table.path, every)

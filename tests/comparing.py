@@ -68,3 +68,10 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) ->
     """Some columns as plain values or tuples, ordered by themselves unless ``by`` is given."""
     found = rows.repartition(1).sortWithinPartitions(by or list(columns)).select(*columns).toArrow().to_pylist()
     return [row[columns[0]] if len(columns) == 1 else tuple(row.values()) for row in found]
+
+
+def exact_ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """The ridge weights and then the intercept, from the normal equations."""
+    centred = x - x.mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred / len(x) + penalty * np.eye(x.shape[1]), centred.T @ y / len(x))
+    return np.append(weights, y.mean() - x.mean(axis=0) @ weights)

@@ -22,8 +22,7 @@ from marketframe.queries.samples import DAILY_WINDOW
 from marketframe.sources import csv_files
 from marketframe.sources.tables import read_table
 from tests.building import raw_bar, request_log, response
-from tests.comparing import assert_same_rows, assert_same_table, run_sql, values
-from tests.test_models import exact_ridge
+from tests.comparing import assert_same_rows, assert_same_table, exact_ridge, run_sql, values
 
 PROBABILITIES = ["p_down", "p_unchanged", "p_up"]
 

@@ -19,7 +19,7 @@ from marketframe.queries import forecasts, samples
 from marketframe.schemas import SAVED_MODELS
 from marketframe.sources.tables import read_table
 from tests.building import START, bar, session_bars, table
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, exact_ridge, values
 
 SAMPLES = """symbol string, target_ts timestamp, split string, steps array<array<double>>, y_scaled double,
     direction string, level double, naive double, weight double"""
@@ -105,12 +105,6 @@ def test_a_single_class_is_predicted_with_certainty(spark):
     assert values(fit_direction(rows, 0.1).predict(rows), "probabilities") == [[0, 1, 0]] * 2
 
 
-def exact_ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    centred = x - x.mean(axis=0)
-    weights = np.linalg.solve(centred.T @ centred / len(x) + penalty * np.eye(x.shape[1]), centred.T @ y / len(x))
-    return np.append(weights, y.mean() - x.mean(axis=0) @ weights)
-
-
 @pytest.mark.parametrize("count", [1, 2, 200])
 def test_ridge_weights_are_the_exact_minimum_despite_constant_and_twin_inputs(spark, count):
     base = np.random.default_rng(1).random((count, 3))

@@ -53,14 +53,23 @@ def test_a_stopped_load_is_invisible_and_can_be_run_again(stored):
 def test_compaction_keeps_the_rows_and_the_memory_of_loads(stored):
     for number in range(3):
         stored.upsert(rows(stored, a=number), str(number))
-    stored.compact(when_over=3)
-    assert not stored.unused_folders()
     stored.compact()
     stored.upsert(rows(stored, a=0), "0")
     assert content(stored.read()) == {"a": 2}
     assert len(stored.unused_folders()) == 3
 
 
+def test_recent_loads_are_folded_in_tiers(stored):
+    in_use = []
+    for number in range(6):
+        stored.upsert(rows(stored, latest=number, **{f"key {number}": number}), str(number))
+        stored.fold_recent(count=2)
+        in_use.append(len(stored.loads()) - len(stored.unused_folders()))
+    assert in_use == [1, 1, 2, 1, 2, 2]
+    reopened = KeyedTable(stored.spark, stored.path, SCHEMA, ["key"])
+    assert content(reopened.read()) == {"latest": 5, **{f"key {number}": number for number in range(6)}}
+
+
 def test_a_repeated_key_is_found(stored):
     stored.append(rows(stored, a=1), "first")
     stored.append(rows(stored, a=2), "second")

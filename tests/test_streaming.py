@@ -11,7 +11,7 @@ from marketframe.schemas import MINUTE_BARS, TABLES
 from marketframe.sources.tables import read_table, table_path
 from marketframe.streaming import feeds
 from marketframe.streaming.landing import read_landing, replay
-from tests.building import bar, minute_bars, stopped_at
+from tests.building import bar, later, minute_bars, page, stopped_at, table, task, vendor_pages
 from tests.comparing import assert_same_table, run_sql, values
 
 JOBS = {
@@ -56,6 +56,15 @@ def test_resent_pages_add_no_trade_after_a_restart(spark, tables, tmp_path, outp
     assert_same_table(kept.toArrow(), run_sql(streams_sql.TRADE_RECORDS, tables))
 
 
+def test_a_page_that_lands_twice_is_logged_once(spark, tmp_path, output):
+    pages = [page(1, None, "a"), page(1, "a", None, requested_at=later(9))]
+    for arriving in (pages[:1], [page(2, None, None)], pages):
+        land(vendor_pages(spark, arriving), tmp_path / "landing")
+    landing = read_landing(spark, f"{tmp_path}/landing", TABLES["vendor_pages"], files_per_batch=1)
+    kept = feeds.log_pages(landing, table(spark, TABLES["fetch_tasks"], [task(1)]), output).caught_up()
+    assert values(kept, "page_id") == [1, 2]
+
+
 def test_a_revision_lowers_a_high_and_an_older_version_does_not_raise_it(spark, tmp_path, output):
     highs = []
     for bar_id, high in ((2, 9), (3, 5), (1, 7)):
