@@ -17,16 +17,22 @@ _END = "end of the enclosed document"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _if_well_formed(text: Column, read: Callable[[Column], Column]) -> Column:
     """Apply ``read`` to a variant array whose first element is the document.
 
-    Spark's parsers stop after the first value and ignore what trails it. Enclosing the text in an array with
-    an end marker exposes such trailing text, and passing it through ``transform`` parses it only once.
+    Spark's parsers stop after the first value and ignore what trails it. Enclosing the text in an array with an
+    end marker exposes such trailing text.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.transform(
-        F.array(enclosed), lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, read(parsed))
-    )[0]
+
+    def if_ended(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, read(parsed))
+
+    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), if_ended)
 
 
 def read_json(text: Column, schema: str) -> Column:
@@ -46,6 +52,11 @@ def document_type(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(_if_well_formed(text, lambda _: form), F.lit("text")))
 
 
+def member_json(text: Column, name: Column) -> Column:
+    """The text of an object or array within a checked JSON object, at a third of the cost of printing a variant."""
+    return F.try_element_at(F.from_json(text, "map<string, string>"), name)
+
+
 def member_text(record: Column, name: str) -> Column:
     """A member of a variant object as text; null if it is absent or null, or the variant is no object."""
     return F.try_variant_get(record, f"$.{name}", "string")

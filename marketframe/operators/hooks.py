@@ -8,9 +8,8 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketframe.operators.pages import task_records, with_task
+from marketframe.operators.pages import task_records_text, with_task
 from marketframe.operators.partitioning import use_all_cores
 
 _CALLS = "page_id bigint, call_number int, hook string, result string"
@@ -68,6 +67,6 @@ def run_hooks(pages: DataFrame, tasks: DataFrame, hooks: Hooks) -> DataFrame:
         while some := list(islice(calls, _CALLS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_CALL_TYPES)
 
-    records = F.to_json(task_records()).alias("records")
+    records = task_records_text().alias("records")
     requests = with_task(use_all_cores(pages, "page_id"), tasks)
     return requests.select("page_id", "url", "symbol", "kind", records).mapInArrow(run, _CALLS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.clock import parse_zoned_instant
 from marketframe.functions.ids import stable_uuid
-from marketframe.functions.payloads import member_text, read_json, to_double, to_whole
+from marketframe.functions.payloads import evaluated_once, member_json, member_text, read_json, to_double, to_whole
 from marketframe.operators.partitioning import computed_once, use_all_cores
 
 HTTP_OK = 200
@@ -35,18 +35,25 @@ def page_body(schema: str) -> Column:
     return F.when(F.col("http_status") == HTTP_OK, read_json(F.col("body"), schema))
 
 
+def _task_answer(element: str) -> Column:
+    """A page's arrays by symbol for its task's ``kind``; null if the page does not answer for that kind."""
+    return F.try_element_at(page_body(f"map<string, map<string, array<{element}>>>"), F.col("kind"))
+
+
 def task_records() -> Column:
-    """A page's records of its task's ``kind`` and ``symbol``, as variants.
+    """A page's records of its task's ``kind`` and ``symbol`` as variants; null if it has no such array."""
+    return F.try_element_at(_task_answer("variant"), F.col("symbol"))
+
 
-    Null if the page does not answer for that kind, and empty if it has nothing on the symbol.
-    """
-    by_symbol = F.try_element_at(page_body("map<string, map<string, array<variant>>>"), F.col("kind"))
-    nothing = F.array().cast("array<variant>")
+def task_records_text() -> Column:
+    """The same records as one JSON array: empty if the answer lacks the symbol, and null if it lacks the kind."""
+    array_text = member_json(member_json(F.col("body"), F.col("kind")), F.col("symbol"))
 
     def of_symbol(answer: Column) -> Column:
-        return F.when(answer.isNotNull(), F.coalesce(F.try_element_at(answer, F.col("symbol")), nothing))
+        has_array = F.try_element_at(answer, F.col("symbol")).isNotNull()
+        return F.when(has_array, array_text).when(answer.isNotNull(), "[]")
 
-    return F.transform(F.array(by_symbol), of_symbol)[0]
+    return evaluated_once(_task_answer("boolean"), of_symbol)
 
 
 def record_time(record: Column, kind: Column) -> Column:
@@ -66,13 +73,13 @@ def request_id() -> Column:
 
 def pages_as_requests(pages: DataFrame, tasks: DataFrame) -> DataFrame:
     """One request log row per page of a task: completed with its records if it was answered, else open."""
-    answered = computed_once(with_task(use_all_cores(pages, "page_id"), tasks), records=task_records())
+    answered = computed_once(with_task(use_all_cores(pages, "page_id"), tasks), records=task_records_text())
     return answered.select(
         request_id().alias("id"),
         F.col("requested_at").alias("request_time"),
         F.when(F.col("records").isNotNull(), F.col("received_at")).alias("response_time"),
         "url",
-        F.to_json("records").alias("http_response"),
+        F.col("records").alias("http_response"),
         "page_id",
     )
 
