@@ -15,6 +15,7 @@ from marketframe.operators.second_vendor import (
     second_vendor_changes,
 )
 from marketframe.sources import csv_files
+from marketframe.storage.folders import unused_path
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.outputs import set_aside, side_by_side
 
@@ -39,7 +40,8 @@ def normalize_second_vendor(rows: DataFrame, output: str, hours: MarketHours = N
     """The second vendor's current bars in the common schema. Rows that cannot be used are set aside in ``output``."""
     if rows.isEmpty():
         logger.warning("the second vendor sent no rows")
-    return latest_per_date(set_aside(parse_vendor_rows(rows), f"{output}/vendor_rows").accepted, "row_id", hours)
+    checked = set_aside(parse_vendor_rows(rows), unused_path(rows.sparkSession, f"{output}/vendor_rows"))
+    return latest_per_date(checked.accepted, "row_id", hours)
 
 
 def vendor_bars(rows: DataFrame, vendor: str, output: str) -> DataFrame:

@@ -15,6 +15,7 @@ from marketframe.operators.trades import with_plain_names
 from marketframe.plans.request_log import RequestLog
 from marketframe.sources import json_files
 from marketframe.sources.vendor import PageSource
+from marketframe.storage.folders import unused_path
 from marketframe.storage.outputs import set_aside, side_by_side, write_findings
 from marketframe.storage.scratch import checkpointed, scratch_folder
 
@@ -60,7 +61,7 @@ def scan_symbols(
     """All trades, quotes or bars of some symbols in a time range. It fails rather than return only part of them.
 
     With ``slice_length`` the range is fetched in parallel slices. A symbol's records are in time order by their
-    slice's ``start_ts``, then ``page_number``, then ``position``.
+    slice's ``start_ts``, then ``page_number``, then ``position``. To scan a recording, use ``ReplayedPages``.
     """
     whole = make_tasks(spark, symbols, kind, start, end, page_limit, timeframe)
     tasks = slice_tasks(whole, slice_length or end - start + timedelta(seconds=1))
@@ -81,7 +82,8 @@ def ingest_to_log(
         log.add_requests(pages_as_requests(source.fetch(tasks), tasks), load)
     if with_points:
         log.points.append(responses_as_points(log.requests.read_load(load)), load)
-    report_open = partial(write_findings, log.open_requests(), f"{output}/open_requests", "requests are open")
+    report = unused_path(log.spark, f"{output}/open_requests")
+    report_open = partial(write_findings, log.open_requests(), report, "requests are open")
     side_by_side(log.spark, log.requests.check_unique, report_open)
     return log
 

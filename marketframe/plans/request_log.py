@@ -1,7 +1,8 @@
 """The stored request log: its requests, their data points, and the writes that it refused.
 
-Every change is a named load. Running a load again, whole or after a stop at any point, applies it exactly once.
-Tables are written in an order that never shows a data point without its request.
+Every change is a named load. Running a load again, whole or after a stop at any point, applies it exactly once,
+and calls that a later load brings again are passed over. Tables are written in an order that never shows a data
+point without its request.
 """
 
 from datetime import datetime
@@ -29,6 +30,7 @@ class RequestLog:
         self.spark = spark
         self.requests = table("http_request_log", f"{REQUEST_LOG}, page_id bigint", "id", large_rows=True)
         self.points = table("data_points", DATA_POINTS, "id")
+        self.taken_calls = table("taken_calls", "call_id bigint", "call_id")
         self.refused_calls = table("refused_calls", f"{LOG_CALLS}, reason string", "call_id", large_rows=True)
         self.refused_points = table("refused_points", f"call_id bigint, outcome string, {DATA_POINTS}", "call_id")
 
@@ -59,11 +61,13 @@ class RequestLog:
 
     def apply_calls(self, calls: DataFrame, load: str) -> None:
         """Apply the starts and completions among the calls, and set aside those that have no effect."""
+        calls = self.taken_calls.new_among(calls, before=load)
         before = self._called_requests(calls, load)
         side_by_side(
             self.spark,
             lambda: self.requests.upsert(changed_requests(before, calls), load),
             lambda: self.refused_calls.upsert(refused_request_calls(before, calls), load),
+            lambda: self.taken_calls.append(calls, load),
         )
         self.requests.check_unique()
 
@@ -74,11 +78,11 @@ class RequestLog:
         already under this load's name. Give the ``requests`` if they are logged elsewhere.
         """
         known = self._called_requests(calls, load) if requests is None else requests
-        checked = checkpointed(check_points(known, calls))
+        checked = checkpointed(check_points(known, self.refused_points.new_among(calls, before=load)))
         is_stored = F.col("outcome") == "stored"
         side_by_side(
             self.spark,
-            lambda: self.points.append(checked.filter(is_stored), load),
+            lambda: self.points.append(self.points.new_among(checked.filter(is_stored)), load),
             lambda: self.refused_points.upsert(checked.filter(~is_stored), load),
         )
         self.points.check_unique()

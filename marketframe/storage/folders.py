@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
+from itertools import chain, count
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -45,3 +46,11 @@ def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
     file_system, location = _resolve(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
+
+
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path``, or if an earlier attempt at the job took it, the first of ``path-2``, ``path-3``, ... that is free."""
+    folder, _, name = path.rpartition("/")
+    taken = set(list_names(spark, folder))
+    candidates = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+    return f"{folder}/{next(candidate for candidate in candidates if candidate not in taken)}"

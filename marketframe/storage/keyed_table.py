@@ -115,6 +115,12 @@ class KeyedTable:
             self._current(before), lambda stored: stored.filter(on_dates).join(wanted, wanted.columns, "left_semi")
         )
 
+    def new_among(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold, or did not hold ``before`` a load."""
+        if not self._current(before):
+            return rows
+        return rows.join(self.read_matching(rows.select(self.keys), before), self.keys, "left_anti")
+
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
         return self._scan([past for past in self._history() if past.name == load]).select(self.schema.names)

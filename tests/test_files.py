@@ -120,7 +120,7 @@ def test_the_second_vendor_fills_gaps_and_merging_again_changes_nothing(spark, t
     first = daily_bars(spark, [bar(n, "00:00", close) for n, close in enumerate([100.0, float("nan"), 0.0, 4.0])])
     second = vendor_rows(spark, (0, 101), (1, 2), (2, 3), (3, None), (4, 5))
     for load in ("once", "again"):
-        merged = daily.merge_vendors(first, second, f"{tmp_path}/bars", load, f"{tmp_path}/{load}")
+        merged = daily.merge_vendors(first, second, f"{tmp_path}/bars", load, f"{tmp_path}/rejects")
         assert values(merged, "source", "close", "close_gap_bps", by="trade_date") == [
             ("first", 100, 100),
             ("second", 2, None),

@@ -68,6 +68,17 @@ def test_calls_take_effect_one_by_one_and_once_despite_a_stop(spark, output, sto
     assert log.refused_points.read().count() == len(expected_outcomes) - expected_outcomes.count("stored")
 
 
+def test_calls_that_a_later_load_repeats_are_passed_over(spark, output):
+    log = RequestLog(spark, output)
+    too_early = [("complete", "a", "[]"), ("point", "a", "{}")]
+    calls = [*too_early, ("start", "a", "url"), ("point", "a", "{}"), ("start", "b", "url")]
+    for load, count in (("first", 4), ("overlapping", 5)):
+        log.apply_calls(log_calls(spark, calls[:count]), load)
+        log.append_points(log_calls(spark, calls[:count]), load)
+    assert values(log.requests.read(), "id", "http_response") == [("a", None), ("b", None)]
+    assert values(log.refused_calls.read(), "call_id") == [0] and log.points.read().count() == 1
+
+
 def test_a_stopped_purge_shows_no_point_without_its_request(spark, output):
     log = RequestLog(spark, output)
     requests = [response("old", None, request_time=later(-1)), response("new", None)]
