@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.schemas import TABLES
+from marketframe.schemas import TABLES, require_columns
 
 
 def table_path(folder: str, name: str) -> str:
@@ -10,6 +10,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a Parquet table. A column that the files lack is an error, not a column of nulls."""
+    declared = spark.read.schema(schema).parquet(path)
+    require_columns(spark.read.parquet(path), declared.columns, path)
+    return declared
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the standard tables."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), TABLES[name])

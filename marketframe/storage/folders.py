@@ -21,6 +21,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume for it, for readers that have other defaults."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)
