@@ -28,8 +28,8 @@ class LineModel:
     """Feature ``weights`` in the order of ``PRIOR_WEIGHTS``, and the weights of staying with either label."""
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
-    stay_boilerplate: float = 1.0
-    stay_content: float = 1.0
+    stay_boilerplate: float = 1.5
+    stay_content: float = 1.5
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Whether each line is content in the best labelling of its text; ``bounds`` delimit the texts' lines."""
@@ -68,14 +68,15 @@ def expected_counts(features: np.ndarray, parameters: np.ndarray) -> np.ndarray:
     return np.append(np.tensordot(content, features, 2), stays.sum(axis=(0, 1)))
 
 
-def fit_line_model(features: np.ndarray, is_content: np.ndarray, penalty: float = 0.5, steps: int = 100) -> LineModel:
+def fit_line_model(features: np.ndarray, is_content: np.ndarray, steps: int = 200) -> LineModel:
     """Maximize the likelihood of labelled sequences of equal length, under a Gaussian prior around ``LineModel()``.
 
-    A feature that the sequences never show thus keeps its prior weight. Steps are scaled by a bound on the curvature
-    and carry momentum.
+    Each weight is expected to be off by about its own size, and a feature that the sequences never show keeps its
+    prior weight. Steps are scaled by a bound on the curvature and carry momentum.
     """
     prior = LineModel()
     start = np.array([*prior.weights, prior.stay_boilerplate, prior.stay_content])
+    penalty = 1 / np.maximum(np.abs(start), 1) ** 2
     same = is_content[:, 1:] == is_content[:, :-1]
     stays = [(same & ~is_content[:, 1:]).sum(), (same & is_content[:, 1:]).sum()]
     observed = np.append(features[is_content].sum(axis=0), stays)

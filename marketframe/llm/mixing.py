@@ -27,7 +27,7 @@ def _size_of(size: Column | None) -> Column:
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
-    """``source`` and ``weight`` that thin out large sources and keep small ones whole, with nothing repeated.
+    """``source`` and ``weight`` that thin out large sources and use up small ones, with nothing repeated.
 
     A source is offered a share of the corpus in proportion to its size to the power ``exponent``, and weighs as much
     of that offer as it can fill. The exponent 1 keeps the natural shares. A null source is a source like any other.

@@ -10,7 +10,10 @@ from marketframe.llm.markup import INLINE, Tag, attributes_of, tags
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose end tag may be left out before the next one of their name.
-_ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
+_ENDED_BY_SIBLING = frozenset("a dd dt li option p".split())
+
+# The parts of a table that a new cell or row ends, whatever is still open inside them.
+_ENDED_IN_TABLE = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"), "table": ()}
 
 _BLOCK_KINDS = {
     **dict.fromkeys("p br blockquote pre".split(), "paragraph"),
@@ -50,6 +53,7 @@ class _Element:
     block: str = "loose"
     in_link: bool = False
     hints: frozenset[str] = frozenset()
+    table_part: str = ""
     words: int = 0
     plain_words: int = 0
     has_headline: bool = False
@@ -89,9 +93,12 @@ def _nest(page: str) -> tuple[list[_Element], list[tuple[Tag, int, _Element, _El
         elif name not in _VOID and not tag.attributes.endswith((" /", '"/', "'/"), 0, -1) and tag.attributes != "/>":
             if name == current.name and name in _ENDED_BY_SIBLING:
                 close(name)
+            while current.table_part in _ENDED_IN_TABLE.get(name, ()):
+                close(current.table_part)
+            table_part = name if name in _ENDED_IN_TABLE else current.table_part
             block = current.block if name in INLINE else _BLOCK_KINDS.get(name, "loose")
             in_link = current.in_link or (name == "a" and "href" in tag.attributes.lower())
-            own = current = _Element(name, current, block, in_link, _chrome_hints(tag))
+            own = current = _Element(name, current, block, in_link, _chrome_hints(tag), table_part)
             elements.append(own)
             open_names[name] += 1
         n_words = len(tag.text.split())

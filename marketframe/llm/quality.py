@@ -63,7 +63,8 @@ class _Lines(NamedTuple):
             # Beyond a long sentence, more words say nothing further.
             "log_words": np.log(np.minimum(counts["words"], 20)),
             "is_fragment": counts["fragment"],
-            **{f"{name}_share": counts[name] / counts["chars"] for name in _CHARACTER_CLASSES},
+            # A few assumed plain characters keep one capital from making a short line look like shouting.
+            **{f"{name}_share": counts[name] / (counts["chars"] + 10) for name in _CHARACTER_CLASSES},
             "repeated_share": counts["repeated"] / counts["words"],
             "is_duplicate": counts["duplicate"],
         }
