@@ -5,49 +5,44 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import schemas
 from marketframe.functions.urls import VENDOR_URL
-from marketframe.market import NEW_YORK, MarketHours
-from marketframe.models.base import Learner
-from marketframe.models.recurrent import NETWORKS
+from marketframe.market import NEW_YORK, NOON, MarketHours
 from marketframe.operators.daily_windows import WindowShape
-from marketframe.operators.sequences import CLOSE_SHAPE
-from marketframe.plans import daily, forecasts, ingest, intraday, networks
+from marketframe.plans import backfill, backtest, daily, forecasts, ingest, intraday, networks, predictions
 from marketframe.plans.feature_table import FeatureTable
 from marketframe.plans.macd_table import MacdTable
 from marketframe.plans.request_log import RequestLog
 from marketframe.session import build_session
 from marketframe.sources import csv_files
-from marketframe.sources.vendor import HttpTransport, LivePages, PageSource, RecordedPages
+from marketframe.sources.tables import read_parquet
+from marketframe.sources.vendor import CONCURRENCY, HttpTransport, LivePages, PageSource, RecordedPages
 from marketframe.streaming import feeds
 from marketframe.streaming.landing import read_landing
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Spark fills a declared column that the files lack with nulls, so a wrong path has to be caught here."""
-    rows = spark.read.schema(schema).parquet(path)
-    schemas.require_columns(spark.read.parquet(path), rows.columns, path)
-    return rows
-
-
 def _read_tasks(spark: SparkSession, path: str) -> DataFrame:
-    is_restart = "resume_token" in spark.read.parquet(path).columns
-    return _read(spark, path, f"{schemas.FETCH_TASKS}, resume_token string" if is_restart else schemas.FETCH_TASKS)
+    """Fetch tasks, with the columns that a report of unfinished ones has besides."""
+    present = spark.read.parquet(path).columns
+    more = [field for field in ("resume_token string", "next_start timestamp") if field.split()[0] in present]
+    return read_parquet(spark, path, ", ".join([schemas.FETCH_TASKS, *more]))
 
 
-def _page_source(spark: SparkSession, recorded: str, base_url: str, headers_file: str) -> PageSource:
+def _page_source(spark: SparkSession, recorded: str, base_url: str, headers_file: str, concurrency: int) -> PageSource:
     if recorded:
-        return RecordedPages(_read(spark, recorded, schemas.VENDOR_PAGES))
-    return LivePages(HttpTransport(json.loads(Path(headers_file).read_text()) if headers_file else {}), base_url)
+        return RecordedPages(read_parquet(spark, recorded, schemas.VENDOR_PAGES))
+    transport = HttpTransport(json.loads(Path(headers_file).read_text()) if headers_file else {})
+    return LivePages(transport, base_url, concurrency=concurrency)
 
 
-def _learner(network: str, lstm: bool) -> Learner:
-    return NETWORKS[network] if lstm else forecasts.DEFAULT_LEARNER
+def _slice_length(recorded: str, hours: int) -> timedelta | None:
+    """A recording answers only the tasks that it was made for, so these are never sliced."""
+    return timedelta(hours=hours) if hours and not recorded else None
 
 
 def ingest_to_log(
@@ -60,16 +55,27 @@ def ingest_to_log(
     base_url: str = VENDOR_URL,
     headers: str = "",
     with_points: bool = False,
+    concurrency: int = CONCURRENCY,
+    slice_hours: int = 0,
 ):
     """Fetch the tasks' pages, or replay recorded ones, into a request log. HEADERS is a JSON file of credentials."""
-    source = _page_source(spark, recorded, base_url, headers)
-    ingest.ingest_to_log(_read_tasks(spark, tasks), source, log, load, output, with_points)
+    source, length = _page_source(spark, recorded, base_url, headers, concurrency), _slice_length(recorded, slice_hours)
+    ingest.ingest_to_log(_read_tasks(spark, tasks), source, log, load, output, with_points, length)
 
 
-def export_ticks(spark, tasks: str, output: str, recorded: str = "", base_url: str = VENDOR_URL, headers: str = ""):
+def export_ticks(
+    spark,
+    tasks: str,
+    output: str,
+    recorded: str = "",
+    base_url: str = VENDOR_URL,
+    headers: str = "",
+    concurrency: int = CONCURRENCY,
+    slice_hours: int = 0,
+):
     """Fetch the tasks' trades and quotes into JSON files named by run time."""
-    source = _page_source(spark, recorded, base_url, headers)
-    ingest.export_ticks(_read_tasks(spark, tasks), source, datetime.now(timezone.utc), output)
+    source, length = _page_source(spark, recorded, base_url, headers, concurrency), _slice_length(recorded, slice_hours)
+    ingest.export_ticks(_read_tasks(spark, tasks), source, datetime.now(timezone.utc), output, length)
 
 
 def import_trades(spark, files: str, output: str):
@@ -79,7 +85,7 @@ def import_trades(spark, files: str, output: str):
 
 def apply_calls(spark, calls: str, log: str, load: str):
     """Apply pending starts, completions and data points to a request log."""
-    pending, stored = _read(spark, calls, schemas.LOG_CALLS), RequestLog(spark, log)
+    pending, stored = read_parquet(spark, calls, schemas.LOG_CALLS), RequestLog(spark, log)
     stored.apply_calls(pending, load)
     stored.append_points(pending, load)
 
@@ -87,14 +93,14 @@ def apply_calls(spark, calls: str, log: str, load: str):
 def purge_log(spark, log: str, before: datetime):
     """Remove the requests made before a time from a request log, with their data points."""
     stored = RequestLog(spark, log)
-    stored.purge(before, f"purge after {len(stored.requests.loads())} loads to {before.isoformat()}")
+    stored.purge(before, f"purge after {stored.requests.version()} loads to {before.isoformat()}")
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
     """The requests of a stored log, or of a plain Parquet table."""
     if RequestLog.exists(spark, path):
         return RequestLog(spark, path).requests.read()
-    return _read(spark, path, schemas.REQUEST_LOG)
+    return read_parquet(spark, path, schemas.REQUEST_LOG)
 
 
 def build_features(
@@ -105,70 +111,106 @@ def build_features(
     zone: str = NEW_YORK.zone,
     base_url: str = VENDOR_URL,
     clean_csv: bool = False,
+    labelled_csv: bool = False,
 ):
-    """Write the intraday features of a request log as Parquet, or cleaned as CSV."""
+    """Write OUTPUT/features from a request log: as Parquet, cleaned as CSV, or cleaned and labelled as CSV."""
     rows, hours = _read_log(spark, log), MarketHours(zone)
-    if clean_csv:
-        csv_files.write_features(intraday.cleaned_log_features(rows, timeframe, hours, base_url), output)
+    if clean_csv or labelled_csv:
+        features = intraday.labelled_log_features(rows, timeframe, hours, base_url, f"{output}/rejected_bars")
+        schema = csv_files.LABELLED_FEATURES if labelled_csv else schemas.CLEAN_FEATURES
+        csv_files.write_features(features, f"{output}/features", schema)
     else:
         intraday.build_features(rows, output, timeframe, hours, base_url)
 
 
-def refresh_features(spark, log: str, table: str, load: str, base_url: str = VENDOR_URL):
-    """Merge log rows into a stored feature table."""
-    FeatureTable(spark, table, base_url=base_url).merge(_read_log(spark, log), load)
+def refresh_features(spark, log: str, table: str, load: str = "", base_url: str = VENDOR_URL):
+    """Merge what a stored log has gained into a feature table, or a Parquet table of log rows under the name LOAD."""
+    features = FeatureTable(spark, table, base_url=base_url)
+    if RequestLog.exists(spark, log):
+        features.follow(RequestLog(spark, log))
+    elif load:
+        features.merge(read_parquet(spark, log, schemas.REQUEST_LOG), load)
+    else:
+        raise ValueError("a plain table of log rows needs a load name")
+
+
+def plan_backfill(
+    spark,
+    log: str,
+    daily_bars: str,
+    first: date,
+    last: date,
+    output: str,
+    timeframe: str = intraday.FEATURE_TIMEFRAME,
+    base_url: str = VENDOR_URL,
+):
+    """Write OUTPUT/tasks, the fetches for the trading days whose bars a request log lacks."""
+    calendar = read_parquet(spark, daily_bars, schemas.DAILY_BARS)
+    backfill.plan_backfill(_read_log(spark, log), calendar, first, last, output, timeframe, base_url=base_url)
 
 
 def refresh_macd(spark, bars: str, table: str, load: str):
     """Merge daily bars into a stored table of exponential averages."""
-    MacdTable(spark, table).merge(_read(spark, bars, schemas.DAILY_BARS), load)
+    MacdTable(spark, table).merge(read_parquet(spark, bars, schemas.DAILY_BARS), load)
 
 
 def export_history(spark, bars: str, first: date, last: date, output: str, symbols: str = ""):
     """Save the daily bars of a date range as CSV per symbol. SYMBOLS is a comma-separated list."""
     chosen = symbols.split(",") if symbols else None
-    daily.export_history(_read(spark, bars, schemas.DAILY_BARS), first, last, output, chosen)
+    daily.export_history(read_parquet(spark, bars, schemas.DAILY_BARS), first, last, output, chosen)
 
 
-def forecast_closes(spark, log: str, output: str, base_url: str = VENDOR_URL, lstm: bool = False):
-    """Predict each session's close from a request log."""
-    shape = networks.CLOSE_NETWORK_SHAPE if lstm else CLOSE_SHAPE
-    forecasts.forecast_closes(_read_log(spark, log), output, _learner("close", lstm), shape, base_url)
+def forecast_closes(spark, log: str, output: str, base_url: str = VENDOR_URL):
+    """Fit and test a model of each session's close from a request log."""
+    forecasts.forecast_closes(_read_log(spark, log), output, base_url=base_url)
 
 
-def forecast_changes(spark, features_csv: str, output: str, lstm: bool = False):
-    """Predict each session's move from noon to the close from a cleaned feature CSV."""
-    forecasts.forecast_changes(spark, features_csv, output, _learner("change", lstm))
+def forecast_changes(spark, features_csv: str, output: str):
+    """Fit and test a model of each session's move from noon to the close from a cleaned feature CSV."""
+    forecasts.forecast_changes(spark, features_csv, output)
 
 
-def forecast_directions(spark, bars: str, output: str, from_csv: bool = False, lstm: bool = False):
-    """Predict each session's close and noon direction from labelled minute bars, or from a labelled feature CSV."""
+def forecast_directions(spark, bars: str, output: str, from_csv: bool = False):
+    """Fit and test a model of close and noon direction from labelled minute bars, or from a labelled feature CSV."""
     if from_csv:
-        features = csv_files.read_features(spark, bars, csv_files.LABELLED_FEATURES)
+        forecasts.forecast_directions_from_csv(spark, bars, output)
     else:
-        features = intraday.cleaned_bar_features(_read(spark, bars, schemas.MINUTE_BARS))
-    forecasts.forecast_prices_and_directions(features, output, _learner("price_direction", lstm))
+        features = intraday.cleaned_bar_features(read_parquet(spark, bars, schemas.MINUTE_BARS))
+        forecasts.forecast_prices_and_directions(features, output)
 
 
-def forecast_next_days(
-    spark, bars: str, end: date, output: str, vendor: str = daily.FIRST_VENDOR, lookback: int = 90, lstm: bool = False
-):
-    """Predict next-day closes from the daily bars of the first or the second vendor."""
-    rows = _read(spark, bars, schemas.SECOND_VENDOR_BARS if vendor == daily.SECOND_VENDOR else schemas.DAILY_BARS)
-    forecasts.forecast_next_days(rows, WindowShape(end, lookback), output, vendor, _learner("daily", lstm))
+def forecast_next_days(spark, bars: str, end: date, output: str, vendor: str = daily.FIRST_VENDOR, lookback: int = 90):
+    """Fit and test a model of next-day closes from the daily bars of the first or the second vendor."""
+    schema = schemas.SECOND_VENDOR_BARS if vendor == daily.SECOND_VENDOR else schemas.DAILY_BARS
+    forecasts.forecast_next_days(read_parquet(spark, bars, schema), WindowShape(end, lookback), output, vendor)
 
 
-def train_networks(
-    spark, log: str, minute_bars: str, daily_bars: str, end: date, output: str, base_url: str = VENDOR_URL
-):
-    """Train the four LSTM forecasters on their full schedules and export their weights."""
-    bars = _read(spark, minute_bars, schemas.MINUTE_BARS), _read(spark, daily_bars, schemas.DAILY_BARS)
-    networks.train_networks(_read_log(spark, log), *bars, WindowShape(end), output, base_url=base_url)
+def predict_todays_closes(spark, log: str, model: str, output: str, base_url: str = VENDOR_URL):
+    """Predict the close of each symbol's newest session at noon. MODEL is the output of forecast-changes."""
+    predictions.predict_closes_at_cutoff(_read_log(spark, log), model, output, base_url=base_url)
+
+
+def predict_next_closes(spark, bars: str, model: str, end: date, output: str, lookback: int = 90):
+    """Predict each symbol's first close after END. MODEL is the output of forecast-next-days."""
+    rows = read_parquet(spark, bars, schemas.DAILY_BARS)
+    predictions.predict_next_closes(rows, model, WindowShape(end, lookback), output)
+
+
+def predict_directions(spark, bars: str, models: str, output: str, cutoff: time = NOON):
+    """Predict close and direction of each symbol's newest session from unlabelled bars, with its exported networks."""
+    rows = read_parquet(spark, bars, schemas.UNLABELLED_BARS)
+    predictions.predict_directions_at_cutoff(rows, read_parquet(spark, models, schemas.SAVED_MODELS), output, cutoff)
+
+
+def walk_forward(spark, bars: str, output: str):
+    """Backtest next-close forecasts over all daily bars, with a new fit for each year."""
+    backtest.walk_forward(read_parquet(spark, bars, schemas.DAILY_BARS), output)
 
 
 def score_models(spark, bars: str, models: str, output: str):
     """Score labelled minute bars with each symbol's exported networks."""
-    networks.score_models(_read(spark, bars, schemas.MINUTE_BARS), _read(spark, models, schemas.SAVED_MODELS), output)
+    rows = read_parquet(spark, bars, schemas.MINUTE_BARS)
+    networks.score_models(rows, read_parquet(spark, models, schemas.SAVED_MODELS), output)
 
 
 def stream_pages_to_log(spark, landing: str, tasks: str, log: str, every: str = ""):
@@ -203,13 +245,17 @@ COMMANDS = (
     purge_log,
     build_features,
     refresh_features,
+    plan_backfill,
     refresh_macd,
     export_history,
     forecast_closes,
     forecast_changes,
     forecast_directions,
     forecast_next_days,
-    train_networks,
+    predict_todays_closes,
+    predict_next_closes,
+    predict_directions,
+    walk_forward,
     score_models,
     stream_pages_to_log,
     stream,
@@ -228,6 +274,7 @@ _OPTION_KINDS = {
     int: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
+    time: {"type": time.fromisoformat},
     datetime: {"type": _instant},
 }
 

@@ -21,6 +21,26 @@ def pad_front(steps: Column, padding: Column, count: Column) -> Column:
     return F.concat(F.array_repeat(padding, count), steps)
 
 
+def dot(one: Column, other: Column) -> Column:
+    """The sum of the products of two arrays' elements."""
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def segment_means(steps: Column, count: int) -> Column:
+    """The mean vector of each of ``count`` equal stretches that together cover all steps. A null counts as 0."""
+
+    def mean_of(number: Column) -> Column:
+        first, after = F.floor(F.size(steps) * number / count), F.ceil(F.size(steps) * (number + 1) / count)
+        return F.aggregate(
+            F.slice(steps, (first + 1).cast("int"), (after - first).cast("int")),
+            F.transform(F.get(steps, 0), lambda _: F.lit(0.0)),
+            lambda sums, step: F.zip_with(sums, step, lambda total, value: total + F.coalesce(value, F.lit(0.0))),
+            lambda sums: F.transform(sums, lambda total: total / (after - first)),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mean_of)
+
+
 def likeliest(probabilities: Column, classes: Sequence[str]) -> Column:
     """The class with the greatest probability, the first on ties."""
     position = F.array_position(probabilities, F.array_max(probabilities))

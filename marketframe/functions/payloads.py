@@ -2,12 +2,12 @@
 
 A document is either well-formed or null. Inside it, a member that does not fit the declared schema becomes
 null by itself and takes no neighbour along. Vendors quote numbers at will, so schemas declare numbers as
-text and the ``to_*`` functions type them.
+text and the ``to_*`` functions type them. Members that stay text are declared as variants for :func:`to_text`.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite_or_null
@@ -17,6 +17,15 @@ _END = "end of the enclosed document"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
+def json_input(rows: DataFrame) -> DataFrame:
+    """The same rows, with their session set to read JSON as the standard allows. Every reader starts with this.
+
+    A member may repeat, and the last one counts. By default Spark would call the whole document malformed.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
@@ -52,9 +61,9 @@ def document_type(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(_if_well_formed(text, lambda _: form), F.lit("text")))
 
 
-def member_json(text: Column, name: Column) -> Column:
-    """The text of an object or array within a checked JSON object, at a third of the cost of printing a variant."""
-    return F.try_element_at(F.from_json(text, "map<string, string>"), name)
+def is_array(value: Column) -> Column:
+    """Whether a variant is a JSON array."""
+    return F.try_variant_get(value, "$", "array<boolean>").isNotNull()
 
 
 def member_text(record: Column, name: str) -> Column:
@@ -62,6 +71,16 @@ def member_text(record: Column, name: str) -> Column:
     return F.try_variant_get(record, f"$.{name}", "string")
 
 
+def to_text(value: Column) -> Column:
+    """A variant string, number or truth value as text; null for an object or an array."""
+
+    def unless_nested(text: Column) -> Column:
+        may_be_nested = text.startswith("{") | text.startswith("[")
+        return F.when(~may_be_nested | (F.schema_of_variant(value) == "STRING"), text)
+
+    return evaluated_once(value.try_cast("string"), unless_nested)
+
+
 def to_double(text: Column) -> Column:
     """Decimal text as a finite double, else null."""
     return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))

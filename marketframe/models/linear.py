@@ -13,19 +13,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketframe.functions.arrays import class_index
-from marketframe.functions.numeric import clipped
+from marketframe.functions.arrays import class_index, dot, segment_means
+from marketframe.functions.numeric import finite_or_null
 from marketframe.market import DIRECTIONS
 from marketframe.models.base import SEQUENCE_COLUMNS, Fit, Model, Trial, Untrained, Weights, small_table
 from marketframe.operators.splits import TRAIN, VALIDATION, in_split
 from marketframe.storage.outputs import side_by_side
 from marketframe.storage.scratch import checkpointed
 
-# A sequence enters the model as its last step and the changes over this many steps before it.
-LAGS = (1, 5, 30)
+# A sequence enters the model as its last step and that step's distance from others: from the mean of each of these
+# many segments, which together cover every step, and for detail from single steps this far back.
+SEGMENTS = 7
+LAGS = (1, 5)
 
-# Scaled inputs are held within this distance of 0, so that one spike in volume cannot decide a forecast.
-INPUT_LIMIT = 10.0
+# Scaled inputs grow only logarithmically beyond about this size, so that one spike in volume cannot decide a forecast.
+INPUT_SOFTNESS = 5.0
 
 _NO_SPREAD = 1e-9
 _UNSEEN_CLASS_LOGIT = -1000.0
@@ -36,10 +38,13 @@ def _settled(fitted: np.ndarray | float) -> np.ndarray:
     return np.round(fitted, 9)
 
 
+def _doubles(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
+
+
 def _affine(weights: np.ndarray) -> Column:
     """``inputs`` times all weights but the last, plus the last."""
-    terms = [f"inputs[{place}] * {float(weight)!r}D" for place, weight in enumerate(weights[:-1]) if weight]
-    return F.expr(" + ".join([*terms, f"{float(weights[-1])!r}D"]))
+    return dot(F.col("inputs"), _doubles(weights[:-1])) + float(weights[-1])
 
 
 class _Spread(NamedTuple):
@@ -55,9 +60,9 @@ class _Spread(NamedTuple):
 
     def features(self) -> Column:
         """``inputs`` standardized, as the vector that Spark ML takes."""
-        pairs = enumerate(zip(self.mean.tolist(), self.factor.tolist()))
-        terms = [f"(inputs[{place}] - {mean!r}D) * {factor!r}D" for place, (mean, factor) in pairs]
-        return array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+        centred = F.zip_with("inputs", _doubles(self.mean), lambda value, mean: value - mean)
+        scaled = F.zip_with(centred, _doubles(self.factor), lambda value, factor: value * factor)
+        return array_to_vector(scaled).alias("features")
 
     def on_inputs(self, coefficients: np.ndarray, intercept: float) -> np.ndarray:
         """Weights for :func:`_affine` from those that were fitted on :meth:`features`."""
@@ -104,14 +109,19 @@ def fit_direction(train: DataFrame, penalty: float) -> Model:
     return DirectionModel({"direction": weights})
 
 
-def _with_lagged_inputs(samples: DataFrame) -> DataFrame:
+def _with_inputs(samples: DataFrame) -> DataFrame:
     """Swap the sequence for its ``inputs``. A lag that reaches past the first real step takes that step."""
     if "inputs" in samples.columns:
         return samples
+
+    def softened(value: Column) -> Column:
+        return INPUT_SOFTNESS * F.asinh(F.coalesce(finite_or_null(value), F.lit(0.0)) / INPUT_SOFTNESS)
+
     last = F.element_at("steps", -1)
-    lagged = (F.get("steps", F.greatest(F.size("steps") - 1 - lag, F.lit(0))) for lag in LAGS)
-    changes = (F.zip_with(last, earlier, lambda now, then: now - then) for earlier in lagged)
-    inputs = F.transform(F.concat(last, *changes), lambda value: clipped(value, INPUT_LIMIT))
+    lagged = F.array(*(F.get("steps", F.greatest(F.size("steps") - 1 - lag, F.lit(0))) for lag in LAGS))
+    earlier = F.concat(lagged, segment_means(F.col("steps"), SEGMENTS))
+    changes = F.transform(earlier, lambda step: F.zip_with(last, step, lambda now, then: F.zeroifnull(now) - then))
+    inputs = F.transform(F.concat(last, F.flatten(changes)), softened)
     return samples.withColumn("inputs", inputs).drop(*SEQUENCE_COLUMNS)
 
 
@@ -132,7 +142,7 @@ def _baseline(trust: float) -> Column:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A blend of two simple forecasts, corrected by a linear function of the sequence's lagged steps."""
+    """A blend of two simple forecasts, corrected by a linear function of the whole sequence's summary."""
 
     kind: ClassVar[str] = "linear"
     weights: Weights
@@ -141,24 +151,24 @@ class LinearModel:
         return _baseline(self.weights["trust"][0]) + _affine(self.weights["correction"])
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        priced = _with_lagged_inputs(samples).withColumn("prediction", self.prediction())
+        priced = _with_inputs(samples).withColumn("prediction", self.prediction())
         return DirectionModel(self.weights).predict(priced) if "direction" in self.weights else priced.drop("inputs")
 
 
 @dataclass(frozen=True)
 class LinearLearner:
-    """Ridge regression on lagged steps, with the penalty that gives the best validation loss.
+    """Ridge regression on a summary of all steps, with the penalty that gives the best validation loss.
 
     Samples also carry, in scaled units, their symbol's usual target in ``level`` and the forecast of no change in
     ``naive``, and their ``weight`` in the loss. The fit first finds the best blend of the two and then a correction
     to it, so on train samples it does at least as well as either.
     """
 
-    penalties: Sequence[float] = (10.0, 0.3, 0.01)
+    penalties: Sequence[float] = (10.0, 0.3, 0.01, 0.0003)
     direction_penalty: float = 1.0
 
     def fit(self, samples: DataFrame) -> Fit:
-        rows = checkpointed(_with_lagged_inputs(samples))
+        rows = checkpointed(_with_inputs(samples))
         train = rows.filter(in_split(TRAIN))
         slope = _weighted_slope(F.col("y_scaled") - F.col("level"), F.col("naive") - F.col("level"), F.col("weight"))
         found = _describe(train, slope.alias("slope"))

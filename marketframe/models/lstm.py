@@ -1,226 +1,53 @@
-"""The arithmetic that one task does on one batch of sequences: an LSTM's outputs and its gradients.
+"""What an exported price and direction network outputs for one task's batch of sequences.
 
-Stacked LSTM layers (Hochreiter and Schmidhuber, 1997; gates in the order input, forget, cell, output) feed an
-optional rectified dense layer and a linear head. The head's first output is the price and any others are class
-logits. Inside this module arrays are laid out as step, unit, sample, which keeps each gate contiguous.
+An LSTM layer (Hochreiter and Schmidhuber, 1997; gates in the order input, forget, cell, output) feeds a rectified dense
+layer and a linear head, whose first output is the price and whose others are class logits. Inside this module arrays
+are laid out as step, unit, sample, which keeps each gate contiguous.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 
 from marketframe.models.base import Weights
 
-# Sequences are run in stretches of this many steps. Only the states between stretches are kept, and a
-# stretch is run again when its gradients are due, so memory does not grow with the length.
+# Sequences are run in stretches of this many steps, so memory does not grow with their length.
 _STRETCH = 64
 
-# A gradient below this cannot move a single-precision weight, and it only shrinks on its way back.
-_VANISHED = 1e-12
 
-
-@dataclass(frozen=True)
-class Architecture:
-    """The sizes of a network's layers, and the share of their outputs that training drops."""
-
-    lstm_units: tuple[int, ...]
-    lstm_dropout: float = 0.0
-    dense_units: int = 0
-    dense_dropout: float = 0.0
-    classes: int = 0
-
-
-class _Trace(NamedTuple):
-    inputs: np.ndarray
-    gates: np.ndarray
-    hidden: np.ndarray
-    cells: np.ndarray
-
-
-def _layer_names(layer: int) -> list[str]:
-    suffix = f"_{layer + 1}" if layer else ""
-    return [f"input_kernel{suffix}", f"recurrent_kernel{suffix}", f"gate_bias{suffix}"]
-
-
-def _layers(weights: Weights) -> list[list[np.ndarray]]:
-    depth = sum(name.startswith("recurrent_kernel") for name in weights)
-    return [[weights[name] for name in _layer_names(layer)] for layer in range(depth)]
-
-
-def initial_weights(architecture: Architecture, features: int, seed: int) -> Weights:
-    """Glorot-uniform kernels, orthogonal recurrent kernels, and a forget gate that starts open."""
-    random, weights, width = np.random.default_rng(seed), {}, features
-
-    def glorot(rows: int, columns: int) -> np.ndarray:
-        return random.uniform(-1, 1, (rows, columns)) * np.sqrt(6 / (rows + columns))
-
-    for layer, units in enumerate(architecture.lstm_units):
-        orthogonal = np.linalg.qr(random.normal(size=(4 * units, units)))[0].T
-        weights |= zip(_layer_names(layer), (glorot(width, 4 * units), orthogonal, np.repeat([0, 1, 0, 0], units)))
-        width = units
-    for name, units in (("dense", architecture.dense_units), ("head", 1 + architecture.classes)):
-        if units:
-            weights |= {f"{name}_kernel": glorot(width, units), f"{name}_bias": np.zeros(units)}
-            width = units
-    return {name: array.astype(np.float32) for name, array in weights.items()}
-
-
-def _run_layer(layer: list[np.ndarray], inputs: np.ndarray, state: np.ndarray) -> _Trace:
+def _after_stretch(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """The hidden and cell state after some more steps."""
+    hidden, cell = state
     # The logistic function is tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four gates.
-    units, samples = state.shape[1:]
-    slope = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], inputs.dtype), units)[:, None]
-    kernel, recurrent, bias = (slope * np.atleast_2d(array).T for array in layer)
-    gates = (kernel @ inputs + bias).reshape(len(inputs), 4, units, samples)
-    hidden, cells = states = np.empty((2, len(inputs) + 1, units, samples), inputs.dtype)
-    states[:, 0] = state
-    scale = np.repeat(slope, samples, axis=1).reshape(4, units, samples)
-    shift = 1 - scale
-    for step, active in enumerate(gates):
-        active += (recurrent @ hidden[step]).reshape(active.shape)
-        np.tanh(active, out=active)
-        active *= scale
-        active += shift
-        write, keep, candidate, show = active
-        np.add(keep * cells[step], write * candidate, out=cells[step + 1])
-        np.multiply(show, np.tanh(cells[step + 1]), out=hidden[step + 1])
-    return _Trace(inputs, gates, hidden, cells)
-
-
-def _run_stretch(weights: Weights, inputs: np.ndarray, states: Iterable, masks: Iterable) -> list[_Trace]:
-    traces = []
-    for layer, state, mask in zip(_layers(weights), states, masks):
-        traces.append(_run_layer(layer, inputs, state))
-        inputs = traces[-1].hidden[1:] * mask
-    return traces
-
-
-def _stretches(x: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.ascontiguousarray(x.transpose(1, 2, 0)), range(_STRETCH, x.shape[1], _STRETCH))
-
-
-def _at_rest(before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
-    """The samples whose states a stretch left as they were, to within rounding."""
-    rounding = 4 * np.finfo(after[0].dtype).eps
-    return np.isclose(np.hstack(before), np.hstack(after), rounding, rounding).all(axis=(0, 1))
-
-
-def _states_between(weights: Weights, stretches: list[np.ndarray], masks: list) -> list[list[np.ndarray]]:
-    """Each layer's hidden and cell state before every stretch and after the last.
-
-    Long padding brings a state to rest. The same inputs would then leave it there again, so they are not run.
-    """
-    samples, dtype = stretches[0].shape[2], stretches[0].dtype
-    states = [[np.zeros((2, len(recurrent), samples), dtype) for _, recurrent, _ in _layers(weights)]]
+    slope = np.repeat([0.5, 0.5, 1.0, 0.5], len(hidden))[:, None]
+    recurrent, shift = slope * weights["recurrent_kernel"].T, 1 - slope
+    for gates in slope * (weights["input_kernel"].T @ inputs + weights["gate_bias"][:, None]):
+        write, keep, candidate, show = (np.tanh(gates + recurrent @ hidden) * slope + shift).reshape(4, *cell.shape)
+        cell = keep * cell + write * candidate
+        hidden = show * np.tanh(cell)
+    return np.stack([hidden, cell])
+
+
+def _last_hidden(weights: Weights, stretches: list[np.ndarray]) -> np.ndarray:
+    """Long padding brings a state to rest. The same inputs would leave it there again, so they are not run."""
+    before = state = np.zeros((2, len(weights["recurrent_kernel"]), stretches[0].shape[2]))
+    rounding = 4 * np.finfo(state.dtype).eps
     for previous, inputs in zip([None, *stretches], stretches):
-        moving = np.ones(samples, bool)
+        moving = np.ones(state.shape[2], bool)
         if previous is not None and previous.shape == inputs.shape:
-            moving = (previous != inputs).any(axis=(0, 1)) | ~_at_rest(states[-2], states[-1])
-        states.append([state.copy() for state in states[-1]])
+            at_rest = np.isclose(before, state, rounding, rounding).all(axis=(0, 1))
+            moving = (previous != inputs).any(axis=(0, 1)) | ~at_rest
+        before, state = state, state.copy()
         if moving.any():
-            only_moving = partial(np.compress, moving, axis=-1)
-            traces = _run_stretch(weights, only_moving(inputs), map(only_moving, states[-1]), map(only_moving, masks))
-            for state, trace in zip(states[-1], traces):
-                state[..., moving] = trace.hidden[-1], trace.cells[-1]
-    return states
-
-
-def _dense(weights: Weights, encoded: np.ndarray) -> np.ndarray:
-    if "dense_kernel" not in weights:
-        return encoded
-    return np.maximum(encoded @ weights["dense_kernel"] + weights["dense_bias"], 0)
-
-
-def _head(weights: Weights, dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    outputs = (dense @ weights["head_kernel"] + weights["head_bias"]).astype(np.float64)
-    odds = np.exp(outputs[:, 1:] - outputs[:, 1:].max(axis=1, keepdims=True, initial=-np.inf))
-    return outputs[:, 0], odds / odds.sum(axis=1, keepdims=True)
+            state[..., moving] = _after_stretch(weights, inputs.compress(moving, -1), before.compress(moving, -1))
+    return state[0].T
 
 
 def predict_each(networks: Iterable[Weights], x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each network's prices and class probabilities for ``x``, an array of sample, step and feature."""
-    stretches = _stretches(x)
-    for network in networks:
-        weights = {name: array.astype(x.dtype, copy=False) for name, array in network.items()}
-        no_dropout = [np.ones((1, len(x)), x.dtype)] * len(_layers(weights))
-        hidden, _ = _states_between(weights, stretches, no_dropout)[-1][-1]
-        yield _head(weights, _dense(weights, hidden.T))
-
-
-def predict(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One network's prices and class probabilities, computed in the precision of ``x``."""
-    return next(predict_each([weights], x))
-
-
-def _back_through_layer(
-    layer: list[np.ndarray], trace: _Trace, from_above: np.ndarray, carried: np.ndarray
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The gradients of the layer's weights and of its inputs. ``carried``, those of its state, moves back in place."""
-    kernel, recurrent, _ = layer
-    write, keep, candidate, show = trace.gates.transpose(1, 0, 2, 3)
-    squashed = np.tanh(trace.cells[1:])
-    through_output = show * (1 - squashed**2)
-    slopes = [candidate * write * (1 - write), trace.cells[:-1] * keep * (1 - keep), write * (1 - candidate**2)]
-    gates = np.stack([*slopes, squashed * show * (1 - show)], axis=1)
-    flat = gates.reshape(len(gates), -1, gates.shape[-1])
-    hidden, cell = carried
-    for step in reversed(range(len(gates))):
-        hidden += from_above[step]
-        cell += hidden * through_output[step]
-        gates[step, :3] *= cell
-        gates[step, 3] *= hidden
-        cell *= keep[step]
-        np.matmul(recurrent, flat[step], out=hidden)
-    kernels = [np.tensordot(values, flat, axes=((0, 2), (0, 2))) for values in (trace.inputs, trace.hidden[:-1])]
-    return [*kernels, flat.sum(axis=(0, 2))], kernel @ flat
-
-
-def loss_and_gradients(
-    weights: Weights,
-    architecture: Architecture,
-    x: np.ndarray,
-    y: np.ndarray,
-    random: np.random.Generator,
-    labels: np.ndarray | None = None,
-) -> tuple[float, Weights]:
-    """The batch's mean squared error, plus the cross-entropy if there are class ``labels``, and its gradients."""
-
-    def dropout(units: int, rate: float) -> np.ndarray:
-        return ((random.random((units, len(x))) >= rate) / (1 - rate)).astype(x.dtype)
-
-    masks = [dropout(units, architecture.lstm_dropout) for units in architecture.lstm_units]
-    stretches = _stretches(x)
-    states = _states_between(weights, stretches, masks)
-    encoded = (states[-1][-1][0] * masks[-1]).T
-    dense_mask = dropout(architecture.dense_units, architecture.dense_dropout).T if architecture.dense_units else 1
-    dense = _dense(weights, encoded) * dense_mask
-    price, probabilities = _head(weights, dense)
-
-    loss = np.mean((price - y) ** 2)
-    if architecture.classes:
-        loss -= np.mean(np.log(np.maximum(probabilities[np.arange(len(x)), labels], 1e-7)))
-        probabilities[np.arange(len(x)), labels] -= 1
-    flowing = (np.column_stack([2 * (price - y), probabilities]) / len(x)).astype(x.dtype)
-
-    gradients = {name: np.zeros_like(array) for name, array in weights.items()}
-    gradients |= {"head_kernel": dense.T @ flowing, "head_bias": flowing.sum(axis=0)}
-    flowing = flowing @ weights["head_kernel"].T
-    if architecture.dense_units:
-        flowing = flowing * dense_mask * (dense > 0)
-        gradients |= {"dense_kernel": encoded.T @ flowing, "dense_bias": flowing.sum(axis=0)}
-        flowing = flowing @ weights["dense_kernel"].T
-
-    carried = [np.zeros_like(state) for state in states[-1]]
-    carried[-1][0] = flowing.T * masks[-1]
-    for inputs, before in zip(reversed(stretches), reversed(states[:-1])):
-        traces = _run_stretch(weights, inputs, before, masks)
-        from_above = np.zeros_like(traces[-1].hidden[1:])
-        for depth, layer in reversed(list(enumerate(_layers(weights)))):
-            found, from_above = _back_through_layer(layer, traces[depth], from_above * masks[depth], carried[depth])
-            for name, gradient in zip(_layer_names(depth), found):
-                gradients[name] += gradient
-        if max(np.abs(state).max() for state in carried) < _VANISHED:
-            break
-    return float(loss), gradients
+    stretches = np.split(np.ascontiguousarray(x.transpose(1, 2, 0)), range(_STRETCH, x.shape[1], _STRETCH))
+    for weights in networks:
+        dense = np.maximum(_last_hidden(weights, stretches) @ weights["dense_kernel"] + weights["dense_bias"], 0)
+        outputs = dense @ weights["head_kernel"] + weights["head_bias"]
+        odds = np.exp(outputs[:, 1:] - outputs[:, 1:].max(axis=1, keepdims=True))
+        yield outputs[:, 0], odds / odds.sum(axis=1, keepdims=True)

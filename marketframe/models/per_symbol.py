@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from marketframe.models import lstm
 from marketframe.models.base import Weights, sequence_tensor
-from marketframe.models.recurrent import Optimizer
 from marketframe.operators.splits import TRAIN, VALIDATION, in_split
 
 SYMBOL_MODELS = """symbol string, train_samples bigint, validation_samples bigint,
@@ -60,27 +58,6 @@ class LinearTrainer:
         return x.reshape(-1, math.prod(x.shape[1:])) @ weights["kernel"] + weights["bias"]
 
 
-@dataclass(frozen=True)
-class LstmTrainer:
-    """Adam on an LSTM of the given architecture."""
-
-    architecture: lstm.Architecture
-    learning_rate: float = 0.001
-    seed: int = 0
-
-    def train(self, x: np.ndarray, y: np.ndarray, batch_size: int) -> Iterator[Weights]:
-        random, x = np.random.default_rng(self.seed), x.astype(np.float32)
-        optimizer = Optimizer(lstm.initial_weights(self.architecture, x.shape[2], self.seed))
-        while True:
-            for batch in _shuffled_batches(random, len(x), batch_size):
-                _, found = lstm.loss_and_gradients(optimizer.weights, self.architecture, x[batch], y[batch], random)
-                optimizer.step(found, self.learning_rate)
-            yield optimizer.weights
-
-    def predict(self, weights: Weights, x: np.ndarray) -> np.ndarray:
-        return lstm.predict(weights, x.astype(np.float32))[0]
-
-
 def fit_symbols(samples: DataFrame, trainer: Trainer, epochs: int = 20, batch_size: int = 32) -> DataFrame:
     """One row per symbol that has a train sample, with its losses per epoch and its model as an ``.npz`` file."""
     if epochs < 1:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe.market import DIRECTIONS
 from marketframe.models.base import Model, Untrained, small_table
 from marketframe.models.linear import DirectionModel, LinearModel
-from marketframe.models.recurrent import RecurrentModel
 
 WEIGHTS = "kind string, classes array<string>, name string, shape array<int>, values array<double>"
 
-_KINDS = {model.kind: model for model in (LinearModel, DirectionModel, RecurrentModel)}
+_KINDS = {model.kind: model for model in (LinearModel, DirectionModel)}
 
 
 def weights_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -29,7 +28,7 @@ def weights_table(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The model whose :func:`weights_table` was written to ``path``. Its architecture fixes its size."""
+    """The model whose :func:`weights_table` was written to ``path``. The number of its inputs fixes its size."""
     rows = spark.read.schema(WEIGHTS).parquet(path).collect()
     weights = {row["name"]: np.reshape(row["values"], row["shape"]) for row in rows}
     return _KINDS[rows[0]["kind"]](weights) if rows else Untrained()

@@ -27,9 +27,17 @@ def current_bars(bars: DataFrame, **totals: Column) -> DataFrame:
     return without_nan_prices(latest_versions(bars, BAR_KEY, "bar_id", **totals))
 
 
-def current_bars_with_history(bars: DataFrame) -> DataFrame:
-    """The current daily bars, each with its number of ``versions`` and its ``first_fetched_at``. Works on streams."""
-    return current_bars(bars, versions=F.count("*"), first_fetched_at=F.min("fetched_at")).drop("fetched_at")
+def current_bars_with_history(bars: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The current daily bars, each with its number of ``versions`` and its ``first_fetched_at``.
+
+    ``earlier`` is such a result for other versions, which are then counted in.
+    """
+    counted = bars.withColumnRenamed("fetched_at", "first_seen").withColumn("seen", F.lit(1))
+    if earlier is not None:
+        names = {"versions": "seen", "first_fetched_at": "first_seen"}
+        counted = counted.unionByName(earlier.withColumnsRenamed(names))
+    current = current_bars(counted, versions=F.sum("seen"), first_fetched_at=F.min("first_seen"))
+    return current.drop("seen", "first_seen")
 
 
 def closed_bars(bars: DataFrame) -> DataFrame:

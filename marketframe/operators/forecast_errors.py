@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.clock import local_date
 from marketframe.functions.numeric import difference_bps, finite_or_null, is_finite, move_bps, root_mean_square, share
 from marketframe.market import NEW_YORK, NOON, SESSION, MarketHours
-from marketframe.operators.partitioning import salted_lookup
+from marketframe.operators.partitioning import fan_out, salted_lookup
 from marketframe.operators.profiles import approximate_quartiles
 from marketframe.operators.sessions import across_sessions, value_as_of
 from marketframe.operators.versions import latest_versions
@@ -28,7 +28,7 @@ _BINS_PER_ROW = 4096
 
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The price columns of each run's result for a date, once. Works on streams."""
+    """The price columns of each run's result for a date, once."""
     return forecasts.select(*RUN, "target_date", "reference_price", "predicted_change", "actual_change").distinct()
 
 
@@ -128,7 +128,7 @@ def errors_by_move(scored: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
 
 def errors_by_calendar_month(scored: DataFrame) -> DataFrame:
-    """Errors and large misses per symbol and calendar month, runs pooled. Works on streams."""
+    """Errors and large misses per symbol and calendar month, runs pooled."""
     return scored.groupBy("symbol", F.trunc("target_date", "month").alias("month_start")).agg(
         F.count("*").alias("scored"),
         *_error_statistics("mean_error", "mean_abs_error"),
@@ -151,12 +151,12 @@ def error_bins(scored: DataFrame, by: Sequence[str] = RUN, width: int = BIN_BPS)
     filled = F.least(F.floor((F.col("point") - F.col("low")) / width), last_bin).alias("filled")
     counted = per_point.groupBy(*by, "low", filled).agg(F.sum("days").alias("days"))
 
-    # Each filled bin brings the empty ones after it, in two stages so that an outlier makes no huge array.
+    # Each filled bin brings the empty ones after it, in stretches that spread an outlier's many over all tasks.
     through = F.coalesce(F.lead("filled").over(group.orderBy("filled")) - 1, F.col("filled"))
     start = F.col("low") + width * F.col("bin")
+    firsts = F.explode(F.sequence("filled", "through", F.lit(_BINS_PER_ROW)))
     return (
-        counted.withColumn("through", through)
-        .withColumn("first", F.explode(F.sequence("filled", "through", F.lit(_BINS_PER_ROW))))
+        fan_out(counted.withColumn("through", through).withColumn("first", firsts), *by, "first")
         .withColumn("bin", F.explode(F.sequence("first", F.least(F.col("first") + _BINS_PER_ROW - 1, "through"))))
         .select(
             *by,

@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketframe.functions.payloads import json_input
 from marketframe.operators.pages import task_records_text, with_task
 from marketframe.operators.partitioning import use_all_cores
 
@@ -68,5 +69,5 @@ def run_hooks(pages: DataFrame, tasks: DataFrame, hooks: Hooks) -> DataFrame:
             yield pa.record_batch(list(zip(*some)), schema=_CALL_TYPES)
 
     records = task_records_text().alias("records")
-    requests = with_task(use_all_cores(pages, "page_id"), tasks)
+    requests = with_task(use_all_cores(json_input(pages), "page_id"), tasks)
     return requests.select("page_id", "url", "symbol", "kind", records).mapInArrow(run, _CALLS)

@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.arrays import ordered_list
 from marketframe.functions.clock import parse_utc_instant
-from marketframe.functions.payloads import array_length, document_type, read_json, to_double, to_whole
+from marketframe.functions.payloads import (
+    array_length,
+    document_type,
+    json_input,
+    read_json,
+    to_double,
+    to_text,
+    to_whole,
+)
 from marketframe.functions.urls import VENDOR_URL, endpoint, parameter
 from marketframe.operators.partitioning import computed_once
 from marketframe.operators.series import number_rows
 
-Ids = DataFrame | Sequence[str]
+Ids = DataFrame | Sequence[str] | str
 
-_POINT = """struct<i: string, p: string, price: string, s: string, volume: string, t: string, timestamp: string,
-    symbol: string, bid: string, ask: string, note: string>"""
+_POINT = """struct<i: variant, p: string, price: string, s: string, volume: string, t: variant, timestamp: variant,
+    symbol: variant, bid: string, ask: string, note: variant>"""
 
 _TRADE_IDENTITY = "struct<i: variant, x: variant, t: variant>"
 
 
 def _among(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
-    """The rows whose ``column`` is in a list, or in a table of one column."""
+    """The rows whose ``column`` is one id, is in a list, or is in a table of one column."""
     if isinstance(ids, DataFrame):
         return rows.join(ids.toDF(column).distinct(), column, "left_semi").select(rows.columns)
-    return rows.filter(F.col(column).isin(list(ids)))
+    return rows.filter(F.col(column).isin([ids] if isinstance(ids, str) else list(ids)))
 
 
 def classify_requests(log: DataFrame, base_url: str = VENDOR_URL) -> DataFrame:
@@ -48,7 +56,7 @@ def classify_requests(log: DataFrame, base_url: str = VENDOR_URL) -> DataFrame:
 def look_up_requests(log: DataFrame, ids: Ids) -> DataFrame:
     """The requests with the given ids, with the form of their response and its number of records."""
     response = F.col("http_response")
-    counted = computed_once(_among(log, "id", ids), record_count=array_length(response))
+    counted = computed_once(_among(json_input(log), "id", ids), record_count=array_length(response))
     body_type = F.when(F.col("record_count").isNotNull(), "array").otherwise(document_type(response))
     return counted.select(*log.columns, body_type.alias("body_type"), "record_count")
 
@@ -56,15 +64,16 @@ def look_up_requests(log: DataFrame, ids: Ids) -> DataFrame:
 def newest_requests(log: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` newest requests, numbered in ``recency``.
 
-    They are chosen by id and time alone, so no task sends response bodies to the final sort.
+    They are chosen by id and time alone. The oldest of their times then goes to the scan as a constant, so that only
+    the files and row groups from that time on have their response bodies read.
     """
     age = F.bitwise_not(F.unix_micros("request_time")).alias("age")
-    newest = log.select("id", age).orderBy("age", "id").limit(limit)
-    ranks = newest.agg(ordered_list(F.col("id"), "age").alias("ids")).select(F.posexplode("ids").alias("index", "id"))
-    return log.join(ranks, "id").select(
-        (F.col("index") + 1).alias("recency"),
-        *log.columns,
-        array_length(F.col("http_response")).alias("record_count"),
+    newest = json_input(log).select("id", age).orderBy("age", "id").limit(limit)
+    ids, greatest_age = newest.agg(ordered_list(F.col("id"), "age"), F.max("age")).first()
+    recent = log.filter(F.col("request_time") >= F.timestamp_micros(F.lit(~(greatest_age or 0))))
+    recency = F.array_position(F.lit(ids).cast("array<string>"), F.col("id")).cast("int")
+    return _among(recent, "id", ids).select(
+        recency.alias("recency"), *log.columns, array_length(F.col("http_response")).alias("record_count")
     )
 
 
@@ -89,12 +98,14 @@ def _attach_points(log: DataFrame, nested: DataFrame) -> DataFrame:
     return joined.select(*others, F.size(points).alias("point_count"), points.alias("points"))
 
 
-def nest_points(log: DataFrame, points: DataFrame) -> DataFrame:
-    """Each request with all its data points in one list, oldest first.
+def nest_points(log: DataFrame, points: DataFrame, ids: Ids | None = None) -> DataFrame:
+    """Each request, or each of those with the given ids, with all its data points in one list, oldest first.
 
     A request is one page, so its list is as long as the page limit allows. Where that does not hold, use
     :func:`nest_points_in_parts`.
     """
+    if ids is not None:
+        log, points = _among(log, "id", ids), _among(points, "id_request", ids)
     return _attach_points(log, points.groupBy("id_request").agg(_nested_points().alias("points")))
 
 
@@ -113,17 +124,18 @@ def nest_points_in_parts(log: DataFrame, points: DataFrame, part_size: int = 100
 def decode_points(points: DataFrame) -> DataFrame:
     """Trades in either spelling, quotes and notes as columns. Text that is no JSON object stays in ``undecoded``."""
     record = F.col("record")
-    return computed_once(points, record=read_json(F.col("data_point"), _POINT)).select(
+    has_t = record["t"].try_cast("string").isNotNull()
+    return computed_once(json_input(points), record=read_json(F.col("data_point"), _POINT)).select(
         "id",
         "data_point_type",
-        F.coalesce(record["i"], F.lit("unknown")).alias("record_id"),
-        record["symbol"].alias("symbol"),
+        F.coalesce(to_text(record["i"]), F.lit("unknown")).alias("record_id"),
+        to_text(record["symbol"]).alias("symbol"),
         to_double(F.coalesce(record["p"], record["price"])).alias("price"),
         to_whole(F.coalesce(record["s"], record["volume"])).alias("size"),
         to_double(record["bid"]).alias("bid"),
         to_double(record["ask"]).alias("ask"),
-        F.coalesce(record["t"], record["timestamp"]).alias("time_text"),
-        record["note"].alias("note"),
+        F.when(has_t, to_text(record["t"])).otherwise(to_text(record["timestamp"])).alias("time_text"),
+        to_text(record["note"]).alias("note"),
         F.when(record.isNull(), F.col("data_point")).alias("undecoded"),
     )
 
@@ -163,7 +175,7 @@ def reconcile_trades(log: DataFrame, points: DataFrame) -> DataFrame:
         return [F.coalesce(F.to_json(trade[name]), F.lit("null")).alias(name) for name in ("i", "x", "t")]
 
     is_trade = F.col("data_point_type") == "trade"
-    trade_points = points.filter(is_trade).select(F.col("id_request").alias("id"), "data_point")
+    trade_points = json_input(points).filter(is_trade).select(F.col("id_request").alias("id"), "data_point")
     logged = computed_once(trade_points, trade=read_json(F.col("data_point"), _TRADE_IDENTITY))
     answered = _among(log, "id", trade_points.select("id")).select(
         "id", F.explode(read_json(F.col("http_response"), f"array<{_TRADE_IDENTITY}>")).alias("trade")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.clock import parse_zoned_instant
-from marketframe.functions.payloads import read_json, to_price, to_whole
+from marketframe.functions.payloads import json_input, read_json, to_price, to_whole
 from marketframe.functions.urls import VENDOR_URL
-from marketframe.market import NEW_YORK, MarketHours
+from marketframe.market import NEW_YORK, SESSION, MarketHours
 from marketframe.operators.bars import with_session_clock
 from marketframe.operators.log_reads import classify_requests
 from marketframe.operators.pages import BAR_RECORD
-from marketframe.operators.partitioning import computed_once, use_all_cores
+from marketframe.operators.partitioning import by_key_size, computed_once, fan_out, use_all_cores
 from marketframe.operators.versions import greatest_rows
 from marketframe.schemas import require_columns
+from marketframe.storage.outputs import set_aside, side_by_side, write_findings
+from marketframe.storage.scratch import scratch_folder
 
 # Each bar column, the vendor's member that holds it, and how that is typed.
 _MEMBERS = {
@@ -26,6 +28,8 @@ _MEMBERS = {
 
 BAR_COLUMNS = ["symbol", "timeframe", "id", *_MEMBERS, "bar_ts", "trade_date", "trade_time"]
 
+_RANK = ("response_time", "id", "position")
+
 
 def parse_bar_responses(log: DataFrame, timeframe: str | None = None, base_url: str = VENDOR_URL) -> DataFrame:
     """Every element of every bars response, typed, perhaps for one timeframe only.
@@ -36,7 +40,7 @@ def parse_bar_responses(log: DataFrame, timeframe: str | None = None, base_url:
     wanted = F.col("timeframe").isNotNull() if timeframe is None else F.col("timeframe") == timeframe
     request = ["symbol", "timeframe", "id", "response_time"]
     responses = (
-        classify_requests(log, base_url)
+        classify_requests(json_input(log), base_url)
         .filter(F.col("is_bars") & F.col("symbol").isNotNull() & wanted & F.col("http_response").isNotNull())
         .select(*request, "http_response")
     )
@@ -64,13 +68,40 @@ def parse_bar_responses(log: DataFrame, timeframe: str | None = None, base_url:
 
 def winning_bars(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
     """One bar per symbol, timeframe and time: the last one in the latest response, ties going to the greatest id."""
-    winners = greatest_rows(versions, ["symbol", "timeframe", "bar_ts"], "response_time", "id", "position")
+    winners = greatest_rows(versions, ["symbol", "timeframe", "bar_ts"], *_RANK)
     return with_session_clock(winners, hours)
 
 
+def session_winners(parsed: DataFrame, hours: MarketHours = NEW_YORK, rejects: str | None = None) -> DataFrame:
+    """As :func:`winning_bars` for the parsed elements of one timeframe, ready for windows over sessions.
+
+    Elements with a ``reason`` are written to ``rejects``, by default in the scratch space. One shuffle and one sort by
+    session serve the choice of winners and all later windows. Only a session that is hot with copies has them
+    reduced first.
+    """
+    spark = parsed.sparkSession
+    checked = set_aside(with_session_clock(parsed, hours), scratch_folder(spark, "parsed-bars"))
+    # Stated here, later joins on the session cannot add it to one reader of the shuffle and keep them from sharing it.
+    versions = checked.accepted.filter(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return greatest_rows(rows, [*SESSION, "bar_ts"], *_RANK)
+
+    _, reduced = side_by_side(
+        spark,
+        lambda: write_findings(checked.rejected, rejects or scratch_folder(spark, "rejected-bars"), "bars are unfit"),
+        lambda: by_key_size(versions, SESSION, lambda small: small, winners),
+    )
+    return winners(fan_out(reduced, *SESSION))
+
+
 def bars_from_log(
-    log: DataFrame, timeframe: str, hours: MarketHours = NEW_YORK, base_url: str = VENDOR_URL
+    log: DataFrame,
+    timeframe: str,
+    hours: MarketHours = NEW_YORK,
+    base_url: str = VENDOR_URL,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """The log's bars of one timeframe. Responses for other timeframes are not parsed."""
-    usable = parse_bar_responses(log, timeframe, base_url).filter(F.col("reason").isNull()).drop("reason")
-    return winning_bars(usable, hours).select(BAR_COLUMNS).drop("timeframe")
+    """The log's bars of one timeframe, as :func:`session_winners` gives them. Other timeframes are not parsed."""
+    bars = session_winners(parse_bar_responses(log, timeframe, base_url), hours, rejects)
+    return bars.select(BAR_COLUMNS).drop("timeframe")

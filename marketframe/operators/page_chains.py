@@ -1,6 +1,6 @@
 """Putting each task's pages in order by following their tokens.
 
-Only the links between pages take part, never their bodies. Chains are ranked by pointer doubling: with the first
+Each body is parsed once and put aside; only the links take part. Chains are ranked by pointer doubling: with the first
 n pages in order and every page knowing the one n ahead, one step finds the next n pages and doubles n. A task of
 up to ``ROW_PAGES`` pages does this inside one row. A longer one does it by joins, so no task has to hold it.
 """
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.arrays import ordered_list
-from marketframe.operators.pages import page_body, record_time, task_records, with_task
+from marketframe.functions.payloads import json_input
+from marketframe.operators.pages import PAGE_MEMBERS, page_body, record_time, task_records, with_task
 from marketframe.operators.partitioning import computed_once, use_all_cores
-from marketframe.storage.scratch import checkpointed
+from marketframe.storage.scratch import checkpointed, staged
 
 ROW_PAGES = 65_536
 
@@ -24,7 +25,8 @@ _PAGE = ["task_id", "page_id"]
 class PageChains:
     """The order of the tasks' pages, from which their records and their progress both follow.
 
-    ``tokens`` has a row for each token that a task tried, and ``chained`` one for each page of its chain.
+    ``pages`` has the good pages parsed, ``tokens`` a row for each token that a task tried, and ``chained`` one for each
+    page of its chain.
     """
 
     tasks: DataFrame
@@ -37,7 +39,7 @@ class PageChains:
         # Bodies compress so well that Spark would broadcast them. The narrow side must be the one held in memory.
         pages = self.pages.join(with_task(self.chained, self.tasks).hint("shuffle_hash"), _PAGE)
         place = ["task_id", "symbol", "kind", "page_number", "page_id"]
-        return pages.select(*place, F.posexplode(task_records()).alias("index", "record")).select(
+        return pages.select(*place, F.posexplode(task_records(F.col("page"))).alias("index", "record")).select(
             *place,
             (F.col("index") + 1).alias("position"),
             record_time(F.col("record"), F.col("kind")).alias("record_time"),
@@ -89,7 +91,10 @@ def follow_tokens(tasks: DataFrame, pages: DataFrame, row_pages: int = ROW_PAGES
     Of the attempts at one token, the latest good page counts. A chain ends where the next token is missing, was
     visited already or has no good page.
     """
-    pages = use_all_cores(pages, *_PAGE)
+    parsed = computed_once(use_all_cores(json_input(pages), *_PAGE), page=page_body(PAGE_MEMBERS))
+    next_token = F.try_element_at("page", F.lit("next_page_token")).try_cast("string").alias("next_token")
+    is_good = F.col("page").isNotNull().alias("is_good")
+    pages = staged(parsed.select(*_PAGE, "page_token", next_token, is_good, "page"), "parsed-pages", large_rows=True)
     tokens = checkpointed(_tried_tokens(tasks, pages))
     good = tokens.filter(F.col("page_id").isNotNull()).drop("failures")
     sizes = good.groupBy("task_id").count()
@@ -100,20 +105,16 @@ def follow_tokens(tasks: DataFrame, pages: DataFrame, row_pages: int = ROW_PAGES
         long_tasks = checkpointed(sizes.filter(F.col("count") > row_pages))
         short, long = (good.join(long_tasks, "task_id", how) for how in ("left_anti", "left_semi"))
         chained = _rank_in_rows(short).unionByName(_rank_by_joins(long, longest))
-    return PageChains(tasks, pages, tokens, checkpointed(chained))
+    return PageChains(tasks, pages.filter("is_good").select(*_PAGE, "page"), tokens, checkpointed(chained))
 
 
 def _tried_tokens(tasks: DataFrame, pages: DataFrame) -> DataFrame:
     """Per task and token: the good page that counts, if any, the token it names, and the failed attempts."""
-    good_id = F.when(F.col("page").isNotNull(), F.col("page_id"))
-    tokens = (
-        computed_once(pages, page=page_body("struct<next_page_token: string>"))
-        .groupBy("task_id", "page_token")
-        .agg(
-            F.max(good_id).alias("page_id"),
-            F.max_by("page.next_page_token", good_id).alias("next_token"),
-            F.count_if(good_id.isNull()).alias("failures"),
-        )
+    good_id = F.when(F.col("is_good"), F.col("page_id"))
+    tokens = pages.groupBy("task_id", "page_token").agg(
+        F.max(good_id).alias("page_id"),
+        F.max_by("next_token", good_id).alias("next_token"),
+        F.count_if(good_id.isNull()).alias("failures"),
     )
     if "resume_token" not in tasks.columns:
         return tokens.withColumn("is_first", F.col("page_token").isNull())

@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.clock import parse_zoned_instant
 from marketframe.functions.ids import stable_uuid
-from marketframe.functions.payloads import evaluated_once, member_json, member_text, read_json, to_double, to_whole
+from marketframe.functions.payloads import (
+    evaluated_once,
+    is_array,
+    json_input,
+    member_text,
+    read_json,
+    to_double,
+    to_text,
+    to_whole,
+)
 from marketframe.operators.partitioning import computed_once, use_all_cores
 
 HTTP_OK = 200
 
 # The vendor's members per kind of record. ``c`` is a trade's list of conditions but a bar's close.
-TRADE_RECORD = "struct<t: string, i: string, p: string, s: string, x: string, z: string, c: array<string>>"
+TRADE_RECORD = "struct<t: variant, i: string, p: string, s: string, x: variant, z: variant, c: array<variant>>"
 QUOTE_RECORD = "struct<timestamp: string, bid: string, ask: string>"
 BAR_RECORD = "struct<t: string, o: string, h: string, l: string, c: string, v: string, n: string>"
 
+PAGE_MEMBERS = "map<string, variant>"
+
 _PAGE = f"""struct<trades: map<string, array<{TRADE_RECORD}>>, quotes: map<string, array<{QUOTE_RECORD}>>,
     bars: map<string, array<{BAR_RECORD}>>>"""
 
@@ -35,25 +46,24 @@ def page_body(schema: str) -> Column:
     return F.when(F.col("http_status") == HTTP_OK, read_json(F.col("body"), schema))
 
 
-def _task_answer(element: str) -> Column:
-    """A page's arrays by symbol for its task's ``kind``; null if the page does not answer for that kind."""
-    return F.try_element_at(page_body(f"map<string, map<string, array<{element}>>>"), F.col("kind"))
+def _task_answer(page: Column, member: str) -> Column:
+    """From a page's members as variants, those of its task's ``kind``; null if it does not answer for that kind."""
+    return F.try_variant_get(F.try_element_at(page, F.col("kind")), "$", f"map<string, {member}>")
 
 
-def task_records() -> Column:
-    """A page's records of its task's ``kind`` and ``symbol`` as variants; null if it has no such array."""
-    return F.try_element_at(_task_answer("variant"), F.col("symbol"))
+def task_records(page: Column) -> Column:
+    """A parsed page's records of its task's ``kind`` and ``symbol`` as variants; null if it has no such array."""
+    return F.try_element_at(_task_answer(page, "array<variant>"), F.col("symbol"))
 
 
 def task_records_text() -> Column:
-    """The same records as one JSON array: empty if the answer lacks the symbol, and null if it lacks the kind."""
-    array_text = member_json(member_json(F.col("body"), F.col("kind")), F.col("symbol"))
+    """A page's records as one JSON array: empty if the answer lacks the symbol, and null if it lacks the kind."""
 
     def of_symbol(answer: Column) -> Column:
-        has_array = F.try_element_at(answer, F.col("symbol")).isNotNull()
-        return F.when(has_array, array_text).when(answer.isNotNull(), "[]")
+        records = F.try_element_at(answer, F.col("symbol"))
+        return F.when(is_array(records), F.to_json(records)).when(answer.isNotNull(), "[]")
 
-    return evaluated_once(_task_answer("boolean"), of_symbol)
+    return evaluated_once(_task_answer(page_body(PAGE_MEMBERS), "variant"), of_symbol)
 
 
 def record_time(record: Column, kind: Column) -> Column:
@@ -73,7 +83,8 @@ def request_id() -> Column:
 
 def pages_as_requests(pages: DataFrame, tasks: DataFrame) -> DataFrame:
     """One request log row per page of a task: completed with its records if it was answered, else open."""
-    answered = computed_once(with_task(use_all_cores(pages, "page_id"), tasks), records=task_records_text())
+    spread = use_all_cores(json_input(pages), "page_id")
+    answered = computed_once(with_task(spread, tasks), records=task_records_text())
     return answered.select(
         request_id().alias("id"),
         F.col("requested_at").alias("request_time"),
@@ -89,7 +100,8 @@ def responses_as_points(requests: DataFrame) -> DataFrame:
     point_type = F.regexp_extract("url", r"([^/?]*?)s?\?", 1).alias("data_point_type")
     answered = F.unix_micros(F.coalesce("response_time", "request_time")).alias("answered")
     return (
-        requests.select(F.col("id").alias("id_request"), point_type, answered, "http_response")
+        json_input(requests)
+        .select(F.col("id").alias("id_request"), point_type, answered, "http_response")
         .select("*", F.posexplode(read_json(F.col("http_response"), "array<variant>")).alias("index", "record"))
         .select(
             stable_uuid("record", F.col("id_request"), F.col("index")).alias("id"),
@@ -121,10 +133,10 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
     def trade(record: Column) -> dict[str, Column]:
         return {
-            "record_ts": parse_zoned_instant(record["t"]),
+            "record_ts": parse_zoned_instant(record["t"].try_cast("string")),
             "price": to_double(record["p"]),
             "size": to_whole(record["s"]),
-            "conditions": record["c"],
+            "conditions": F.transform(record["c"], to_text),
         }
 
     def quote(record: Column) -> dict[str, Column]:
@@ -145,7 +157,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     kinds = {"trades": trade, "quotes": quote, "bars": bar}
     arrays = F.concat(*(_typed_arrays(page, kind, typed) for kind, typed in kinds.items()))
     reason = F.when(page.isNull(), "body is not a JSON object").alias("reason")
-    answered = use_all_cores(pages.filter(F.col("http_status") == HTTP_OK), "page_id")
+    answered = use_all_cores(json_input(pages).filter(F.col("http_status") == HTTP_OK), "page_id")
     return (
         computed_once(answered, page=page_body(_PAGE))
         .select("page_id", reason, F.inline_outer(arrays))
@@ -160,17 +172,18 @@ def page_trades(pages: DataFrame) -> DataFrame:
     by_symbol = page_body(f"struct<trades: map<string, array<{TRADE_RECORD}>>>")["trades"]
     trade = F.col("trade")
     return (
-        pages.select(F.explode(by_symbol).alias("symbol", "trades"))
+        json_input(pages)
+        .select(F.explode(by_symbol).alias("symbol", "trades"))
         .select("symbol", F.explode("trades").alias("trade"))
         .filter(trade.isNotNull())
         .select(
             "symbol",
             to_whole(trade["i"]).alias("trade_id"),
-            trade["t"].alias("time_text"),
+            to_text(trade["t"]).alias("time_text"),
             to_double(trade["p"]).alias("price"),
             to_whole(trade["s"]).alias("size"),
-            trade["x"].alias("exchange"),
-            trade["z"].alias("tape"),
-            trade["c"].alias("conditions"),
+            to_text(trade["x"]).alias("exchange"),
+            to_text(trade["z"]).alias("tape"),
+            F.transform(trade["c"], to_text).alias("conditions"),
         )
     )

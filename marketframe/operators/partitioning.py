@@ -1,12 +1,13 @@
 """Spreading work evenly where Spark cannot see its cost: before parsing, before expanding, and on hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.session import is_one_machine
-from marketframe.storage.folders import file_size
+from marketframe.storage.scratch import staged
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -33,6 +34,21 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > HOT_KEY_ROWS
 
 
+def by_key_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    for_small: Callable[[DataFrame], DataFrame],
+    for_hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Send the rows of hot keys, and only those, through a costlier plan that gives the same result in more tasks."""
+    if not has_hot_key(rows, keys):
+        return for_small(rows)
+    key = F.struct(*keys)
+    hot = staged(rows.groupBy(key.alias("_hot")).count().filter(F.col("count") > HOT_KEY_ROWS).select("_hot"), "hot")
+    small, large = (rows.join(hot, key == F.col("_hot"), how) for how in ("left_anti", "left_semi"))
+    return for_small(small).unionByName(for_hot(large))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of tasks.
 
@@ -42,13 +58,24 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+class InputSize(NamedTuple):
+    files: int
+    bytes: int
+
+
+def input_size(rows: DataFrame) -> InputSize:
+    """How many files and bytes the tables behind some rows have. Spark has listed them, so no name is fetched."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return InputSize(len(rows._jdf.inputFiles()), sum(sizes))
+
+
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly parsing, spread a table too small to give each core a row group. Larger ones are not shuffled."""
-    spark = rows.sparkSession
-    files, cores = [] if rows.isStreaming else rows.inputFiles(), spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _ROW_GROUP_BYTES:
-        return fan_out(rows, *keys)
-    return rows
+    if rows.isStreaming:
+        return rows
+    size, cores = input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return fan_out(rows, *keys) if 0 < size.files < cores and size.bytes < cores * _ROW_GROUP_BYTES else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

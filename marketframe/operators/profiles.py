@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marketframe.functions.clock import local_date
 from marketframe.functions.numeric import nan_to_null
 from marketframe.market import NEW_YORK, MarketHours
-from marketframe.operators.bars import current_bars
-from marketframe.operators.partitioning import fan_out, has_hot_key
+from marketframe.operators.bars import BAR_KEY, current_bars, without_nan_prices
+from marketframe.operators.partitioning import by_key_size, fan_out
 from marketframe.operators.series import sum_across_tasks
+from marketframe.operators.versions import greatest_rows
 from marketframe.storage.scratch import checkpointed
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -38,10 +39,12 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def describe_bars(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The current bars' count, mean, sample deviation, extremes and exact quartiles per symbol and column."""
     numbers = ["symbol", *(F.col(name).cast("double") for name in columns)]
-    if has_hot_key(versions, ["symbol"]):
-        described = _describe_across_tasks(current_bars(versions).select(numbers), columns)
-    else:
-        described = _describe_in_rows(current_bars(fan_out(versions, "symbol")).select(numbers), columns)
+    described = by_key_size(
+        versions,
+        ["symbol"],
+        lambda small: _describe_in_rows(current_bars(fan_out(small, "symbol")).select(numbers), columns),
+        lambda hot: _describe_across_tasks(current_bars(hot).select(numbers), columns),
+    )
 
     def interpolated(name: str, share: float) -> Column:
         below, above = F.col(name)[0], F.col(name)[1]
@@ -76,7 +79,7 @@ def _describe_in_rows(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     described = bars.groupBy("symbol").agg(F.array(*summaries).alias("columns"))
     neighbours = _neighbours(lambda place: F.get("sorted", place.cast("int")))
-    return described.select("symbol", F.inline("columns")).select("*", *neighbours)
+    return described.select("symbol", F.inline("columns")).select("*", *neighbours).drop("sorted")
 
 
 def _describe_across_tasks(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,11 +131,16 @@ def last_rows(rows: DataFrame, order: str, count: int) -> DataFrame:
     return _leading(rows, F.desc(order), count).drop("row_number")
 
 
-def head_and_tail(rows: DataFrame, order: str, head: int, tail: int) -> DataFrame:
-    """Each symbol's first and last rows with their ``side`` and ``row_number``. A row can be on both sides."""
-    from_end = _leading(rows, F.desc(order), tail).join(rows.groupBy("symbol").count(), "symbol")
+def head_and_tail(versions: DataFrame, head: int, tail: int) -> DataFrame:
+    """Each symbol's first and last current bars with their ``side`` and ``row_number``. A bar can be on both sides.
+
+    Heads, tails and counts all ask for the same whole rows, so they share one scan and one shuffle of the versions.
+    """
+    bars = without_nan_prices(greatest_rows(versions.filter(F.col("symbol").isNotNull()), BAR_KEY, "bar_id"))
+    counts = bars.groupBy("symbol").agg(F.count("bar_id").alias("count"))
+    from_end = _leading(bars, F.desc("bar_ts"), tail).join(counts, "symbol")
     tails = from_end.withColumn("row_number", (F.col("count") + 1 - F.col("row_number")).cast("int")).drop("count")
-    heads = _leading(rows, F.asc(order), head)
+    heads = _leading(bars, F.asc("bar_ts"), head)
     return heads.withColumn("side", F.lit("head")).unionByName(tails.withColumn("side", F.lit("tail")))
 
 

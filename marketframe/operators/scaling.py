@@ -6,7 +6,7 @@ scale of a constant is 1, so it becomes 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.arrays import ordered_list
@@ -38,12 +38,14 @@ def _unless_constant(spread: Column, least: Column, greatest: Column) -> Column:
     return F.when((least < greatest) & (spread > 0), spread).otherwise(1.0)
 
 
-def fit_min_max(rows: DataFrame, features: Sequence[str], target: str, *more: Column) -> DataFrame:
+def fit_min_max(
+    rows: DataFrame, features: Sequence[str], target: str, *more: Column, by: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """Scalers that map each symbol's range of every feature to 0..1, with the maxima and any ``more`` aggregates."""
     least = {name: F.min(F.col(name).cast("double")) for name in features}
     greatest = {name: F.max(F.col(name).cast("double")) for name in features}
     scale = {name: _unless_constant(greatest[name] - least[name], least[name], greatest[name]) for name in features}
-    return rows.groupBy("symbol").agg(
+    return rows.groupBy(*by).agg(
         F.array(*least.values()).alias("feature_offset"),
         F.array(*scale.values()).alias("feature_scale"),
         least[target].alias("target_offset"),
@@ -57,24 +59,34 @@ def fit_min_max(rows: DataFrame, features: Sequence[str], target: str, *more: Co
 def fit_standard(steps: DataFrame, targets: DataFrame, zero_steps: Column) -> DataFrame:
     """Scalers from the mean and population deviation, for the symbols that have a train sample.
 
-    ``targets`` are the samples to fit on and ``steps`` their feature vectors, each in ``step`` once per sample that
-    holds it. Each sample's ``zero_steps`` of padding count too; they are added by formula and never made.
+    ``targets`` are the samples to fit on. ``steps`` has each feature vector in ``step``, with the number of those
+    samples that hold it in ``uses``. Each sample's ``zero_steps`` of padding count too; they are added by formula.
     """
-    value = F.col("value")
-    moments = F.struct("count", "mean", "variance", "least", "greatest")
-    features = (
-        steps.select("symbol", F.posexplode("step").alias("feature", "value"))
-        .groupBy("symbol", "feature")
+    value, count = F.col("value"), F.col("count")
+    equally_used = (
+        steps.select("symbol", "uses", F.posexplode_outer("step").alias("feature", "value"))
+        .groupBy("symbol", "feature", "uses")
         .agg(
-            F.count(value).alias("count"),
-            F.zeroifnull(F.avg(value)).alias("mean"),
-            F.zeroifnull(F.var_pop(value)).alias("variance"),
+            (F.count(value) * F.col("uses")).alias("count"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
         )
-        .groupBy("symbol")
-        .agg(ordered_list(moments, "feature").alias("moments"))
+        .repartition("symbol")
     )
+    feature = Window.partitionBy("symbol", "feature")
+    centre = F.try_divide(F.sum(count * F.col("mean")).over(feature), F.sum(count).over(feature))
+    spread = count * (F.col("variance") + (F.col("mean") - F.col("centre")) ** 2)
+    moments = F.struct(
+        F.sum(count).alias("count"),
+        F.zeroifnull(F.max("centre")).alias("mean"),
+        F.zeroifnull(F.try_divide(F.sum(spread), F.sum(count))).alias("variance"),
+        F.min(F.when(count > 0, F.col("least"))).alias("least"),
+        F.max(F.when(count > 0, F.col("greatest"))).alias("greatest"),
+    )
+    pooled = equally_used.withColumn("centre", centre).groupBy("symbol", "feature").agg(moments.alias("moments"))
+    features = pooled.groupBy("symbol").agg(ordered_list(F.col("moments"), "feature").alias("moments"))
     per_symbol = targets.groupBy("symbol").agg(
         F.sum(zero_steps).alias("zeros"),
         F.avg("y").alias("target_offset"),

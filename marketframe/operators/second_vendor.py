@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.clock import local_date, parse_zoned_instant
 from marketframe.functions.numeric import difference_bps
-from marketframe.functions.payloads import read_json, to_double, to_whole
+from marketframe.functions.payloads import json_input, read_json, to_double, to_whole
 from marketframe.market import NEW_YORK, OHLCV, SESSION, MarketHours
 from marketframe.operators.bars import closed_bars, without_nan_prices
 from marketframe.operators.partitioning import computed_once, use_all_cores
@@ -18,7 +18,7 @@ _BAR = "struct<TimeStamp: string, Open: string, High: string, Low: string, Close
 def parse_vendor_rows(rows: DataFrame) -> DataFrame:
     """The vendor's rows as typed bars. Rows that cannot be placed in time keep their text and get a ``reason``."""
     bar = F.col("bar")
-    parsed = computed_once(use_all_cores(rows, "row_id"), bar=read_json(F.col("bar_json"), _BAR))
+    parsed = computed_once(use_all_cores(json_input(rows), "row_id"), bar=read_json(F.col("bar_json"), _BAR))
     reason = F.when(bar.isNull(), "not a JSON object").when(F.col("bar_ts").isNull(), "unreadable time")
     return computed_once(parsed, bar_ts=parse_zoned_instant(bar["TimeStamp"])).select(
         "symbol",

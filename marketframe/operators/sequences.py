@@ -19,7 +19,7 @@ from marketframe.operators.series import STEP, Series, calendar_series, in_chunk
 from marketframe.operators.sessions import up_to, value_as_of
 from marketframe.operators.splits import SplitRule, in_split, with_split
 from marketframe.schemas import require_columns
-from marketframe.storage.scratch import checkpointed
+from marketframe.storage.scratch import checkpointed, staged
 
 # The inputs of the close and direction models, in order.
 CLOSE_FEATURES = (
@@ -65,15 +65,13 @@ _CHUNK_SESSIONS = 32
 class SequenceShape:
     """What a sequence holds: ``lookback`` earlier sessions, then the target's own bars up to ``cutoff``.
 
-    Padding is zeros that are scaled like any bar and count in the scalers. Beside a price of 0, real prices then all
-    look alike to a network. ``neutral_padding`` keeps padding out of the scalers and makes it 0 in scaled units.
+    Padding is zeros that are scaled like any bar and count in the scalers.
     """
 
     features: Sequence[str]
     lookback: int = 6
     cutoff: time = NOON
     fixed_length: int | None = None
-    neutral_padding: bool = False
 
     def __post_init__(self) -> None:
         if not self.features or self.lookback < 1 or self.length < 1:
@@ -90,7 +88,7 @@ CHANGE_SHAPE = SequenceShape(CHANGE_FEATURES)
 
 @dataclass(frozen=True)
 class Sequences:
-    """Packed ``sessions``, their ``numbers``, and the ``targets`` for which samples can be put together from them."""
+    """Packed ``sessions``, their ``numbers`` and bar counts, and the ``targets`` that samples can be made for."""
 
     shape: SequenceShape
     sessions: DataFrame
@@ -108,11 +106,24 @@ class Sequences:
         return self.with_targets(lambda targets: with_split(targets, "target_date", rule))
 
     def fit_scalers(self, *splits: str) -> DataFrame:
-        """Standard scalers for the features and for ``y``, from the samples of the given splits."""
-        fitted = self.where(in_split(*splits))
-        steps = fitted.samples().select("symbol", F.explode_outer("steps").alias("step"))
-        zero_steps = F.lit(0) if self.shape.neutral_padding else self.shape.length - F.col("real_steps")
-        return fit_standard(steps, fitted.targets, zero_steps)
+        """Standard scalers for the features and for ``y``, from the samples of the given splits.
+
+        No sample is built for this. Each is a range of its symbol's bars, so a bar is read once and weighs as much as
+        the number of ranges that hold it.
+        """
+        fitted = self.where(in_split(*splits)).targets
+        calendar = Series(self.numbers.join(fitted.select(*SAMPLE, "real_steps"), SAMPLE, "left"), ["symbol"])
+        end = F.col("earlier_bars") + F.col("morning_bars")
+        start = end - F.col("real_steps")
+        own_range = F.when(start.isNotNull(), F.struct(start.alias("start"), end.alias("end")))
+        ranges = F.collect_list(own_range).over(calendar.order.rowsBetween(0, self.shape.lookback)).alias("ranges")
+        used = calendar.rows.select(*SAMPLE, "earlier_bars", ranges).filter(F.size("ranges") > 0)
+
+        sessions = self.sessions.select(*SAMPLE, "bars").join(used.hint("shuffle_hash"), SAMPLE)
+        bars = sessions.select("symbol", "earlier_bars", "ranges", F.posexplode("bars").alias("index", "step"))
+        place = F.col("earlier_bars") + F.col("index")
+        uses = F.size(F.filter("ranges", lambda held: (held["start"] <= place) & (place < held["end"])))
+        return fit_standard(bars.withColumn("uses", uses), fitted, self.shape.length - F.col("real_steps"))
 
     def samples(self, scalers: DataFrame | None = None) -> DataFrame:
         """The targets with their real ``steps``, oldest first, and the ``padding`` step that goes in front.
@@ -121,7 +132,7 @@ class Sequences:
         without a scaler are left out.
         """
         marked = self.targets.withColumn("_is_target", F.lit(True))
-        calendar = Series(self.numbers.join(marked, SAMPLE, "left"), ["symbol"])
+        calendar = Series(self.numbers.select(*SAMPLE, STEP).join(marked, SAMPLE, "left"), ["symbol"])
         feeds_a_target = F.bool_or("_is_target").over(calendar.order.rowsBetween(0, self.shape.lookback))
         wanted = calendar.rows.withColumn("_wanted", feeds_a_target).filter("_wanted")
         if scalers is not None:
@@ -132,7 +143,7 @@ class Sequences:
         padding, scaled_columns = F.array_repeat(F.lit(0.0), len(self.shape.features)), []
         if scalers is not None:
             rows = rows.withColumn("bars", F.transform("bars", scaled_step))
-            padding = padding if self.shape.neutral_padding else scaled_step(padding)
+            padding = scaled_step(padding)
             y_scaled = scaled_target(F.col("y")).alias("y_scaled")
             scaled_columns = [y_scaled, "target_offset", "target_scale", "target_level"]
 
@@ -169,19 +180,20 @@ def _pack(bars: DataFrame, shape: SequenceShape, **session_values: Column) -> Se
         F.max_by("close", "bar_ts").cast("double").alias("last_close"),
         *(value.alias(name) for name, value in session_values.items()),
     )
-    sessions = checkpointed(packed.withColumnRenamed("trade_date", "target_date"))
+    sessions = staged(packed.withColumnRenamed("trade_date", "target_date"), "sessions", large_rows=True)
 
     calendar = calendar_series(sessions.drop("bars"), "target_date")
     available = F.sum("all_bars").over(calendar.order.rowsBetween(-shape.lookback, -1)) + F.col("morning_bars")
     described = calendar.with_columns(
         real_steps=F.least(available, F.lit(shape.length)).cast("int"),
         latest_price=F.coalesce("reference_price", F.lag("last_close").over(calendar.order)),
+        earlier_bars=F.sum("all_bars").over(calendar.order) - F.col("all_bars"),
         has_morning=F.col("morning_bars") > 0,
         is_last=F.lead("target_date").over(calendar.order).isNull(),
     )
-    numbered = checkpointed(described.rows)
-    targets = numbered.filter(F.col(STEP) > shape.lookback).drop(STEP, "all_bars", "morning_bars", "last_close")
-    return Sequences(shape, sessions, numbered.select(*SAMPLE, STEP), targets)
+    numbered, counts = checkpointed(described.rows), [STEP, "earlier_bars", "morning_bars"]
+    targets = numbered.filter(F.col(STEP) > shape.lookback).drop(*counts, "all_bars", "last_close")
+    return Sequences(shape, sessions, numbered.select(*SAMPLE, *counts), targets)
 
 
 def _require(bars: DataFrame, shape: SequenceShape, *more: str) -> None:
@@ -225,6 +237,13 @@ def direction_sequences(features: DataFrame, shape: SequenceShape = CLOSE_SHAPE)
     return packed.where(~F.col("is_last") & F.col("has_morning"))
 
 
+def unlabelled_sequences(features: DataFrame, wanted: DataFrame, shape: SequenceShape) -> Sequences:
+    """Sequences without a target for the ``wanted`` sessions, as far as these have bars and enough earlier sessions."""
+    _require(features, shape)
+    packed = _pack(features, shape, last_bar_ts=value_as_of("bar_ts", shape.cutoff))
+    return packed.with_targets(lambda targets: targets.join(wanted, SAMPLE, "left_semi"))
+
+
 def with_one_hot_direction(targets: DataFrame) -> DataFrame:
     """Add the ``classes`` that a symbol's targets show, sorted, and the direction among them as ``y_direction``."""
     classes = F.sort_array(F.collect_set("direction").over(Window.partitionBy("symbol")))

@@ -1,24 +1,26 @@
 """Ordered series of any length: numbering, moving statistics and exponential averages.
 
 One window partition holds a key whose rows are known to be few (:func:`calendar_series`). Otherwise
-:func:`long_series` numbers the rows across tasks and cuts them into chunks that carry the history they need.
-:func:`sized_series` counts first and picks between the two. Indicators are written once, against :class:`Series`.
+:func:`long_series` numbers the rows across tasks and cuts them into chunks, which borrow a few rows for moving
+statistics and hand the state of their recurrences on. :func:`over_series` picks between the two for each key.
+Indicators are written once, against :class:`Series`, and give the same values either way.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketframe.operators.partitioning import fan_out, has_hot_key
-from marketframe.storage.scratch import checkpointed
+from marketframe.operators.partitioning import by_key_size, fan_out
+from marketframe.storage.scratch import checkpointed, staged
 
 STEP = "step"
 
 # A chunk of a long series has this many rows of its own, and copies of this many before them.
-CHUNK_ROWS, HISTORY_ROWS = 32_768, 2048
+CHUNK_ROWS, HISTORY_ROWS = 32_768, 256
 
 # A share of a value that is lost in any sum: a double tells only 1e-16.
 _FADED = 1e-40
@@ -60,16 +62,26 @@ def span_weight(span: int) -> float:
     return 2 / (span + 1)
 
 
+def _is_own() -> Column:
+    return F.col("_borrowed") == 0
+
+
+def _carried(name: str) -> Column:
+    return F.col("_carried")[name]
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows numbered from 1 in ``step``. Each value of ``partition`` holds a bounded, unbroken run of steps.
 
-    If the series is cut into chunks, each starts with ``history`` borrowed rows, and no look-back may reach further.
+    If the series is cut into chunks, each has ``chunk_rows`` of its own after ``history`` borrowed ones. A moving
+    statistic may reach no further back than that, and not over an average, which borrowed rows lack.
     """
 
     rows: DataFrame
     partition: Sequence[str]
     history: int | None = None
+    chunk_rows: int | None = None
 
     @property
     def order(self) -> WindowSpec:
@@ -84,17 +96,63 @@ class Series:
         return F.when(F.col(STEP) >= count, statistic.over(self.order.rowsBetween(1 - count, Window.currentRow)))
 
     def with_averages(self, **averages: Average) -> "Series":
-        """Add exponential averages using window sums only.
+        """Add exponential averages.
+
+        An average is linear in its state. So each chunk first runs from 0, and the state that the chunks before it
+        end on is then added, decayed by the steps since. Chunks count until their weight is too small for a double.
+        """
+        if self.history is None:
+            return self._with_own_averages(**averages)
+        own = {name: replace(one, value=F.when(_is_own(), one.value).otherwise(0.0)) for name, one in averages.items()}
+
+        def continued(name: str, chunks: WindowSpec) -> tuple[Column, Column]:
+            decay = 1 - averages[name].weight
+            reach = math.ceil(math.log(math.ulp(0.0)) / math.log(decay) / self.chunk_rows)
+            ends = F.collect_list(name).over(chunks.rowsBetween(-reach, -1))
+            state = F.aggregate(ends, F.lit(0.0), lambda earlier, end: earlier * decay**self.chunk_rows + end)
+            return state, F.col(name) + _carried(name) * F.pow(decay, (F.col(STEP) - 1) % self.chunk_rows + 1)
+
+        return self._with_own_averages(**own)._across_chunks(list(averages), continued)
+
+    def with_last_known(self, **values: Column) -> "Series":
+        """Add columns that hold each value, or where it is null the latest earlier one that is not."""
+        so_far = self.order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own = values if self.history is None else {name: F.when(_is_own(), value) for name, value in values.items()}
+        filled = self.with_columns(**{name: F.last(value, True).over(so_far) for name, value in own.items()})
+
+        def continued(name: str, chunks: WindowSpec) -> tuple[Column, Column]:
+            state = F.last(name, ignorenulls=True).over(chunks.rowsBetween(Window.unboundedPreceding, -1))
+            return state, F.coalesce(name, _carried(name))
+
+        return filled if self.history is None else filled._across_chunks(list(values), continued)
+
+    def _across_chunks(
+        self, names: Sequence[str], continued: Callable[[str, WindowSpec], tuple[Column, Column]]
+    ) -> "Series":
+        """Correct columns that each chunk computed by itself, through a table of the values on which chunks end.
+
+        ``continued`` gets the order of a key's chunks in that table. It returns the state that the earlier ones carry
+        into a chunk, and a row's value given that state.
+        """
+        *keys, chunk = self.partition
+        rules = {name: continued(name, Window.partitionBy(*keys).orderBy(chunk)) for name in names}
+        ends = self.rows.groupBy(*self.partition).agg(*(F.max_by(name, STEP).alias(name) for name in names))
+        states = F.struct(*(state.alias(name) for name, (state, _) in rules.items())).alias("_carried")
+        joined = self.rows.join(staged(ends.select(*self.partition, states), "chunk-states"), list(self.partition))
+        corrected = joined.withColumns({name: value for name, (_, value) in rules.items()})
+        return replace(self, rows=corrected.drop("_carried"))
+
+    def _with_own_averages(self, **averages: Average) -> "Series":
+        """Exponential averages within each partition, using window sums only.
 
         With decay d, the recurrence y[k] = d * y[k-1] + u[k] unrolls to y[k] = (y[0] + sum of u[j] / d^j) * d^k.
         The powers would overflow on a long series, so k restarts in every block, and y[0] is the sum that the
         block before ended on. What that block itself started from has faded below rounding by then.
         """
-        self._check_reach(max(average.memory for average in averages.values()))
         block_rows = _MEMORIES_PER_BLOCK * min(average.memory for average in averages.values())
         if slow := {name: average for name, average in averages.items() if average.memory > block_rows}:
             quick = {name: average for name, average in averages.items() if name not in slow}
-            return self.with_averages(**quick).with_averages(**slow)
+            return self._with_own_averages(**quick)._with_own_averages(**slow)
 
         step, place = F.col(STEP), (F.col(STEP) - 1) % block_rows + 1
         in_block = Window.partitionBy(*self.partition, "_block").orderBy(STEP)
@@ -119,23 +177,23 @@ class Series:
         """The rows, each once, without the copies that chunks borrowed as history."""
         if self.history is None:
             return self.rows
-        return self.rows.filter(F.col("_borrowed") == 0).drop("_chunk", "_borrowed")
+        return self.rows.filter(_is_own()).drop("_chunk", "_borrowed")
 
     def _check_reach(self, rows: int) -> None:
         if self.history is not None and rows > self.history:
             raise ValueError(f"looking back {rows} rows needs chunks with that much history, not {self.history}")
 
 
-def calendar_series(rows: DataFrame, order: str, keys: Sequence[str] = ("symbol",)) -> Series:
+def calendar_series(rows: DataFrame, *order: str, keys: Sequence[str] = ("symbol",)) -> Series:
     """A series whose keys are known to be small, as with one row per day, which is some 250 rows a year."""
-    return Series(rows.withColumn(STEP, F.row_number().over(Window.partitionBy(*keys).orderBy(order))), keys)
+    return Series(rows.withColumn(STEP, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))), keys)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 by ``order``: by a window if all keys are small, else across tasks."""
-    if has_hot_key(rows, keys):
-        return number_across_tasks(rows, keys, order, name)
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    """Number each key's rows from 1 by ``order``: by a window if the key is small, else across tasks."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    across_tasks = partial(number_across_tasks, keys=keys, order=order, name=name)
+    return by_key_size(rows, keys, lambda small: small.withColumn(name, number), across_tasks)
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -183,7 +241,7 @@ def in_chunks(numbered: DataFrame, keys: Sequence[str], chunk_rows: int, history
     own_chunk = F.floor((F.col(STEP) - 1) / chunk_rows)
     last_reader = F.floor((F.col(STEP) - 1 + history) / chunk_rows)
     copies = numbered.select("*", F.posexplode(F.sequence(own_chunk, last_reader)).alias("_borrowed", "_chunk"))
-    return Series(fan_out(copies, *keys, "_chunk"), [*keys, "_chunk"], history)
+    return Series(fan_out(copies, *keys, "_chunk"), [*keys, "_chunk"], history, chunk_rows)
 
 
 def long_series(
@@ -197,16 +255,21 @@ def long_series(
     return in_chunks(number_across_tasks(rows, keys, order, STEP), keys, chunk_rows, history)
 
 
-def sized_series(
+def over_series(
     rows: DataFrame,
-    order: str,
-    keys: Sequence[str] = ("symbol",),
+    order: Sequence[str],
+    compute: Callable[[Series], Series],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Series:
-    """A series that is usually short, and is cut into chunks only if a key turns out to be hot.
+    keys: Sequence[str] = ("symbol",),
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Apply ``compute`` to each key's series. Only the keys that turn out to be hot are cut into chunks.
 
-    ``prepare`` reduces each key's rows to those of the series. Unless a key is hot, it shares the series' shuffle.
+    ``prepare`` reduces each key's rows to those of the series. Unless the key is hot, it shares the series' shuffle.
     """
-    if has_hot_key(rows, keys):
-        return long_series(prepare(rows), [order], keys)
-    return calendar_series(prepare(fan_out(rows, *keys)), order, keys)
+    return by_key_size(
+        rows,
+        keys,
+        lambda small: compute(calendar_series(prepare(fan_out(small, *keys)), *order, keys=keys)).result(),
+        lambda hot: compute(long_series(prepare(hot), order, keys, chunk_rows)).result(),
+    )

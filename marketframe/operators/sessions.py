@@ -51,12 +51,25 @@ def opening_price(hours: MarketHours, exact: bool = True) -> Column:
     return F.min_by("open", F.when(elapsed == 0 if exact else elapsed >= 0, F.col("bar_ts")))
 
 
-def select_sessions(bars: DataFrame, dates: Sequence[date], cutoff: time | None = None) -> DataFrame:
-    """The bars of the given dates, perhaps only up to a clock time."""
-    chosen = bars.filter(F.col("trade_date").isin(list(dates)))
+def select_sessions(bars: DataFrame, wanted: Sequence[date] | DataFrame, cutoff: time | None = None) -> DataFrame:
+    """The bars of some sessions, perhaps only up to a clock time.
+
+    ``wanted`` lists dates for all symbols, or is a table of ``symbol`` and ``trade_date``.
+    """
+    if isinstance(wanted, DataFrame):
+        chosen = bars.join(wanted.select(SESSION).distinct(), SESSION, "left_semi").select(bars.columns)
+    else:
+        chosen = bars.filter(F.col("trade_date").isin(list(wanted)))
     return chosen if cutoff is None else chosen.filter(up_to(cutoff))
 
 
+def sessions_of_tasks(tasks: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
+    """The symbol and each exchange date that a fetch task's range touches; none if it ends before it starts."""
+    first, last = (F.unix_date(local_date(name, hours.zone)) for name in ("start_ts", "end_ts"))
+    days = tasks.filter(F.col("start_ts") <= F.col("end_ts")).withColumn("day", F.explode(F.sequence(first, last)))
+    return days.select("symbol", F.date_from_unix_date("day").alias("trade_date"))
+
+
 def number_sessions(bars: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
     """The dates on which each symbol has a bar, numbered from 1. No holiday list is needed."""
     order = across_sessions()

@@ -13,7 +13,8 @@ from marketframe.functions.clock import (
 )
 from marketframe.functions.numeric import nan_to_null
 from marketframe.market import NEW_YORK, MarketHours
-from marketframe.operators.partitioning import computed_once
+from marketframe.operators.bars import BAR_KEY
+from marketframe.operators.partitioning import by_key_size, computed_once, fan_out
 
 # Rows that agree in these columns are copies of one trade.
 TRADE_IDENTITY = ["symbol", "t", "i", "p", "s", "x", "z", "c"]
@@ -51,19 +52,31 @@ def type_trades(trades: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
     )
 
 
+def _priced(trades: DataFrame) -> DataFrame:
+    return trades.filter(F.col("p").isNotNull() & ~F.isnan("p")).select(TRADE_IDENTITY)
+
+
+def _timed(trades: DataFrame) -> DataFrame:
+    return with_plain_names(trades).filter(F.col("trade_ts").isNotNull())
+
+
 def priced_trades(trades: DataFrame) -> DataFrame:
-    """Each trade that has a price and a time, once, with the columns of ``TRADE_ORDER``. Works on streams."""
-    distinct = trades.filter(F.col("p").isNotNull() & ~F.isnan("p")).select(TRADE_IDENTITY).dropDuplicates()
-    timed = with_plain_names(distinct).filter(F.col("trade_ts").isNotNull())
-    return timed.withColumn("nanos", extra_nanos(F.col("t"))).drop("t")
+    """Each trade that has a price and a time, once, with the columns of ``TRADE_ORDER``."""
+    return _timed(_priced(trades).dropDuplicates()).withColumn("nanos", extra_nanos(F.col("t"))).drop("t")
 
 
-def roll_up_trades(trades: DataFrame, minutes: int) -> DataFrame:
-    """One bar per symbol and clock interval that holds a trade. Works on streams."""
+def trades_by_interval(trades: DataFrame, minutes: int) -> DataFrame:
+    """The trades that count for bars, copies included, each with the ``bar_ts`` of its interval. Works on streams."""
+    usable = _timed(_priced(trades).filter(F.col("s").isNotNull()))
+    return usable.withColumn("bar_ts", interval_start("trade_ts", minutes * 60))
+
+
+def _bars(trades: DataFrame) -> DataFrame:
     order = F.struct(*TRADE_ORDER)
     return (
-        priced_trades(trades.filter(F.col("s").isNotNull()))
-        .groupBy("symbol", interval_start("trade_ts", minutes * 60).alias("bar_ts"))
+        trades.dropDuplicates()
+        .withColumn("nanos", extra_nanos(F.col("t")))
+        .groupBy(*BAR_KEY)
         .agg(
             F.min(order)["price"].alias("open"),
             F.max("price").alias("high"),
@@ -73,3 +86,17 @@ def roll_up_trades(trades: DataFrame, minutes: int) -> DataFrame:
             F.count("*").alias("number_of_trades"),
         )
     )
+
+
+def interval_bars(trades: DataFrame) -> DataFrame:
+    """One bar for each symbol and interval of :func:`trades_by_interval`.
+
+    Copies of a trade share its interval, so one shuffle by interval serves to drop them and to aggregate. Only a hot
+    interval is first spread by the identity of its trades.
+    """
+    return by_key_size(trades, BAR_KEY, lambda small: _bars(fan_out(small, *BAR_KEY)), _bars)
+
+
+def roll_up_trades(trades: DataFrame, minutes: int) -> DataFrame:
+    """One bar per symbol and clock interval that holds a trade."""
+    return interval_bars(trades_by_interval(trades, minutes))

@@ -1,15 +1,19 @@
 """A stored table of intraday features that follows the request log load by load."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.urls import VENDOR_URL
 from marketframe.market import NEW_YORK, OHLCV, SESSION, MarketHours
 from marketframe.operators.features import next_session_closes, session_closes, with_session_features
-from marketframe.operators.logged_bars import parse_bar_responses, winning_bars
+from marketframe.operators.logged_bars import parse_bar_responses, session_winners
 from marketframe.operators.versions import greatest_rows
 from marketframe.plans.intraday import FEATURE_TIMEFRAME
+from marketframe.plans.request_log import RequestLog
 from marketframe.schemas import INTRADAY_FEATURES
+from marketframe.storage.folders import unused_path
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.outputs import side_by_side
 from marketframe.storage.scratch import checkpointed
@@ -19,6 +23,9 @@ _BAR = [*_BAR_KEY, "trade_time", "id", "response_time", *OHLCV, "number_of_trade
 _CLOSES = "symbol string, trade_date date, close_at_4pm double"
 _NEXT_CLOSE = "next_day_close_at_4pm"
 
+# Loads that follow a stored log are named after the two versions of it between which they lie.
+_LOG_LOAD = "log versions "
+
 
 class FeatureTable:
     """The features in ``folder``. A load costs as much as the sessions it affects, not as the history.
@@ -35,26 +42,46 @@ class FeatureTable:
         hours: MarketHours = NEW_YORK,
         base_url: str = VENDOR_URL,
     ):
-        self.spark, self.timeframe, self.hours, self.base_url = spark, timeframe, hours, base_url
+        self.spark, self.folder = spark, folder
+        self.timeframe, self.hours, self.base_url = timeframe, hours, base_url
         stored = f"{INTRADAY_FEATURES}, response_time timestamp"
-        self.features = KeyedTable(spark, f"{folder}/features", stored, _BAR_KEY, by_month="trade_date")
+        self.features = KeyedTable(spark, f"{folder}/features", stored, _BAR_KEY, by_time="trade_date")
         self.closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, SESSION)
 
     def read(self) -> DataFrame:
         """The current features."""
         return self.features.read().drop("response_time")
 
+    def follow(self, log: RequestLog) -> None:
+        """Merge in what a stored log has gained since the last call. Older responses are not read again."""
+        stopped, version = self._stopped_load(), log.requests.version()
+        if stopped and stopped.startswith(_LOG_LOAD):
+            after, through = map(int, stopped.split()[-2:])
+            self.merge(log.requests.read_changes(after, through), stopped)
+        last = self.features.last_load() or ""
+        merged = int(last.split()[-1]) if last.startswith(_LOG_LOAD) else 0
+        if merged < version:
+            self.merge(log.requests.read_changes(merged, version), f"{_LOG_LOAD}{merged} {version}")
+
+    def _stopped_load(self) -> str | None:
+        """The load that only one of the two tables has, if any."""
+        lasts = filter(None, (table.last_load() for table in (self.features, self.closes)))
+        return next((last for last in lasts if not (self.features.has(last) and self.closes.has(last))), None)
+
     def merge(self, log_rows: DataFrame, load: str) -> None:
-        """Merge in log rows, in whatever order they were logged. All affected sessions change in one step."""
-        in_features, in_closes = set(self.features.loads()), set(self.closes.loads())
-        if load in in_features & in_closes:
+        """Merge in log rows, in whatever order they were logged. All affected sessions change in one step.
+
+        Unfit bars are set aside in the table's ``rejected_bars``, in a folder for each load.
+        """
+        if self.features.has(load) and self.closes.has(load):
             return
-        if stopped := (in_features ^ in_closes) - {load}:
-            raise RuntimeError(f"the load {stopped.pop()!r} stopped midway; run it again before {load!r}")
+        if (stopped := self._stopped_load()) not in (None, load):
+            raise RuntimeError(f"the load {stopped!r} stopped midway; run it again before {load!r}")
 
-        parsed = parse_bar_responses(log_rows, self.timeframe, self.base_url).filter(F.col("reason").isNull())
-        bars = checkpointed(winning_bars(parsed.drop("reason"), self.hours).select(_BAR))
-        if in_features - {load}:
+        rejects = unused_path(self.spark, f"{self.folder}/rejected_bars/load={quote(load, safe='')}/attempt")
+        parsed = parse_bar_responses(log_rows, self.timeframe, self.base_url)
+        bars = checkpointed(session_winners(parsed, self.hours, rejects).select(_BAR))
+        if self.features.version() > self.features.has(load):
             bars, closes, following = self._with_stored(bars, load)
         else:
             closes = session_closes(bars, self.hours)

@@ -1,7 +1,7 @@
 """The four forecast jobs, from their raw inputs to predictions and test reports.
 
 Each keeps in its output folder the ``model``, the ``scalers``, the ``losses`` of its trials, the ``predictions`` and
-its reports. The default learner is linear; pass one of ``models.recurrent.NETWORKS`` to train an LSTM instead.
+its reports. The default learner is linear; any other ``models.base.Learner`` can take its place.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +65,8 @@ def forecast_closes(
     base_url: str = VENDOR_URL,
 ) -> DataFrame:
     """From the request log to each session's predicted close. The cleaned features are kept as CSV on the way."""
-    features = intraday.export_features(intraday.cleaned_log_features(log, base_url=base_url), f"{output}/features")
+    cleaned = intraday.cleaned_log_features(log, base_url=base_url, rejects=f"{output}/rejected_bars")
+    features = intraday.export_features(cleaned, f"{output}/features")
     training = training_sets.for_close(features, output, shape)
     fit = learner.fit(training.samples)
     predictions = _keep(fit, fit.predictions.select(*SAMPLE, "split", *_closes()), output)
@@ -135,6 +136,14 @@ def forecast_prices_and_directions(
     return _with_untrained_symbols(predictions.drop("probabilities", "scaled_error"), training)
 
 
+def forecast_directions_from_csv(
+    spark: SparkSession, labelled_csv: str, output: str, learner: Learner = DEFAULT_LEARNER
+) -> DataFrame:
+    """:func:`forecast_prices_and_directions` from a CSV of cleaned features with their ``direction``."""
+    features = csv_files.read_features(spark, labelled_csv, csv_files.LABELLED_FEATURES)
+    return forecast_prices_and_directions(features, output, learner)
+
+
 def score_with_kept_model(sequences: Sequences, kept_in: str) -> DataFrame:
     """Score sequences with what :func:`forecast_prices_and_directions` kept: scale, predict, unscale and label."""
     spark = sequences.targets.sparkSession
@@ -151,6 +160,7 @@ def forecast_next_days(
     learner: Learner = DEFAULT_LEARNER,
 ) -> DataFrame:
     """From either vendor's daily rows to next-day closes by one pooled model, with each symbol's test error."""
-    fit = learner.fit(training_sets.for_next_day(daily.vendor_bars(rows, vendor, output), shape, output).samples)
+    bars = daily.vendor_bars(rows, vendor, output)
+    fit = learner.fit(training_sets.for_next_day(bars, shape, output, symbols=rows).samples)
     predictions = _keep(fit, fit.predictions.select("symbol", "target_ts", "split", *_closes()), output)
     return predictions.join(_report_close_errors(predictions, output).select("symbol", "test_rmse"), "symbol", "left")

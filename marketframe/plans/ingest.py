@@ -1,7 +1,6 @@
 """Ingest jobs: from fetch tasks and a page source to records, to the request log, or to JSON files."""
 
 from datetime import datetime, timedelta
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.clock import parse_zoned_instant
 from marketframe.operators.fetch_tasks import DEFAULT_PAGE_LIMIT, make_tasks, slice_tasks
 from marketframe.operators.page_chains import follow_tokens, unfinished
-from marketframe.operators.pages import pages_as_requests, record_time, responses_as_points, unpack_pages
+from marketframe.operators.pages import record_time, responses_as_points, unpack_pages
 from marketframe.operators.trades import with_plain_names
 from marketframe.plans.request_log import RequestLog
 from marketframe.sources import json_files
@@ -44,7 +43,17 @@ def scan_tasks(tasks: DataFrame, source: PageSource, output: str, allow_partial:
     broken = write_findings(unfinished(progress), report, "fetch tasks did not finish")
     if broken and not allow_partial:
         raise UnfinishedFetch(f"{broken} fetch tasks did not finish; see {report}")
-    return Scan(chains.records(), progress)
+    records = chains.records()
+    if "next_start" in tasks.columns:
+        is_own = F.coalesce(parse_zoned_instant(F.col("record_time")) < F.col("next_start"), F.lit(True))
+        slices = tasks.select("task_id", "start_ts", "next_start")
+        records = records.join(slices, "task_id").filter(is_own).drop("next_start")
+    return Scan(records, progress)
+
+
+def _sliced(tasks: DataFrame, length: timedelta | None) -> DataFrame:
+    """Tasks that resume at a token stay as they are, since a token belongs to its own range."""
+    return slice_tasks(tasks, length) if length and "resume_token" not in tasks.columns else tasks
 
 
 def scan_symbols(
@@ -65,32 +74,45 @@ def scan_symbols(
     """
     whole = make_tasks(spark, symbols, kind, start, end, page_limit, timeframe)
     tasks = slice_tasks(whole, slice_length or end - start + timedelta(seconds=1))
-    records = scan_tasks(tasks, source, scratch_folder(spark, "scan")).records
-    is_own = F.coalesce(parse_zoned_instant(F.col("record_time")) < F.col("next_start"), F.lit(True))
-    return records.join(tasks.select("task_id", "start_ts", "next_start"), "task_id").filter(is_own).drop("next_start")
+    return scan_tasks(tasks, source, scratch_folder(spark, "scan")).records
 
 
 def ingest_to_log(
-    tasks: DataFrame, source: PageSource, log_folder: str, load: str, output: str, with_points: bool = False
+    tasks: DataFrame,
+    source: PageSource,
+    log_folder: str,
+    load: str,
+    output: str,
+    with_points: bool = False,
+    slice_length: timedelta | None = None,
 ) -> RequestLog:
-    """Log every request of a fetch, completed with its records, and report those left open in ``output``.
+    """Log every request of a fetch, completed with its records, and report the open ones of its time in ``output``.
 
-    ``with_points`` also logs each record as a data point of its request.
+    ``with_points`` also logs each record as a data point of its request. With ``slice_length``, long ranges are
+    fetched in parallel slices.
     """
-    log = RequestLog(tasks.sparkSession, log_folder)
-    if load not in log.requests.loads():
-        log.add_requests(pages_as_requests(source.fetch(tasks), tasks), load)
+    log, tasks = RequestLog(tasks.sparkSession, log_folder), _sliced(tasks, slice_length)
+    if not log.requests.has(load):
+        log.add_pages(source.fetch(tasks), tasks, load)
     if with_points:
         log.points.append(responses_as_points(log.requests.read_load(load)), load)
     report = unused_path(log.spark, f"{output}/open_requests")
-    report_open = partial(write_findings, log.open_requests(), report, "requests are open")
-    side_by_side(log.spark, log.requests.check_unique, report_open)
+    side_by_side(
+        log.spark,
+        lambda: log.requests.check_unique(load),
+        lambda: write_findings(log.open_requests(load), report, "requests are open"),
+    )
     return log
 
 
-def export_ticks(tasks: DataFrame, source: PageSource, run_time: datetime, output: str) -> DataFrame:
-    """Write the tasks' trades and quotes as JSON to ``ticks_RUN_TIME/kind=KIND``, and sum up what the files hold."""
-    spark, ticks = tasks.sparkSession, tasks.filter(F.col("kind").isin(*TICK_KINDS))
+def export_ticks(
+    tasks: DataFrame, source: PageSource, run_time: datetime, output: str, slice_length: timedelta | None = None
+) -> DataFrame:
+    """Write the tasks' trades and quotes as JSON to ``ticks_RUN_TIME/kind=KIND``, and sum up what the files hold.
+
+    With ``slice_length``, long ranges are fetched in parallel slices, each of which counts as a task.
+    """
+    spark, ticks = tasks.sparkSession, _sliced(tasks.filter(F.col("kind").isin(*TICK_KINDS)), slice_length)
     scan = scan_tasks(ticks, source, json_files.run_folder(output, "report", run_time), allow_partial=True)
     folder = json_files.run_folder(output, "ticks", run_time)
     json_files.write_records(scan.records, folder)

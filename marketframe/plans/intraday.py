@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketframe.functions.urls import VENDOR_URL
 from marketframe.market import NEW_YORK, MarketHours
 from marketframe.operators.bars import current_session_bars
-from marketframe.operators.features import clean_features, with_intraday_features, with_session_features
+from marketframe.operators.features import clean_features, with_direction, with_intraday_features, with_session_features
 from marketframe.operators.logged_bars import BAR_COLUMNS, bars_from_log, parse_bar_responses, winning_bars
 from marketframe.operators.profiles import missing_counts
 from marketframe.operators.sessions import with_reference_price
@@ -30,15 +30,35 @@ def build_features(
     hours: MarketHours = NEW_YORK,
     base_url: str = VENDOR_URL,
 ) -> DataFrame:
-    """Write the feature table of the log's bars of one timeframe, with sessions in the time zone of ``hours``."""
-    return write_table(with_intraday_features(bars_from_log(log, timeframe, hours, base_url), hours), output)
+    """Write the ``features`` of the log's bars of one timeframe, and the ``rejected_bars``, under ``output``.
+
+    Sessions are in the time zone of ``hours``.
+    """
+    bars = bars_from_log(log, timeframe, hours, base_url, f"{output}/rejected_bars")
+    return write_table(with_intraday_features(bars, hours), f"{output}/features")
 
 
 def cleaned_log_features(
-    log: DataFrame, timeframe: str = FEATURE_TIMEFRAME, hours: MarketHours = NEW_YORK, base_url: str = VENDOR_URL
+    log: DataFrame,
+    timeframe: str = FEATURE_TIMEFRAME,
+    hours: MarketHours = NEW_YORK,
+    base_url: str = VENDOR_URL,
+    rejects: str | None = None,
+) -> DataFrame:
+    """The log's features as the forecast jobs take them. Unfit bars are written to ``rejects``."""
+    return labelled_log_features(log, timeframe, hours, base_url, rejects).drop("direction")
+
+
+def labelled_log_features(
+    log: DataFrame,
+    timeframe: str = FEATURE_TIMEFRAME,
+    hours: MarketHours = NEW_YORK,
+    base_url: str = VENDOR_URL,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """The log's features as the forecast jobs take them."""
-    return clean_features(with_session_features(bars_from_log(log, timeframe, hours, base_url), hours))
+    """The same features with the ``direction`` of the move to each bar's successor, which is known only afterwards."""
+    bars = bars_from_log(log, timeframe, hours, base_url, rejects)
+    return clean_features(with_direction(with_session_features(bars, hours)))
 
 
 def cleaned_bar_features(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:

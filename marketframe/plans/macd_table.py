@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.clock import DAY_SECONDS
 from marketframe.operators.bars import BAR_KEY, closed_bars, current_bars
 from marketframe.operators.indicators import with_macd
-from marketframe.operators.series import sized_series
+from marketframe.operators.series import over_series
 from marketframe.operators.versions import greatest_rows, latest_versions
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.scratch import checkpointed
 
 _STORED = "symbol string, bar_ts timestamp, close double, ema_12 double, ema_26 double, macd double, bar_id bigint"
 _DAY = [*BAR_KEY, "bar_id", "close"]
+_SYMBOL_DAY = ["symbol", "day"]
+
+# As a rule, a symbol's last stored close is at most this many days older than the days that arrive.
+_RECENT_DAYS = 60
 
 
 class MacdTable:
@@ -22,7 +27,7 @@ class MacdTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _STORED, BAR_KEY)
+        self.table = KeyedTable(spark, folder, _STORED, BAR_KEY, by_time="bar_ts", folder_months=12)
 
     def read(self) -> DataFrame:
         """The current averages."""
@@ -30,28 +35,49 @@ class MacdTable:
 
     def merge(self, daily_bars: DataFrame, load: str) -> None:
         """Merge in new, late and revised bars."""
-        if load in self.table.loads():
+        if self.table.has(load):
             return
         days = current_bars(daily_bars.select(_DAY))
-        if self.table.loads():
+        if self.table.version():
             days = self._from_first_change(days)
         else:
             days = days.withColumns({name: F.lit(None).cast("double") for name in ("ema_12", "ema_26")})
 
         days = checkpointed(days.withColumn("is_seed", F.col("ema_12").isNotNull()))
-        series = sized_series(closed_bars(days), "bar_ts")
-        averaged = with_macd(series, F.coalesce("ema_12", "close"), F.coalesce("ema_26", "close")).result()
+        inputs = F.coalesce("ema_12", "close"), F.coalesce("ema_26", "close")
+        averaged = over_series(closed_bars(days), ["bar_ts"], lambda series: with_macd(series, *inputs))
         removed = days.filter(F.col("close").isNull())
         self.table.upsert(averaged.filter(~F.col("is_seed")).unionByName(removed, allowMissingColumns=True), load)
 
+    def _stored_from(self, arrived: DataFrame) -> DataFrame:
+        """The arriving symbols' stored days from their first arriving day on, and the last one with a close before it.
+
+        No stored row is read twice. Older years are opened only if some symbol has no such day in the recent ones.
+        """
+        firsts = checkpointed(arrived.groupBy("symbol").agg(F.min("bar_ts").alias("first_day")))
+        earliest = firsts.agg(F.min(F.unix_seconds("first_day"))).first()[0] or 0
+        border = F.timestamp_seconds(F.lit(earliest - _RECENT_DAYS * DAY_SECONDS))
+        is_before = F.col("bar_ts") < F.col("first_day")
+
+        def needed(stored: DataFrame, symbols: DataFrame) -> DataFrame:
+            rows = stored.join(symbols, "symbol").filter(~is_before | F.col("close").isNotNull())
+            return greatest_rows(rows.withColumn("day", F.when(~is_before, F.col("bar_ts"))), _SYMBOL_DAY, "bar_ts")
+
+        recent = checkpointed(needed(self.table.read_between(border, None), firsts))
+        unseeded = firsts.join(recent.filter(is_before).select("symbol"), "symbol", "left_anti")
+        if not unseeded.isEmpty():
+            recent = recent.unionByName(checkpointed(needed(self.table.read_between(None, border), unseeded)))
+        return recent.drop("day", "first_day")
+
     def _from_first_change(self, arrived: DataFrame) -> DataFrame:
         """Each changed symbol's days from its earliest change on, led by the stored day before with its averages."""
-        known = self.table.read_matching(arrived.select(BAR_KEY)).select(*BAR_KEY, F.col("bar_id").alias("stored_id"))
+        arrived = checkpointed(arrived)
+        stored = self._stored_from(arrived)
+        known = stored.select(*BAR_KEY, F.col("bar_id").alias("stored_id"))
         is_newer = F.coalesce(F.col("bar_id") > F.col("stored_id"), F.lit(True))
-        changed = checkpointed(arrived.join(known, BAR_KEY, "left").filter(is_newer).select(_DAY))
+        changed = arrived.join(known, BAR_KEY, "left").filter(is_newer).select(_DAY)
 
-        first_changes = checkpointed(changed.groupBy("symbol").agg(F.min("bar_ts").alias("first_change")))
-        history = self.table.read().join(first_changes, "symbol")
+        history = stored.join(changed.groupBy("symbol").agg(F.min("bar_ts").alias("first_change")), "symbol")
         is_before = F.col("bar_ts") < F.col("first_change")
         unchanged = closed_bars(history.filter(is_before)).select(*_DAY, "ema_12", "ema_26")
         seeds = greatest_rows(unchanged, ["symbol"], "bar_ts")

@@ -1,106 +1,33 @@
-"""Jobs that train networks, export them and score with exported ones."""
-
-from collections.abc import Mapping
-from dataclasses import replace
-from functools import partial, reduce
+"""Jobs around models that are trained outside the library: exported networks, and trainers that a caller supplies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marketframe.functions.urls import VENDOR_URL
 from marketframe.models import per_symbol, saved
-from marketframe.models.base import Fit, Model, small_table
-from marketframe.models.recurrent import NETWORKS, RecurrentLearner
-from marketframe.models.store import weights_table
 from marketframe.operators.classification import direction_columns
 from marketframe.operators.daily_windows import WindowShape
 from marketframe.operators.sequences import CLOSE_SHAPE, SequenceShape, direction_sequences
-from marketframe.operators.splits import TEST, TRAIN, in_split
 from marketframe.plans import intraday, training_sets
-from marketframe.schemas import SAVED_MODELS
-from marketframe.storage.outputs import side_by_side, write_findings, write_reports, write_table
-from marketframe.storage.scratch import checkpointed, staged
-
-# A close can be learned only from price levels that padding does not flatten.
-CLOSE_NETWORK_SHAPE = replace(CLOSE_SHAPE, neutral_padding=True)
-
-
-def train_networks(
-    log: DataFrame,
-    labelled_bars: DataFrame,
-    daily_bars: DataFrame,
-    window: WindowShape,
-    output: str,
-    learners: Mapping[str, RecurrentLearner] = NETWORKS,
-    base_url: str = VENDOR_URL,
-) -> DataFrame:
-    """Train the four LSTM forecasters side by side, each on all symbols, and keep them under ``output/NAME``.
-
-    Returns one row per network and array of weights, with how the network did.
-    """
-    features = staged(intraday.cleaned_log_features(log, base_url=base_url), "features")
-    builders = {
-        "close": partial(training_sets.for_close, features, shape=CLOSE_NETWORK_SHAPE),
-        "change": partial(training_sets.for_change, features),
-        "price_direction": partial(training_sets.for_price_direction, intraday.cleaned_bar_features(labelled_bars)),
-        "daily": partial(training_sets.for_next_day, daily_bars, window),
-    }
-
-    def train(name: str) -> DataFrame:
-        folder = f"{output}/{name}"
-        return _export(name, learners[name].fit(builders[name](folder).samples), folder)
+from marketframe.storage.outputs import side_by_side, write_findings, write_table
+from marketframe.storage.scratch import checkpointed
 
-    return reduce(DataFrame.unionByName, side_by_side(log.sparkSession, *(partial(train, name) for name in learners)))
 
-
-def _export(network: str, fit: Fit, folder: str) -> DataFrame:
-    """Write a network's weights and losses, and return the weights with its scores, which are in scaled units."""
-    model = weights_table(fit.samples.sparkSession, fit.model)
-    written = write_reports({"model": model, "losses": fit.history()}, folder)
-    tested = fit.model.predict(fit.samples.filter(in_split(TEST)))
-    test_mse = tested.agg(F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)).first()[0]
-    return written["model"].select(
-        F.lit(network).alias("network"),
-        F.col("name").alias("weights"),
-        "shape",
-        "values",
-        F.lit(fit.samples.filter(in_split(TRAIN)).count()).cast("bigint").alias("train_samples"),
-        F.lit(fit.kept).alias("kept_epoch"),
-        F.lit([trial.loss for trial in fit.trials]).cast("array<double>").alias("loss_by_epoch"),
-        F.lit([trial.val_loss for trial in fit.trials]).cast("array<double>").alias("val_loss_by_epoch"),
-        F.lit(test_mse).cast("double").alias("test_mse"),
-    )
-
-
-def as_saved_models(model: Model, scalers: DataFrame, run_name: str) -> DataFrame:
-    """A trained price and direction network with each symbol's scalers, as rows that :func:`score_models` takes."""
-    layout = StructType.fromDDL(SAVED_MODELS)
-    if set(model.weights) != set(saved.WEIGHT_COLUMNS):
-        raise ValueError("only a network of one LSTM layer and one dense layer fits the saved layout")
-    schema = ", ".join(f"{name} {layout[name].dataType.simpleString()}" for name in model.weights)
-    weights = {name: array.tolist() for name, array in model.weights.items()}
-    network = small_table(scalers.sparkSession, [weights], schema)
-    names = {"feature_offset": "feature_mean", "target_offset": "price_mean", "target_scale": "price_scale"}
-    return (
-        scalers.withColumnsRenamed(names)
-        .withColumn("network", network.select(F.struct(*model.weights)).scalar())
-        .select("*", "network.*", F.xxhash64(F.lit(run_name), "symbol").alias("run_id"), F.now().alias("saved_at"))
-        .select(layout.names)
-    )
+def usable_models(models: DataFrame, shape: SequenceShape, output: str) -> DataFrame:
+    """The exported networks that can score sequences of this shape. The others are reported in ``output``."""
+    checked = saved.check_models(models, len(shape.features))
+    unusable = checked.filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
+    write_findings(unusable, f"{output}/unusable_models", "saved models cannot be used")
+    return checked.filter(F.col("reason").isNull())
 
 
 def score_models(
     labelled_bars: DataFrame, models: DataFrame, output: str, shape: SequenceShape = CLOSE_SHAPE
 ) -> DataFrame:
     """Score every sequence with each of its symbol's exported networks. Unusable networks are reported."""
-    checked = saved.check_models(models, len(shape.features))
-    unusable = checked.filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
-    usable = checked.filter(F.col("reason").isNull())
     bars = labelled_bars.join(checkpointed(models.select("symbol").distinct()), "symbol", "left_semi")
-    _, sequences = side_by_side(
+    usable, sequences = side_by_side(
         models.sparkSession,
-        lambda: write_findings(unusable, f"{output}/unusable_models", "saved models cannot be used"),
+        lambda: usable_models(models, shape, output),
         lambda: direction_sequences(intraday.cleaned_bar_features(bars), shape),
     )
     scored = saved.score_with_models(sequences, usable)

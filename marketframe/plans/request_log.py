@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.log_calls import changed_requests, check_points, refused_request_calls
+from marketframe.operators.pages import pages_as_requests
 from marketframe.schemas import DATA_POINTS, LOG_CALLS, REQUEST_LOG
 from marketframe.storage.folders import list_names
 from marketframe.storage.keyed_table import KeyedTable
@@ -22,15 +23,15 @@ class RequestLog:
     """The log's tables in ``folder``. Absent ones are created, and existing rows stay."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, schema: str, key: str, large_rows: bool = False) -> KeyedTable:
-            stored = KeyedTable(spark, f"{folder}/{name}", schema, [key], large_rows=large_rows)
+        def table(name: str, schema: str, key: str, **layout) -> KeyedTable:
+            stored = KeyedTable(spark, f"{folder}/{name}", schema, [key], **layout)
             stored.create()
             return stored
 
-        self.spark = spark
-        self.requests = table("http_request_log", f"{REQUEST_LOG}, page_id bigint", "id", large_rows=True)
-        self.points = table("data_points", DATA_POINTS, "id")
-        self.taken_calls = table("taken_calls", "call_id bigint", "call_id")
+        self.spark, logged = spark, f"{REQUEST_LOG}, page_id bigint"
+        self.requests = table("http_request_log", logged, "id", by_time="request_time", large_rows=True)
+        self.points = table("data_points", DATA_POINTS, "id", by_time="created_at")
+        self.taken_calls = table("taken_calls", "call_id bigint, called_at timestamp", "call_id", by_time="called_at")
         self.refused_calls = table("refused_calls", f"{LOG_CALLS}, reason string", "call_id", large_rows=True)
         self.refused_points = table("refused_points", f"call_id bigint, outcome string, {DATA_POINTS}", "call_id")
 
@@ -44,20 +45,23 @@ class RequestLog:
         if "page_id" not in requests.columns:
             requests = requests.withColumn("page_id", F.lit(None))
         self.requests.append(requests, load)
+        self.requests.check_unique(load)
         if points is not None:
             self.points.append(points, load)
 
-    def add_requests(self, requests: DataFrame, load: str) -> None:
-        """Append the requests that are not logged yet. Only the log's rows from their span of time are searched."""
-        if self.requests.loads():
-            span = requests.agg(F.unix_micros(F.min("request_time")), F.unix_micros(F.max("request_time"))).first()
-            in_span = F.col("request_time").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
-            requests = requests.join(self.requests.read().filter(in_span).select("id"), "id", "left_anti")
+    def add_pages(self, pages: DataFrame, tasks: DataFrame, load: str) -> None:
+        """Log the tasks' pages that are not logged yet. Only the log's rows from their span of time are searched."""
+        requests = pages_as_requests(pages, tasks)
+        if self.requests.version():
+            logged = self.requests.read_around(pages.select(F.col("requested_at").alias("request_time")))
+            requests = requests.join(logged.select("id"), "id", "left_anti")
         self.requests.append(requests, load)
 
-    def open_requests(self) -> DataFrame:
-        """The requests that have no response."""
-        return self.requests.read().filter(F.col("response_time").isNull()).drop("response_time", "http_response")
+    def open_requests(self, load: str | None = None) -> DataFrame:
+        """The requests that have no response: all of them, or those from the span of time of one load."""
+        table = self.requests
+        requests = table.read() if load is None else table.read_around(table.read_load(load))
+        return requests.filter(F.col("response_time").isNull()).drop("response_time", "http_response")
 
     def apply_calls(self, calls: DataFrame, load: str) -> None:
         """Apply the starts and completions among the calls, and set aside those that have no effect."""
@@ -69,7 +73,7 @@ class RequestLog:
             lambda: self.refused_calls.upsert(refused_request_calls(before, calls), load),
             lambda: self.taken_calls.append(calls, load),
         )
-        self.requests.check_unique()
+        self.requests.check_unique(load)
 
     def append_points(self, calls: DataFrame, load: str, requests: DataFrame | None = None) -> DataFrame:
         """Store the points among the calls whose request exists, and return each point call's ``outcome``.
@@ -85,22 +89,22 @@ class RequestLog:
             lambda: self.points.append(self.points.new_among(checked.filter(is_stored)), load),
             lambda: self.refused_points.upsert(checked.filter(~is_stored), load),
         )
-        self.points.check_unique()
+        self.points.check_unique(load)
         return checked
 
     def purge(self, before: datetime, load: str) -> None:
-        """Remove the requests made before a time, with their points. The points go first."""
-        requests, points = without_old_requests(self.requests.read(), self.points.read(), before)
-        self.points.replace(points, load)
-        self.requests.replace(requests, load)
+        """Remove the requests made before a time, with their points. The points go first.
 
-    def _called_requests(self, calls: DataFrame, load: str) -> DataFrame:
-        """The requests that the calls name, as they were before the load. Only these are shuffled."""
-        return self.requests.read_matching(calls.select(F.col("request_id").alias("id")).distinct(), before=load)
+        Only the keys of what goes are written. Compacting the two tables frees the space.
+        """
+        old = self.requests.read_between(None, F.lit(before))
+        old_ids = old.select(F.col("id").alias("id_request"))
+        self.points.delete(self.points.read().join(old_ids, "id_request", "left_semi"), load)
+        self.requests.delete(old, load)
 
+    def _called_requests(self, calls: DataFrame, load: str) -> DataFrame:
+        """The requests that the calls name, as they were before the load.
 
-def without_old_requests(requests: DataFrame, points: DataFrame, before: datetime) -> tuple[DataFrame, DataFrame]:
-    """Both tables without the requests made before a time and without those requests' points."""
-    is_old = F.col("request_time") < F.lit(before)
-    removed = requests.filter(is_old).select(F.col("id").alias("id_request"))
-    return requests.filter(~is_old), points.join(removed, "id_request", "left_anti").select(points.columns)
+        An id does not tell its request's time, so the ids of all months are read, but no response body is.
+        """
+        return self.requests.read_matching(calls.select(F.col("request_id").alias("id")).distinct(), before=load)

@@ -30,15 +30,16 @@ def read_scalers(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SCALERS).parquet(f"{output}/scalers")
 
 
-def _with_baselines(samples: DataFrame, naive: Column, weight: Column) -> DataFrame:
+def with_baselines(samples: DataFrame, naive: Column, weight: Column | float = 1.0) -> DataFrame:
+    """Add what the linear learner starts from: the symbol's usual ``level``, the ``naive`` forecast and a weight."""
     return samples.withColumns(
-        {"level": scaled_target(F.col("target_level")), "naive": scaled_target(naive), "weight": weight}
+        {"level": scaled_target(F.col("target_level")), "naive": scaled_target(naive), "weight": F.lit(weight)}
     )
 
 
 def close_samples(sequences: Sequences, scalers: DataFrame) -> DataFrame:
     """Scaled samples whose target is a close. Their weights make a squared error count in price units."""
-    return _with_baselines(sequences.samples(scalers), F.col("latest_price"), F.col("target_scale") ** 2)
+    return with_baselines(sequences.samples(scalers), F.col("latest_price"), F.col("target_scale") ** 2)
 
 
 def _keep_scalers(sequences: Sequences, output: str, fit_on: list[str], **reports: DataFrame) -> DataFrame:
@@ -68,18 +69,22 @@ def for_change(features: DataFrame, output: str, shape: SequenceShape = CHANGE_S
     sequences = sequence_builders.change_sequences(features, shape)
     split = sequences.where(F.col("skip_reason").isNull()).split(three_way()).with_targets(checkpointed)
     scalers = _keep_scalers(split, output, [TRAIN], skipped=sequence_builders.skip_summary(sequences.targets))
-    return TrainingSet(_with_baselines(split.samples(scalers), F.lit(0.0), F.lit(1.0)), scalers, split)
+    return TrainingSet(with_baselines(split.samples(scalers), F.lit(0.0)), scalers, split)
 
 
-def for_next_day(bars: DataFrame, shape: WindowShape, output: str, scale_before_test: bool = False) -> TrainingSet:
-    """The next day's value from a window of daily indicators. Symbols with too little history are reported."""
-    recent = select_bars(bars, shape.start, shape.end)
-    indicators = checkpointed(model_indicators(recent))
-    short = short_histories(recent, indicators, shape)
+def for_next_day(
+    bars: DataFrame, shape: WindowShape, output: str, scale_before_test: bool = False, symbols: DataFrame | None = None
+) -> TrainingSet:
+    """The next day's value from a window of daily indicators.
+
+    Every symbol of the bars, or of ``symbols`` if given, either has a sample or is reported in ``short_histories``.
+    """
+    indicators = checkpointed(model_indicators(select_bars(bars, shape.start, shape.end)))
+    short = short_histories(bars if symbols is None else symbols, indicators, shape)
     scalers, _ = side_by_side(
         bars.sparkSession,
         lambda: write_table(fit_window_scalers(indicators, shape, scale_before_test), f"{output}/scalers"),
         lambda: write_findings(short, f"{output}/short_histories", "symbols have too little history"),
     )
     samples = sliding_windows(indicators, scalers, shape)
-    return TrainingSet(_with_baselines(samples, F.col("latest_value"), F.lit(1.0)), scalers)
+    return TrainingSet(with_baselines(samples, F.col("latest_value")), scalers)

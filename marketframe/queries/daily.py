@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.market import OHLCV
-from marketframe.operators.bars import current_bars
 from marketframe.operators.indicators import model_indicators, trend_indicators, weekly_model_indicators
 from marketframe.operators.profiles import describe_bars, head_and_tail
 from marketframe.operators.sessions import number_sessions
@@ -35,7 +34,7 @@ def describe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_tail_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's first five and last ten bars."""
-    ends = head_and_tail(current_bars(_daily_bars(spark, folder)), "bar_ts", head=5, tail=10)
+    ends = head_and_tail(_daily_bars(spark, folder), head=5, tail=10)
     return ends.select("symbol", "side", F.col("row_number").alias("bar_number"), "bar_ts", *OHLCV)
 
 

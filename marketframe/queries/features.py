@@ -1,16 +1,18 @@
 """Queries from the request log to bars and intraday features."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.plans import intraday
+from marketframe.plans.backfill import plan_backfill
 from marketframe.plans.feature_table import FeatureTable
 from marketframe.sources.tables import read_table
 from marketframe.storage.scratch import scratch_folder
 
 SECOND_LOAD_FROM = datetime(2025, 3, 15, tzinfo=timezone.utc)
+BACKFILL_DATES = (date(2023, 1, 1), date(2025, 3, 21))
 
 
 def typed_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +20,13 @@ def typed_bars(spark: SparkSession, folder: str) -> DataFrame:
     return intraday.extract_bars(read_table(spark, folder, "http_request_log"), scratch_folder(spark, "bars"))
 
 
+def plan_bar_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of trading days whose five-minute bars the log lacks, each with the request that would fetch them."""
+    log, daily_bars = read_table(spark, folder, "http_request_log"), read_table(spark, folder, "daily_bars")
+    tasks = plan_backfill(log, daily_bars, *BACKFILL_DATES, scratch_folder(spark, "backfill"))
+    return tasks.select("symbol", "first_date", "last_date", "sessions", "start_ts", "end_ts", "url")
+
+
 def intraday_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five-minute bars with VWAP, momentum, volatility, relative volume and session prices."""
     return intraday.build_features(read_table(spark, folder, "http_request_log"), scratch_folder(spark, "features"))
@@ -25,8 +34,9 @@ def intraday_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_features_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned features as the forecast jobs load them from CSV."""
-    cleaned = intraday.cleaned_log_features(read_table(spark, folder, "http_request_log"))
-    return intraday.export_features(cleaned, scratch_folder(spark, "features"))
+    log, output = read_table(spark, folder, "http_request_log"), scratch_folder(spark, "features")
+    cleaned = intraday.cleaned_log_features(log, rejects=f"{output}/rejected_bars")
+    return intraday.export_features(cleaned, f"{output}/features")
 
 
 def refresh_intraday_features(spark: SparkSession, folder: str, cut: datetime = SECOND_LOAD_FROM) -> DataFrame:

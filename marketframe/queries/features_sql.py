@@ -1,6 +1,8 @@
 """The results of the bar and feature queries in DuckDB's SQL."""
 
 from marketframe.queries.common_sql import elements, json_or_null, session_clock, whole, zoned_instant
+from marketframe.queries.daily_sql import TRADING_CALENDAR
+from marketframe.queries.ingest_sql import REQUEST_PLAN
 from marketframe.queries.request_log_sql import REQUEST_KINDS
 
 TYPED_BARS = f"""
@@ -25,6 +27,24 @@ QUALIFY row_number() OVER (
     PARTITION BY symbol, timeframe, bar_ts ORDER BY response_time DESC NULLS LAST, id DESC, position DESC) = 1
 """
 
+BAR_GAPS = f"""
+WITH missing AS (
+    SELECT *, session_number - row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS run
+    FROM ({TRADING_CALENDAR})
+    ANTI JOIN (SELECT * FROM ({TYPED_BARS}) WHERE timeframe = '5Min' AND close IS NOT NULL) USING (symbol, trade_date)
+    WHERE trade_date BETWEEN '2023-01-01' AND '2025-03-21'
+),
+fetch_tasks AS MATERIALIZED (
+    SELECT row_number() OVER () AS task_id, symbol, 'bars' AS kind, '5Min' AS timeframe, NULL::INT AS page_limit,
+        min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS sessions,
+        timezone('America/New_York', first_date::TIMESTAMP) AS start_ts,
+        timezone('America/New_York', (last_date + 1)::TIMESTAMP) AS end_ts
+    FROM missing GROUP BY symbol, run
+)
+SELECT symbol, first_date, last_date, sessions, start_ts, end_ts, url
+FROM fetch_tasks JOIN ({REQUEST_PLAN}) USING (task_id)
+"""
+
 
 def features_of(bars: str) -> str:
     """A statement's bars with the 15 intraday features."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import log_reads
 from marketframe.operators.log_calls import refused_request_calls
 from marketframe.operators.partitioning import salted_lookup
-from marketframe.plans.request_log import RequestLog, without_old_requests
+from marketframe.plans.request_log import RequestLog
 from marketframe.sources.tables import read_table
 from marketframe.storage.scratch import scratch_folder
 
@@ -47,9 +47,10 @@ def append_data_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_purge(spark: SparkSession, folder: str, before: datetime = PURGE_BEFORE) -> DataFrame:
-    """The rows of both tables that survive in a copy of the log without its old requests."""
+    """The rows of both tables that survive when a stored copy of the log is purged of its old requests."""
     log = RequestLog(spark, scratch_folder(spark, "log"))
-    log.take_over(*without_old_requests(*_log_and_points(spark, folder), before))
+    log.take_over(*_log_and_points(spark, folder))
+    log.purge(before, "purge")
     requests = log.requests.read().select(
         F.lit("http_request_log").alias("table_name"), "id", F.col("request_time").alias("logged_at")
     )
@@ -86,6 +87,12 @@ def request_with_points(spark: SparkSession, folder: str) -> DataFrame:
     return log_reads.nest_points(*_log_and_points(spark, folder))
 
 
+def request_points_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored requests that the pending calls name, each with all its data points in time order."""
+    ids = read_table(spark, folder, "log_calls").select("request_id")
+    return log_reads.nest_points(*_log_and_points(spark, folder), ids)
+
+
 def request_point_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Each request with its data points nested in parts of 1,000, for requests too large for one row."""
     return log_reads.nest_points_in_parts(*_log_and_points(spark, folder))

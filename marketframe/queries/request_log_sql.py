@@ -100,6 +100,8 @@ FROM http_request_log l
 LEFT JOIN (SELECT id_request, {_NESTED} AS nested FROM data_points GROUP BY id_request) ON id_request = l.id
 """
 
+CALLED_REQUESTS_WITH_POINTS = f"SELECT * FROM ({REQUEST_WITH_POINTS}) WHERE id IN (SELECT request_id FROM log_calls)"
+
 REQUEST_POINT_PARTS = f"""
 WITH parts AS (
     SELECT id_request, number, {_NESTED} AS nested

@@ -1,5 +1,6 @@
 """Queries on minute bars and their sessions."""
 
+from collections.abc import Callable, Sequence
 from datetime import time
 
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.market import OHLCV, SESSION
 from marketframe.operators import sessions
 from marketframe.operators.bars import closed_bars, current_bars, current_session_bars, roll_up_bars, with_session_clock
+from marketframe.operators.features import fill_within_sessions
 from marketframe.operators.forecast_errors import persistence_errors
 from marketframe.operators.indicators import model_indicators
 from marketframe.operators.profiles import bar_coverage
@@ -60,16 +62,21 @@ def lookback_bars(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("symbol", "target_date", "step", "sessions_back", "bar_ts", "close", "volume")
 
 
-def _fill_both_ways(values: pd.Series) -> pd.Series:
-    return values.ffill().bfill() if values.hasnans and values.count() else values
+def session_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The current bars of every session that a fetch task touches, extended hours included."""
+    wanted = sessions.sessions_of_tasks(read_table(spark, folder, "fetch_tasks"))
+    versions = sessions.select_sessions(with_session_clock(read_table(spark, folder, "minute_bars")), wanted)
+    return current_bars(versions).select(*SESSION, "bar_ts", "bar_id", *OHLCV, "number_of_trades", "direction")
 
 
-def session_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing closes filled forward and then backward within each session, by a pandas function."""
+def session_fill(spark: SparkSession, folder: str, fill: Callable[[pd.Series], Sequence] | None = None) -> DataFrame:
+    """Missing closes filled forward and then backward within each session, or by any function of a session's closes."""
     bars = _session_bars(spark, folder).select("symbol", "bar_ts", "trade_date", "close")
-    was_filled = F.col("close").isNull() & F.col("filled_close").isNotNull()
-    filled = sessions.transform_sessions(bars, "close", _fill_both_ways, "filled_close")
-    return filled.withColumn("was_filled", was_filled).drop("close")
+    if fill:
+        filled = sessions.transform_sessions(bars, "close", fill, "filled_close")
+    else:
+        filled = fill_within_sessions(bars.withColumn("filled_close", F.col("close")), "filled_close")
+    return filled.withColumn("was_filled", F.col("close").isNull() & F.col("filled_close").isNotNull()).drop("close")
 
 
 def coverage_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,16 @@ CURRENT_MINUTE_BARS = f"""
 SELECT *, {session_clock("bar_ts")} FROM minute_bars QUALIFY bar_id = max(bar_id) OVER (PARTITION BY symbol, bar_ts)
 """
 
+BARS_OF_FETCHED_SESSIONS = f"""
+SELECT symbol, trade_date, bar_ts, bar_id, open, high, low, close, volume, number_of_trades, direction
+FROM ({CURRENT_MINUTE_BARS}) b
+WHERE EXISTS (
+    SELECT 1 FROM fetch_tasks t
+    WHERE t.symbol = b.symbol AND start_ts <= end_ts
+        AND trade_date BETWEEN {wall_clock("start_ts")}::DATE AND {wall_clock("end_ts")}::DATE
+)
+"""
+
 _CLOSED = f"SELECT * FROM ({CURRENT_MINUTE_BARS}) WHERE close IS NOT NULL"
 
 

@@ -10,8 +10,10 @@ MATRIX = "array<array<double>>"
 TRADES = """symbol string, t string, i bigint, p double, s bigint, x string, z string, c array<string>,
     received_at timestamp"""
 
-MINUTE_BARS = f"""bar_id bigint, symbol string, bar_ts timestamp, open {PRICE}, high {PRICE}, low {PRICE},
-    close {PRICE}, volume bigint, number_of_trades bigint, direction string, loaded_at timestamp"""
+UNLABELLED_BARS = f"""bar_id bigint, symbol string, bar_ts timestamp, open {PRICE}, high {PRICE}, low {PRICE},
+    close {PRICE}, volume bigint, number_of_trades bigint"""
+
+MINUTE_BARS = f"{UNLABELLED_BARS}, direction string, loaded_at timestamp"
 
 DAILY_BARS = """bar_id bigint, symbol string, bar_ts timestamp, open double, high double, low double,
     close double, volume bigint, fetched_at timestamp"""

@@ -1,8 +1,9 @@
 """CSV hand-off files for features and daily bars. A round trip changes no value, in any time zone."""
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,29 +27,44 @@ _WRITING = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _READING = {
     **_DIALECT,
-    "multiLine": "true",
+    "mode": "FAILFAST",
     # Check the header. Otherwise a file with other columns, or the same in another order, is read by position.
     "enforceSchema": "false",
     # An empty field is null whatever this says. Left at its default, it would turn "" into null as well.
     "nullValue": "\0",
 }
 
+# Line breaks in text are percent-encoded. Every row is then one line, and a large file can be split among tasks.
+_ESCAPES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _with_replaced(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> Column:
+        return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, F.col(name))
+
+    return rows.withColumns({name: replaced(name) for name, kind in rows.dtypes if kind == "string"})
+
 
 def write_features(features: DataFrame, folder: str, schema: str = CLEAN_FEATURES) -> None:
     """Write features with a header, ``trade_time`` as ``HH:mm:ss``, and each file in symbol and time order."""
     columns = StructType.fromDDL(schema).names
     require_columns(features, columns, "the features")
-    rows = features.select(columns).sortWithinPartitions("symbol", "bar_ts")
+    rows = _with_replaced(features.select(columns).sortWithinPartitions("symbol", "bar_ts"), _ESCAPES)
     rows.withColumn("trade_time", clock_text(F.col("trade_time"))).write.options(**_WRITING).csv(folder)
 
 
 def read_features(spark: SparkSession, folder: str, schema: str = CLEAN_FEATURES) -> DataFrame:
-    """Read features back, with ``trade_time`` in seconds again, or null if it cannot be read."""
+    """Read features back, with ``trade_time`` in seconds again, or null if it cannot be read.
+
+    A missing column fails at once, and any other damaged value fails the job that reads it.
+    """
     as_written = StructType(
         [StructField(f.name, StringType()) if f.name == "trade_time" else f for f in StructType.fromDDL(schema)]
     )
+    require_columns(spark.read.options(**_DIALECT).csv(folder), as_written.names, folder)
     rows = spark.read.schema(as_written).options(**_READING).csv(folder)
-    return rows.withColumn("trade_time", parse_clock(F.col("trade_time")))
+    unescaped = _with_replaced(rows, [(escape, plain) for plain, escape in reversed(_ESCAPES)])
+    return unescaped.withColumn("trade_time", parse_clock(F.col("trade_time")))
 
 
 def write_daily_history(bars: DataFrame, first: date, last: date, output: str) -> str:

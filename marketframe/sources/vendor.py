@@ -1,6 +1,7 @@
 """Where a fetch gets its pages from: a recording, or a transport that asks the vendor."""
 
 import json
+import random
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -22,13 +23,15 @@ from pyspark.sql.types import StructType
 from marketframe.functions.urls import VENDOR_URL
 from marketframe.operators.fetch_tasks import plan_requests
 from marketframe.operators.pages import HTTP_OK
-from marketframe.operators.partitioning import fan_out
+from marketframe.operators.partitioning import task_count
 from marketframe.schemas import VENDOR_PAGES
 from marketframe.storage.scratch import staged
 
 # From a URL to the HTTP status and the body. A transport raises OSError if no answer comes.
 Transport = Callable[[str], tuple[int, str]]
 
+CONCURRENCY = 16
+
 _TOO_MANY_REQUESTS = 429
 
 
@@ -87,13 +90,15 @@ class LivePages:
     """Pages fetched on the executors: tasks in parallel, and each task's pages in turn, as their tokens demand.
 
     Tasks with a ``resume_token`` start there. Every attempt is written to the shared folder before it is used, so
-    later steps never ask the vendor again and all of them see the same answers.
+    later steps never ask the vendor again and all of them see the same answers. At most ``concurrency`` requests are
+    open at once, however large the cluster. Pauses between attempts double and vary, so retries do not come in waves.
     """
 
     transport: Transport
     base_url: str = VENDOR_URL
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    concurrency: int = CONCURRENCY
 
     def fetch(self, tasks: DataFrame) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(VENDOR_PAGES))
@@ -106,7 +111,8 @@ class LivePages:
 
         token = F.col("resume_token") if "resume_token" in tasks.columns else F.lit(None).cast("string")
         planned = plan_requests(tasks, self.base_url).filter(F.col("problem").isNull())
-        requests = fan_out(planned.select("task_id", "url", token.alias("token")), "task_id")
+        lanes = min(self.concurrency, task_count(tasks.sparkSession))
+        requests = planned.select("task_id", "url", token.alias("token")).repartition(lanes, "task_id")
         return staged(requests.mapInArrow(fetch_tasks, VENDOR_PAGES), "pages", large_rows=True)
 
     def _follow(self, first_url: str, token: str | None) -> Iterator[dict]:
@@ -123,7 +129,7 @@ class LivePages:
         """Yield each attempt at one page, and return the next token if one of them succeeds."""
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
             page = {"page_token": token, "url": url, "requested_at": datetime.now(timezone.utc)}
             try:
                 status, body = self.transport(url)

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 from itertools import chain, count
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +26,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    matching = file_system.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -48,12 +46,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _resolve(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def unused_path(spark: SparkSession, path: str) -> str:
     """``path``, or if an earlier attempt at the job took it, the first of ``path-2``, ``path-3``, ... that is free."""
     folder, _, name = path.rpartition("/")

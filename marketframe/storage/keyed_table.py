@@ -1,59 +1,35 @@
-"""A Parquet table that takes appends and upserts as named loads, each applied once or not at all.
+"""A Parquet table that takes appends, upserts and deletes as named loads, each applied once or not at all.
 
-A load writes its rows to a new folder and then creates an empty marker file. Readers use only folders that have
-a marker, so a job that stops midway leaves no trace, and a load whose marker exists is skipped. Writing costs as
-much as the load, not as the table. A table has one writer at a time.
+A load writes its rows to a new folder and then commits in the table's ``LoadLog``. Readers use only committed folders,
+so a job that stops midway leaves no trace, and a load that is committed already is skipped. Writing costs as much as
+the load, not as the table. A table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from itertools import takewhile
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from marketframe.functions.clock import local_date
 from marketframe.operators.versions import latest_versions
 from marketframe.storage import folders
+from marketframe.storage.load_log import APPEND, UPSERT, Load, LoadLog
 from marketframe.storage.outputs import SMALL_ROW_GROUPS
 
-APPEND, UPSERT = "append", "upsert"
-
 # So many recent loads of one size are folded into one.
 FOLDED_LOADS = 16
 
-
-class _Load(NamedTuple):
-    """A load, which takes the place of the ``replaces`` latest ones that readers used until then."""
-
-    number: int
-    action: str
-    replaces: int
-    attempt: str
-    name: str
-    times_folded: int = 0
-
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}.{self.action}.{self.replaces}.{self.attempt}.{quote(self.name, safe='')}"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Load":
-        number, action, replaces, attempt, name = marker.split(".", 4)
-        return cls(int(number), action, int(replaces), attempt, unquote(name))
-
-
-def _month(day: str) -> Column:
-    return F.year(day) * 100 + F.month(day)
+_FOLD = "fold through "
 
 
 class KeyedTable:
-    """The table at ``path`` with one row per value of ``keys``, which are never null.
+    """The table at ``path``. Its ``keys`` are never null, and unique unless the table is only ever appended to.
 
-    ``by_month`` names a date among the keys. Rows then lie in one folder per month, and :meth:`read_matching`
-    opens only the months, and reads only the row groups, that can hold the dates it needs.
+    ``by_time`` names a date or timestamp that is never null and never changes for a key. Rows then lie in time order,
+    in one folder per ``folder_months``, and a read for some times opens only their folders and row groups.
     """
 
     def __init__(
@@ -62,33 +38,47 @@ class KeyedTable:
         path: str,
         schema: str | StructType,
         keys: Sequence[str],
-        by_month: str | None = None,
+        by_time: str | None = None,
+        folder_months: int = 1,
         large_rows: bool = False,
     ):
-        self.spark, self.path, self.keys, self.by_month = spark, path, list(keys), by_month
+        self.spark, self.path, self.keys, self.by_time = spark, path, list(keys), by_time
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._options = SMALL_ROW_GROUPS if large_rows else {}
-        self._markers, self._known = f"{path}/loads", []
+        self._folder_months, self._large_rows, self._log = folder_months, large_rows, LoadLog(spark, path)
 
     def create(self) -> None:
         """Create the table if it is absent. Existing rows stay."""
-        folders.make_folder(self.spark, self._markers)
+        folders.make_folder(self.spark, self.path)
+
+    def version(self) -> int:
+        """How many loads have been applied."""
+        return self._log.latest()
 
-    def loads(self) -> list[str]:
-        """The names of the applied loads, oldest first."""
-        return [load.name for load in self._history()]
+    def has(self, load: str) -> bool:
+        """Whether a load has been applied."""
+        return self._log.named(load) is not None
+
+    def last_load(self) -> str | None:
+        """The name of the latest load that a caller gave, if any."""
+        names = (self._log.numbered(number).name for number in range(self.version(), 0, -1))
+        return next((name for name in names if not name.startswith(_FOLD)), None)
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add rows whose keys are new to the table."""
+        """Add rows beside the stored ones."""
         self._apply(APPEND, rows, load)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Add rows, each taking the place of a stored row with its key."""
         self._apply(UPSERT, rows, load)
 
+    def delete(self, rows: DataFrame, load: str) -> None:
+        """Remove stored rows. Only their keys and times are read and written; :meth:`compact` frees their space."""
+        blanks = {name: F.lit(None) for name in self.schema.names if name not in (*self.keys, self.by_time)}
+        self._apply(UPSERT, rows.withColumns({**blanks, "_deleted": F.lit(True)}), load)
+
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table."""
-        self._apply(APPEND, rows, load, replaces=len(self._current()))
+        self._apply(APPEND, rows, load, replaced=self._current())
 
     def compact(self) -> None:
         """Rewrite the whole table as one load, which is the fastest to read."""
@@ -102,33 +92,48 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a load. Later loads do not change the DataFrame."""
-        return self._combine(self._current(before))
+        return self._visible(self._current(before))
+
+    def read_between(self, start: Column | None, end: Column | None) -> DataFrame:
+        """The rows whose time is from ``start`` up to but not including ``end``; None leaves a side open."""
+        time, period, wanted = F.col(self.by_time), F.col("_period"), F.lit(True)
+        if start is not None:
+            wanted &= (time >= start) & (period >= self._period(start))
+        if end is not None:
+            wanted &= (time < end) & (period <= self._period(end))
+        return self._visible(self._current(), lambda stored: stored.filter(wanted))
+
+    def read_around(self, times: DataFrame) -> DataFrame:
+        """The rows that lie in the span and in the folders of the ``by_time`` column of ``times``."""
+        wanted = self._around(times)
+        return self._visible(self._current(), lambda stored: stored.filter(wanted))
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        on_dates = F.lit(True)
-        if self.by_month in wanted.columns:
-            dates = wanted.agg(F.collect_set(self.by_month)).first()[0]
-            months = sorted({day.year * 100 + day.month for day in dates})
-            on_dates = F.col("_month").isin(months) & F.col(self.by_month).isin(dates)
-        return self._combine(
-            self._current(before), lambda stored: stored.filter(on_dates).join(wanted, wanted.columns, "left_semi")
-        )
+        """The rows that agree with a row of ``wanted``, whose columns are among the keys and ``by_time``."""
+        loads = self._current(before)
+        in_time = self._around(wanted) if loads and self.by_time in wanted.columns else F.lit(True)
+        return self._visible(loads, lambda stored: stored.filter(in_time).join(wanted, wanted.columns, "left_semi"))
 
     def new_among(self, rows: DataFrame, before: str | None = None) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold, or did not hold ``before`` a load."""
         if not self._current(before):
             return rows
-        return rows.join(self.read_matching(rows.select(self.keys), before), self.keys, "left_anti")
+        return rows.join(self.read_matching(self._addresses(rows), before), self.keys, "left_anti")
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        return self._scan([past for past in self._history() if past.name == load]).select(self.schema.names)
-
-    def check_unique(self) -> None:
-        """Fail if a key is stored more than once."""
-        repeated = self.read().groupBy(self.keys).count().filter(F.col("count") > 1).first()
-        if repeated:
+        found = self._log.named(load)
+        return self._visible([found] if found else [])
+
+    def read_changes(self, after: int, through: int) -> DataFrame:
+        """The rows written after one version and up to another, and any older ones that were folded in with them."""
+        return self._visible([load for load in self._log.stack(through) if load.number > after])
+
+    def check_unique(self, load: str | None = None) -> None:
+        """Fail if a key, or a key that one load wrote, is stored more than once."""
+        is_whole = load is None or len(self._current()) == 1
+        stored = self.read() if is_whole else self.read_matching(self._addresses(self.read_load(load)))
+        if repeated := stored.groupBy(self.keys).count().filter(F.col("count") > 1).first():
             raise ValueError(f"{self.path} holds a key more than once: {repeated.asDict()}")
 
     def unused_folders(self) -> list[str]:
@@ -137,60 +142,82 @@ class KeyedTable:
         names = folders.list_names(self.spark, f"{self.path}/rows")
         return [f"{self.path}/rows/{name}" for name in names if name not in used]
 
-    def _history(self) -> list[_Load]:
-        """Markers never change, so after the first listing only the next one is looked for."""
-        known = self._known
-        while found := folders.list_names(self.spark, self._markers, f"{len(known) + 1:010d}.*" if known else "*"):
-            known = [*known, *map(_Load.from_marker, found)]
-        self._known = known
-        return known
-
-    def _current(self, before: str | None = None) -> list[_Load]:
-        """The loads that make up the table."""
-        current = []
-        for load in takewhile(lambda load: load.name != before, self._history()):
-            kept = len(current) - load.replaces
-            times_folded = max((old.times_folded + 1 for old in current[kept:]), default=0)
-            current[kept:] = [load._replace(times_folded=times_folded)]
-        return current
-
-    def _fold(self, loads: Sequence[_Load]) -> None:
-        action = APPEND if all(load.action == APPEND for load in loads) else UPSERT
-        self._apply(action, self._combine(loads), f"fold through {loads[-1].number}", replaces=len(loads))
-
-    def _apply(self, action: str, rows: DataFrame, load: str, replaces: int = 0) -> None:
-        applied = self.loads()
-        if load in applied:
+    def _addresses(self, rows: DataFrame) -> DataFrame:
+        return rows.select([name for name in self.schema.names if name in (*self.keys, self.by_time)])
+
+    def _period(self, time: Column) -> Column:
+        """The folder of a time, as the year and month in which it starts."""
+        day = time if self.schema[self.by_time].dataType == DateType() else local_date(time, "UTC")
+        return F.year(day) * 100 + F.month(day) - (F.month(day) - 1) % self._folder_months
+
+    def _around(self, times: DataFrame) -> Column:
+        """A filter of constants, which reaches the scan. Times travel as numbers, so no time zone touches them."""
+        time, is_date = F.col(self.by_time), self.schema[self.by_time].dataType == DateType()
+        to_number, to_time = (F.unix_date, F.date_from_unix_date) if is_date else (F.unix_micros, F.timestamp_micros)
+        span = F.min(to_number(time)), F.max(to_number(time))
+        periods, first, last = times.agg(F.collect_set(self._period(time)), *span).first()
+        if not periods:
+            return F.lit(False)
+        return F.col("_period").isin(sorted(periods)) & time.between(to_time(F.lit(first)), to_time(F.lit(last)))
+
+    def _current(self, before: str | None = None) -> list[Load]:
+        """The loads that make up the table, oldest first."""
+        applied = None if before is None else self._log.named(before)
+        return self._log.stack(applied.number - 1 if applied else self.version())
+
+    def _fold(self, loads: Sequence[Load]) -> None:
+        """Deletions have to be remembered only while older loads lie below."""
+        name, only_appends = f"{_FOLD}{loads[-1].number}", all(load.action == APPEND for load in loads)
+        if loads[0].below and not only_appends:
+            self._apply(UPSERT, self._combine(loads), name, replaced=loads)
+        else:
+            self._apply(APPEND, self._visible(loads), name, replaced=loads)
+
+    def _apply(self, action: str, rows: DataFrame, name: str, replaced: Sequence[Load] = ()) -> None:
+        if self.has(name):
             return
-        number, attempt = len(applied) + 1, uuid.uuid4().hex
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), F.lit(number).alias("_load"))
+        version = self.version()
+        below, times_folded = (replaced[0].below, replaced[0].times_folded + 1) if replaced else (version, 0)
+        load = Load(version + 1, action, below, times_folded, uuid.uuid4().hex, name)
+        rows = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self.schema),
+            (F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)).alias("_deleted"),
+            F.lit(load.number).alias("_load"),
+        )
         writer = rows.write
-        if self.by_month:
-            monthly = rows.withColumn("_month", _month(self.by_month)).hint("rebalance", "_month")
-            writer = monthly.sortWithinPartitions("_month", *self.keys).write.partitionBy("_month")
-        writer.options(**self._options).parquet(f"{self.path}/rows/_attempt={attempt}")
-        if self.loads() != applied:
-            raise RuntimeError(f"another writer changed {self.path} during the load {load!r}; run it again")
-        folders.create_marker(self.spark, f"{self._markers}/{_Load(number, action, replaces, attempt, load).marker}")
-
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_load", "integer").add("_attempt", "string")
-        if self.by_month:
-            schema.add("_month", "integer")
+        if self.by_time:
+            # Large rows come in time order as a rule, and a few more files cost less than shuffling them.
+            dated = rows.withColumn("_period", self._period(F.col(self.by_time)))
+            placed = dated if self._large_rows else dated.hint("rebalance", "_period")
+            writer = placed.sortWithinPartitions("_period", self.by_time).write.partitionBy("_period")
+        options = SMALL_ROW_GROUPS if self._large_rows else {}
+        writer.options(**options).parquet(f"{self.path}/rows/_attempt={load.attempt}")
+        self._log.commit(load)
+
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_load", "integer")
+        schema.add("_attempt", "string")
+        if self.by_time:
+            schema.add("_period", "integer")
         if not loads:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         paths = [f"{self.path}/rows/_attempt={load.attempt}" for load in loads]
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/rows").parquet(*paths)
 
     def _combine(
-        self, loads: Sequence[_Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, loads: Sequence[Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The first load and the appends after it cannot clash, so only later loads need grouping by key."""
-        settled = [*loads[:1], *takewhile(lambda load: load.action == APPEND, loads[1:])]
-        rows = narrow(self._scan(settled)).select(self.schema.names)
+        """Leading appends cannot clash, so only the loads after them need grouping by key."""
+        settled = list(takewhile(lambda load: load.action == APPEND, loads)) or loads[:1]
+        columns = [*self.schema.names, "_deleted"]
+        rows = narrow(self._scan(settled)).select(columns)
         if len(settled) == len(loads):
             return rows
-        changes = narrow(self._scan(loads[len(settled) :])).select(*self.schema.names, "_load")
-        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        newest = latest_versions(changes, self.keys, "_load").drop("_load")
-        return unchanged.unionByName(newest).select(self.schema.names)
+        changes = narrow(self._scan(loads[len(settled) :])).select(*columns, "_load")
+        newest = changes if len(loads) == len(settled) + 1 else latest_versions(changes, self.keys, "_load")
+        return rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(newest.drop("_load"))
+
+    def _visible(
+        self, loads: Sequence[Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        return self._combine(loads, narrow).filter(~F.col("_deleted")).select(self.schema.names)

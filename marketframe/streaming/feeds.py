@@ -1,22 +1,25 @@
 """The streaming jobs. Each applies the same operator as its batch twin, so both give the same table.
 
 Every job takes a streaming DataFrame and a folder, and resumes from that folder after a stop. None has a
-watermark: a copy or a correction counts however late it comes.
+watermark: a copy or a correction counts however late it comes. What has been seen is therefore kept for good, in
+tables laid out by time and not in stream state, and a batch reads back only the times that it touches.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.functions.clock import parse_zoned_instant
 from marketframe.market import NEW_YORK, SESSION, MarketHours
 from marketframe.operators.bars import BAR_KEY, current_bars, current_bars_with_history, with_session_clock
 from marketframe.operators.forecast_errors import distinct_forecasts, errors_by_calendar_month, with_basis_points
 from marketframe.operators.log_calls import request_status
-from marketframe.operators.pages import page_trades, pages_as_requests
+from marketframe.operators.pages import page_trades
 from marketframe.operators.sessions import running_totals
-from marketframe.operators.trades import roll_up_trades
+from marketframe.operators.trades import interval_bars, trades_by_interval
 from marketframe.plans.request_log import RequestLog
 from marketframe.storage.keyed_table import KeyedTable
 from marketframe.storage.scratch import checkpointed
@@ -35,9 +38,41 @@ class Feed(NamedTuple):
         return self.read()
 
 
-def _keep(changes: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> Feed:
-    table = KeyedTable(changes.sparkSession, folder, changes.schema, keys)
-    return Feed(sinks.upsert_changes(changes, table, every), table.read)
+def _load_batches(
+    rows: DataFrame,
+    load: Callable[[DataFrame, str], None],
+    tables: Sequence[KeyedTable],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Call ``load`` with each batch and a name under which it applies to the ``tables`` only once."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        load(batch, f"batch {number}")
+        for table in tables:
+            table.fold_recent()
+
+    return sinks.start(rows.sparkSession, rows.writeStream.foreachBatch(write), folder, every)
+
+
+def _keep_summaries(
+    rows: DataFrame, group: Sequence[str], summarize: Callable[[DataFrame], DataFrame], folder: str, every: str | None
+) -> Feed:
+    """Keep one summary row per ``group``, whose last column is a time. Each batch sums up anew the groups it touches.
+
+    No running aggregate could do that: a copy must not count again, and a revision can lower a high.
+    """
+    spark, group = rows.sparkSession, list(group)
+    seen = KeyedTable(spark, f"{folder}/seen", rows.schema, group, by_time=group[-1])
+    summaries = KeyedTable(spark, f"{folder}/table", summarize(seen.read().limit(0)).schema, group, by_time=group[-1])
+
+    def load(batch: DataFrame, name: str) -> None:
+        seen.append(batch, name)
+        arrived = seen.read_load(name)
+        earlier = seen.read_matching(arrived.select(group).distinct(), before=name)
+        summaries.upsert(summarize(arrived.unionByName(earlier)), name)
+
+    return Feed(_load_batches(rows, load, [seen, summaries], folder, every), summaries.read)
 
 
 def log_pages(
@@ -46,61 +81,70 @@ def log_pages(
     """Log each landing page of the static ``tasks`` as a request. ``name`` tells this stream from the log's others."""
     log = RequestLog(pages.sparkSession, log_folder)
 
-    def write(batch: DataFrame, number: int) -> None:
-        log.add_requests(pages_as_requests(batch, tasks), f"{name} batch {number}")
-        log.requests.fold_recent()
+    def load(batch: DataFrame, batch_name: str) -> None:
+        log.add_pages(batch, tasks, f"{name} {batch_name}")
 
-    writer = pages.writeStream.foreachBatch(write)
-    return Feed(sinks.start(log.spark, writer, f"{log_folder}/streams/{name}", every), log.requests.read)
+    return Feed(_load_batches(pages, load, [log.requests], f"{log_folder}/streams/{name}", every), log.requests.read)
 
 
 def collect_trades(pages: DataFrame, folder: str, every: str | None = None) -> Feed:
-    """Append each trade to Parquet files the first time that any page brings it."""
-    spark, trades, path = pages.sparkSession, page_trades(pages).dropDuplicates(), f"{folder}/trades"
-    writer = trades.writeStream.format("parquet").option("path", path)
-    return Feed(sinks.start(spark, writer, folder, every), lambda: spark.read.schema(trades.schema).parquet(path))
+    """Append each trade to Parquet files the first time that any page brings it.
+
+    A trade is known by a digest of all its members and filed under its time, or under 1970 if that cannot be read.
+    """
+    # Adding zero turns -0.0 into 0.0, which is the same price but another text.
+    trades = page_trades(pages).withColumn("price", F.col("price") + 0.0)
+    filed_at = F.coalesce(parse_zoned_instant(F.col("time_text")), F.timestamp_seconds(F.lit(0)))
+    keyed = trades.withColumns({"digest": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), "filed_at": filed_at})
+    table = KeyedTable(pages.sparkSession, f"{folder}/table", keyed.schema, ["digest"], by_time="filed_at")
+
+    def load(batch: DataFrame, name: str) -> None:
+        table.append(table.new_among(checkpointed(batch.distinct()), before=name), name)
+
+    return Feed(_load_batches(keyed, load, [table], folder, every), lambda: table.read().select(trades.columns))
 
 
 def keep_trade_bars(trades: DataFrame, folder: str, minutes: int = 1, every: str | None = None) -> Feed:
     """Keep bars of a trade feed. A re-sent trade counts once, and a late one corrects its bar."""
-    return _keep(roll_up_trades(trades, minutes), BAR_KEY, folder, every)
+    return _keep_summaries(trades_by_interval(trades, minutes), BAR_KEY, interval_bars, folder, every)
 
 
 def keep_request_status(calls: DataFrame, folder: str, every: str | None = None) -> Feed:
-    """Keep each request's state and latency as its start and completions arrive, in any order."""
-    return _keep(request_status(calls), ["request_id"], folder, every)
+    """Keep each request's state and latency as its start and completions arrive, in any order.
+
+    A call does not tell when its request was made, so no layout by time could find it. This feed alone keeps one small
+    entry per request in the state store, as an index that spares each batch a scan of the table.
+    """
+    changes = request_status(calls)
+    table = KeyedTable(calls.sparkSession, folder, changes.schema, ["request_id"])
+    return Feed(sinks.upsert_changes(changes, table, every), table.read)
 
 
 def keep_daily_bars(versions: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the current version of each daily bar, with its number of versions and its first fetch."""
-    return _keep(current_bars_with_history(versions), BAR_KEY, folder, every)
+    schema = current_bars_with_history(versions).schema
+    table = KeyedTable(versions.sparkSession, f"{folder}/table", schema, BAR_KEY, by_time="bar_ts", folder_months=12)
+
+    def load(batch: DataFrame, name: str) -> None:
+        table.upsert(current_bars_with_history(batch, table.read_matching(batch.select(BAR_KEY), before=name)), name)
+
+    return Feed(_load_batches(versions, load, [table], folder, every), table.read)
 
 
 def keep_forecast_errors(forecasts: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the errors per symbol and calendar month as days are scored."""
-    errors = errors_by_calendar_month(with_basis_points(distinct_forecasts(forecasts)))
-    return _keep(errors, ["symbol", "month_start"], folder, every)
+
+    def errors(days: DataFrame) -> DataFrame:
+        return errors_by_calendar_month(with_basis_points(distinct_forecasts(days)))
+
+    prices = forecasts.drop("true_direction", "probabilities", "scored_at")
+    monthly = prices.withColumn("month_start", F.trunc("target_date", "month"))
+    return _keep_summaries(monthly, ["symbol", "month_start"], errors, folder, every)
 
 
 def keep_session_totals(
     versions: DataFrame, folder: str, hours: MarketHours = NEW_YORK, every: str | None = None
 ) -> Feed:
-    """Keep each session's VWAP, extremes, volume and latest price as minute bars and their revisions arrive.
-
-    A revision can lower a high, which no running maximum can undo. So the versions are kept in a table by month,
-    and each batch sums up anew the sessions that it touches.
-    """
-    spark = versions.sparkSession
+    """Keep each session's VWAP, extremes, volume and latest price as minute bars and their revisions arrive."""
     dated = with_session_clock(versions, hours).select(*SESSION, "bar_ts", "bar_id", "high", "low", "close", "volume")
-    bars = KeyedTable(spark, f"{folder}/versions", dated.schema, [*SESSION, "bar_id"], by_month="trade_date")
-    sessions = KeyedTable(spark, f"{folder}/sessions", running_totals(dated).schema, SESSION)
-
-    def write(batch: DataFrame, number: int) -> None:
-        load = f"batch {number}"
-        bars.append(batch, load)
-        touched = bars.read_load(load).select(SESSION).distinct()
-        sessions.upsert(running_totals(current_bars(bars.read_matching(checkpointed(touched)))), load)
-        for table in (bars, sessions):
-            table.fold_recent()
-
-    return Feed(sinks.start(spark, dated.writeStream.foreachBatch(write), folder, every), sessions.read)
+    return _keep_summaries(dated, SESSION, lambda bars: running_totals(current_bars(bars)), folder, every)

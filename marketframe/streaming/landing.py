@@ -4,23 +4,29 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.operators.partitioning import input_size
+from marketframe.sources.tables import read_parquet
 from marketframe.storage.folders import is_folder
 from marketframe.storage.scratch import scratch_folder
 
+# A batch takes files up to this size in all, and always at least one.
+BATCH_BYTES = 64 * 1024**3
 
-def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the files that land in ``folder``, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill what a stream keeps current.
+def replay(spark: SparkSession, path: str, schema: str, batches: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stored table as a stream, to backfill what a stream keeps current.
 
-    A table of enough files is streamed where it lies. A smaller one is first landed in more files.
+    It comes in about ``batches`` batches, or in as many more as ``batch_bytes`` calls for. A table of enough files is
+    streamed where it lies. A smaller one is first landed in more files.
     """
-    stored = spark.read.schema(schema).parquet(path)
-    if len(stored.inputFiles()) < batches or not is_folder(spark, path):
+    stored = read_parquet(spark, path, schema)
+    if input_size(stored).files < batches or not is_folder(spark, path):
         path = scratch_folder(spark, "landing")
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
-    return read_landing(spark, path, schema, max(1, math.ceil(len(stored.inputFiles()) / batches)))
+    return read_landing(spark, path, schema, min(batch_bytes, input_size(stored).bytes // batches + 1))

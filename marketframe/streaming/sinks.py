@@ -39,7 +39,7 @@ def upsert_changes(changes: DataFrame, table: KeyedTable, every: str | None) ->
 
     def write(batch: DataFrame, number: int) -> None:
         load = f"batch {number}"
-        if load in table.loads():
+        if table.has(load):
             # The rows are stored already, but the stream commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         table.upsert(batch, load)

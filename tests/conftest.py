@@ -4,8 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from marketframe.session import build_session
+from marketframe.session import SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +25,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """Another session, with Spark's defaults for all SQL settings that the library recommends or sets."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(name)
+    yield session
+    # Making a session made it the active one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

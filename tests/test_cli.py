@@ -1,11 +1,14 @@
 """The command line runs jobs one after another through their files."""
 
+from unittest import mock
+
 import pytest
 
 from marketframe import cli
 from marketframe.plans.request_log import RequestLog
 from marketframe.sources import csv_files
 from marketframe.sources.tables import read_table, table_path
+from tests.comparing import values
 
 
 def run(job: str, **options) -> None:
@@ -25,11 +28,20 @@ def test_from_recorded_pages_to_a_feature_file(spark, tables, tmp_path):
     run("ingest-to-log", tasks=tasks, recorded=pages, log=log, load="first", output=tmp_path / "report")
     assert RequestLog(spark, log).requests.read().count() == read_table(spark, tables, "vendor_pages").count()
     run("build-features", log=log, output=tmp_path / "features", clean_csv=True)
-    assert not csv_files.read_features(spark, f"{tmp_path}/features").isEmpty()
+    assert not csv_files.read_features(spark, f"{tmp_path}/features/features").isEmpty()
     run("purge-log", log=log, before="2100-01-01T00:00:00Z")
     assert RequestLog(spark, log).requests.read().isEmpty()
 
 
+def test_planned_backfills_are_tasks_that_the_ingest_takes(spark, tables, tmp_path):
+    log, bars = table_path(tables, "http_request_log"), table_path(tables, "daily_bars")
+    run("plan-backfill", log=log, daily_bars=bars, first="2025-03-01", last="2025-03-21", output=tmp_path)
+    with mock.patch.object(cli, "HttpTransport", lambda headers: lambda url: (200, '{"bars": {}}')):
+        run("ingest-to-log", tasks=tmp_path / "tasks", log=tmp_path / "log", load="gaps", output=tmp_path)
+    logged = RequestLog(spark, f"{tmp_path}/log").requests.read()
+    assert values(logged, "url") == values(spark.read.parquet(f"{tmp_path}/tasks"), "url") != []
+
+
 def test_the_wrong_table_is_refused(spark, tables, output):
     with pytest.raises(ValueError, match="missing columns"):
         run("build-features", log=table_path(tables, "trades"), output=output)

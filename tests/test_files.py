@@ -20,7 +20,7 @@ ODD_SYMBOLS = ["A.B", "a.b", "007", "NA", "null", " padded ", 'say "x", y', "bac
 
 def test_features_survive_csv_to_the_last_digit(spark, output):
     bars = [raw_bar(0, "09:30", 0.1, t="2025-03-03T14:30:00.000001Z"), raw_bar(6, "03:05", 1 / 3, h=None, v=2**40)]
-    responses = [response(f"{symbol},\nsecond line", bars, symbol=symbol) for symbol in ODD_SYMBOLS]
+    responses = [response(f"{symbol},\nsecond line\r%0A", bars, symbol=symbol) for symbol in ODD_SYMBOLS]
     log = request_log(spark, [*responses, response("", bars)])
     cleaned = intraday.cleaned_log_features(log)
     assert values(intraday.export_features(cleaned, output), *cleaned.columns) == values(cleaned, *cleaned.columns)
@@ -36,9 +36,11 @@ def test_feature_files_are_in_time_order_and_a_bad_time_reads_as_null(spark, tmp
     assert values(
         csv_files.read_features(spark, f"{tmp_path}/damaged.csv"), "close", "trade_time"
     ) == [(1, 34200), (2, None)]
-    (tmp_path / "swapped.csv").write_text(text.replace("open,high", "high,open"))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_files.read_features(spark, f"{tmp_path}/swapped.csv").collect()
+    flaws = [("open,high", "high,open", "FAILED_READ"), ("2.000000", "2.0x", "FAILED_READ"), ("vwap", "x", "missing")]
+    for number, (right, wrong, error) in enumerate(flaws):
+        (tmp_path / f"{number}.csv").write_text(text.replace(right, wrong))
+        with pytest.raises(Exception, match=error):
+            csv_files.read_features(spark, f"{tmp_path}/{number}.csv").collect()
 
 
 def test_daily_history_is_written_per_symbol_with_bars(spark, output):

@@ -2,7 +2,6 @@
 
 import math
 import os
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.market import DIRECTIONS
-from marketframe.models import saved
-from marketframe.models.recurrent import NETWORKS
-from marketframe.models.store import load_model
 from marketframe.operators.daily_windows import DAILY_FEATURES
-from marketframe.plans import bar_direction, forecasts, intraday, networks, training_sets
+from marketframe.operators.sequences import CLOSE_FEATURES
+from marketframe.plans import backtest, bar_direction, forecasts, intraday
 from marketframe.queries import forecasts as queries
 from marketframe.queries import samples_sql
 from marketframe.queries.daily_sql import DAILY_INDICATORS, SECOND_VENDOR_BARS
+from marketframe.queries.features_sql import CLEAN_FEATURES, INTRADAY_FEATURES
 from marketframe.queries.samples import DAILY_WINDOW
 from marketframe.sources import csv_files
 from marketframe.sources.tables import read_table
@@ -177,29 +175,51 @@ def test_bar_directions_are_learned_from_earlier_bars_only(spark, tables, output
     assert_same_rows(unlabelled, found.join(unlabelled, ["symbol", "bar_ts"], "left_semi").select(unlabelled.columns))
 
 
-def test_the_four_networks_train_and_an_exported_one_scores_as_it_predicts(spark, tables, output):
-    log, bars, daily = (read_table(spark, tables, name) for name in ("http_request_log", "minute_bars", "daily_bars"))
-    brief = {name: replace(learner, epochs=2) for name, learner in NETWORKS.items()}
-    trained = networks.train_networks(log, bars, daily, DAILY_WINDOW, output, brief)
-    assert values(trained.filter(F.col("weights").startswith("input_kernel")), "network", "weights", "shape") == [
-        ("change", "input_kernel", [9, 256]),
-        ("change", "input_kernel_2", [64, 128]),
-        ("close", "input_kernel", [15, 512]),
-        ("daily", "input_kernel", [12, 200]),
-        ("daily", "input_kernel_2", [50, 200]),
-        ("price_direction", "input_kernel", [15, 512]),
-    ]
-    assert all(
-        np.isfinite(np.hstack(row)).all()
-        for row in values(trained, "values", "loss_by_epoch", "test_mse", by="network")
-    )
-
-    kept = f"{output}/price_direction"
-    sequences = training_sets.for_price_direction(intraday.cleaned_bar_features(bars), f"{output}/again").sequences
-    exported = networks.as_saved_models(
-        load_model(spark, f"{kept}/model"), training_sets.read_scalers(spark, kept), "test"
-    )
-    assert set(values(saved.check_models(exported, 15), "reason")) == {None}
-    direct, scored = forecasts.score_with_kept_model(sequences, kept), saved.score_with_models(sequences, exported)
-    closes = [values(rows, "predicted_close", by=["symbol", "target_date"]) for rows in (scored, direct)]
-    np.testing.assert_allclose(*closes, rtol=1e-5)
+def test_directions_are_learned_from_a_labelled_feature_file(spark, tables):
+    found = queries.direction_forecast_from_csv(spark, tables)
+    needed = " AND ".join(f"c.{name} IS NOT NULL" for name in (*CLOSE_FEATURES, "close_at_4pm"))
+    labelled = f"""
+        SELECT symbol, c.trade_date AS target_date, max(c.close_at_4pm) AS actual_close,
+            ['DOWN', 'UNCHANGED', 'UP'][2 + sign(max_by(next_bar_return, bar_ts) FILTER (c.trade_time <= 43200))]
+                AS direction
+        FROM ({CLEAN_FEATURES}) c JOIN ({INTRADAY_FEATURES}) USING (symbol, bar_ts)
+        WHERE {needed} AND next_bar_return IS NOT NULL GROUP BY symbol, target_date
+        WINDOW days AS (PARTITION BY symbol ORDER BY target_date)
+        QUALIFY row_number() OVER days > 6 AND lead(target_date) OVER days IS NOT NULL AND direction IS NOT NULL"""
+    expected = run_sql(labelled, tables)
+    assert_same_table(found.select(expected.column_names).toArrow(), expected)
+    rows = found.toPandas()
+    assert_last_fifth_is_held_out(rows, "target_date")
+    assert error_against_train_mean(rows, "train") < 1 and entropy_against_train_shares(rows, "train") < 1
+
+
+def test_every_symbol_is_either_predicted_or_reported(spark, tables, output):
+    bars = read_table(spark, tables, "daily_bars")
+    predicted = set(values(forecasts.forecast_next_days(bars, DAILY_WINDOW, output), "symbol"))
+    reported = dict(values(spark.read.parquet(f"{output}/short_histories"), "symbol", "usable_rows"))
+    assert predicted ^ set(reported) == set(values(bars, "symbol")) and 0 in reported.values()
+
+
+def test_each_year_is_predicted_by_the_exact_fit_on_earlier_years(spark, tables, output):
+    rows = run_sql(DAILY_INDICATORS, tables).to_pandas().sort_values("bar_ts")
+    rows["year"] = rows["bar_ts"].dt.tz_convert("America/New_York").dt.year
+    expected = {}
+    for year in set(rows["year"]):
+        xs, ys, tested = [], [], []
+        for symbol, own in rows[rows["year"] <= year].groupby("symbol"):
+            features, known = own[list(DAILY_FEATURES)].to_numpy(float), (own["year"] < year).sum()
+            if known >= 90:
+                least, spread = features[:known].min(axis=0), np.ptp(features[:known], axis=0)
+                scaled = (features - least) / spread
+                xs, ys = [*xs, *scaled[: known - 1]], [*ys, *scaled[1:known, 0]]
+                days = zip(own["bar_ts"][known:], scaled[known - 1 :])
+                tested += [((symbol, target), x, least[0], spread[0]) for target, x in days]
+        weights = exact_ridge(np.array(xs), np.array(ys), 0.001) if xs else None
+        expected |= {key: (len(xs), (np.append(x, 1) @ weights) * wide + low) for key, x, low, wide in tested}
+
+    found = backtest.walk_forward(read_table(spark, tables, "daily_bars"), output)
+    assert values(found, "symbol", "target_ts") == sorted(expected)
+    numbers = values(found, "train_samples", "predicted_close", by=["symbol", "target_ts"])
+    np.testing.assert_allclose(numbers, [expected[key] for key in sorted(expected)], rtol=0, atol=1e-6)
+    errors = spark.read.parquet(f"{output}/errors")
+    assert sum(values(errors, "days")) == len(expected) and {"rmse", "no_change_mae"} <= set(errors.columns)

@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketframe.operators.indicators import model_indicators, trade_indicators, trend_indicators
+from marketframe.operators import partitioning
+from marketframe.operators.indicators import (
+    model_indicators,
+    trade_indicators,
+    trend_indicators,
+    weekly_model_indicators,
+)
 from marketframe.operators.series import Average, calendar_series, in_chunks, number_rows, span_weight
 from marketframe.schemas import TRADES
 from tests.building import START, bar, closes, daily_bars, table
@@ -63,7 +69,45 @@ def test_trend_indicators_agree_with_plain_loops(spark):
         np.testing.assert_allclose(found[name], series, rtol=1e-10, atol=1e-9, err_msg=name)
 
 
-def test_a_series_cut_into_chunks_equals_the_whole(spark):
+@pytest.mark.parametrize("hot_from", [50_000, 7100, 1000], ids=["no hot key", "hot neighbour", "hot itself"])
+def test_long_flat_runs_give_the_same_indicators_on_either_route(spark, monkeypatch, hot_from):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", hot_from)
+    walk = random_walk(1500)
+    close = pd.Series([*walk[:1200], *[walk[1199]] * 5500, *walk[1200:]])
+    gains, losses = (smoothed((sign * close.diff()).clip(lower=0), 14, 1 / 14) for sign in (1, -1))
+    macd = smoothed(close, 12, 2 / 13) - smoothed(close, 26, 2 / 27)
+    expected = {"rsi_14": 100 * gains / (gains + losses), "macd": macd, "macd_signal": smoothed(macd, 9, 2 / 10)}
+
+    # The neighbour stands still for so long that a plain loop would underflow.
+    bars = daily_bars(spark, closes(close) + closes([*walk[:1200], *[walk[1199]] * 11_000], "BBB"))
+    found = trend_indicators(bars, chunk_rows=100).orderBy("symbol", "bar_ts").toArrow()
+    for name, series in expected.items():
+        np.testing.assert_allclose(found[name][: len(close)], series, rtol=1e-10, atol=1e-9, err_msg=name)
+    assert found["rsi_14"][-1].as_py() == pytest.approx(expected["rsi_14"][1199])
+
+
+def test_only_hot_keys_take_the_costlier_route(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 2)
+    rows = table(spark, "key string", zip(["small"] * 2 + ["hot", None] * 3))
+    routes = [lambda rows, name=name: rows.withColumn("route", F.lit(name)) for name in ("small", "hot")]
+    found = values(partitioning.by_key_size(rows, ["key"], *routes), "key", "route")
+    assert found == [(None, "hot")] * 3 + [("hot", "hot")] * 3 + [("small", "small")] * 2
+
+
+def test_model_indicators_agree_with_pandas_by_day_and_by_week(spark):
+    close = pd.Series(random_walk(350))
+    bars = daily_bars(spark, closes(close))
+    for found, prices in ((model_indicators(bars), close), (weekly_model_indicators(bars), close[6::7])):
+        middle, width = prices.rolling(20).mean(), 2 * prices.rolling(20).std()
+        fast, slow = (prices.ewm(span=span, adjust=False).mean() for span in (12, 26))
+        expected = {"bollinger_high": middle + width, "bollinger_low": middle - width, "macd": fast - slow}
+        found = found.orderBy(found.columns[1]).toArrow()
+        for name, series in (expected | {"close": prices, "sma_10": prices.rolling(10).mean()}).items():
+            np.testing.assert_allclose(found[name], series.iloc[19:], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def test_a_series_cut_into_chunks_equals_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 1000)
     price = pd.Series(random_walk(9000))
     ticks = [
         ("HOT", f"2025-03-03T14:30:00.{n // 3:09}Z", n % 3, p, 1, None, None, None, START) for n, p in price.items()

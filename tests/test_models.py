@@ -1,33 +1,29 @@
 """Learners recover planted signals, and networks agree with their definition written out step by step."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.models import lstm, per_symbol, saved
+from marketframe.functions.arrays import segment_means
+from marketframe.models import per_symbol, saved
 from marketframe.models.base import Untrained
 from marketframe.models.linear import LinearLearner, fit_direction, ridge_weights
-from marketframe.models.lstm import Architecture
-from marketframe.models.recurrent import RecurrentLearner
 from marketframe.models.store import load_model, weights_table
+from marketframe.operators.daily_windows import WindowShape, fit_window_scalers, sliding_windows
 from marketframe.operators.features import with_session_features
 from marketframe.operators.sequences import SequenceShape, direction_sequences, padded_steps
+from marketframe.plans import training_sets
 from marketframe.queries import forecasts, samples
 from marketframe.schemas import SAVED_MODELS
 from marketframe.sources.tables import read_table
-from tests.building import START, bar, session_bars, table
+from tests.building import START, bar, daily_bars, day, session_bars, table
 from tests.comparing import assert_same_rows, exact_ridge, values
 
 SAMPLES = """symbol string, target_ts timestamp, split string, steps array<array<double>>, y_scaled double,
     direction string, level double, naive double, weight double"""
 
-SMALL_LSTM = RecurrentLearner(
-    Architecture((12,), 0.05, dense_units=8, classes=3), epochs=6, batch_size=8, learning_rate=0.02
-)
-
 
 def planted(spark, count: int = 1200, signal: float = 1.0):
     """Samples whose target is the last change of the first feature, and whose direction is its sign."""
@@ -52,9 +48,8 @@ def planted(spark, count: int = 1200, signal: float = 1.0):
     return table(spark, SAMPLES, rows)
 
 
-@pytest.mark.parametrize("learner", [LinearLearner(), SMALL_LSTM], ids=["linear", "lstm"])
-def test_a_planted_signal_is_found_and_the_kept_model_predicts_the_same(spark, output, learner):
-    fit = learner.fit(planted(spark))
+def test_a_planted_signal_is_found_and_the_kept_model_predicts_the_same(spark, output):
+    fit = LinearLearner().fit(planted(spark))
     says_up = F.col("probabilities")[2] > F.col("probabilities")[0]
     scores = F.avg((F.col("y_scaled") - F.col("prediction")) ** 2), F.avg(
         (says_up == (F.col("direction") == "UP")).cast("int")
@@ -70,12 +65,12 @@ def test_a_planted_signal_is_found_and_the_kept_model_predicts_the_same(spark, o
     )
 
 
-@pytest.mark.parametrize("learner", [LinearLearner(), replace(SMALL_LSTM, epochs=2)], ids=["linear", "lstm"])
-def test_neither_test_samples_nor_partitioning_change_a_model(spark, learner):
-    rows = planted(spark, 120)
-    changed = rows.withColumn(
-        "y_scaled", F.when(F.col("split") == "test", 99.0).otherwise(F.col("y_scaled"))
-    ).repartition(3)
+def test_neither_test_samples_nor_partitioning_change_a_model(spark, plain_spark):
+    plain_spark.conf.set("spark.sql.shuffle.partitions", "24")
+    plain_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    learner, rows = LinearLearner(), planted(spark, 120)
+    spoiled = F.when(F.col("split") == "test", 99.0).otherwise(F.col("y_scaled"))
+    changed = planted(plain_spark, 120).withColumn("y_scaled", spoiled).repartition("target_ts")
     first, second = learner.fit(rows).model.weights, learner.fit(changed).model.weights
     for name in first:
         np.testing.assert_allclose(second[name], first[name], atol=1e-7)
@@ -89,15 +84,39 @@ def test_the_penalty_is_chosen_by_validation_loss_not_by_training_loss(spark):
     assert fit.trials[-1].loss < fit.trials[0].loss
 
 
-def test_training_slows_down_then_stops_and_keeps_its_best_epoch(spark):
-    # Validation targets are turned upside down, so every epoch that learns the signal does worse on them.
-    rows = planted(spark).withColumn("y_scaled", F.when(F.col("split") == "train", 1).otherwise(-1) * F.col("y_scaled"))
-    fit = RecurrentLearner(Architecture((8,)), learning_rate=0.02, patience=3, plateau=2).fit(rows)
-    assert fit.kept == 1 and [trial.setting for trial in fit.trials] == [0.02, 0.02, 0.02, 0.01]
-    kept_loss = fit.predictions.filter("split = 'validation'").agg(
-        F.avg((F.col("y_scaled") - F.col("prediction")) ** 2)
-    )
-    assert kept_loss.first()[0] == pytest.approx(fit.trials[0].val_loss)
+@pytest.mark.parametrize("length, count", [(1, 3), (5, 7), (90, 7), (91, 7)])
+def test_segments_cover_every_step(spark, length, count):
+    steps = table(spark, "steps array<array<double>>", [(np.eye(length).tolist(),)])
+    means = np.array(steps.select(segment_means(F.col("steps"), count)).first()[0])
+    assert means.shape == (count, length) and (means.sum(axis=0) > 0).all()
+    np.testing.assert_allclose(means.sum(axis=1), 1)
+
+
+def unexplained_share(fit) -> float:
+    tested = fit.predictions.filter("split = 'test'")
+    return tested.agg(F.avg((F.col("y_scaled") - F.col("prediction")) ** 2) / F.var_pop("y_scaled")).first()[0]
+
+
+def test_a_signal_in_the_oldest_look_back_session_is_found(spark, output):
+    volumes = np.random.default_rng(0).integers(1, 40, 700).tolist()
+    bars = [
+        bar(n, clock, 100 + volumes[n - 6] * (clock == "15:55"), volume=volume)
+        for n, volume in enumerate(volumes)
+        for clock in [*(f"10:{minute:02}" for minute in range(35)), "15:55"]
+    ]
+    features = with_session_features(session_bars(spark, bars))
+    training = training_sets.for_change(features, output, SequenceShape(["volume"]))
+    assert unexplained_share(LinearLearner().fit(training.samples)) < 0.05
+
+
+def test_a_signal_in_the_oldest_of_ninety_days_is_found(spark):
+    volume = np.random.default_rng(0).integers(1, 40, 1500)
+    days = [bar(n, "00:00", volume[max(n - 90, 0) :][:12].mean(), volume=int(own)) for n, own in enumerate(volume)]
+    rows, shape = daily_bars(spark, days), WindowShape(day(1500), features=("close", "volume"))
+    windows = sliding_windows(rows, fit_window_scalers(rows, shape), shape)
+    # Closes are hidden, since the recent ones share most of the planted days.
+    hidden = windows.withColumn("steps", F.transform("steps", lambda step: F.slice(step, 2, 1)))
+    assert unexplained_share(LinearLearner().fit(training_sets.with_baselines(hidden, F.lit(0.0)))) < 0.3
 
 
 def test_a_single_class_is_predicted_with_certainty(spark):
@@ -116,31 +135,21 @@ def test_ridge_weights_are_the_exact_minimum_despite_constant_and_twin_inputs(sp
     assert ridge_weights(pairs.limit(0), "abcd", 0.001).isEmpty()
 
 
-@pytest.mark.parametrize("architecture", [Architecture((3, 2), 0.2), Architecture((3,), 0.2, 4, 0.2, classes=3)])
-def test_gradients_agree_with_finite_differences(architecture):
-    random = np.random.default_rng(0)
-    x, y, labels = random.normal(size=(4, 150, 2)), random.normal(size=4), np.array([0, 1, 2, 2])
-    weights = {
-        name: array + random.normal(0, 0.1, array.shape)
-        for name, array in lstm.initial_weights(architecture, 2, 0).items()
-    }
-    weights["gate_bias"][3:6] = 5.0
+def least_squares_trainer() -> per_symbol.Trainer:
+    """A trainer as a caller would supply it."""
+
+    class LeastSquares:
+        def train(self, x, y, batch_size):
+            while True:
+                yield {"kernel": np.linalg.lstsq(x.reshape(len(x), -1), y)[0]}
 
-    def run():
-        return lstm.loss_and_gradients(weights, architecture, x, y, np.random.default_rng(1), labels)
+        def predict(self, weights, x):
+            return x.reshape(len(x), -1) @ weights["kernel"]
 
-    for name, gradient in run()[1].items():
-        nudge = 1e-6 * random.normal(size=gradient.shape)
-        weights[name] += nudge
-        above = run()[0]
-        weights[name] -= 2 * nudge
-        assert (above - run()[0]) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4, abs=1e-15), name
-        weights[name] += nudge
+    return LeastSquares()
 
 
-@pytest.mark.parametrize(
-    "trainer", [per_symbol.LinearTrainer(), per_symbol.LstmTrainer(Architecture((8,)), 0.02)], ids=["linear", "lstm"]
-)
+@pytest.mark.parametrize("trainer", [per_symbol.LinearTrainer(), least_squares_trainer()], ids=["linear", "caller's"])
 def test_each_symbol_learns_by_itself_and_can_be_scored_later(spark, trainer):
     rows = planted(spark)
     models = per_symbol.fit_symbols(rows, trainer)
@@ -168,7 +177,9 @@ def step_by_step(model: dict, x: list) -> list[float]:
 
 
 def saved_model(run_id: int, **changes) -> dict:
-    weights = lstm.initial_weights(Architecture((2 + run_id % 3,), dense_units=4, classes=3), 2, run_id)
+    random, units = np.random.default_rng(run_id), 2 + run_id % 3
+    shapes = (2, 4 * units), (units, 4 * units), 4 * units, (units, 5), 5, (5, 4), 4
+    weights = {name: random.normal(0, 0.5, shape) for name, shape in zip(saved.WEIGHT_COLUMNS, shapes)}
     scalers = {"feature_mean": [5.0, 90.0], "feature_scale": [4.0, 30.0], "price_mean": 7.0, "price_scale": 2.0}
     return {
         "run_id": run_id,

@@ -1,17 +1,22 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from marketframe.operators.bars import current_bars, select_bars
 from marketframe.operators.features import with_intraday_features
-from marketframe.operators.logged_bars import bars_from_log
+from marketframe.operators.logged_bars import bars_from_log, parse_bar_responses
+from marketframe.operators.page_chains import follow_tokens
+from marketframe.operators.pages import pages_as_requests
 from marketframe.operators.partitioning import salted_lookup, use_all_cores
 from marketframe.plans.intraday import cleaned_log_features
+from marketframe.plans.request_log import RequestLog
 from marketframe.queries import daily, evaluation, request_log, sessions, trades
+from marketframe.schemas import FETCH_TASKS
 from marketframe.sources.tables import read_table
-from tests.building import day
+from tests.building import day, new_york, page, table, task, vendor_pages
 
 
 def final_plan(rows) -> str:
@@ -30,9 +35,52 @@ def no_broadcasts(spark):
 @pytest.mark.parametrize(
     "build", [cleaned_log_features, lambda log: with_intraday_features(bars_from_log(log, "5Min"))]
 )
-def test_the_log_is_scanned_and_parsed_once(spark, tables, no_broadcasts, build):
-    plan = final_plan(build(read_table(spark, tables, "http_request_log")))
-    assert plan.count("FileScan") == 1 and plan.count("parseJson") == 1
+def test_features_read_and_shuffle_the_bars_once(spark, tables, no_broadcasts, build):
+    lines = final_plan(build(read_table(spark, tables, "http_request_log"))).splitlines()
+    by_session = [below for line, below in zip(lines, lines[1:]) if re.search(r"- Exchange \w+\(\S+ trade_date", line)]
+    assert sum("FileScan" in line for line in lines) == 1
+    assert sum("bar_ts#" in below and "partial_" not in below for below in by_session) == 1
+    assert not any(re.search(r"Exchange \w+\([^)]*bar_ts", line) for line in lines)
+
+
+def test_bodies_are_parsed_once(spark, tables):
+    log, tasks, pages = (read_table(spark, tables, n) for n in ("http_request_log", "fetch_tasks", "vendor_pages"))
+    for parsed in (parse_bar_responses(log).filter("reason IS NULL"), pages_as_requests(pages, tasks)):
+        assert len(re.findall("parseJson|from_json", final_plan(parsed))) == 1
+    assert "parseJson" not in final_plan(follow_tokens(tasks, pages).records())
+
+
+def scans_of(rows) -> list:
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaves.apply(n).metadata() for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName()]
+
+
+def test_only_recent_bodies_are_read_for_the_newest_requests(spark, tables):
+    [scan] = scans_of(request_log.recent_requests(spark, tables))
+    assert "GreaterThanOrEqual(request_time" in scan.apply("PushedFilters")
+
+
+def test_a_second_load_reads_only_the_logs_rows_of_its_own_time(spark, output):
+    log, tasks = RequestLog(spark, output), table(spark, FETCH_TASKS, [task(1)])
+    log.add_pages(vendor_pages(spark, [page(1, None, None, requested_at=new_york(-90))]), tasks, "first")
+    with mock.patch.object(log.requests, "append") as append:
+        log.add_pages(vendor_pages(spark, [page(1, None, None)]), tasks, "second")
+    [scan] = scans_of(append.call_args.args[0])
+    assert "= 202503" in scan.apply("PartitionFilters") and "http_response" not in scan.apply("ReadSchema")
+
+
+def test_heads_and_tails_share_one_scan(spark, tables, no_broadcasts):
+    assert final_plan(daily.head_tail_bars(spark, tables)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("query", [trades.trades_to_bars, trades.tick_indicators, sessions.session_fill])
+def test_one_shuffle_serves_versions_and_results(spark, tables, query):
+    plan = final_plan(query(spark, tables))
+    assert plan.count("Exchange") == 1 and not re.search("Arrow|Pandas", plan)
+
+
+def test_empty_histogram_bins_are_spread_over_tasks(spark, tables):
+    assert re.search(r"Exchange hashpartitioning\([^)]*first#", final_plan(evaluation.error_histogram(spark, tables)))
 
 
 @pytest.mark.parametrize(

@@ -43,11 +43,13 @@ STATEMENTS = {
     request_log.recent_requests: request_log_sql.RECENT_REQUESTS,
     request_log.request_trade_points: request_log_sql.REQUEST_TRADE_POINTS,
     request_log.request_with_points: request_log_sql.REQUEST_WITH_POINTS,
+    request_log.request_points_lookup: request_log_sql.CALLED_REQUESTS_WITH_POINTS,
     request_log.request_point_parts: request_log_sql.REQUEST_POINT_PARTS,
     request_log.decode_data_points: request_log_sql.DECODE_DATA_POINTS,
     request_log.log_audit: request_log_sql.LOG_AUDIT,
     request_log.reconcile_points: request_log_sql.RECONCILE_POINTS,
     features.typed_bars: features_sql.TYPED_BARS,
+    features.plan_bar_backfill: features_sql.BAR_GAPS,
     features.intraday_features: features_sql.INTRADAY_FEATURES,
     features.clean_features_csv: features_sql.CLEAN_FEATURES,
     features.refresh_intraday_features: features_sql.INTRADAY_FEATURES,
@@ -61,6 +63,7 @@ STATEMENTS = {
     sessions.first_bar_per_session: sessions_sql.FIRST_BAR_PER_SESSION,
     sessions.reference_prices: sessions_sql.REFERENCE_PRICES,
     sessions.lookback_bars: sessions_sql.LOOKBACK_BARS,
+    sessions.session_filter: sessions_sql.BARS_OF_FETCHED_SESSIONS,
     sessions.session_fill: sessions_sql.SESSION_FILL,
     sessions.coverage_profile: sessions_sql.COVERAGE_PROFILE,
     sessions.session_completeness: sessions_sql.SESSION_COMPLETENESS,
@@ -110,19 +113,22 @@ def test_query_matches_sql(spark, tables, query):
     assert_same_table(query(spark, tables).toArrow(), expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        daily.daily_indicators,
-        daily.daily_trend_indicators,
-        daily.describe_daily_bars,
-        daily.refresh_daily_macd,
-        daily.weekly_indicators,
-        request_log.request_trade_points,
-        sessions.lookback_bars,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_query_matches_sql_when_every_key_counts_as_hot(spark, tables, monkeypatch, query):
-    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 0)
+# For each query, a number of rows that makes some or all keys of the sample tables hot.
+HOT_FROM = {
+    daily.daily_indicators: 0,
+    daily.daily_trend_indicators: 0,
+    daily.describe_daily_bars: 0,
+    daily.refresh_daily_macd: 0,
+    daily.weekly_indicators: 0,
+    request_log.request_trade_points: 0,
+    sessions.lookback_bars: 0,
+    features.intraday_features: 60,
+    trades.tick_indicators: 1500,
+    trades.trades_to_bars: 3,
+}
+
+
+@pytest.mark.parametrize("query", HOT_FROM, ids=lambda query: query.__name__)
+def test_query_matches_sql_when_keys_count_as_hot(spark, tables, monkeypatch, query):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", HOT_FROM[query])
     assert_same_table(query(spark, tables).toArrow(), run_sql(STATEMENTS[query], tables))

@@ -1,14 +1,17 @@
 """Tables that are kept load by load equal one computation over all their input."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.features import with_intraday_features
-from marketframe.operators.logged_bars import bars_from_log
+from marketframe.operators.logged_bars import bars_from_log, parse_bar_responses
+from marketframe.plans import feature_table
 from marketframe.plans.feature_table import FeatureTable
 from marketframe.plans.macd_table import MacdTable
+from marketframe.plans.request_log import RequestLog
 from tests.building import bar, closes, daily_bars, day, new_york, raw_bar, request_log, response, stopped_at
 from tests.comparing import assert_same_rows, values
 
@@ -56,6 +59,26 @@ def test_a_stopped_load_leaves_no_session_half_updated(spark, output, stopping_t
     assert_same_rows(table.read(), whole(spark, HISTORY + CHANGES))
 
 
+def test_following_a_log_parses_only_its_new_rows_even_after_a_stop(spark, tmp_path):
+    log, table = RequestLog(spark, f"{tmp_path}/log"), FeatureTable(spark, f"{tmp_path}/table")
+    log.take_over(request_log(spark, HISTORY), load="history")
+    with stopped_at("/closes/"):
+        table.follow(log)
+    log.take_over(request_log(spark, CHANGES), load="changes")
+    with mock.patch.object(feature_table, "parse_bar_responses", wraps=parse_bar_responses) as parse:
+        table.follow(log)
+        table.follow(log)
+    assert [call.args[0].count() for call in parse.call_args_list] == [len(HISTORY), len(CHANGES)]
+    assert_same_rows(table.read(), whole(spark, HISTORY + CHANGES))
+
+
+def test_averages_continue_after_a_pause_of_years(spark, output):
+    table = MacdTable(spark, output)
+    table.merge(daily_bars(spark, closes([13.0])), "history")
+    table.merge(daily_bars(spark, [bar(900, "00:00", 26.0, bar_id=9)]), "after the pause")
+    assert values(table.read(), "ema_12", by="bar_ts") == pytest.approx([13, 15])
+
+
 def test_averages_do_not_depend_on_how_versions_are_spread_over_loads(spark, tmp_path):
     chance = random.Random(3)
     prices = [None, float("nan"), *map(float, range(1, 12))]

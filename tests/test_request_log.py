@@ -131,6 +131,13 @@ def test_parts_add_up_to_the_nested_list(spark):
     ]
 
 
+def test_one_request_is_looked_up_with_its_points(spark):
+    log = request_log(spark, [response(name, "[]") for name in ("ab", "a", "b")])
+    points = points_of(spark, ("ab", "late", "quote", 9), ("ab", "early"), ("a", "other"), ("gone", "orphan"))
+    assert values(log_reads.nest_points(log, points, "ab"), "id", "points.data_point") == [("ab", ["early", "late"])]
+    assert values(log_reads.nest_points(log, points, ["b", "b", "gone"]), "id", "point_count") == [("b", 0)]
+
+
 def test_decoding_falls_back_only_for_absent_members(spark):
     texts = [
         '{"i":123456789012345678901,"p":null,"price":2,"volume":3,"timestamp":"x","note":"\\u00dc\\t"}',

@@ -126,11 +126,14 @@ def test_scalers_count_padding_skip_nulls_and_can_be_undone(spark, output):
     ]
 
 
-def test_neutral_padding_stays_out_of_the_scalers(spark, output):
-    shape = SequenceShape(["close"], lookback=1, fixed_length=3, neutral_padding=True)
-    features = features_of(spark, [bar(n, "10:00", price) for n, price in enumerate([2, 4, 9])])
-    samples = training_sets.for_change(features, output, shape).samples
-    assert values(samples.withColumn("x", F.flatten(padded_steps())), "x", by="target_date") == [[0, -1, 1], [0, 1, 6]]
+@pytest.mark.parametrize("length", [1, 4, 9])
+def test_scalers_from_weighted_bars_equal_those_of_the_finished_samples(spark, length):
+    shape = SequenceShape(["close", "bar_num"], lookback=3, fixed_length=length)
+    built = sequences.change_sequences(features_of(spark, two_bar_sessions(20)), shape).split(splits.three_way())
+    train = built.samples().filter("split = 'train'").withColumn("x", padded_steps())
+    steps, scalers = np.concatenate(values(train, "x", by="target_date")), built.fit_scalers("train").first()
+    np.testing.assert_allclose(scalers["feature_offset"], steps.mean(axis=0))
+    np.testing.assert_allclose(scalers["feature_scale"], np.where(steps.std(axis=0), steps.std(axis=0), 1))
 
 
 def test_windows_leave_out_the_last_row_and_honour_their_target(spark):

@@ -2,11 +2,14 @@
 
 import os
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from marketframe.storage import folders
 from marketframe.storage.keyed_table import KeyedTable
+from marketframe.storage.load_log import APPEND, Load, LoadLog
 from marketframe.storage.outputs import set_aside, write_table
 from marketframe.storage.scratch import scratch_folder, shared_folder
 from tests.building import day, stopped_at, table
@@ -34,7 +37,7 @@ def test_loads_combine_in_order_and_each_applies_once(stored):
     stored.upsert(rows(stored, b=None, c=2), "second / with.odd name")
     stored.append(rows(stored, d=3), "third")
     stored.upsert(rows(stored, a=9), "second / with.odd name")
-    assert stored.loads() == ["first", "second / with.odd name", "third"]
+    assert (stored.version(), stored.last_load()) == (3, "third") and stored.has("first") and not stored.has("second")
     assert content(stored.read()) == {"a": 1, "b": None, "c": 2, "d": 3}
     assert content(stored.read(before="third")) == {"a": 1, "b": None, "c": 2}
     assert content(stored.read_load("third")) == {"d": 3}
@@ -64,7 +67,7 @@ def test_recent_loads_are_folded_in_tiers(stored):
     for number in range(6):
         stored.upsert(rows(stored, latest=number, **{f"key {number}": number}), str(number))
         stored.fold_recent(count=2)
-        in_use.append(len(stored.loads()) - len(stored.unused_folders()))
+        in_use.append(stored.version() - len(stored.unused_folders()))
     assert in_use == [1, 1, 2, 1, 2, 2]
     reopened = KeyedTable(stored.spark, stored.path, SCHEMA, ["key"])
     assert content(reopened.read()) == {"latest": 5, **{f"key {number}": number for number in range(6)}}
@@ -73,13 +76,39 @@ def test_recent_loads_are_folded_in_tiers(stored):
 def test_a_repeated_key_is_found(stored):
     stored.append(rows(stored, a=1), "first")
     stored.append(rows(stored, a=2), "second")
-    with pytest.raises(ValueError, match="more than once"):
-        stored.check_unique()
+    stored.append(rows(stored, b=3), "third")
+    stored.check_unique("third")
+    for load in (None, "second"):
+        with pytest.raises(ValueError, match="more than once"):
+            stored.check_unique(load)
+
+
+def test_deleted_rows_stay_away_through_folds_and_can_return(stored):
+    for load, pairs in (("first", {"a": 1, "b": 1}), ("second", {"c": 1})):
+        stored.append(rows(stored, **pairs), load)
+    stored.compact()
+    stored.delete(rows(stored, a=1, b=1), "removal")
+    stored.append(rows(stored, b=2), "return")
+    assert content(stored.read_changes(after=3, through=5)) == {"b": 2}
+    for tidy in (lambda: None, lambda: stored.fold_recent(count=2), stored.compact):
+        tidy()
+        assert content(stored.read()) == {"b": 2, "c": 1}
+    assert stored.version() == 7 and stored.last_load() == "return"
+
+
+def test_a_long_history_takes_few_lookups(spark, output):
+    log = LoadLog(spark, output)
+    for number in range(1, 301):
+        log.commit(Load(number, APPEND, 0, 0, "attempt", f"load {number}"))
+    with mock.patch.object(folders, "list_names", wraps=folders.list_names) as listing:
+        reopened = LoadLog(spark, output)
+        assert (reopened.latest(), reopened.named("load 7").number, reopened.named("load 0")) == (300, 7, None)
+    assert listing.call_count < 30
 
 
 def test_matching_rows_are_read_from_their_months_only(spark, output):
     schema = "trade_date date, value int"
-    monthly = KeyedTable(spark, output, schema, ["trade_date"], by_month="trade_date")
+    monthly = KeyedTable(spark, output, schema, ["trade_date"], by_time="trade_date")
     monthly.append(table(spark, schema, [(day(0), 1), (day(1), 2), (day(40), 3)]), "first")
     found = monthly.read_matching(table(spark, "trade_date date", [(day(1),)]))
     assert values(found, "value") == [2]

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketframe.queries import ingest_sql, streams_sql
 from marketframe.queries.ingest import logged_pages
@@ -11,7 +10,7 @@ from marketframe.schemas import MINUTE_BARS, TABLES
 from marketframe.sources.tables import read_table, table_path
 from marketframe.streaming import feeds
 from marketframe.streaming.landing import read_landing, replay
-from tests.building import bar, later, minute_bars, page, stopped_at, table, task, vendor_pages
+from tests.building import START, bar, later, minute_bars, page, stopped_at, table, task, vendor_pages
 from tests.comparing import assert_same_table, run_sql, values
 
 JOBS = {
@@ -60,7 +59,7 @@ def test_a_page_that_lands_twice_is_logged_once(spark, tmp_path, output):
     pages = [page(1, None, "a"), page(1, "a", None, requested_at=later(9))]
     for arriving in (pages[:1], [page(2, None, None)], pages):
         land(vendor_pages(spark, arriving), tmp_path / "landing")
-    landing = read_landing(spark, f"{tmp_path}/landing", TABLES["vendor_pages"], files_per_batch=1)
+    landing = read_landing(spark, f"{tmp_path}/landing", TABLES["vendor_pages"], batch_bytes=1)
     kept = feeds.log_pages(landing, table(spark, TABLES["fetch_tasks"], [task(1)]), output).caught_up()
     assert values(kept, "page_id") == [1, 2]
 
@@ -76,8 +75,20 @@ def test_a_revision_lowers_a_high_and_an_older_version_does_not_raise_it(spark,
 
 def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, tables, output):
     settings = spark.conf.getAll
-    feed = feeds.keep_daily_bars(replay(spark, table_path(tables, "daily_bars"), TABLES["daily_bars"], 3), output)
-    assert feed.caught_up().agg(F.sum("versions")).first()[0] == read_table(spark, tables, "daily_bars").count()
+    feed = feeds.keep_request_status(replay(spark, table_path(tables, "log_calls"), TABLES["log_calls"], 3), output)
+    assert_same_table(feed.caught_up().toArrow(), run_sql(streams_sql.REQUEST_STATUS, tables))
     assert len(feed.query.recentProgress) == 3
     assert any(Path(output).rglob("*.changelog"))
     assert spark.conf.getAll == settings
+
+
+def test_batches_are_bounded_in_bytes_and_trades_stay_out_of_stream_state(spark, tmp_path, output):
+    def trade(time_text: str, price: float) -> tuple:
+        return "AAA", time_text, 1, price, 10, None, None, None, START
+
+    first, late = trade("2025-03-03T14:30:05Z", 2.0), trade("2025-03-03T14:30:01Z", 1.0)
+    for arriving in ([first], [trade("2026-03-03T14:30:00Z", 9.0)], [first], [late]):
+        land(table(spark, TABLES["trades"], arriving), tmp_path / "landing")
+    feed = feeds.keep_trade_bars(replay(spark, f"{tmp_path}/landing", TABLES["trades"], 2, batch_bytes=1), output)
+    assert values(feed.caught_up(), "open", "close", "volume") == [(1, 2, 20), (9, 9, 10)]
+    assert [progress["stateOperators"] for progress in feed.query.recentProgress] == [[]] * 4
