@@ -1,6 +1,7 @@
 """What a recorded HTTP response holds: status, headers, digests, and for a page its text, title and links."""
 
 import base64
+import hashlib
 import re
 import zlib
 from urllib.parse import urljoin
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marketframe.llm.batches import slices
-from marketframe.llm.markup import attributes_of, block_text, decoded, tags, title_of
+from marketframe.llm.markup import outline
 from marketframe.llm.warc_files import digest_of
 
 _RESPONSE = pa.struct(
@@ -38,13 +39,13 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASC
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 
-def _is_digest_of(declared: str | None, content: bytes, sha1: str) -> bool | None:
-    """Whether a digest in Base32 or hexadecimal fits; None if there is none or its algorithm is unknown."""
-    algorithm, _, value = (declared or "").replace("-", "").lower().partition(":")
+def _is_digest_of(declared: str | None, *contents: bytes) -> bool | None:
+    """Whether a digest in hexadecimal or Base32 fits one of the contents; None if its algorithm is unknown."""
+    algorithm, _, value = (declared or "").replace("-", "").lower().rstrip("=").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    actual = (sha1 if algorithm == "sha1" else digest_of(content, algorithm)).partition(":")[2]
-    return value.rstrip("=") == actual.rstrip("=").lower() or value == base64.b32decode(actual).hex()
+    digests = (hashlib.new(algorithm, content).digest() for content in contents)
+    return any(value == one.hex() or value == base64.b32encode(one).decode().rstrip("=").lower() for one in digests)
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -91,16 +92,8 @@ def _resolved(base: str, link: str) -> str:
 
 def _page_parts(page: str) -> dict:
     """A page's title, all its visible text, and its links as written but for a ``base`` element."""
-    base, links, pieces = "", [], []
-    for tag in tags(page):
-        pieces.append((tag.text, tag.name))
-        if tag.name in ("a", "base") and not tag.closes and (target := attributes_of(tag).get("href")):
-            target = decoded(target).strip()
-            if tag.name == "base":
-                base = base or target
-            else:
-                links.append(_resolved(base, target) if base else target)
-    return {"title": title_of(page), "links": links, "text": block_text(pieces)}
+    title, base, links, text = outline(page)
+    return {"title": title, "links": [_resolved(base, link) for link in links] if base else links, "text": text}
 
 
 def read_response(block: bytes, block_digest: str | None = None, payload_digest: str | None = None) -> dict:
@@ -114,11 +107,7 @@ def read_response(block: bytes, block_digest: str | None = None, payload_digest:
     found |= {"status": int(head[1]), "headers": headers, "payload_digest": digest_of(payload)}
 
     # Crawlers differ on whether the payload digest covers the transfer encoding.
-    checks = {
-        _is_digest_of(block_digest, block, found["block_digest"]),
-        _is_digest_of(payload_digest, payload, found["payload_digest"])
-        or (_is_digest_of(payload_digest, body, digest_of(body)) if payload_digest else None),
-    } - {None}
+    checks = {_is_digest_of(block_digest, block), _is_digest_of(payload_digest, payload, body)} - {None}
     found["digests_match"] = all(checks) if checks else None
 
     content_type = fields.get("content-type", "text/html")

@@ -3,6 +3,7 @@
 import html
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 # Elements that do not interrupt the text around them. Every other tag ends a block.
@@ -56,24 +57,47 @@ def decoded(text: str) -> str:
     return html.unescape(text)
 
 
-def attributes_of(tag: Tag) -> dict[str, str]:
+def attributes_of(attributes: str) -> dict[str, str]:
     """A tag's undecoded attributes by lower-case name; of a repeated one, the first."""
-    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(tag.attributes))}
+    return {name.lower(): a or b or bare for name, a, b, bare in reversed(_ATTRIBUTE.findall(attributes))}
 
 
-def title_of(page: str) -> str | None:
-    """The text of the first ``title`` element."""
-    titles = (match["content"] or "" for match in _MARKUP.finditer(page) if (match["raw"] or "").lower() == "title")
-    return next((" ".join(decoded(title).split()) for title in titles), None)
-
-
-def block_text(pieces: Iterable[tuple[str, str]]) -> str:
-    """Join texts, each with the name of the tag after it, into single-spaced blocks with one line feed between."""
+def block_text(pieces: Iterable[tuple[str, str | None]]) -> str:
+    """Join texts, each with the name of any tag after it, into single-spaced blocks with one line feed between."""
     blocks, pending = [], []
-    for text, name in [*pieces, ("", "")]:
+    for text, name in chain(pieces, [("", "body")]):
         if text:
-            pending.append(decoded(text))
-        if pending and name not in INLINE:
-            blocks.append(" ".join("".join(pending).split()))
+            pending.append(decoded(text) if "&" in text else text)
+        if pending and name and name.lower() not in INLINE:
+            blocks.append(_single_spaced("".join(pending)))
             pending = []
     return "\n".join(filter(None, blocks))
+
+
+def _single_spaced(text: str) -> str:
+    """The space is the only white space that is printable, so most text needs no splitting into words."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+class Outline(NamedTuple):
+    """A page's title, the targets of its ``base`` element and of its links, and all its visible text."""
+
+    title: str | None
+    base: str | None
+    links: list[str]
+    text: str
+
+
+def outline(page: str) -> Outline:
+    """Read a page without regard to its structure. One split yields all parts, which is faster than ``tags``."""
+    parts, width = _MARKUP.split(page), _MARKUP.groups + 1
+    texts, raw_names, contents, _, names, attributes = (parts[group::width] for group in range(width))
+
+    def targets(*spellings: str) -> list[str]:
+        found = (attributes_of(given).get("href") for name, given in zip(names, attributes) if name in spellings)
+        return [decoded(target).strip() for target in found if target]
+
+    titles = (content or "" for name, content in zip(raw_names, contents) if name and name.lower() == "title")
+    title = next((_single_spaced(decoded(title)) for title in titles), None)
+    base = next(iter(targets("base", "Base", "BASE")), None)
+    return Outline(title, base, targets("a", "A"), block_text(zip_longest(texts, names)))

@@ -64,7 +64,7 @@ class _Element:
 def _chrome_hints(tag: Tag) -> frozenset[str]:
     hints = {tag.name} & _CHROME_TAGS
     if len(tag.attributes) > 1 and tag.name not in ("html", "body", "main"):
-        given = attributes_of(tag)
+        given = attributes_of(tag.attributes)
         if names := f"{given.get('class', '')} {given.get('id', '')}".strip():
             hints |= _CHROME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(given.get("style", ""))
@@ -162,7 +162,7 @@ def page_tokens(page: str, use_story: bool = True) -> list[Token]:
                 kind = "outside"
             else:
                 kind = "link" if around.in_link else around.block
-            tokens.append(Token(f"word:{kind}", n_words, tag.position - 1, tag.text, "span"))
+            tokens.append(Token(f"word:{kind}", n_words, tag.position - 1, tag.text, ""))
         if own.is_chrome and (tag.closes or own is around or own.parent.is_chrome):
             continue
         if own.in_story and own.parent.in_story:

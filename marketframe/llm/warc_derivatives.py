@@ -75,7 +75,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``problem``, and a damaged file's row is passed on without a record. Repeated records are each converted, other
     record types and empty tables give nothing, and extra columns are ignored.
     """
-    is_response = F.lower(F.trim(header_field("header", "WARC-Type"))) == "response"
+    is_response = F.lower(header_field("header", "WARC-Type")) == "response"
     sources = records.filter(is_response | F.col("problem").isNotNull()).select(
         F.col("warc_file").alias("source_file"),
         F.col("warc_offset").alias("source_offset"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketframe.operators.partitioning import fan_out
+from marketframe.operators.partitioning import task_count
 from marketframe.storage.folders import make_folder, qualified
 from marketframe.storage.outputs import write_table
 
@@ -43,13 +43,17 @@ _BATCH_BYTES = 4 << 20
 
 def header_field(header: Column | str, name: str) -> Column:
     """The first value of a named field in header lines, whatever the name's case; null if there is none."""
-    return F.get(F.regexp_extract_all(header, F.lit(rf"(?imd)^{re.escape(name)}:[ \t]*([^\r\n]*)"), 1), 0)
+    line = F.regexp_extract(F.concat(F.lit("\n"), header), rf"\n(?i:{re.escape(name)})(:[^\r\n]*)", 1)
+    return F.btrim(F.get(F.split(line, ":", 2), 1), F.lit(" \t"))
 
 
 def header_lines(fields: Mapping[str, Column]) -> Column:
     """Header lines of the fields that are not null. Line breaks in a value become spaces."""
-    lines = (F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]", " ")) for name, value in fields.items())
-    return F.concat_ws("\r\n", *lines)
+
+    def one_line(value: Column) -> Column:
+        return F.replace(F.replace(value, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    return F.concat_ws("\r\n", *(F.concat(F.lit(f"{name}: "), one_line(value)) for name, value in fields.items()))
 
 
 def digest_of(content: bytes, algorithm: str = "sha1") -> str:
@@ -136,7 +140,8 @@ def read_warc(spark: SparkSession, folder: str, pattern: str = "*.warc{,.gz}") -
     its records up to the damage and then one row that names the ``problem``.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return fan_out(listing.select("path"), "path").sortWithinPartitions("path").mapInArrow(_read_files, RECORDS)
+    dealt_in_turn = listing.select("path").repartition(task_count(spark)).sortWithinPartitions("path")
+    return dealt_in_turn.mapInArrow(_read_files, RECORDS)
 
 
 class _Archive:
