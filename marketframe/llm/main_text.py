@@ -98,10 +98,14 @@ def fit_token_weights(labelled: DataFrame) -> dict[str, float]:
 
 
 def page_text(page: str, weights: Mapping[str, float]) -> str:
-    """The blocks of a page's best run, one to a line, without the adverts, forms and other chrome inside it."""
+    """The whole blocks that a page's best run touches, one to a line, without any adverts or other chrome in them."""
     tokens = page_tokens(page)
-    content = tokens[best_run(weights[token.kind] * token.count for token in tokens)]
-    return block_text((token.text, token.name) for token in content if token.kind != "word:chrome")
+    start, stop, _ = best_run(weights[token.kind] * token.count for token in tokens).indices(len(tokens))
+    while start and not tokens[start - 1].ends_block:
+        start -= 1
+    while 0 < stop < len(tokens) and not tokens[stop].ends_block:
+        stop += 1
+    return block_text((token.text, token.name) for token in tokens[start:stop] if token.kind != "word:chrome")
 
 
 def main_text(html: Column | str, weights: Mapping[str, float]) -> Column:

@@ -51,6 +51,8 @@ def tags(page: str) -> Iterator[Tag]:
 
 def decoded(text: str) -> str:
     """Text with its character references decoded."""
+    if "&" not in text:
+        return text
     if "&#" in text:
         # Python refuses to convert thousands of digits, and beyond eight the number is invalid anyway.
         text = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
@@ -67,7 +69,7 @@ def block_text(pieces: Iterable[tuple[str, str | None]]) -> str:
     blocks, pending = [], []
     for text, name in chain(pieces, [("", "body")]):
         if text:
-            pending.append(decoded(text) if "&" in text else text)
+            pending.append(decoded(text))
         if pending and name and name.lower() not in INLINE:
             blocks.append(_single_spaced("".join(pending)))
             pending = []
@@ -94,8 +96,8 @@ def outline(page: str) -> Outline:
     texts, raw_names, contents, _, names, attributes = (parts[group::width] for group in range(width))
 
     def targets(*spellings: str) -> list[str]:
-        found = (attributes_of(given).get("href") for name, given in zip(names, attributes) if name in spellings)
-        return [decoded(target).strip() for target in found if target]
+        given = (attributes_of(text) for name, text in zip(names, attributes) if name in spellings and text != ">")
+        return [decoded(one["href"]).strip() for one in given if one.get("href")]
 
     titles = (content or "" for name, content in zip(raw_names, contents) if name and name.lower() == "title")
     title = next((_single_spaced(decoded(title)) for title in titles), None)

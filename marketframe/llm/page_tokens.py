@@ -8,6 +8,7 @@ from typing import NamedTuple
 from marketframe.llm.markup import INLINE, Tag, attributes_of, tags
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/>\Z""")
 
 # Elements whose end tag may be left out before the next one of their name.
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p".split())
@@ -21,20 +22,29 @@ _BLOCK_KINDS = {
     **dict.fromkeys("ul ol li dl dt dd table caption thead tbody tr th td figure figcaption hr".split(), "item"),
 }
 
-# Tags, roles, and words in a class or id, that mark what surrounds an article: a page's chrome.
+# Containers that are a menu if all their words are links.
+_MENU_TAGS = frozenset("div ol section table ul".split())
+
+# Tags, roles, words in a class or id, and headings that mark what surrounds an article: a page's chrome.
 _LANDMARKS = frozenset("aside footer header nav".split())
 _CHROME_TAGS = _LANDMARKS | frozenset("audio button canvas dialog form menu object select svg video".split())
 _CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CHROME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright discussion disqus foot footer gdpr header legal masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply responses share sharing
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+_CHROME_HEADING = re.compile(
+    r"[\W\d]*+((reader )?comments?|replies|responses|leave a \w+|related( \w+)?|most read|advertisement)[\W\d]*+",
+    re.IGNORECASE,
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Classes that name a state or a topic, as in "has-sidebar", and those of an article's own header.
+_NO_HINT = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post|story)[-_]+header)")
+
 
 class Token(NamedTuple):
     """A run of ``count`` words with its ``text``, or one tag with its ``name``."""
@@ -45,34 +55,75 @@ class Token(NamedTuple):
     text: str
     name: str
 
+    @property
+    def ends_block(self) -> bool:
+        return bool(self.name) and self.name not in INLINE
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
+    """``words`` and ``prose``, the words outside links, come to include those of all children that are not chrome."""
+
     name: str
     parent: "_Element | None"
-    block: str = "loose"
+    block: str = ""
     in_link: bool = False
     hints: frozenset[str] = frozenset()
     table_part: str = ""
     words: int = 0
-    plain_words: int = 0
-    has_headline: bool = False
+    prose: int = 0
+    headline_words: int = 0
+    in_article: bool = False
+    has_main: bool = False
     is_chrome: bool = False
+    is_menu: bool = False
     in_story: bool = False
 
+    def count_for(self, ancestor: "_Element") -> None:
+        ancestor.words += self.words
+        ancestor.prose += self.prose
+        ancestor.headline_words += self.headline_words
+        ancestor.has_main |= self.has_main
+
 
 def _chrome_hints(tag: Tag) -> frozenset[str]:
     hints = {tag.name} & _CHROME_TAGS
     if len(tag.attributes) > 1 and tag.name not in ("html", "body", "main"):
         given = attributes_of(tag.attributes)
         if names := f"{given.get('class', '')} {given.get('id', '')}".strip():
-            hints |= _CHROME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
+            hints |= _CHROME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_NO_HINT.sub("", names))))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(given.get("style", ""))
         if hidden or given.get("role") in _CHROME_ROLES:
             hints.add("role")
     return frozenset(hints)
 
 
+def _child(parent: _Element, tag: Tag) -> _Element:
+    return _Element(
+        tag.name,
+        parent,
+        block=parent.block if tag.name in INLINE else tag.name,
+        in_link=parent.in_link or (tag.name == "a" and "href" in tag.attributes.lower()),
+        hints=_chrome_hints(tag),
+        table_part=tag.name if tag.name in _ENDED_IN_TABLE else parent.table_part,
+        in_article=parent.in_article or tag.name in ("article", "main"),
+        has_main=tag.name == "main",
+    )
+
+
+def _count_text(element: _Element, text: str) -> int:
+    """Credit the words of a text to its element, and return their number."""
+    count = len(text.split())
+    if element.block == "h1":
+        element.headline_words += count
+    elif count:
+        element.words += count
+        element.prose += 0 if element.in_link else count
+        if _BLOCK_KINDS.get(element.name) == "heading" and _CHROME_HEADING.fullmatch(text):
+            element.parent.hints |= {"heading"}
+    return count
+
+
 def _nest(page: str) -> tuple[list[_Element], list[tuple[Tag, int, _Element, _Element]]]:
     """All elements, parents first; and each tag with the words before it, the element of those, and its own."""
     elements = [_Element("", None)]
@@ -90,59 +141,89 @@ def _nest(page: str) -> tuple[list[_Element], list[tuple[Tag, int, _Element, _El
         name, around, own = tag.name, current, current
         if tag.closes:
             own = close(name) if open_names[name] else current
-        elif name not in _VOID and not tag.attributes.endswith((" /", '"/', "'/"), 0, -1) and tag.attributes != "/>":
+        elif name not in _VOID and not _SELF_CLOSED.search(tag.attributes[-3:]):
             if name == current.name and name in _ENDED_BY_SIBLING:
                 close(name)
             while current.table_part in _ENDED_IN_TABLE.get(name, ()):
                 close(current.table_part)
-            table_part = name if name in _ENDED_IN_TABLE else current.table_part
-            block = current.block if name in INLINE else _BLOCK_KINDS.get(name, "loose")
-            in_link = current.in_link or (name == "a" and "href" in tag.attributes.lower())
-            own = current = _Element(name, current, block, in_link, _chrome_hints(tag), table_part)
+            own = current = _child(current, tag)
             elements.append(own)
             open_names[name] += 1
-        n_words = len(tag.text.split())
-        around.words += n_words
-        around.plain_words += 0 if around.in_link else n_words
-        placed.append((tag, n_words, around, own))
+        placed.append((tag, _count_text(around, tag.text), around, own))
     return elements, placed
 
 
+def _is_hinted(element: _Element) -> bool:
+    """A header with an article's headline is part of it, and a heading condemns only a section without a headline."""
+    if element.hints == {"header"}:
+        return not (element.in_article and element.headline_words)
+    if element.hints == {"heading"}:
+        return element.name in ("div", "section") and not element.headline_words
+    return bool(element.hints)
+
+
 def _mark_chrome(elements: list[_Element]) -> None:
-    """Believe the hints, except on a wrapper of the whole page and on a header that holds an article's headline."""
+    """Believe the hints, except around a headline or main element with more prose than the unhinted page has."""
+    root, hinted = elements[0], []
     for element in reversed(elements[1:]):
-        element.has_headline |= element.name in ("h1", "main")
-        element.parent.has_headline |= element.has_headline
-        element.parent.words += element.words
-    in_article = set()
+        if _is_hinted(element):
+            element.is_chrome = True
+            hinted.append(element)
+        else:
+            element.count_for(element.parent)
+
+    doubtful = (one for one in hinted if (one.headline_words or one.has_main) and one.name not in _LANDMARKS)
+    wrapper = max(doubtful, key=lambda element: element.prose, default=root)
+    if wrapper.prose > root.prose:
+        _admit(wrapper)
     for element in elements[1:]:
-        if element.name in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        wraps_page = element.name not in _LANDMARKS and 2 * element.words > elements[0].words
-        heads_article = element.hints == {"header"} and element in in_article
-        is_believed = bool(element.hints) and not (element.has_headline and (wraps_page or heads_article))
-        element.is_chrome = element.parent.is_chrome or is_believed
-    for element in reversed(elements[1:]):
-        element.parent.plain_words += 0 if element.is_chrome else element.plain_words
+        element.is_chrome |= element.parent.is_chrome
+        only_links = element.name in _MENU_TAGS and element.words and not element.prose + element.headline_words
+        element.is_menu = element.parent.is_menu or bool(only_links)
+
+
+def _admit(wrapper: _Element) -> None:
+    """Clear an element and all around it of being chrome, and count its words for them."""
+    wrapper.is_chrome, ancestor = False, wrapper.parent
+    while ancestor:
+        ancestor.is_chrome = False
+        wrapper.count_for(ancestor)
+        ancestor = ancestor.parent
 
 
-def _mark_story(elements: list[_Element]) -> bool:
-    """Mark the element that the structure names as the story, and tell whether there is one.
+def _find_story(elements: list[_Element]) -> _Element | None:
+    """The element that the structure names as the story, if any.
 
-    That is the nearest element around the headline that is an article or holds much of the page's prose; without a
-    headline, an article or main element that holds much of it.
+    That is the largest article that has a headline or much of the page's prose. Failing that, it is the smallest
+    element with that much prose that has a headline or is the main element.
     """
-    shown, much = [element for element in elements if not element.is_chrome], elements[0].plain_words / 3
-    headline = next((element for element in shown if element.name == "h1" and element.words), None)
-    story = headline and headline.parent
-    while story and story.plain_words - headline.plain_words <= (0 if story.name == "article" else much):
-        story = story.parent
-    if not story or story.name in ("", "html", "body"):
-        named = [element for element in shown if element.name in ("article", "main") and element.plain_words > much]
-        story = max(named, key=lambda element: (element.name == "article", element.plain_words), default=None)
-    for element in elements[1:]:
-        element.in_story = element is story or element.parent.in_story
-    return story is not None
+    shown = [element for element in elements[1:] if not element.is_chrome and element.name not in ("html", "body")]
+    much = elements[0].prose / 3
+    articles = [one for one in shown if one.name == "article" and one.prose > (0 if one.headline_words else much)]
+    if articles:
+        return max(articles, key=lambda element: (bool(element.headline_words), element.prose))
+    headed = [one for one in reversed(shown) if one.prose > much and (one.headline_words or one.name == "main")]
+    return min(headed, key=lambda element: element.prose, default=None)
+
+
+def _word_kind(element: _Element, story: _Element | None) -> str:
+    if element.is_chrome or element.is_menu:
+        return "chrome"
+    if element.block == "h1":
+        return "heading"
+    if story and not element.in_story:
+        return "outside"
+    return "link" if element.in_link else _BLOCK_KINDS.get(element.block, "loose")
+
+
+def _tag_kind(name: str, element: _Element, story: _Element | None) -> str:
+    if name == "a":
+        return "link"
+    if element.in_story and element is not story and story.name == "article":
+        return "story"
+    if element.is_chrome:
+        return "chrome"
+    return "inline" if name in INLINE else _BLOCK_KINDS.get(name, "layout")
 
 
 def page_tokens(page: str, use_story: bool = True) -> list[Token]:
@@ -152,26 +233,13 @@ def page_tokens(page: str, use_story: bool = True) -> list[Token]:
     """
     elements, placed = _nest(page)
     _mark_chrome(elements)
-    has_story = use_story and _mark_story(elements)
+    story = _find_story(elements) if use_story else None
+    for element in elements[1:]:
+        element.in_story = element is story or element.parent.in_story
     tokens = []
     for tag, n_words, around, own in placed:
         if tag.text:
-            if around.is_chrome:
-                kind = "chrome"
-            elif has_story and not around.in_story:
-                kind = "outside"
-            else:
-                kind = "link" if around.in_link else around.block
-            tokens.append(Token(f"word:{kind}", n_words, tag.position - 1, tag.text, ""))
-        if own.is_chrome and (tag.closes or own is around or own.parent.is_chrome):
-            continue
-        if own.in_story and own.parent.in_story:
-            kind = "story"
-        elif own.is_chrome:
-            kind = "chrome"
-        elif tag.name in INLINE:
-            kind = "link" if tag.name == "a" else "inline"
-        else:
-            kind = _BLOCK_KINDS.get(tag.name, "layout")
-        tokens.append(Token(f"tag:{kind}", 1, tag.position, "", tag.name))
+            tokens.append(Token(f"word:{_word_kind(around, story)}", n_words, tag.position - 1, tag.text, ""))
+        if not (own.is_chrome and (tag.closes or own is around or own.parent.is_chrome)):
+            tokens.append(Token(f"tag:{_tag_kind(tag.name, own, story)}", 1, tag.position, "", tag.name))
     return tokens

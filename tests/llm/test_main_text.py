@@ -40,6 +40,13 @@ LAYOUTS = {
     "wrapped": '<form><div class="page sidebar-left"><div>{h1}{one}{two}</div><aside>{other}</aside></div></form>',
     "comments as articles": '<article>{h1}{one}{two}<section class="comments"><article>{other}{other}{other}'
     "</article></section></article><section>{other}{other}</section>",
+    "site name as headline": "<div><div><h1>Site</h1><ul>{links}</ul></div><div>{h1}{one}{two}</div>"
+    "<div><ul>{links}</ul></div><div>Terms apply</div></div>",
+    "headline above the article": "<main><ul>{links}</ul>{h1}<article>{one}{two}</article><div>{other}</div></main>",
+    "links inside": "<article><ul>{links}</ul>{h1}{one}<div><a href=x>Buy now</a></div>{two}<ul>{links}</ul></article>",
+    "comments by heading": "<div>{h1}{one}{two}<div><h3>2 Comments</h3>{other}{other}</div></div>",
+    "many comments": '<div class="content sidebar-right"><div class="entry-header">{h1}</div>{one}{two}</div>'
+    '<ol class="comment-list">{other}{other}{other}{other}{other}</ol>',
     "hidden": "<article>{h1}<script>if (a < b) write('</p>')</script>{one}<!-- {other} --><p hidden>x</p>"
     '<div style="display: none">{other}</div><form><label>Mail</label><input></form><style>p > a {{}}</style>{two}',
 }
@@ -77,6 +84,11 @@ def test_references_white_space_and_blocks(learnt):
     assert page_text(page, learnt) == "A\nCafé & bold &lt; link 1 < 2\nnext �\none\ntwo\n."
 
 
+def test_a_block_is_not_cut_at_a_link(learnt):
+    page = f'<p><a href="a">Go</a> {FIRST} <a href="b">here</a></p>'
+    assert page_text(page, learnt) == f"Go {FIRST} here"
+
+
 def test_the_scan_finds_the_best_of_all_runs():
     chance = random.Random(0)
     for scores in ([chance.randint(-3, 3) for _ in range(size % 12)] for size in range(400)):
