@@ -7,7 +7,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
-from itertools import chain
+from itertools import repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.operators.partitioning import task_count
-from marketframe.storage.folders import make_folder, qualified
+from marketframe.storage.folders import list_names, make_folder, qualified
 from marketframe.storage.outputs import write_table
 
 RECORDS = "warc_file string, warc_offset bigint, header string, block binary, problem string"
@@ -36,8 +36,10 @@ _PLACES = "block_digest string, block_length bigint, warc_file string, warc_offs
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE)
 _GZIP = zlib.MAX_WBITS | 16
-_READ_BYTES = 32 << 10
+_GZIP_START, _RECORD_START = b"\x1f\x8b\x08", b"WARC/"
+_READ_BYTES, _CHUNK_BYTES = 4 << 20, 16 << 10
 _MAX_HEADER_BYTES = 1 << 20
+_MAX_BLOCK_BYTES = 1 << 30
 _BATCH_BYTES = 4 << 20
 
 
@@ -66,23 +68,24 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
 
 
-def _inflate(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
-    """The content of gzip members in pieces, each with the file offset of its member."""
-    member, member_offset, consumed = zlib.decompressobj(_GZIP), 0, 0
+def _inflate(chunks: Iterable[bytes], start: int) -> Iterator[tuple[int, bytes]]:
+    """The content of gzip members in pieces, each with the file offset of its member. A member's first is empty."""
+    member, offset, consumed = None, start, start
     for chunk in chunks:
         consumed += len(chunk)
         while chunk:
-            yield member_offset, member.decompress(chunk)
+            if member is None or member.eof:
+                member, offset = zlib.decompressobj(_GZIP), consumed - len(chunk)
+                yield offset, b""
+            yield offset, member.decompress(chunk)
             chunk = member.unused_data
-            if member.eof:
-                member, member_offset = zlib.decompressobj(_GZIP), consumed - len(chunk)
-    if member_offset < consumed:
+    if member and not member.eof:
         raise ValueError("file ends inside a gzip member")
 
 
 def _take_record(buffer: bytearray) -> tuple[str, bytes, int] | None:
     """Remove the first record from ``buffer`` if it is all there, and return its header, block and size."""
-    if not b"WARC/".startswith(buffer[:5]):
+    if not _RECORD_START.startswith(buffer[: len(_RECORD_START)]):
         raise ValueError("no record starts here")
     header_end = buffer.find(_BLANK_LINE, 0, _MAX_HEADER_BYTES)
     if header_end < 0 and len(buffer) < _MAX_HEADER_BYTES:
@@ -90,6 +93,8 @@ def _take_record(buffer: bytearray) -> tuple[str, bytes, int] | None:
     header = bytes(buffer[: max(header_end, 0)])
     if not (length := _CONTENT_LENGTH.search(header)):
         raise ValueError("record without Content-Length")
+    if int(length[1]) > _MAX_BLOCK_BYTES:
+        raise ValueError("record too large for a row")
     start = header_end + len(_BLANK_LINE)
     end = start + int(length[1])
     if len(buffer) < end + len(_BLANK_LINE):
@@ -101,25 +106,53 @@ def _take_record(buffer: bytearray) -> tuple[str, bytes, int] | None:
     return header.partition(b"\r\n")[2].decode(errors="replace"), block, end + len(_BLANK_LINE)
 
 
+def _find(file: pa.NativeFile, mark: bytes, start: int) -> int | None:
+    """The first offset from ``start`` on at which a file holds some bytes."""
+    for offset in range(start, file.size(), _READ_BYTES):
+        if (place := file.read_at(_READ_BYTES + len(mark), offset).find(mark)) >= 0:
+            return offset + place
+    return None
+
+
+def _chunks(file: pa.NativeFile, start: int) -> Iterator[bytes]:
+    """Large reads suit object stores; small chunks keep cheap the copy that the end of each gzip member makes."""
+    for offset in range(start, file.size(), _READ_BYTES):
+        read = file.read_at(_READ_BYTES, offset)
+        yield from (read[place : place + _CHUNK_BYTES] for place in range(0, len(read), _CHUNK_BYTES))
+
+
+def _until_damage(file: pa.NativeFile, offset: int, is_gzip: bool) -> Iterator[tuple]:
+    """Offset, header, block and problem of each record from ``offset`` on. A row with a problem is the last."""
+    chunks, buffer = _chunks(file, offset), bytearray()
+    try:
+        for member_offset, piece in _inflate(chunks, offset) if is_gzip else zip(repeat(None), chunks):
+            if is_gzip and not buffer:
+                offset = member_offset
+            buffer += piece
+            while buffer and (record := _take_record(buffer)):
+                header, block, size = record
+                yield offset, header, block, None
+                offset = member_offset if is_gzip else offset + size
+        if buffer:
+            raise ValueError("file ends inside a record")
+    except (ValueError, zlib.error) as damage:
+        yield offset, None, None, str(damage)
+
+
 def _file_records(path: str) -> Iterator[tuple]:
+    """All rows of a file. After damage, each place that looks like the start of a record is tried in turn."""
     file_system, inner = _locate(path)
-    with file_system.open_input_stream(inner, compression=None, buffer_size=_BATCH_BYTES) as stream:
-        first = stream.read(_READ_BYTES)
-        chunks, is_gzip = chain([first], iter(lambda: stream.read(_READ_BYTES), b"")), first.startswith(b"\x1f\x8b")
-        buffer, offset = bytearray(), 0
-        try:
-            for member_offset, piece in _inflate(chunks) if is_gzip else ((None, chunk) for chunk in chunks):
-                if is_gzip and not buffer:
-                    offset = member_offset
-                buffer += piece
-                while buffer and (record := _take_record(buffer)):
-                    header, block, size = record
-                    yield path, offset, header, block, None
-                    offset = member_offset if is_gzip else offset + size
-            if buffer:
-                raise ValueError("file ends inside a record")
-        except (ValueError, zlib.error) as damage:
-            yield path, offset, None, None, str(damage)
+    with file_system.open_input_file(inner) as file:
+        is_gzip = file.read(len(_GZIP_START)) == _GZIP_START
+        start, was_damaged = 0, False
+        while start is not None:
+            rows, start = _until_damage(file, start, is_gzip), None
+            for offset, header, block, problem in rows:
+                if problem:
+                    start = _find(file, _GZIP_START if is_gzip else _RECORD_START, offset + 1)
+                if not (problem and was_damaged):
+                    yield path, offset, header, block, problem
+                was_damaged = bool(problem)
 
 
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +169,8 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, folder: str, pattern: str = "*.warc{,.gz}") -> DataFrame:
     """``RECORDS`` of all matching files under a folder, plain or gzipped. Files are streamed, many at a time.
 
-    ``warc_offset`` is where the record, or the gzip member in which it starts, lies in its file. A damaged file gives
-    its records up to the damage and then one row that names the ``problem``.
+    ``warc_offset`` is where the record, or the gzip member in which it starts, lies in its file. A damaged stretch
+    gives one row that names the ``problem``, and reading goes on at the next whole record.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     dealt_in_turn = listing.select("path").repartition(task_count(spark)).sortWithinPartitions("path")
@@ -191,6 +224,8 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
     has the rows' other columns and each record's digest, length and place, from which it can be read alone.
     """
     spark = records.sparkSession
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
     make_folder(spark, folder)
     folder = qualified(spark, folder)
     places = StructType.fromDDL(_PLACES)

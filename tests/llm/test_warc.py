@@ -53,8 +53,9 @@ def test_every_kind_of_file_is_read_and_damage_is_reported(spark, tmp_path):
         "empty.warc": (b"", []),
         "cut.warc": (b"".join(records)[:-9], [*blocks[:2], None]),
         "cut.warc.gz": (b"".join(members)[:-99], [*blocks[:2], None]),
-        "noise.warc.gz": (members[0] + b"not gzip", [blocks[0], None]),
-        "length.warc": (records[1].replace(b"Length: 16", b"Length: 2"), [None]),
+        "noise.warc.gz": (members[0] + b"not gzip" + members[1], [blocks[0], None, blocks[1]]),
+        "torn.warc.gz": (members[0] + members[2][:5000] + members[1], [blocks[0], None, blocks[1]]),
+        "length.warc": (records[1].replace(b"Length: 16", b"Length: 2") + records[2], [None, blocks[2]]),
     }
     for name, (content, _) in files.items():
         (tmp_path / name).write_bytes(content)
@@ -76,6 +77,8 @@ def test_written_records_come_back_unchanged(spark, output):
     assert {fields["X"]: block for fields, block in placed} == expected and index.count() == 202
     read_back = rows_of(read_warc(spark, output), header_field("header", "x"), "block")
     assert [name for name, _ in read_back[:3]] == [None] * 3 and dict(read_back[3:]) == expected
+    with pytest.raises(FileExistsError):
+        write_warc(index, output)
 
 
 ZIPPED = gzip.compress("é".encode())
