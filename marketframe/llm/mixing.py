@@ -13,12 +13,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.partitioning import task_count
+from marketframe.operators.partitioning import input_size, salted_lookup, task_count
 from marketframe.storage.scratch import staged
 
-# The most slots in a period. It bounds the scheduled sources, and so every table that is broadcast here.
+# The most slots in a period. It bounds the timetable, which every task receives.
 RESOLUTION = 2000
 
+# The table of all sources is sent to every task only up to this size as Parquet.
+_BROADCAST_BYTES = 2 << 20
+
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "block_offset", "in_mix")
 
 
@@ -38,6 +41,11 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None
     return sizes.select("source", F.least(F.col("size"), offer).alias("weight"))
 
 
+def _source_key() -> Column:
+    """A join key under which the null source, too, matches itself."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
 def _floor_div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
@@ -74,24 +82,45 @@ def _earliest_deadline_first(sources: Column, period: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), period - 1), no_turns, fill)
 
 
-def _timetable(sizes: DataFrame, weights: DataFrame, block_size: int, resolution: int) -> DataFrame:
-    """For each scheduled source: its ``slots`` in a ``period``, its ``turns`` there, and the mix's ``length``."""
+def _streams(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
+    """Each weighted source's ``size``, its ``share`` of a period's slots, and the ``stream`` in which it is scheduled.
+
+    Sources that are due a slot each have their own, numbered from 1. All lighter ones share stream 0.
+    """
     usable = weights.filter((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    wanted = usable.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").alias("weight"))
-    present = staged(sizes.join(wanted, F.col("source").eqNullSafe(F.col("weighted"))), "weighted-sources")
-    share = F.col("weight") / present.agg(F.sum("weight")).scalar()
-    blocks = _floor_div(F.col("size") + block_size - 1, F.lit(block_size))
-    shares = present.select("source", F.floor(share * resolution + 1e-6).alias("slots"), blocks.alias("blocks"))
-
-    scheduled = shares.filter(F.col("slots") > 0).agg(
-        F.sort_array(F.collect_list(F.struct("source", "slots", "blocks"))).alias("sources"),
+    wanted = usable.groupBy(_source_key().alias("source")).agg(F.sum("weight").alias("weight"))
+    present = staged(sizes.join(wanted, "source"), "weighted-sources")
+    shares = present.withColumn("share", F.col("weight") / present.agg(F.sum("weight")).scalar() * resolution)
+    has_slot = _whole_slots(F.col("share")) > 0
+    number = F.row_number().over(Window.partitionBy(has_slot).orderBy("source"))
+    own, pooled = shares.filter(has_slot).withColumn("stream", number), shares.filter(~has_slot)
+    return staged(own.unionByName(pooled.withColumn("stream", F.lit(0))), "streams")
+
+
+def _whole_slots(share: Column) -> Column:
+    return F.floor(share + 1e-6)
+
+
+def _timetable(streams: DataFrame, block_size: int) -> DataFrame:
+    """For each scheduled stream: its ``slots`` in a ``period``, its ``turns`` there, and the mix's ``length``."""
+    blocks = _floor_div(F.sum("size") + block_size - 1, F.lit(block_size))
+    totals = streams.groupBy("stream").agg(_whole_slots(F.sum("share")).alias("slots"), blocks.alias("blocks"))
+    scheduled = totals.filter(F.col("slots") > 0).agg(
+        F.sort_array(F.collect_list(F.struct("stream", "slots", "blocks"))).alias("sources"),
         F.sum("slots").alias("period"),
     )
     planned = scheduled.withColumn("turns", _earliest_deadline_first(F.col("sources"), F.col("period")))
-    rows = planned.select("period", F.posexplode(F.arrays_zip("sources", "turns")).alias("stream", "entry"))
+    rows = planned.select("period", F.inline(F.arrays_zip("sources", "turns"))).select("period", "sources.*", "turns")
     first_unfilled = F.min(_slot(F.col("blocks"))).over(Window.partitionBy("period"))
-    timetable = rows.select("period", "stream", "entry.sources.*", "entry.turns").withColumn("length", first_unfilled)
-    return staged(timetable.withColumnRenamed("source", "scheduled"), "timetable")
+    return staged(rows.withColumn("length", first_unfilled), "timetable")
+
+
+def _with_stream(rows: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add each row's ``stream``, or -1 if its source has no weight. Any share of the rows may have one source."""
+    streams = streams.select("source", "stream")
+    if input_size(streams).bytes <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(streams), "source", "left").fillna({"stream": -1})
+    return salted_lookup(rows, streams, ["source"], "draw").fillna({"stream": -1})
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
@@ -121,13 +150,13 @@ def _scheduled_rows(
         weights = docs.sparkSession.createDataFrame(listed, "source string, weight double")
     rows = docs.select(
         F.struct("*").alias("row"),
-        "source",
+        _source_key().alias("source"),
         _size_of(size).alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     ).withColumn("tie_break", F.xxhash64(F.col("row").cast("string")))
-    timetable = _timetable(rows.groupBy("source").agg(F.sum("size").alias("size")), weights, block_size, resolution)
-    streams = rows.join(F.broadcast(timetable.select("scheduled", "stream")), F.expr("source <=> scheduled"), "left")
-    placed = _with_position(streams.fillna({"stream": -1})).join(F.broadcast(timetable), "stream", "left")
+    streams = _streams(rows.groupBy("source").agg(F.sum("size").alias("size")), weights, resolution)
+    timetable = _timetable(streams, block_size)
+    placed = _with_position(_with_stream(rows, streams)).join(F.broadcast(timetable), "stream", "left")
 
     block, slots, period = _floor_div(F.col("position"), F.lit(block_size)), F.col("slots"), F.col("period")
     return placed.select(
@@ -155,11 +184,12 @@ def schedule_sources(
     Each source is shuffled by ``seed`` and cut into blocks of ``block_size`` documents. With ``size``, such as a token
     count, blocks and weights are in that unit, and a document belongs to the block in which it starts. ``weights``
     (``source``, ``weight``) are scaled to sum to one over the sources that have documents and rounded down to
-    multiples of ``1 / resolution``; ``weight`` is the share that results. The mix ends where the first source runs
+    multiples of ``1 / resolution``; ``weight`` is the share that results. Sources too light for that, however many,
+    are shuffled together and scheduled as one under the sum of their weights. The mix ends where the first source runs
     out, and ``in_mix`` is false for the surplus of the others.
 
-    A null source is a source like any other. A source whose weight is missing, not finite or rounds to zero has null
-    slots and is not in the mix. A null or smaller size counts as 1, and texts play no other part. Null ids and
+    A null source is a source like any other. A source whose weight is missing, not finite or still rounds to zero has
+    null slots and is not in the mix. A null or smaller size counts as 1, and texts play no other part. Null ids and
     repeated rows each get a place, ties by a hash of the row. No rows give none, and other columns may have any name.
     """
     needed = docs.select("doc_id", "source", _size_of(size).alias("size"))

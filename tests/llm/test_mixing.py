@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import queries
+from marketframe.llm import mixing, queries
 from marketframe.llm.mixing import mix_sources, schedule_sources, tempered_weights
 from tests.llm.building import documents, odd_documents, rows_of, sample_rows
 
@@ -66,6 +66,16 @@ def test_a_large_source_is_thinned_out_and_a_tiny_one_does_not_cut_the_mix_short
     assert kept["large"] == pytest.approx(1001 * 30 / 41, abs=8) and kept["small"] == 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", [mixing._BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_more_sources_than_slots_are_scheduled_as_one(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "_BROADCAST_BYTES", broadcast_bytes)
+    light = {f"light {number}": 1 for number in range(100)}
+    docs = documents(spark, of_sources({"heavy": 500, **light}))
+    mixed = mix_sources(docs, {"heavy": 300, **light}, block_size=1, resolution=20)
+    sources = [row.source.split()[0] for row in mixed.collect()]
+    assert sources.count("light") == 100 and largest_deviation(sources, {"heavy": 0.75, "light": 0.25}) < 1
+
+
 def test_odd_rows_and_weights_have_their_places(spark):
     docs = odd_documents(spark, of_sources({"a": 40, "unlisted": 2, "zero": 2, "undefined": 2}))
     weights = {None: 1, "a": 1, "zero": 0, "undefined": float("nan"), "absent": 5}
