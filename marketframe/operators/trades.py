@@ -71,7 +71,8 @@ def trades_by_interval(trades: DataFrame, minutes: int) -> DataFrame:
     return usable.withColumn("bar_ts", interval_start("trade_ts", minutes * 60))
 
 
-def _bars(trades: DataFrame) -> DataFrame:
+def interval_bars(trades: DataFrame) -> DataFrame:
+    """One bar for each symbol and interval of :func:`trades_by_interval`, with copies counted once."""
     order = F.struct(*TRADE_ORDER)
     return (
         trades.dropDuplicates()
@@ -88,15 +89,11 @@ def _bars(trades: DataFrame) -> DataFrame:
     )
 
 
-def interval_bars(trades: DataFrame) -> DataFrame:
-    """One bar for each symbol and interval of :func:`trades_by_interval`.
+def roll_up_trades(trades: DataFrame, minutes: int) -> DataFrame:
+    """One bar per symbol and clock interval that holds a trade.
 
     Copies of a trade share its interval, so one shuffle by interval serves to drop them and to aggregate. Only a hot
     interval is first spread by the identity of its trades.
     """
-    return by_key_size(trades, BAR_KEY, lambda small: _bars(fan_out(small, *BAR_KEY)), _bars)
-
-
-def roll_up_trades(trades: DataFrame, minutes: int) -> DataFrame:
-    """One bar per symbol and clock interval that holds a trade."""
-    return interval_bars(trades_by_interval(trades, minutes))
+    timed = trades_by_interval(trades, minutes)
+    return by_key_size(timed, BAR_KEY, lambda small: interval_bars(fan_out(small, *BAR_KEY)), interval_bars)

@@ -186,9 +186,9 @@ class KeyedTable:
         )
         writer = rows.write
         if self.by_time:
-            # Large rows come in time order as a rule, and a few more files cost less than shuffling them.
+            # New rows come roughly in time order, so a few more files cost less than a shuffle. Folds tidy them up.
             dated = rows.withColumn("_period", self._period(F.col(self.by_time)))
-            placed = dated if self._large_rows else dated.hint("rebalance", "_period")
+            placed = dated if action == APPEND and not replaced else dated.hint("rebalance", "_period")
             writer = placed.sortWithinPartitions("_period", self.by_time).write.partitionBy("_period")
         options = SMALL_ROW_GROUPS if self._large_rows else {}
         writer.options(**options).parquet(f"{self.path}/rows/_attempt={load.attempt}")

@@ -64,7 +64,7 @@ def _keep_summaries(
     """
     spark, group = rows.sparkSession, list(group)
     seen = KeyedTable(spark, f"{folder}/seen", rows.schema, group, by_time=group[-1])
-    summaries = KeyedTable(spark, f"{folder}/table", summarize(seen.read().limit(0)).schema, group, by_time=group[-1])
+    summaries = KeyedTable(spark, f"{folder}/table", summarize(rows).schema, group, by_time=group[-1])
 
     def load(batch: DataFrame, name: str) -> None:
         seen.append(batch, name)

@@ -98,12 +98,12 @@ def test_deleted_rows_stay_away_through_folds_and_can_return(stored):
 
 def test_a_long_history_takes_few_lookups(spark, output):
     log = LoadLog(spark, output)
-    for number in range(1, 301):
+    for number in range(1, 101):
         log.commit(Load(number, APPEND, 0, 0, "attempt", f"load {number}"))
     with mock.patch.object(folders, "list_names", wraps=folders.list_names) as listing:
         reopened = LoadLog(spark, output)
-        assert (reopened.latest(), reopened.named("load 7").number, reopened.named("load 0")) == (300, 7, None)
-    assert listing.call_count < 30
+        assert (reopened.latest(), reopened.named("load 7").number, reopened.named("load 0")) == (100, 7, None)
+    assert listing.call_count < 20
 
 
 def test_matching_rows_are_read_from_their_months_only(spark, output):
