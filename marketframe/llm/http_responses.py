@@ -97,14 +97,17 @@ def _page_parts(page: str) -> dict:
 
 
 def read_response(block: bytes, block_digest: str | None = None, payload_digest: str | None = None) -> dict:
-    """The parts of one response, with its declared digests checked. Only pages and plain text have a ``text``."""
-    found = {"block_digest": digest_of(block)}
+    """The parts of one response. Declared digests are checked and kept, and missing ones are computed.
+
+    Only pages and plain text have a ``text``.
+    """
+    found = {"block_digest": block_digest or digest_of(block), "payload_digest": payload_digest}
     if not (head := _HEAD.match(block)):
         return found | {"problem": "not an HTTP response"}
     headers, body = head[2].decode("latin-1").rstrip("\r\n"), block[head.end() :]
     fields = dict(_FIELD.findall(headers.lower()))
     payload = _unchunked(body) if "chunked" in fields.get("transfer-encoding", "") else body
-    found |= {"status": int(head[1]), "headers": headers, "payload_digest": digest_of(payload)}
+    found |= {"status": int(head[1]), "headers": headers, "payload_digest": payload_digest or digest_of(payload)}
 
     # Crawlers differ on whether the payload digest covers the transfer encoding.
     checks = {_is_digest_of(block_digest, block), _is_digest_of(payload_digest, payload, body)} - {None}

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketframe.functions.ids import stable_uuid
 from marketframe.llm.http_responses import parsed_response
 from marketframe.llm.warc_files import header_field, header_lines, read_warc, write_warc
-from marketframe.operators.partitioning import computed_once
 
 _SOURCE_FIELDS = {
     "source_id": "WARC-Record-ID",
@@ -53,8 +52,8 @@ def _record(kind: str, suffix: str, content_type: str, block: Column, links: dic
             "WARC-Target-URI": F.col("target_uri"),
             "WARC-Refers-To": F.col("source_id"),
             **links,
-            "WARC-Source-Block-Digest": F.coalesce("declared_block_digest", "response.block_digest"),
-            "WARC-Source-Payload-Digest": F.col("source_payload_digest"),
+            "WARC-Source-Block-Digest": F.col("response.block_digest"),
+            "WARC-Source-Payload-Digest": F.col("response.payload_digest"),
             "Content-Type": F.lit(content_type),
         }
     )
@@ -85,30 +84,30 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
     fields = {name: header_field("source_header", field) for name, field in _SOURCE_FIELDS.items()}
     declared = F.col("declared_block_digest"), F.col("declared_payload_digest")
-    parsed = computed_once(sources, **fields).withColumn("response", parsed_response(F.col("source_block"), *declared))
+    parsed = sources.withColumns(fields).withColumn("response", parsed_response(F.col("source_block"), *declared))
 
     def record_id(kind: str) -> Column:
         origin = F.col("source_id"), F.substring_index("source_file", "/", -1), F.col("source_offset")
         return F.concat(F.lit("<urn:uuid:"), stable_uuid(kind, *origin), F.lit(">"))
 
-    identified = computed_once(
-        parsed,
-        metadata_id=F.when(F.col("damage").isNull(), record_id("metadata")),
-        conversion_id=F.when(F.col("response.text").isNotNull(), record_id("conversion")),
-        source_payload_digest=F.coalesce("declared_payload_digest", "response.payload_digest"),
+    identified = parsed.withColumns(
+        {
+            "metadata_id": F.when(F.col("damage").isNull(), record_id("metadata")),
+            "conversion_id": F.when(F.col("response.text").isNotNull(), record_id("conversion")),
+        }
     )
     to_text = {"WARC-Concurrent-To": F.col("conversion_id")}
     derived = F.array(
         _record("metadata", "warc.wat.gz", "application/json", _metadata_json(), to_text),
         _record("conversion", "warc.wet.gz", "text/plain; charset=utf-8", F.col("response.text"), {}),
     )
-    return identified.select(
-        F.inline_outer(F.array_compact(derived)),
+    return identified.withColumn("derived", derived).select(
+        F.inline_outer(F.array_compact("derived")),
         F.col("source_id").alias("refers_to"),
         "target_uri",
         "source_file",
         "source_offset",
-        "source_payload_digest",
+        F.col("response.payload_digest").alias("source_payload_digest"),
         "response.digests_match",
         F.coalesce("damage", "response.problem").alias("problem"),
     )

@@ -140,7 +140,7 @@ def test_derived_records_link_to_their_source_and_keep_its_headers_and_digests(s
     assert {"name": "X-Own", "value": "1"} in metadata["warc_headers"] and len(metadata["warc_headers"]) == 7
     assert metadata["http_headers"] == [{"name": "Set-Cookie", "value": value} for value in "ab"]
     assert (metadata["title"], metadata["links"]) == ("A & B", ["http://h.example/a/b?x=1&y"])
-    assert metadata["payload_digest"] == sha1(PAGE.encode())
+    assert metadata["payload_digest"] == digest and about_image["WARC-Source-Payload-Digest"] == sha1(b"changed")
     assert sorted(path.name.partition(".")[2] for path in Path(output).glob("*.*")) == ["warc.wat.gz", "warc.wet.gz"]
 
 
