@@ -117,7 +117,10 @@ def drop_near_duplicates(
     doc_id = F.col("doc_id")
     rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash")).alias("rank")
     firsts = _rooted(docs, shingle_words, max_distance, rank).groupBy("root").agg(F.min("rank").alias("rank"))
-    chosen = docs.select(rank, F.struct("*").alias("row")).join(firsts, "rank", "left_semi")
+    # As text, both sides have the very same type, so the join and the window share one shuffle of the documents.
+    wanted = firsts.select(F.col("rank").cast("string"))
+    rows = docs.select(rank.cast("string").alias("rank"), F.struct("*").alias("row"))
+    chosen = rows.join(wanted, "rank", "left_semi")
     tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     repeat = F.row_number().over(Window.partitionBy("rank").orderBy(tie_break))
     return chosen.withColumn("repeat", repeat).filter(F.col("repeat") == 1).select("row.*")

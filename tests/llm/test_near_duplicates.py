@@ -101,6 +101,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert [row[0] for row in rows] == [None, -(2**63), -3, 2, 3, 7, 8, 8, 10, 30, 2**63 - 1]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(plain_spark):
+    plain_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = drop_near_duplicates(documents(plain_spark, ODD_ROWS[:3]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("LocalTableScan")[0].count("Exchange") == 1
+
+
 def jaccard(one: set, other: set) -> float:
     return 0.0 if one.isdisjoint(other) and one != other else len(one & other) / len(one | other) if one else 1.0
 
