@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.clock import clock_seconds, day_start, interval_start, local_date, monday_of, within_dates
 from marketframe.functions.numeric import nan_to_null
 from marketframe.market import NEW_YORK, PRICES, SESSION, MarketHours
-from marketframe.operators.partitioning import fan_out, has_hot_key
+from marketframe.operators.partitioning import by_key_size, fan_out
 from marketframe.operators.versions import latest_versions
 
 BAR_KEY = ["symbol", "bar_ts"]
@@ -55,12 +55,16 @@ def with_session_clock(bars: DataFrame, hours: MarketHours = NEW_YORK) -> DataFr
 def current_session_bars(versions: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
     """The current bars with their session clock, for steps that go on to windows over sessions.
 
-    One shuffle by session then serves the choice of versions and the windows. Only if some session is hot with
-    copies are these reduced first, which takes a shuffle of its own.
+    One shuffle by session then serves the choice of versions and the windows. Only a session that is hot with copies
+    has them reduced first, which takes a shuffle of its own.
     """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, [*SESSION, "bar_ts"], "bar_id")
+
     dated = versions.withColumn("trade_date", local_date("bar_ts", hours.zone))
-    placed = dated if has_hot_key(dated, SESSION) else fan_out(dated, *SESSION)
-    current = without_nan_prices(latest_versions(placed, [*SESSION, "bar_ts"], "bar_id"))
+    reduced = by_key_size(dated, SESSION, lambda small: small, latest)
+    current = without_nan_prices(latest(fan_out(reduced, *SESSION)))
     return current.withColumn("trade_time", clock_seconds("bar_ts", hours.zone))
 
 

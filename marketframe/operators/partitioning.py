@@ -65,9 +65,9 @@ class InputSize(NamedTuple):
 
 def input_size(rows: DataFrame) -> InputSize:
     """How many files and bytes the tables behind some rows have. Spark has listed them, so no name is fetched."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    files, tables = len(rows._jdf.inputFiles()), rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
-    return InputSize(len(rows._jdf.inputFiles()), sum(sizes))
+    return InputSize(files, sum(sizes) if files else 0)
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -81,7 +81,8 @@ class FeatureTable:
         rejects = unused_path(self.spark, f"{self.folder}/rejected_bars/load={quote(load, safe='')}/attempt")
         parsed = parse_bar_responses(log_rows, self.timeframe, self.base_url)
         bars = checkpointed(session_winners(parsed, self.hours, rejects).select(_BAR))
-        if self.features.version() > self.features.has(load):
+        earlier_loads = self.features.version() - int(self.features.has(load))
+        if earlier_loads:
             bars, closes, following = self._with_stored(bars, load)
         else:
             closes = session_closes(bars, self.hours)
