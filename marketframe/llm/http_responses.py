@@ -4,16 +4,17 @@ import base64
 import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from marketframe.llm.batches import slices
 from marketframe.llm.markup import outline
-from marketframe.llm.warc_files import digest_of
+from marketframe.llm.warc_files import RECORDS, digest_of, list_warc_files, records_in_files
 
 _RESPONSE = pa.struct(
     {
@@ -32,6 +33,9 @@ _RESPONSE = pa.struct(
 # A compressed payload that would grow beyond this is reported and not unpacked.
 MAX_PAYLOAD_BYTES = 256 << 20
 
+_SLICE_BYTES = 8 << 20
+_RECORD_PARTS = ("header", "block", "problem")
+_WARC_FIELD = re.compile(r"\nWARC-(Type|Block-Digest|Payload-Digest):[ \t]*(\S*)", re.IGNORECASE)
 _HEAD = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*\n(.*?)(?<=\n)\r?\n", re.DOTALL)
 _FIELD = re.compile(r"^(content-type|content-encoding|transfer-encoding):[ \t]*([^\r\n]*)", re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,12})(?:[; \t][^\n]*)?\r?\n")
@@ -123,14 +127,28 @@ def read_response(block: bytes, block_digest: str | None = None, payload_digest:
     return found | (_page_parts(text) if content_type.startswith(_HTML_TYPES) else {"text": text})
 
 
-def parsed_response(block: Column, block_digest: Column, payload_digest: Column) -> Column:
-    """``read_response`` as a struct column. A null block is not a response."""
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["block"], _SLICE_BYTES)):
+        kept, responses = [], []
+        for place, (header, block, problem) in enumerate(zip(*(rows[name].to_pylist() for name in _RECORD_PARTS))):
+            fields = {name.lower(): value for name, value in reversed(_WARC_FIELD.findall(f"\n{header}"))}
+            if problem or fields.get("type", "").lower() == "response":
+                kept.append(place)
+                responses.append(read_response(block or b"", fields.get("block-digest"), fields.get("payload-digest")))
+        sources = rows.drop_columns("block").take(pa.array(kept, pa.int64()))
+        yield sources.append_column("response", pa.array(responses, _RESPONSE))
 
-    def parse(blocks: pa.Array, block_digests: pa.Array, payload_digests: pa.Array) -> pa.Array:
-        parsed = []
-        for part in slices(blocks):
-            given = (values[part].to_pylist() for values in (blocks, block_digests, payload_digests))
-            parsed.append(pa.array(list(map(read_response, *given)), _RESPONSE))
-        return pa.concat_arrays(parsed)
 
-    return F.arrow_udf(parse, from_arrow_type(_RESPONSE))(F.coalesce(block, F.lit(b"")), block_digest, payload_digest)
+def _parsed_schema() -> StructType:
+    fields = [field for field in StructType.fromDDL(RECORDS) if field.name != "block"]
+    return StructType(fields).add("response", from_arrow_type(_RESPONSE))
+
+
+def parse_responses(records: DataFrame) -> DataFrame:
+    """The responses and the damage among ``RECORDS``, each with the struct ``response`` in place of its block."""
+    return records.select(StructType.fromDDL(RECORDS).names).mapInArrow(_parse, _parsed_schema())
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_responses`` of a folder's WARC files in one step, so that no block travels between processes."""
+    return list_warc_files(spark, folder).mapInArrow(lambda files: _parse(records_in_files(files)), _parsed_schema())

@@ -4,16 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.ids import stable_uuid
-from marketframe.llm.http_responses import parsed_response
-from marketframe.llm.warc_files import header_field, header_lines, read_warc, write_warc
-
-_SOURCE_FIELDS = {
-    "source_id": "WARC-Record-ID",
-    "target_uri": "WARC-Target-URI",
-    "date": "WARC-Date",
-    "declared_block_digest": "WARC-Block-Digest",
-    "declared_payload_digest": "WARC-Payload-Digest",
-}
+from marketframe.llm.http_responses import parse_responses, read_responses
+from marketframe.llm.warc_files import header_field, header_lines, write_warc
 
 
 def _named_values(header: Column) -> Column:
@@ -74,17 +66,20 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``problem``, and a damaged file's row is passed on without a record. Repeated records are each converted, other
     record types and empty tables give nothing, and extra columns are ignored.
     """
-    is_response = F.lower(header_field("header", "WARC-Type")) == "response"
-    sources = records.filter(is_response | F.col("problem").isNotNull()).select(
+    return _derived(parse_responses(records))
+
+
+def _derived(responses: DataFrame) -> DataFrame:
+    parsed = responses.select(
         F.col("warc_file").alias("source_file"),
         F.col("warc_offset").alias("source_offset"),
         F.col("header").alias("source_header"),
-        F.col("block").alias("source_block"),
+        header_field("header", "WARC-Record-ID").alias("source_id"),
+        header_field("header", "WARC-Target-URI").alias("target_uri"),
+        header_field("header", "WARC-Date").alias("date"),
         F.col("problem").alias("damage"),
+        "response",
     )
-    fields = {name: header_field("source_header", field) for name, field in _SOURCE_FIELDS.items()}
-    declared = F.col("declared_block_digest"), F.col("declared_payload_digest")
-    parsed = sources.withColumns(fields).withColumn("response", parsed_response(F.col("source_block"), *declared))
 
     def record_id(kind: str) -> Column:
         origin = F.col("source_id"), F.substring_index("source_file", "/", -1), F.col("source_offset")
@@ -115,4 +110,4 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 def build_derivatives(spark: SparkSession, crawl_folder: str, output_folder: str) -> DataFrame:
     """Write ``.warc.wat.gz`` and ``.warc.wet.gz`` files for all WARC files of a folder, and return their index."""
-    return write_warc(derive_records(read_warc(spark, crawl_folder)), output_folder)
+    return write_warc(_derived(read_responses(spark, crawl_folder)), output_folder)

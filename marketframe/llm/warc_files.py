@@ -21,6 +21,8 @@ from marketframe.operators.partitioning import task_count
 from marketframe.storage.folders import list_names, make_folder, qualified
 from marketframe.storage.outputs import write_table
 
+CRAWL_FILES = "*.warc{,.gz}"
+
 RECORDS = "warc_file string, warc_offset bigint, header string, block binary, problem string"
 _RECORDS = pa.struct(
     {
@@ -155,7 +157,8 @@ def _file_records(path: str) -> Iterator[tuple]:
                 was_damaged = bool(problem)
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def records_in_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: from batches of ``list_warc_files`` to batches of ``RECORDS``."""
     rows, size = [], 0
     for row in (row for batch in batches for path in batch["path"].to_pylist() for row in _file_records(path)):
         rows.append(row)
@@ -166,15 +169,19 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORDS))
 
 
-def read_warc(spark: SparkSession, folder: str, pattern: str = "*.warc{,.gz}") -> DataFrame:
+def list_warc_files(spark: SparkSession, folder: str, pattern: str = CRAWL_FILES) -> DataFrame:
+    """The ``path`` of each matching file under a folder, dealt to the tasks in turn."""
+    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    return listing.select("path").repartition(task_count(spark)).sortWithinPartitions("path")
+
+
+def read_warc(spark: SparkSession, folder: str, pattern: str = CRAWL_FILES) -> DataFrame:
     """``RECORDS`` of all matching files under a folder, plain or gzipped. Files are streamed, many at a time.
 
     ``warc_offset`` is where the record, or the gzip member in which it starts, lies in its file. A damaged stretch
     gives one row that names the ``problem``, and reading goes on at the next whole record.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    dealt_in_turn = listing.select("path").repartition(task_count(spark)).sortWithinPartitions("path")
-    return dealt_in_turn.mapInArrow(_read_files, RECORDS)
+    return list_warc_files(spark, folder, pattern).mapInArrow(records_in_files, RECORDS)
 
 
 class _Archive:
