@@ -1,6 +1,7 @@
 """The corpus operators with their usual parameters, each applied to a whole standard table of a folder."""
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,17 +67,19 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(pages, fit_token_weights(label_by_markup(pages)))
 
 
-def _ids_crc32(token_ids: pa.Array) -> pa.Array:
-    ids, bounds = token_ids.values.to_numpy().view(TOKEN_ID), token_ids.offsets.to_pylist()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.int64())
+def _ids_as_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, bounds = batch["token_ids"].values.to_numpy().view(TOKEN_ID), batch["token_ids"].offsets.to_pylist()
+        checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.int64())
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", checksums)
 
 
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the tokenized corpus, and report each document's place, length and checksum as the files have them."""
     folder = scratch_folder(spark, "token-files")
     write_tokens(_documents(spark, sf_dir), folder, end_id=2)
-    checksum = F.arrow_udf(_ids_crc32, "bigint")("token_ids")
-    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return read_tokens(spark, folder).mapInArrow(_ids_as_checksums, columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and its group of fingerprints linked within four bits."""
     groups = simhash_groups(_documents(spark, sf_dir), shingle_words=4, max_distance=4)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def source_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 # Large slices repeat more of their words, and each distinct word is looked up once.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
@@ -57,7 +57,7 @@ class Encoder:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""
         if self._tokenizer is None:
             self._load()
-        ids, bounds = self._call(texts.to_pylist()) if self._token_bytes is None else self._by_word(texts)
+        ids, bounds = self._call(texts) if self._token_bytes is None else self._by_word(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _load(self) -> None:
@@ -72,9 +72,9 @@ class Encoder:
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _call(self, inputs: list, split_already: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        ids = [encode([item], is_pretokenized=split_already, add_special_tokens=False)[0].ids for item in inputs]
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.cast(pa.large_string()).to_pylist()]
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(np.fromiter(map(len, ids), np.int64))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,27 +89,31 @@ class Encoder:
 
     def _packed_ids(self, distinct_words: pa.Array) -> list[bytes]:
         """The ids of each word as bytes, from the cache where possible."""
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
+        words = _as_list(distinct_words)
         packed = list(map(self._known.get, words))
         places = [place for place, ids in enumerate(packed) if ids is None]
-        new = [words[place] for place in places]
-
-        texts = list(map(bytes.decode, new))
-        calls = [texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL)]
-        ids = self._call(calls, split_already=True)[0]
-        word_ends = bounds_of(np.fromiter(map(len, new), np.int64))
-        cuts = (np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends) * TOKEN_ID.itemsize).tolist()
 
         # Frequent words are met early, so a full cache gives up its newest entries.
-        for _ in range(min(len(self._known), len(self._known) + len(new) - _CACHED_WORDS)):
+        for _ in range(min(len(self._known), len(self._known) + len(places) - _CACHED_WORDS)):
             self._known.popitem()
-        id_bytes = ids.tobytes()
-        for place, word, start, end in zip(places, new, cuts, cuts[1:]):
-            packed[place] = id_bytes[start:end]
-            if len(word) <= _CACHED_WORD_BYTES:
-                self._known[word] = packed[place]
+        for place, ids in zip(places, _as_list(self._encode_words(distinct_words.take(np.array(places, np.int64))))):
+            packed[place] = ids
+            if len(words[place]) <= _CACHED_WORD_BYTES:
+                self._known[words[place]] = ids
         return packed
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Run words together wherever the tokenizer cuts them apart again, and part the ids by their tokens' sizes."""
+        data, bounds = raw_bytes(words)
+        starts_call = ~_word_starts(data)[bounds]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids = self._call(cut_bytes(data, bounds[starts_call]))[0]
+        return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * TOKEN_ID.itemsize)
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
