@@ -117,6 +117,6 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     text = owners(bounds)
     first = np.arange(bounds[-1]) + (word_bounds - bounds)[text]
     after = np.minimum(first + shingle_words, word_bounds[text + 1])
-    spans = zip(word_starts[first].tolist(), (word_starts[after] - 1).tolist())
+    spans = zip(memoryview(word_starts[first]), memoryview(word_starts[after] - 1))
     shingles = (spaced[start:end] for start, end in spans)
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64, len(first)), bounds

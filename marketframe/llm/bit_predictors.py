@@ -23,6 +23,7 @@ HISTORY_BYTES = 8
 LOGIT_STEP = 1 / 12
 
 _BLOCK_CELLS = 1 << 14
+_COUNT_BYTES = 1 << 14
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _CONTEXT_FACTOR, _NIBBLE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -105,13 +106,15 @@ def fit_predictors(docs: DataFrame, contexts: Contexts = Contexts()) -> np.ndarr
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(contexts.n_cells, np.int64)
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], 64 << 10)):
+        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
             data, bounds = coded_bytes(texts)
             padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
             is_coded = padded != END
             is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
-            history = histories(padded).astype(np.uint64)[is_coded[HISTORY_BYTES:]]
-            np.add.at(counts, contexts.cells(history, padded[is_coded]).ravel(), 1)
+            history, text, is_coded = histories(padded), padded[HISTORY_BYTES:], is_coded[HISTORY_BYTES:]
+            for part in (np.s_[start : start + _COUNT_BYTES] for start in range(0, len(text), _COUNT_BYTES)):
+                cells = contexts.cells(history[part].astype(np.uint64)[is_coded[part]], text[part][is_coded[part]])
+                np.add.at(counts, cells.ravel(), 1)
         touched = np.flatnonzero(counts)
         blocks, sizes = np.unique(touched // _BLOCK_CELLS, return_counts=True)
         cells = pa.ListArray.from_arrays(bounds_of(sizes), (touched % _BLOCK_CELLS).astype(np.int16))
