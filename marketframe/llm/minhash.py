@@ -144,12 +144,14 @@ def minhash_classes(docs: DataFrame, threshold: float = 0.8, family: MinHash = M
     keyed = ids_and_texts(docs).withColumn("digest", F.unhex(F.sha2(whole_text("text"), 256)))
     signature, number = family.signature("text").alias("signature"), F.monotonically_increasing_id().alias("node")
     signed = staged(keyed.select("doc_id", "digest", signature, number), "minhashes")
-    texts = signed.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("signature"))
-    texts = staged(texts, "distinct-texts")
-
-    candidates = staged(_candidate_groups(texts, family, threshold).join(texts, "node"), "candidates")
-    wanted = keyed.select("digest", "text").join(candidates.select("digest"), "digest", "left_semi")
-    sets = wanted.dropDuplicates(["digest"]).join(candidates, "digest")
+    firsts = F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+    texts = staged(signed.groupBy("digest").agg(*firsts), "distinct-texts")
+
+    # A text is fetched from its first document. Keyed by the digest alone, all its copies would meet in one task.
+    address = F.concat_ws(":", F.hex("digest"), "doc_id").alias("address")
+    grouped = _candidate_groups(texts, family, threshold).join(texts, "node")
+    candidates = staged(grouped.select(address, "bucket", "node", "signature"), "candidates")
+    sets = keyed.select(address, "text").join(candidates, "address").dropDuplicates(["address"])
     sets = sets.select("bucket", "node", "signature", family.shingle_set("text").alias("shingles"))
     tiles = in_tiles(staged(sets, "shingle-sets", large_rows=True), _SHINGLE_SETS_PER_PART)
     links = links_within_tiles(tiles, _shingles_agree(family, threshold))
