@@ -203,13 +203,14 @@ class _Archive:
             self._file_system.move(self._draft, self._final)
 
     def describe(self, first_header: str) -> None:
-        """Add the ``warcinfo`` record that opens a file, dated like the record after it."""
+        """Add the ``warcinfo`` record that opens a file. It follows from the next record, so a rerun repeats it."""
+        name = self._path.rpartition("/")[2]
         date = re.search(r"(?im)^WARC-Date:[ \t]*(\S+)", first_header)
         fields = (
             "WARC-Type: warcinfo",
-            f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, self._path)}>",
+            f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name + first_header)}>",
             f"WARC-Date: {date[1] if date else '1970-01-01T00:00:00Z'}",
-            f"WARC-Filename: {self._path.rpartition('/')[2]}",
+            f"WARC-Filename: {name}",
             "Content-Type: application/warc-fields",
         )
         self.append("\r\n".join(fields), b"software: marketframe\r\nformat: WARC File Format 1.1\r\n")
