@@ -12,14 +12,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import bounds_of, cut_bytes, owners, slices
+from marketframe.llm.batches import bounds_of, cut_bytes, owners, raw_bytes, slices
 from marketframe.llm.tables import whole_text
 from marketframe.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, shared_encoder
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     token_ids binary"""
 
-# Windows left open at the end of a shard are the only padding, so a shard should hold thousands of documents.
+# Filling a narrower gap would cut off a piece too short to learn from.
+MIN_GAP = 16
+
+# Each window left open at the end of a shard costs padding or a cut, so a shard should hold thousands of documents.
 SHARD_DOCUMENTS = 8192
 _MAX_SHARDS = 1 << 16
 _SEQUENCES_PER_SHARD = 1 << 40
@@ -29,10 +32,14 @@ _NO_WINDOW = 1 << 40
 
 
 class SumOfSquaresPacker:
-    """Places items, one at a time and for good, so that the squared counts of open windows by level sum lowest."""
+    """Places items, one at a time and for good, so that the squared counts of open windows by level sum lowest.
+
+    ``room`` is what the open windows can still take in gaps of at least ``min_gap``; without that, no gap counts.
+    """
 
-    def __init__(self, window: int):
-        self._window = window
+    def __init__(self, window: int, min_gap: int | None = None):
+        self.room = 0
+        self._window, self._min_gap = window, min_gap or window
         self._opened = 0
         self._open_at: list[list[int]] = [[] for _ in range(window + 1)]
         # What the sum gains when a window leaves or enters each level. Empty and full windows do not count.
@@ -40,24 +47,84 @@ class SumOfSquaresPacker:
         self._entering = np.ones(window + 1, np.int64)
         self._leaving[0] = self._entering[window] = 0
 
-    def place(self, size: int) -> tuple[int, int]:
-        """The number of the item's window and its offset there. Of equally good levels the fullest is taken."""
+    def place(self, size: int, lowest: int = 0) -> tuple[int, int]:
+        """The number of the item's window and its offset there, ``lowest`` or more. Ties go to the fullest level."""
         highest = self._window - size
-        level = highest - int((self._leaving[: highest + 1] + self._entering[size:])[::-1].argmin())
+        level = highest - int((self._leaving[lowest : highest + 1] + self._entering[lowest + size :])[::-1].argmin())
         if level:
             number = self._open_at[level].pop()
-            self._recount(level)
+            self._recount(level, -1)
         else:
             number, self._opened = self._opened, self._opened + 1
         if level < highest:
             self._open_at[level + size].append(number)
-            self._recount(level + size)
+            self._recount(level + size, 1)
         return number, level
 
-    def _recount(self, level: int) -> None:
-        count = len(self._open_at[level])
+    def top_up(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """The length, window and offset of each part of an item that is cut rather than given a new window."""
+        while size:
+            emptiest = next(level for level, windows in enumerate(self._open_at) if windows) if self.room else 0
+            length = min(size, self._window - emptiest)
+            yield length, *self.place(length, emptiest)
+            size -= length
+
+    def _recount(self, level: int, change: int) -> None:
+        count, gap = len(self._open_at[level]), self._window - level
         self._leaving[level] = 1 - 2 * count if count else _NO_WINDOW
         self._entering[level] = 1 + 2 * count
+        if gap >= self._min_gap:
+            self.room += change * gap
+
+
+def _cut(items: pa.RecordBatch, part_bounds: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+    """Runs of ids cut into parts of these lengths; ``part_bounds`` says which parts each run has."""
+    ids, byte_bounds = raw_bytes(items["token_ids"])
+    item, id_bounds = owners(part_bounds), bounds_of(length)
+    return pa.record_batch(
+        {
+            "doc_id": items["doc_id"].take(item),
+            "start": items["start"].to_numpy()[item] + id_bounds[:-1] - byte_bounds[item] // TOKEN_ID.itemsize,
+            "length": length,
+            "doc_tokens": items["doc_tokens"].take(item),
+            "token_ids": cut_bytes(ids, id_bounds * TOKEN_ID.itemsize).cast(pa.binary()),
+        }
+    )
+
+
+def _window_pieces(doc_ids: pa.Array, ids: np.ndarray, id_bounds: np.ndarray, window: int) -> pa.RecordBatch:
+    """Each document as whole windows of ids and a rest."""
+    doc_tokens = np.diff(id_bounds)
+    piece_bounds = bounds_of(-(-doc_tokens // window))
+    length = np.full(piece_bounds[-1], window)
+    length[piece_bounds[1:] - 1] = (doc_tokens - 1) % window + 1
+    token_ids = cut_bytes(ids, id_bounds * TOKEN_ID.itemsize)
+    whole = {"doc_id": doc_ids, "start": np.zeros_like(doc_tokens), "doc_tokens": doc_tokens, "token_ids": token_ids}
+    return _cut(pa.record_batch(whole), piece_bounds, length)
+
+
+def _packed(batches: Iterable[pa.RecordBatch], packer: SumOfSquaresPacker, first_id: int) -> Iterator[pa.RecordBatch]:
+    """A stream of pieces with their places. As many as the packer has ``room`` for wait, to fill it at the end."""
+
+    def placed(pieces: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
+        return pieces.add_column(4, "sequence_id", first_id + places[:, 0]).add_column(5, "offset", places[:, 1])
+
+    waiting = []
+    for batch in batches:
+        pieces = pa.concat_batches([*waiting, batch])
+        sizes, places = pieces["length"].to_pylist(), []
+        unplaced = sum(sizes)
+        while unplaced > packer.room:
+            size = sizes[len(places)]
+            places.append(packer.place(size))
+            unplaced -= size
+        waiting = [pieces[len(places) :]] if unplaced else []
+        if places:
+            yield placed(pieces[: len(places)], np.array(places))
+    for pieces in waiting:
+        parts = [list(packer.top_up(size)) for size in pieces["length"].to_pylist()]
+        places = np.concatenate(parts)
+        yield placed(_cut(pieces, bounds_of([len(own) for own in parts]), places[:, 0]), places[:, 1:])
 
 
 def pack_documents(
@@ -67,6 +134,7 @@ def pack_documents(
     vocabulary: str | None = None,
     arrival: Column | None = None,
     shard_documents: int = SHARD_DOCUMENTS,
+    min_gap: int | None = None,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``window`` ids; one row of ``PIECES`` per piece.
 
@@ -74,37 +142,24 @@ def pack_documents(
     document. ``start`` counts the document's ids before the piece and ``offset`` the sequence's; ``token_ids`` holds
     little-endian unsigned 32-bit ids. Sequence ids are unique but not consecutive.
 
+    With ``min_gap``, the last documents of a shard are cut to fill all gaps of that many ids or more, at most one cut
+    for each window still open. That leaves next to no padding; with 1, less than a window for each shard.
+
     Texts are shuffled once into shards, each packed as a stream, so the result depends on the rows alone. Documents
     arrive in id order, unless ``arrival`` numbers them; runs of consecutive numbers then stay together and in order.
 
     A null or empty text is its end id alone. Null ids and repeated rows are packed like any others, ties in order
     of their texts. No documents give no pieces, and columns besides ``doc_id`` and ``text`` are ignored.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if window < 1 or (min_gap is not None and min_gap < 1):
+        raise ValueError("window and min_gap must be at least 1")
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
     def pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, first_id = SumOfSquaresPacker(window), TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], ENCODE_BYTES)):
-            ids, id_bounds = encoder.value.encode(rows["text"], end_id)
-            doc_tokens = np.diff(id_bounds)
-            piece_bounds = bounds_of(-(-doc_tokens // window))
-            doc = owners(piece_bounds)
-            start = (np.arange(len(doc)) - piece_bounds[doc]) * window
-            length = np.minimum(window, doc_tokens[doc] - start)
-            number, offset = np.array([packer.place(size) for size in length.tolist()]).T
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(doc),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": doc_tokens[doc],
-                    "sequence_id": first_id + number,
-                    "offset": offset,
-                    "token_ids": cut_bytes(ids, bounds_of(length) * TOKEN_ID.itemsize).cast(pa.binary()),
-                }
-            )
+        sliced = (batch[part] for batch in batches for part in slices(batch["text"], ENCODE_BYTES))
+        pieces = (_window_pieces(own["doc_id"], *encoder.value.encode(own["text"], end_id), window) for own in sliced)
+        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
+        return _packed(pieces, SumOfSquaresPacker(window, min_gap), first_id)
 
     doc_id = F.col("doc_id").cast("bigint")
     number = doc_id if arrival is None else arrival

@@ -11,7 +11,7 @@ from marketframe.llm.lm_scoring import score_documents
 from marketframe.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from marketframe.llm.minhash import minhash_classes
 from marketframe.llm.mixing import schedule_sources, tempered_weights
-from marketframe.llm.packing import pack_documents
+from marketframe.llm.packing import MIN_GAP, pack_documents
 from marketframe.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from marketframe.llm.quality import judge_quality, train_line_model
 from marketframe.llm.simhash import simhash_groups
@@ -33,7 +33,8 @@ def with_piece_checksums(pieces: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return with_piece_checksums(pack_documents(_documents(spark, sf_dir), window=1024, end_id=0)).drop("token_ids")
+    pieces = pack_documents(_documents(spark, sf_dir), window=1024, end_id=0, min_gap=MIN_GAP)
+    return with_piece_checksums(pieces).drop("token_ids")
 
 
 def _listed(spans: Column) -> Column:

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import queries, tokenizing
 from marketframe.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
-from tests.llm.building import ODD_ROWS, documents, odd_documents, rows_of, sample_rows, token_ids, vocabulary_path
+from marketframe.llm.tables import read_corpus_table
+from tests.llm.building import (
+    ODD_ROWS,
+    documents,
+    odd_documents,
+    prose,
+    rows_of,
+    sample_rows,
+    token_ids,
+    vocabulary_path,
+)
 
 ENCODER = tokenizing.Encoder(vocabulary_path().read_text(encoding="utf-8"))
 AWKWARD = [*" \n\t.,'asZ9é—©\x1c\x85\xa0  　﻿😀", "  ", "'ll", "<|endoftext|>"]
@@ -88,13 +98,37 @@ def test_sequences_follow_the_order_of_arrival_and_are_padded(spark):
     ]
 
 
-def test_no_documents_give_no_pieces(spark):
-    assert pack_documents(documents(spark, [])).isEmpty()
+def test_filling_every_gap_takes_the_fewest_sequences_whatever_the_batches(plain_spark):
+    rows = [(0, None), *((number, prose(number, number * 7 % 45)) for number in range(1, 300))]
+    columns = "doc_id", "start", "token_ids", "sequence_id", "offset", "length"
+    pieces = rows_of(pack_documents(documents(plain_spark, rows), window=128, min_gap=1), *columns)
+    joined = defaultdict(bytes)
+    for doc_id, start, ids, *_ in pieces:
+        assert len(joined[doc_id]) == 4 * start
+        joined[doc_id] += ids
+    assert joined == {doc_id: np.array(token_ids(text, 0), "<u4").tobytes() for doc_id, text in rows}
+    fills = filled_sequences([piece[3:] for piece in pieces], 128)
+    assert len(fills) == -(-sum(fills) // 128)
+
+    plain_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    assert rows_of(pack_documents(documents(plain_spark, rows), window=128, min_gap=1), *columns) == pieces
+
+
+def test_topping_up_leaves_narrow_gaps_and_then_opens_a_window():
+    packer = SumOfSquaresPacker(10, min_gap=3)
+    assert [packer.place(size) for size in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)] and packer.room == 7
+    assert list(packer.top_up(10)) == [(4, 0, 6), (3, 1, 7), (3, 3, 0)]
+
+
+@pytest.mark.parametrize("min_gap", [None, 1])
+def test_no_documents_give_no_pieces(spark, min_gap):
+    assert pack_documents(documents(spark, []), min_gap=min_gap).isEmpty()
 
 
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, tables):
     columns = "doc_id", "start", "ids_crc32", "sequence_id", "offset", "length"
-    pieces = rows_of(queries.packed_pieces(spark, tables), *columns)
+    packed = pack_documents(read_corpus_table(spark, tables, "documents"))
+    pieces = rows_of(queries.with_piece_checksums(packed), *columns)
     texts = sorted(sample_rows(tables, "documents", "doc_id", "text"))
     assert [piece[:3] for piece in pieces] == [
         (doc_id, start, zlib.crc32(ids[start : start + 1024]))
@@ -103,3 +137,17 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, tables):
     ]
     # A thousand documents are a small shard: the windows left open at its end weigh more than in a full one.
     assert np.mean(filled_sequences([piece[3:] for piece in pieces], 1024)) > 0.94 * 1024
+
+
+def test_filled_gaps_leave_the_sample_corpus_next_to_no_padding(spark, tables):
+    columns = "doc_id", "start", "ids_crc32", "doc_tokens", "sequence_id", "offset", "length"
+    pieces = rows_of(queries.packed_pieces(spark, tables), *columns)
+    texts = sample_rows(tables, "documents", "doc_id", "text")
+    ids, covered = {doc_id: np.array(token_ids(text, 0), "<u4") for doc_id, text in texts}, Counter()
+    for doc_id, start, checksum, doc_tokens, _, _, length in pieces:
+        own = ids[doc_id]
+        assert (start, checksum, doc_tokens) == (covered[doc_id], zlib.crc32(own[start : start + length]), len(own))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert np.mean(filled_sequences([piece[4:] for piece in pieces], 1024)) > 0.995 * 1024
+    assert len({doc_id for doc_id, start, *_ in pieces if start % 1024}) < 0.06 * len(ids)
