@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.mixing import mix_sources, tempered_weights
-from marketframe.llm.packing import pack_documents
+from marketframe.llm.packing import MIN_GAP, pack_documents
 from marketframe.llm.pii import mask_personal_data
 from marketframe.llm.quality import drop_low_quality, train_line_model
 from marketframe.llm.queries import with_piece_checksums
@@ -41,7 +41,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents, in the order of their files, into sequences of 1,024 tokens; one row for each piece."""
-    return with_piece_checksums(pack_documents(docs, window=1024, end_id=0, arrival=F.monotonically_increasing_id()))
+    pieces = pack_documents(docs, window=1024, end_id=0, arrival=F.monotonically_increasing_id(), min_gap=MIN_GAP)
+    return with_piece_checksums(pieces)
 
 
 STAGES = [
