@@ -6,6 +6,7 @@ the 15 forks of the nibble's binary tree. Counting thus costs one addition per f
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,20 @@ HISTORY_BYTES = 8
 LOGIT_STEP = 1 / 12
 
 _BLOCK_CELLS = 1 << 14
+_BLOCKS_PER_BATCH = 64
 _COUNT_BYTES = 1 << 14
+
+# A task sends its counts and starts anew after this many parts of text, before a 32-bit count can overflow.
+_PARTS_PER_TALLY = (1 << 29) // _COUNT_BYTES
+
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _CONTEXT_FACTOR, _NIBBLE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# The fork that each nibble passes at each of its four bits; forks are numbered level by level from 1.
-_FORKS = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
+# Forks are numbered level by level from 1. The nibbles of one first bit pass only the root and seven forks below it.
+_BRANCH_FORKS = [1, 2, 4, 5, 8, 9, 10, 11, 1, 3, 6, 7, 12, 13, 14, 15]
+
+# Where in its branch, in bits, each nibble finds the fork of each of its four bits.
+_FORK_SHIFTS = 8 * ((8 + np.arange(16) % 8) >> np.arange(4, 0, -1)[:, None])
 
 
 def coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +55,8 @@ def histories(padded: np.ndarray) -> np.ndarray:
 class Contexts:
     """The last few bytes for each of ``orders``, and the word so far. The largest tables have ``2**bits`` buckets."""
 
-    orders: tuple[int, ...] = (1, 2, 4)
-    bits: int = 18
+    orders: tuple[int, ...] = (3, 5)
+    bits: int = 20
 
     def __post_init__(self):
         if not all(1 <= order <= HISTORY_BYTES for order in self.orders) or not 10 <= self.bits <= 22:
@@ -92,9 +101,37 @@ def _fork_logits(counts: np.ndarray) -> np.ndarray:
     return logits
 
 
-def along_paths(logits: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds at the four forks of its nibble in one integer, the first in the lowest byte."""
-    return np.ascontiguousarray(logits[:, _FORKS.ravel()]).view("<i4").ravel()
+def as_branches(logits: np.ndarray) -> np.ndarray:
+    """Each bucket as two integers that hold the log-odds of a branch each, so that one lookup serves a nibble."""
+    return logits.take(_BRANCH_FORKS, axis=1).view("<i8").ravel()
+
+
+def path_logits(branches: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For cells by (context, nibble), the log-odds at the four forks that the nibble passes, along a new first axis."""
+    return (branches.take(cells >> 3) >> _FORK_SHIFTS.take(cells[0] & 15, axis=1)[:, None]).astype(np.int8)
+
+
+def _cells_in_parts(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[np.ndarray]:
+    """The cells of all bytes and ends of all texts, for ``_COUNT_BYTES`` of them at a time."""
+    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+        data, bounds = coded_bytes(texts)
+        padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
+        is_coded = padded != END
+        is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
+        history, text, is_coded = histories(padded), padded[HISTORY_BYTES:], is_coded[HISTORY_BYTES:]
+        for part in (np.s_[start : start + _COUNT_BYTES] for start in range(0, len(text), _COUNT_BYTES)):
+            yield contexts.cells(history[part].astype(np.uint64)[is_coded[part]], text[part][is_coded[part]]).ravel()
+
+
+def _touched_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The cells that were counted and their counts, in one row for each block that has any."""
+    for first in range(0, len(counts), _BLOCKS_PER_BATCH * _BLOCK_CELLS):
+        touched = first + np.flatnonzero(counts[first : first + _BLOCKS_PER_BATCH * _BLOCK_CELLS] > 0)
+        if len(touched):
+            blocks, sizes = np.unique(touched // _BLOCK_CELLS, return_counts=True)
+            cells = pa.ListArray.from_arrays(bounds_of(sizes), (touched % _BLOCK_CELLS).astype(np.int16))
+            amounts = pa.ListArray.from_arrays(bounds_of(sizes), counts[touched])
+            yield pa.record_batch({"block": blocks, "cells": cells, "counts": amounts})
 
 
 def fit_predictors(docs: DataFrame, contexts: Contexts = Contexts()) -> np.ndarray:
@@ -105,21 +142,12 @@ def fit_predictors(docs: DataFrame, contexts: Contexts = Contexts()) -> np.ndarr
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(contexts.n_cells, np.int64)
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            data, bounds = coded_bytes(texts)
-            padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
-            is_coded = padded != END
-            is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
-            history, text, is_coded = histories(padded), padded[HISTORY_BYTES:], is_coded[HISTORY_BYTES:]
-            for part in (np.s_[start : start + _COUNT_BYTES] for start in range(0, len(text), _COUNT_BYTES)):
-                cells = contexts.cells(history[part].astype(np.uint64)[is_coded[part]], text[part][is_coded[part]])
-                np.add.at(counts, cells.ravel(), 1)
-        touched = np.flatnonzero(counts)
-        blocks, sizes = np.unique(touched // _BLOCK_CELLS, return_counts=True)
-        cells = pa.ListArray.from_arrays(bounds_of(sizes), (touched % _BLOCK_CELLS).astype(np.int16))
-        amounts = pa.ListArray.from_arrays(bounds_of(sizes), counts[touched])
-        yield pa.record_batch({"block": blocks, "cells": cells, "counts": amounts})
+        parts = _cells_in_parts(batches, contexts)
+        for first in parts:
+            counts = np.zeros(contexts.n_cells, np.int32)
+            for cells in chain([first], islice(parts, _PARTS_PER_TALLY - 1)):
+                np.add.at(counts, cells, np.int32(1))
+            yield from _touched_cells(counts)
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -132,7 +160,7 @@ def fit_predictors(docs: DataFrame, contexts: Contexts = Contexts()) -> np.ndarr
             yield pa.record_batch({"block": [block], "logits": [_fork_logits(counts.reshape(-1, 16)).tobytes()]})
 
     texts = docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(count, "block bigint, cells array<smallint>, counts array<bigint>")
+    counted = texts.mapInArrow(count, "block bigint, cells array<smallint>, counts array<int>")
     logits = np.zeros((contexts.n_cells // _BLOCK_CELLS, _BLOCK_CELLS), np.int8)
     for block, values in counted.repartition("block").mapInArrow(total, "block bigint, logits binary").collect():
         logits[block] = np.frombuffer(values, np.int8)

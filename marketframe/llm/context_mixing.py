@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
 from marketframe.llm.batches import broadcast_model, per_text
-from marketframe.llm.bit_predictors import END, HISTORY_BYTES, LOGIT_STEP, Contexts, along_paths, coded_bytes, histories
+from marketframe.llm.bit_predictors import (
+    END,
+    HISTORY_BYTES,
+    LOGIT_STEP,
+    Contexts,
+    as_branches,
+    coded_bytes,
+    histories,
+    path_logits,
+)
 
 # The state is updated after each stretch of this many bytes.
 STEP_BYTES = 128
@@ -27,27 +36,22 @@ _MAX_WEIGHT = 2.0
 _MAX_LANES = 64
 _GROUP_BYTES = 16 << 20
 
-_TO_TOP_BYTE = np.array([24, 16, 8, 0], np.int32)[:, None, None]
 _BIT_IN_NIBBLE = np.array([3, 2, 1, 0], np.uint8)[:, None]
 
 
 def starting_weights(n_contexts: int) -> np.ndarray:
-    """Weights by (context, number of known contexts). Each known context outweighs all shorter ones together."""
-    rising = np.triu(np.ones((n_contexts, n_contexts + 1)), 1) * 3.0 ** np.arange(n_contexts)[:, None]
-    return rising / np.maximum(rising.sum(axis=0), 1)
+    """Weights by (context, number of known contexts). The known ones, the first so many, weigh the same."""
+    return np.triu(np.ones((n_contexts, n_contexts + 1)), 1) / np.maximum(np.arange(n_contexts + 1), 1)
 
 
 class ContextMixer:
     """Codes texts with fitted predictors."""
 
     def __init__(self, logits: np.ndarray, contexts: Contexts = Contexts()):
-        self._logits, self._contexts = logits, contexts
-        self._paths: np.ndarray | None = None
+        self._branches, self._contexts = as_branches(logits), contexts
 
     def code(self, texts: pa.Array) -> pa.StructArray:
         """Each text's cost in ``bits`` and its number of ``bytes``, the end mark included."""
-        if self._paths is None:
-            self._paths = along_paths(self._logits)
         data, bounds = coded_bytes(texts)
         sizes, bits = np.diff(bounds) + 1, np.zeros(len(texts))
         for lanes in _lane_groups(sizes):
@@ -69,11 +73,10 @@ class ContextMixer:
             lane = np.flatnonzero(sizes > start)[:, None]
             stretch = np.s_[: len(lane), start : start + STEP_BYTES]
             byte, shape = text[stretch].ravel(), (2, len(lane), STEP_BYTES)
-            paths = self._paths.take(self._contexts.cells(history[stretch].astype(np.uint64).ravel(), byte))
-            paths = paths.reshape(n_contexts, -1)
-            inputs = ((paths << _TO_TOP_BYTE) >> 24).astype(np.float32)
+            cells = self._contexts.cells(history[stretch].astype(np.uint64).ravel(), byte)
+            inputs = path_logits(self._branches, cells.reshape(n_contexts, -1)).astype(np.float32)
 
-            known = (paths != 0).sum(axis=0, dtype=np.uint8).reshape(shape)
+            known = (inputs[0] != 0).sum(axis=0, dtype=np.uint8).reshape(shape)
             gate = ((2 * lane + np.arange(2)[:, None, None]) * (n_contexts + 1) + known).ravel()
             mixed = np.einsum("bcn,cn->bn", inputs, (weights * np.float32(LOGIT_STEP)).take(gate, axis=1))
             np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT, out=mixed)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import queries
+from marketframe.llm import bit_predictors, queries
 from marketframe.llm.bit_predictors import END, LOGIT_STEP, Contexts, fit_predictors
 from marketframe.llm.context_mixing import MAP_RATE, STEP_BYTES, WEIGHT_RATE, ContextMixer, starting_weights
 from marketframe.llm.lm_scoring import score_documents
@@ -68,7 +68,8 @@ def forks_of(nibble: int) -> list[tuple[int, int]]:
 
 
 def bit_by_bit(logits: np.ndarray, text: str) -> float:
-    weights = {(half, known): starting_weights(4)[:, known] for half in range(2) for known in range(5)}
+    by_known = starting_weights(len(SMALL.table_bits)).T
+    weights = {(half, known): own for half in range(2) for known, own in enumerate(by_known)}
     corrections, pending, bits = defaultdict(float), [], 0.0
     for count, halves in enumerate(nibbles_of(text), 1):
         for half, (nibble, buckets) in enumerate(halves):
@@ -102,6 +103,13 @@ def test_counting_and_coding_equal_a_loop_over_single_bits(spark):
     assert coded[3] == ContextMixer(logits, SMALL).code(pa.array(texts[3:4]))[0]["bits"].as_py()
 
 
+def test_counts_sent_in_several_tallies_add_up_to_the_same_predictors(spark, monkeypatch):
+    docs = documents(spark, enumerate(prose(seed, 3000) for seed in range(6))).coalesce(1)
+    at_once = fit_predictors(docs, SMALL)
+    monkeypatch.setattr(bit_predictors, "_PARTS_PER_TALLY", 2)
+    np.testing.assert_array_equal(fit_predictors(docs, SMALL), at_once)
+
+
 def test_held_out_prose_costs_less_than_its_letters_in_another_order(spark):
     natural = [prose(seed) for seed in range(300)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in natural[280:]]
@@ -111,7 +119,8 @@ def test_held_out_prose_costs_less_than_its_letters_in_another_order(spark):
 
 
 def test_the_sample_corpus_is_scored(spark, tables):
-    found = rows_of(queries.language_model_scores(spark, tables), *BASE_COLUMNS, "bits_per_byte")
+    found = rows_of(queries.language_model_scores(spark, tables), *BASE_COLUMNS, "bits_per_byte", "score")
     rows = sample_rows(tables, "documents", "doc_id", "text")
     assert_base_scores(found, rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2)
     assert np.median([row[6] for row in found if row[1]]) < 2.6
+    assert sum(row[7] for row in found if not row[1]) > sum(row[5] for row in found if not row[1])
