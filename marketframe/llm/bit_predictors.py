@@ -31,14 +31,11 @@ _COUNT_BYTES = 1 << 14
 _PARTS_PER_TALLY = (1 << 29) // _COUNT_BYTES
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
-_CONTEXT_FACTOR, _NIBBLE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_CONTEXT_FACTOR, _NIBBLE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint32(0xC2B2AE3D)
 
 # Forks are numbered level by level from 1. The nibbles of one first bit pass only the root and seven forks below it.
 _BRANCH_FORKS = [1, 2, 4, 5, 8, 9, 10, 11, 1, 3, 6, 7, 12, 13, 14, 15]
 
-# Where in its branch, in bits, each nibble finds the fork of each of its four bits.
-_FORK_SHIFTS = 8 * ((8 + np.arange(16) % 8) >> np.arange(4, 0, -1)[:, None])
-
 
 def coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """What the model reads of each text: its words, with A-Z lower-cased and one space between. Then their bounds."""
@@ -77,17 +74,17 @@ class Contexts:
         spaces = (unspaced - _EACH_BYTE) & ~unspaced & (_EACH_BYTE * 0x80)
         masks = [*(np.uint64(256**order - 1) for order in self.orders), spaces ^ (spaces - 1)]
 
-        nibbles = np.stack([byte >> 4, byte & 15]).astype(np.uint64)
+        nibbles = np.stack([byte >> 4, byte & 15]).astype(np.uint32)
         after_high = (nibbles[0] + 1) * _NIBBLE_FACTOR
-        cells, first_cell = np.empty((len(masks), *nibbles.shape), np.uint64), 0
+        cells, first_cell = np.empty((len(masks), *nibbles.shape), np.uint32), 0
         for own, mask, bits in zip(cells, masks, self.table_bits):
-            np.multiply(history & mask, _CONTEXT_FACTOR, out=own[0])
+            own[0] = ((history & mask) * _CONTEXT_FACTOR).astype("<u8", copy=False).view("<u4")[1::2]
             np.add(own[0], after_high, out=own[1])
-            own >>= 64 - bits
+            own >>= 32 - bits
             own <<= 4
             own += nibbles + first_cell
             first_cell += 16 << bits
-        return cells.view(np.int64)
+        return cells.view(np.int32)
 
 
 def _fork_logits(counts: np.ndarray) -> np.ndarray:
@@ -108,7 +105,13 @@ def as_branches(logits: np.ndarray) -> np.ndarray:
 
 def path_logits(branches: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """For cells by (context, nibble), the log-odds at the four forks that the nibble passes, along a new first axis."""
-    return (branches.take(cells >> 3) >> _FORK_SHIFTS.take(cells[0] & 15, axis=1)[:, None]).astype(np.int8)
+    forks = branches.take(cells >> 3, mode="clip").view(np.int8)
+    first, rest = np.arange(0, forks.shape[1], 8), cells[0] & 7
+    logits = np.empty((4, *cells.shape), np.float32)
+    logits[0], logits[1] = forks[:, 0::8], forks[:, 1::8]
+    logits[2] = forks.take(first + (2 + (rest >> 2)), axis=1, mode="clip")
+    logits[3] = forks.take(first + (4 + (rest >> 1)), axis=1, mode="clip")
+    return logits
 
 
 def _cells_in_parts(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[np.ndarray]:

@@ -30,10 +30,10 @@ STEP_BYTES = 128
 WEIGHT_RATE, MAP_RATE = 0.002, 0.006
 
 _MAX_LOGIT = 12
-_MAX_WEIGHT = 2.0
+_MAX_WEIGHT, _MAX_CORRECTION = 2.0, 3.0
 
 # Texts of similar length are coded side by side, in lanes, to give each array operation enough work.
-_MAX_LANES = 64
+_MAX_LANES = 256
 _GROUP_BYTES = 16 << 20
 
 _BIT_IN_NIBBLE = np.array([3, 2, 1, 0], np.uint8)[:, None]
@@ -74,27 +74,31 @@ class ContextMixer:
             stretch = np.s_[: len(lane), start : start + STEP_BYTES]
             byte, shape = text[stretch].ravel(), (2, len(lane), STEP_BYTES)
             cells = self._contexts.cells(history[stretch].astype(np.uint64).ravel(), byte)
-            inputs = path_logits(self._branches, cells.reshape(n_contexts, -1)).astype(np.float32)
+            inputs = path_logits(self._branches, cells.reshape(n_contexts, -1))
 
-            known = (inputs[0] != 0).sum(axis=0, dtype=np.uint8).reshape(shape)
+            known = (inputs[0] != 0).view(np.uint8).sum(axis=0, dtype=np.uint8).reshape(shape)
             gate = ((2 * lane + np.arange(2)[:, None, None]) * (n_contexts + 1) + known).ravel()
-            mixed = np.einsum("bcn,cn->bn", inputs, (weights * np.float32(LOGIT_STEP)).take(gate, axis=1))
+            mixed = np.einsum("bcn,cn->bn", inputs, (weights * np.float32(LOGIT_STEP)).take(gate, axis=1, mode="clip"))
             np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT, out=mixed)
             centre = (lane * (2 * _MAX_LOGIT + 1) + _MAX_LOGIT).astype(np.float32)
             entry = (np.rint(mixed).reshape(4, *shape) + centre).astype(np.intp).reshape(4, -1)
-            mixed += corrections.take(entry)
-
-            sign = (np.concatenate([byte >> 4, byte]) >> _BIT_IN_NIBBLE & 1).astype(np.float32) * 2 - 1
-            in_text = np.tile((start + np.arange(STEP_BYTES) < sizes[lane]).ravel(), 2).astype(np.float32)
-            inverse_chance = 1 + np.exp(-sign * mixed) * in_text
-            by_nibble = np.log(inverse_chance.prod(axis=0, dtype=np.float64))
-            nats[: len(lane)] += by_nibble.reshape(shape).sum(axis=2).sum(axis=0)
-
-            error = sign - sign / inverse_chance
-            for own, gradient in zip(weights, np.einsum("bcn,bn->cn", inputs, error)):
-                own += WEIGHT_RATE * LOGIT_STEP * np.bincount(gate, gradient, len(own))
+            mixed += corrections.take(entry, mode="clip")
+
+            # The chance of a 1 is (1 + tanh(mixed / 2)) / 2. Beyond a text's end there is no error, and so no cost.
+            sign = ((np.concatenate([byte >> 4, byte]) >> _BIT_IN_NIBBLE & 1).view(np.int8) * 2 - 1).astype(np.float32)
+            error = (sign - np.tanh(mixed * 0.5)) * 0.5
+            ending = np.s_[np.count_nonzero(sizes >= start + STEP_BYTES) : len(lane)]
+            error.reshape(4, *shape)[:, :, ending] *= start + np.arange(STEP_BYTES) < sizes[ending, None]
+            high, low = (1 - np.abs(error)).prod(axis=0).reshape(shape).astype(np.float64)
+            nats[: len(lane)] -= np.log(high * low).sum(axis=1)
+
+            # The gate seldom changes from one byte to the next, so gradients are first summed over its runs.
+            runs = np.flatnonzero(np.append(True, gate[1:] != gate[:-1]))
+            for own, gradient in zip(weights, np.add.reduceat(np.einsum("bcn,bn->cn", inputs, error), runs, axis=1)):
+                own += WEIGHT_RATE * LOGIT_STEP * np.bincount(gate[runs], gradient, len(own))
             np.clip(weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
             corrections += MAP_RATE * np.bincount(entry.ravel(), error.ravel(), len(corrections))
+            np.clip(corrections, -_MAX_CORRECTION, _MAX_CORRECTION, out=corrections)
         return nats / np.log(2)
 
 

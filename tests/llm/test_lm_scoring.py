@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +120,13 @@ def test_held_out_prose_costs_less_than_its_letters_in_another_order(spark):
 
 
 def test_the_sample_corpus_is_scored(spark, tables):
-    found = rows_of(queries.language_model_scores(spark, tables), *BASE_COLUMNS, "bits_per_byte", "score")
+    found = rows_of(queries.language_model_scores(spark, tables), *BASE_COLUMNS, "bits_per_byte")
     rows = sample_rows(tables, "documents", "doc_id", "text")
     assert_base_scores(found, rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2)
     assert np.median([row[6] for row in found if row[1]]) < 2.6
-    assert sum(row[7] for row in found if not row[1]) > sum(row[5] for row in found if not row[1])
+
+
+def test_mixing_beats_word_frequencies_on_held_out_documents(spark, tables):
+    scored = queries.language_model_scores(spark, str(Path(tables).with_name("sf0.1")))
+    gains = np.subtract(*np.transpose(rows_of(scored.filter("held_out"), "score", "base_score")))
+    assert gains.sum() > 0 and np.mean(gains > 0) > 0.75
