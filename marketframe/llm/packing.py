@@ -164,7 +164,7 @@ def pack_documents(
     doc_id = F.col("doc_id").cast("bigint")
     number = doc_id if arrival is None else arrival
     queue = docs.select(doc_id.alias("doc_id"), whole_text("text").alias("text"), number.alias("arrival"))
-    together = F.col("doc_id") if arrival is None else F.floor(F.col("arrival") / _ARRIVAL_RUN)
+    together = F.xxhash64("doc_id", "text") if arrival is None else F.floor(F.col("arrival") / _ARRIVAL_RUN)
     shards = min(max(round(docs.count() / shard_documents), 1), _MAX_SHARDS)
     ordered = queue.repartition(shards, together).sortWithinPartitions("arrival", "doc_id", "text")
     return ordered.mapInArrow(pack_shard, PIECES)

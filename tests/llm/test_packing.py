@@ -114,6 +114,12 @@ def test_filling_every_gap_takes_the_fewest_sequences_whatever_the_batches(plain
     assert rows_of(pack_documents(documents(plain_spark, rows), window=128, min_gap=1), *columns) == pieces
 
 
+def test_texts_that_share_an_id_are_spread_over_the_shards(spark):
+    docs = documents(spark, [(None, prose(seed, 5)) for seed in range(400)])
+    shards = pack_documents(docs, shard_documents=100).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(shards, "count")) < (140,)
+
+
 def test_topping_up_leaves_narrow_gaps_and_then_opens_a_window():
     packer = SumOfSquaresPacker(10, min_gap=3)
     assert [packer.place(size) for size in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)] and packer.room == 7
