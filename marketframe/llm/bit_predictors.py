@@ -1,20 +1,23 @@
-"""Predictors of a text's next bit from hashed contexts, counted over a whole corpus.
+"""Predictors of a text's next bit from its contexts, counted over a whole corpus.
 
-A byte is coded as two nibbles. A context hashes to a bucket of 16 cells, one per nibble, whose counts give the odds at
-the 15 forks of the nibble's binary tree. Counting thus costs one addition per four bits, and predicting one lookup.
+A byte is coded as two nibbles. Each context of a nibble has its own bucket of 16 counts, keyed by a 64-bit hash, which
+give the odds at the 15 forks of the nibble's binary tree. The buckets lie in a table that grows with the corpus.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketframe.llm.batches import bounds_of, join_words, raw_bytes, slices, split_words
-from marketframe.llm.tables import whole_text
+from marketframe.llm.batches import join_words, raw_bytes, slices, split_words
+from marketframe.storage.scratch import staged
 
 # No UTF-8 text holds this byte. It ends each text, and stands for what comes before its start.
 END = 0xFF
@@ -23,15 +26,14 @@ HISTORY_BYTES = 8
 # Log-odds are stored in one signed byte, in steps of this size.
 LOGIT_STEP = 1 / 12
 
-_BLOCK_CELLS = 1 << 14
-_BLOCKS_PER_BATCH = 64
-_COUNT_BYTES = 1 << 14
+BUCKET_COLUMNS = ("key", "zero_branch", "one_branch")
 
-# A task sends its counts and starts anew after this many parts of text, before a 32-bit count can overflow.
-_PARTS_PER_TALLY = (1 << 29) // _COUNT_BYTES
+_COUNT_BYTES = 8 << 20
+_CACHED_BYTES = 1 << 14
+_BATCHES_PER_TALLY = 16
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
-_CONTEXT_FACTOR, _NIBBLE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint32(0xC2B2AE3D)
+_HASH_FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 # Forks are numbered level by level from 1. The nibbles of one first bit pass only the root and seven forks below it.
 _BRANCH_FORKS = [1, 2, 4, 5, 8, 9, 10, 11, 1, 3, 6, 7, 12, 13, 14, 15]
@@ -48,43 +50,103 @@ def histories(padded: np.ndarray) -> np.ndarray:
     return np.ndarray(shape, ">u8", padded, strides=padded.strides)
 
 
+def _hashed(values: np.ndarray) -> np.ndarray:
+    """Scatters 64-bit numbers one to one, so that a small number can be added to tell their variants apart."""
+    for factor in _HASH_FACTORS:
+        values = values * factor
+        values ^= values >> 32
+    return values
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """The last few bytes for each of ``orders``, and the word so far. The largest tables have ``2**bits`` buckets."""
+    """The last few bytes for each of ``orders``, and the word so far.
+
+    Every task receives the most frequent buckets, up to ``2**bits`` times the number of contexts. All others are
+    joined, so ``bits`` has no bearing on the odds.
+    """
 
     orders: tuple[int, ...] = (3, 5)
     bits: int = 20
 
     def __post_init__(self):
-        if not all(1 <= order <= HISTORY_BYTES for order in self.orders) or not 10 <= self.bits <= 22:
-            raise ValueError(f"orders must be from 1 to {HISTORY_BYTES} and bits from 10 to 22")
+        if not all(1 <= order <= HISTORY_BYTES for order in self.orders) or self.bits < 0:
+            raise ValueError(f"orders must be from 1 to {HISTORY_BYTES} and bits at least 0")
 
     @property
-    def table_bits(self) -> list[int]:
-        return [*(min(self.bits, 12 + 2 * order) for order in self.orders), self.bits]
+    def count(self) -> int:
+        return len(self.orders) + 1
 
-    @property
-    def n_cells(self) -> int:
-        return sum(16 << bits for bits in self.table_bits)
-
-    def cells(self, history: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The cell of each byte's two nibbles under each context, with axes (context, nibble, byte)."""
+    def masks(self, history: np.ndarray) -> list[np.ndarray]:
+        """The bits of each history that each context looks at."""
         # Flags the bytes that are spaces; the lowest flag is exact, and the word so far lies below it.
         unspaced = history ^ (_EACH_BYTE * ord(" "))
         spaces = (unspaced - _EACH_BYTE) & ~unspaced & (_EACH_BYTE * 0x80)
-        masks = [*(np.uint64(256**order - 1) for order in self.orders), spaces ^ (spaces - 1)]
+        return [*(np.uint64(256**order - 1) for order in self.orders), spaces ^ (spaces - 1)]
+
+    def keys(self, history: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The key of the bucket of each byte's two nibbles under each context, with axes (context, nibble, byte)."""
+        keys = np.empty((self.count, 2, len(byte)), np.uint64)
+        for number, (own, mask) in enumerate(zip(keys, self.masks(history))):
+            own[0] = _hashed(history & mask) + 32 * number
+            own[1] = own[0] + (1 + (byte >> 4))
+        return keys.view(np.int64)
+
+
+class Grams(NamedTuple):
+    """The distinct pairs of a ``byte`` and the ``history`` that its contexts see, so that each is looked up once.
+
+    ``numbers`` names the pair of every byte and end of some texts, and ``bounds`` delimit the texts there.
+    """
+
+    history: np.ndarray
+    byte: np.ndarray
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+
+def read_grams(texts: pa.Array, contexts: Contexts) -> Grams:
+    """The grams of all bytes and ends of the texts."""
+    data, bounds = coded_bytes(texts)
+    padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
+    is_coded = padded != END
+    is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
+    history, byte = histories(padded)[is_coded[HISTORY_BYTES:]].astype(np.uint64), padded[is_coded]
+
+    hashes = np.empty_like(history)
+    for part in (np.s_[start : start + _CACHED_BYTES] for start in range(0, len(byte), _CACHED_BYTES)):
+        history[part] &= reduce(np.bitwise_or, contexts.masks(history[part]))
+        hashes[part] = _hashed(history[part]) + byte[part]
+    numbers = pc.dictionary_encode(hashes).indices.to_numpy()
+    # Numbers rise in order of first appearance.
+    firsts = np.flatnonzero(np.append(True, numbers[1:] > np.maximum.accumulate(numbers)[:-1]))
+    return Grams(history[firsts], byte[firsts], numbers, bounds + np.arange(len(bounds)))
+
 
-        nibbles = np.stack([byte >> 4, byte & 15]).astype(np.uint32)
-        after_high = (nibbles[0] + 1) * _NIBBLE_FACTOR
-        cells, first_cell = np.empty((len(masks), *nibbles.shape), np.uint32), 0
-        for own, mask, bits in zip(cells, masks, self.table_bits):
-            own[0] = ((history & mask) * _CONTEXT_FACTOR).astype("<u8", copy=False).view("<u4")[1::2]
-            np.add(own[0], after_high, out=own[1])
-            own >>= 32 - bits
-            own <<= 4
-            own += nibbles + first_cell
-            first_cell += 16 << bits
-        return cells.view(np.int32)
+class Buckets(NamedTuple):
+    """Some buckets in memory: their ascending ``keys``, and their log-odds as ``as_branches`` gives them."""
+
+    keys: np.ndarray
+    branches: np.ndarray
+
+    @classmethod
+    def of(cls, keys: pa.Array, *branches: pa.Array) -> "Buckets":
+        """From the ``BUCKET_COLUMNS`` of rows that may repeat."""
+        distinct, places = np.unique(keys.to_numpy(), return_index=True)
+        return cls(distinct, np.column_stack([branch.to_numpy()[places] for branch in branches]))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are here, and the places of those. Ascending keys are found fastest."""
+        places = np.searchsorted(self.keys, keys)
+        found = self.keys.take(places, mode="clip") == keys if len(self.keys) else np.zeros(len(keys), bool)
+        return found, places[found]
+
+
+class Predictors(NamedTuple):
+    """All buckets of a corpus: the ``frequent`` ones, and the ``rare`` ones as a table of ``BUCKET_COLUMNS``."""
+
+    frequent: Buckets
+    rare: DataFrame
 
 
 def _fork_logits(counts: np.ndarray) -> np.ndarray:
@@ -100,71 +162,88 @@ def _fork_logits(counts: np.ndarray) -> np.ndarray:
 
 def as_branches(logits: np.ndarray) -> np.ndarray:
     """Each bucket as two integers that hold the log-odds of a branch each, so that one lookup serves a nibble."""
-    return logits.take(_BRANCH_FORKS, axis=1).view("<i8").ravel()
-
-
-def path_logits(branches: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """For cells by (context, nibble), the log-odds at the four forks that the nibble passes, along a new first axis."""
-    forks = branches.take(cells >> 3, mode="clip").view(np.int8)
-    first, rest = np.arange(0, forks.shape[1], 8), cells[0] & 7
-    logits = np.empty((4, *cells.shape), np.float32)
-    logits[0], logits[1] = forks[:, 0::8], forks[:, 1::8]
-    logits[2] = forks.take(first + (2 + (rest >> 2)), axis=1, mode="clip")
-    logits[3] = forks.take(first + (4 + (rest >> 1)), axis=1, mode="clip")
-    return logits
-
-
-def _cells_in_parts(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[np.ndarray]:
-    """The cells of all bytes and ends of all texts, for ``_COUNT_BYTES`` of them at a time."""
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-        data, bounds = coded_bytes(texts)
-        padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
-        is_coded = padded != END
-        is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
-        history, text, is_coded = histories(padded), padded[HISTORY_BYTES:], is_coded[HISTORY_BYTES:]
-        for part in (np.s_[start : start + _COUNT_BYTES] for start in range(0, len(text), _COUNT_BYTES)):
-            yield contexts.cells(history[part].astype(np.uint64)[is_coded[part]], text[part][is_coded[part]]).ravel()
-
-
-def _touched_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The cells that were counted and their counts, in one row for each block that has any."""
-    for first in range(0, len(counts), _BLOCKS_PER_BATCH * _BLOCK_CELLS):
-        touched = first + np.flatnonzero(counts[first : first + _BLOCKS_PER_BATCH * _BLOCK_CELLS] > 0)
-        if len(touched):
-            blocks, sizes = np.unique(touched // _BLOCK_CELLS, return_counts=True)
-            cells = pa.ListArray.from_arrays(bounds_of(sizes), (touched % _BLOCK_CELLS).astype(np.int16))
-            amounts = pa.ListArray.from_arrays(bounds_of(sizes), counts[touched])
-            yield pa.record_batch({"block": blocks, "cells": cells, "counts": amounts})
-
-
-def fit_predictors(docs: DataFrame, contexts: Contexts = Contexts()) -> np.ndarray:
-    """The log-odds at the forks of every bucket, from every byte of every ``text``.
-
-    Tasks send the cells that they touched, in blocks, and other tasks sum each block. Only the finished table, of
-    ``contexts.n_cells`` bytes whatever the corpus, leaves the cluster.
+    return logits.take(_BRANCH_FORKS, axis=1).view("<i8")
+
+
+def path_logits(grams: Grams, contexts: Contexts, tables: list[Buckets]) -> np.ndarray:
+    """The log-odds at the forks that each gram passes, by (gram, fork, context, nibble); 0 where no table has any."""
+    logits = np.empty((4, contexts.count, 2, len(grams.byte)), np.int8)
+    keys, first = contexts.keys(grams.history, grams.byte), 8 * np.arange(len(grams.byte))
+    for context, half in np.ndindex(contexts.count, 2):
+        distinct, bucket = np.unique(keys[context, half], return_inverse=True)
+        branches = np.zeros((len(distinct), 2), "<i8")
+        for table in tables:
+            found, places = table.find(distinct)
+            branches[found] = table.branches.take(places, axis=0)
+        nibble = grams.byte & 15 if half else grams.byte >> 4
+        forks, rest = branches.take(2 * bucket + (nibble >> 3)).view(np.int8), nibble & 7
+        for own, fork in zip(logits[:, context, half], (0, 1, 2 + (rest >> 2), 4 + (rest >> 1))):
+            own[:] = forks.take(first + fork)
+    return np.ascontiguousarray(np.moveaxis(logits, -1, 0))
+
+
+def _summed_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From counts of nibbles in order of their keys to one row for each bucket."""
+
+    def rows(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        branches = as_branches(_fork_logits(sums[:, :16]))
+        return pa.record_batch([keys, *branches.T, sums[:, 16]], [*BUCKET_COLUMNS, "seen"])
+
+    # A batch's last bucket may go on in the next batch.
+    open_key, open_sums = np.zeros(0, np.int64), np.zeros((0, 17), np.int64)
+    for batch in batches:
+        keys, bucket = np.unique(np.append(open_key, batch["key"].to_numpy()), return_inverse=True)
+        sums, bucket = np.zeros((len(keys), 17), np.int64), bucket[len(open_key) :]
+        sums[: len(open_key)] = open_sums
+        np.add.at(sums.ravel(), 17 * bucket + batch["nibble"].to_numpy(), batch["trained"].to_numpy())
+        np.add.at(sums.ravel(), 17 * bucket + 16, batch["seen"].to_numpy())
+        open_key, open_sums = keys[-1:], sums[-1:]
+        if len(keys) > 1:
+            yield rows(keys[:-1], sums[:-1])
+    if len(open_key):
+        yield rows(open_key, open_sums)
+
+
+def fit_predictors(corpus: DataFrame, contexts: Contexts = Contexts()) -> Predictors:
+    """The log-odds at the forks of every bucket, from every byte of every ``text`` that is not ``held_out``.
+
+    The buckets met most often, in held-out texts as well, count as frequent, so no rare one is a hot join key.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _cells_in_parts(batches, contexts)
-        for first in parts:
-            counts = np.zeros(contexts.n_cells, np.int32)
-            for cells in chain([first], islice(parts, _PARTS_PER_TALLY - 1)):
-                np.add.at(counts, cells, np.int32(1))
-            yield from _touched_cells(counts)
-
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, cells, counts in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]):
-                if block not in sums:
-                    sums[block] = np.zeros(_BLOCK_CELLS, np.int64)
-                sums[block][cells.values.to_numpy()] += counts.values.to_numpy()
-        for block, counts in sums.items():
-            yield pa.record_batch({"block": [block], "logits": [_fork_logits(counts.reshape(-1, 16)).tobytes()]})
-
-    texts = docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(count, "block bigint, cells array<smallint>, counts array<int>")
-    logits = np.zeros((contexts.n_cells // _BLOCK_CELLS, _BLOCK_CELLS), np.int8)
-    for block, values in counted.repartition("block").mapInArrow(total, "block bigint, logits binary").collect():
-        logits[block] = np.frombuffer(values, np.int8)
-    return logits.reshape(-1, 16)
+    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _COUNT_BYTES)):
+            history, byte, numbers, bounds = read_grams(rows["text"], contexts)
+            is_held_out = np.repeat(rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
+            seen = np.bincount(numbers)
+            trained = seen - np.bincount(numbers[is_held_out], minlength=len(seen))
+            yield pa.record_batch(
+                {"history": history.view(np.int64), "byte": byte.view(np.int8), "seen": seen, "trained": trained}
+            )
+
+    def count_nibbles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        for first in batches:
+            tally = pa.concat_batches([first, *islice(batches, _BATCHES_PER_TALLY - 1)])
+            history, byte, seen, trained = (column.to_numpy() for column in tally.columns)
+            for keys in contexts.keys(history.view(np.uint64), byte.view(np.uint8)):
+                for key, nibble in zip(keys, (byte >> 4 & 15, byte & 15)):
+                    cells = pa.table({"key": key, "nibble": nibble, "seen": seen, "trained": trained})
+                    grouped = cells.group_by(["key", "nibble"], use_threads=False)
+                    summed = grouped.aggregate([("seen", "sum"), ("trained", "sum")])
+                    yield from summed.rename_columns(cells.column_names).to_batches()
+
+    partial = corpus.mapInArrow(count_grams, "history bigint, byte tinyint, seen bigint, trained bigint")
+    grams = partial.groupBy("history", "byte").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+    nibbles = grams.mapInArrow(count_nibbles, "key bigint, nibble tinyint, seen bigint, trained bigint")
+    ordered = nibbles.repartition("key").sortWithinPartitions("key")
+    summed = ordered.mapInArrow(_summed_buckets, "key bigint, zero_branch bigint, one_branch bigint, seen bigint")
+    buckets = staged(summed.select(*BUCKET_COLUMNS, F.floor(4 * F.log2("seen")).alias("tier")), "context-buckets")
+
+    by_tier = buckets.groupBy("tier").count().collect()
+    tiers, sizes = np.array(sorted(by_tier, reverse=True), np.int64).reshape(-1, 2).T
+    fitting = tiers[np.cumsum(sizes) <= contexts.count << contexts.bits]
+    is_frequent = F.col("tier") >= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return Predictors(
+        frequent=Buckets.of(*buckets.filter(is_frequent).select(*BUCKET_COLUMNS).toArrow().columns),
+        rare=buckets.filter(~is_frequent & (F.col("zero_branch") != 0)).select(*BUCKET_COLUMNS),
+    )

@@ -11,19 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketframe.llm.batches import broadcast_model, per_text
+from marketframe.llm.batches import broadcast_model, per_text, slices
 from marketframe.llm.bit_predictors import (
-    END,
-    HISTORY_BYTES,
+    BUCKET_COLUMNS,
     LOGIT_STEP,
+    Buckets,
     Contexts,
-    as_branches,
-    coded_bytes,
-    histories,
+    Predictors,
     path_logits,
+    read_grams,
 )
+from marketframe.storage.scratch import staged
 
 # The state is updated after each stretch of this many bytes.
 STEP_BYTES = 128
@@ -35,6 +36,7 @@ _MAX_WEIGHT, _MAX_CORRECTION = 2.0, 3.0
 # Texts of similar length are coded side by side, in lanes, to give each array operation enough work.
 _MAX_LANES = 256
 _GROUP_BYTES = 16 << 20
+_LOOKUP_BYTES = 4 << 20
 
 _BIT_IN_NIBBLE = np.array([3, 2, 1, 0], np.uint8)[:, None]
 
@@ -45,36 +47,50 @@ def starting_weights(n_contexts: int) -> np.ndarray:
 
 
 class ContextMixer:
-    """Codes texts with fitted predictors."""
-
-    def __init__(self, logits: np.ndarray, contexts: Contexts = Contexts()):
-        self._branches, self._contexts = as_branches(logits), contexts
-
-    def code(self, texts: pa.Array) -> pa.StructArray:
+    """Codes texts with the frequent buckets that it holds and the rare ones that come with the texts."""
+
+    def __init__(self, frequent: Buckets, contexts: Contexts = Contexts()):
+        self._frequent, self._contexts = frequent, contexts
+
+    def rare_keys(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the keys of the buckets that it needs beyond the frequent ones, once each."""
+        grams = read_grams(texts, self._contexts)
+        keys = self._contexts.keys(grams.history, grams.byte).reshape(-1, len(grams.byte)).T
+        distinct, bucket = np.unique(keys.ravel(), return_inverse=True)
+        bucket = bucket.reshape(keys.shape)
+        is_rare = ~self._frequent.find(distinct)[0][bucket]
+
+        places = np.flatnonzero(is_rare.any(axis=1)[grams.numbers])
+        text, gram = np.searchsorted(grams.bounds, places, "right") - 1, grams.numbers[places]
+        pairs = np.sort((text[:, None] * len(distinct) + bucket[gram])[is_rare[gram]])
+        text, needed = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(distinct))
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), distinct[needed])
+
+    def code(self, texts: pa.Array, *rare: Buckets) -> pa.StructArray:
         """Each text's cost in ``bits`` and its number of ``bytes``, the end mark included."""
-        data, bounds = coded_bytes(texts)
-        sizes, bits = np.diff(bounds) + 1, np.zeros(len(texts))
+        grams = read_grams(texts, self._contexts)
+        logits = path_logits(grams, self._contexts, [self._frequent, *rare])
+        sizes, bits = np.diff(grams.bounds), np.zeros(len(texts))
         for lanes in _lane_groups(sizes):
             steps = -(-sizes[lanes[0]] // STEP_BYTES)
-            padded = np.full((len(lanes), HISTORY_BYTES + steps * STEP_BYTES), END, np.uint8)
-            for row, text in zip(padded[:, HISTORY_BYTES:], lanes):
-                row[: sizes[text] - 1] = data[bounds[text] : bounds[text + 1]]
-            bits[lanes] = self._code_lanes(padded, sizes[lanes])
+            padded = np.zeros((len(lanes), steps * STEP_BYTES), np.int32)
+            for row, text in zip(padded, lanes):
+                row[: sizes[text]] = grams.numbers[grams.bounds[text] : grams.bounds[text + 1]]
+            bits[lanes] = self._code_lanes(padded, sizes[lanes], grams.byte, logits)
         return pa.StructArray.from_arrays([bits, sizes], ["bits", "bytes"])
 
-    def _code_lanes(self, padded: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The bits of texts that lie one to a row, longest first. Arrays over nibbles run (half, lane, byte)."""
-        n_lanes, n_contexts = len(sizes), len(self._contexts.table_bits)
+    def _code_lanes(self, padded: np.ndarray, sizes: np.ndarray, byte_of: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        """The bits of texts whose grams lie in a row each, longest first. Nibble arrays run (half, lane, byte)."""
+        n_lanes, n_contexts = len(sizes), self._contexts.count
         weights = np.tile(starting_weights(n_contexts), 2 * n_lanes).astype(np.float32)
-        corrections = np.zeros(n_lanes * (2 * _MAX_LOGIT + 1), np.float32)
-        history, text, nats = histories(padded), padded[:, HISTORY_BYTES:], np.zeros(n_lanes)
+        corrections, nats = np.zeros(n_lanes * (2 * _MAX_LOGIT + 1), np.float32), np.zeros(n_lanes)
 
-        for start in range(0, text.shape[1], STEP_BYTES):
+        for start in range(0, padded.shape[1], STEP_BYTES):
             lane = np.flatnonzero(sizes > start)[:, None]
-            stretch = np.s_[: len(lane), start : start + STEP_BYTES]
-            byte, shape = text[stretch].ravel(), (2, len(lane), STEP_BYTES)
-            cells = self._contexts.cells(history[stretch].astype(np.uint64).ravel(), byte)
-            inputs = path_logits(self._branches, cells.reshape(n_contexts, -1))
+            gram = padded[: len(lane), start : start + STEP_BYTES].astype(np.intp).ravel()
+            byte, shape = byte_of.take(gram), (2, len(lane), STEP_BYTES)
+            inputs = np.ascontiguousarray(logits.take(gram, axis=0, mode="clip").reshape(len(gram), -1).T)
+            inputs = inputs.astype(np.float32).reshape(4, n_contexts, -1)
 
             known = (inputs[0] != 0).view(np.uint8).sum(axis=0, dtype=np.uint8).reshape(shape)
             gate = ((2 * lane + np.arange(2)[:, None, None]) * (n_contexts + 1) + known).ravel()
@@ -110,7 +126,18 @@ def _lane_groups(sizes: np.ndarray) -> Iterator[np.ndarray]:
         waiting = waiting[n_lanes:]
 
 
-def coding_cost(spark: SparkSession, text: Column | str, mixer: ContextMixer) -> Column:
-    """``ContextMixer.code`` as a struct column. The mixer's size follows from its ``Contexts``, not from the data."""
-    shared = broadcast_model(spark, mixer)
-    return per_text(lambda texts: shared.value.code(texts), text, "bits double, bytes bigint", _GROUP_BYTES)
+def with_coding_cost(rows: DataFrame, predictors: Predictors, contexts: Contexts = Contexts()) -> DataFrame:
+    """The rows with ``ContextMixer.code`` as ``cost`` in place of their ``text``, and with a unique number ``row``."""
+    mixer = broadcast_model(rows.sparkSession, ContextMixer(predictors.frequent, contexts))
+
+    def code(texts: pa.Array, buckets: pa.Array) -> pa.Array:
+        parts = ((texts[part], Buckets.of(*buckets[part].flatten().flatten())) for part in slices(texts, _LOOKUP_BYTES))
+        return pa.concat_arrays([mixer.value.code(*part) for part in parts])
+
+    keys = per_text(lambda texts: mixer.value.rare_keys(texts), "text", "array<bigint>", _LOOKUP_BYTES)
+    numbered = rows.withColumn("keys", keys).withColumn("row", F.monotonically_increasing_id())
+    asking = staged(numbered, "rare-contexts", large_rows=True)
+    found = asking.select("row", F.explode("keys").alias("key")).join(predictors.rare, "key").repartition("row")
+    rare = found.groupBy("row").agg(F.collect_list(F.struct(*BUCKET_COLUMNS)).alias("buckets"))
+    cost = F.arrow_udf(code, "bits double, bytes bigint")("text", "buckets")
+    return asking.join(rare, "row", "left").withColumn("cost", cost).drop("text", "keys", "buckets")

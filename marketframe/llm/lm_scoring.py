@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import bounds_of, per_text, run_sums, slices, split_words
 from marketframe.llm.bit_predictors import Contexts, fit_predictors
-from marketframe.llm.context_mixing import ContextMixer, coding_cost
+from marketframe.llm.context_mixing import with_coding_cost
 from marketframe.llm.tables import whole_text
 from marketframe.operators.partitioning import use_all_cores
 from marketframe.storage.scratch import staged
@@ -96,12 +96,11 @@ def score_documents(
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     corpus = use_all_cores(docs.select("doc_id", whole_text("text").alias("text"), held_out), "doc_id")
     vocabulary = _count_vocabulary(corpus, frequent_bytes)
-    mixer = ContextMixer(fit_predictors(corpus.filter(~F.col("held_out")), contexts), contexts)
+    predictors = fit_predictors(corpus, contexts)
 
     frequent = spark.sparkContext.broadcast(vocabulary.frequent)
     words = per_text(lambda texts: _look_up_frequent(texts, frequent.value), "text", _LOOKED_UP, _WORD_SLICE_BYTES)
-    scored = corpus.select("doc_id", "held_out", words.alias("words"), coding_cost(spark, "text", mixer).alias("cost"))
-    scored = staged(scored.select("*", F.monotonically_increasing_id().alias("row")), "scored-documents")
+    scored = staged(with_coding_cost(corpus.withColumn("words", words), predictors, contexts), "scored-documents")
 
     rare_words = scored.select("row", F.explode("words.rare").alias("word")).join(vocabulary.rare, "word")
     rare = rare_words.groupBy("row").agg(

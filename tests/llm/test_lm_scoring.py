@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import bit_predictors, queries
-from marketframe.llm.bit_predictors import END, LOGIT_STEP, Contexts, fit_predictors
+from marketframe.llm.bit_predictors import END, LOGIT_STEP, Buckets, Contexts, fit_predictors, path_logits, read_grams
 from marketframe.llm.context_mixing import MAP_RATE, STEP_BYTES, WEIGHT_RATE, ContextMixer, starting_weights
 from marketframe.llm.lm_scoring import score_documents
 from tests.llm.building import ODD_ROWS, documents, in_order, odd_documents, prose, rows_of, sample_rows, words_of
@@ -59,8 +60,9 @@ def nibbles_of(text: str):
     """For each byte of a text and its end: both nibbles, each with its bucket under every context."""
     history = bytes([END] * 8)
     for byte in [*" ".join(words_of(text, lower=True)).encode(), END]:
-        cells = SMALL.cells(np.array([int.from_bytes(history)], np.uint64), np.array([byte], np.uint8))[:, :, 0]
-        yield list(zip(divmod(byte, 16), cells.T // 16))
+        contexts = [*(history[-order:] for order in SMALL.orders), history[max(history.rfind(b" "), 0) :]]
+        halves = (byte >> 4, None), (byte & 15, byte >> 4)
+        yield [(nibble, [(*context, high) for context in enumerate(contexts)]) for nibble, high in halves]
         history = history[1:] + bytes([byte])
 
 
@@ -68,15 +70,33 @@ def forks_of(nibble: int) -> list[tuple[int, int]]:
     return [((16 + nibble) >> (shift + 1), nibble >> shift & 1) for shift in (3, 2, 1, 0)]
 
 
-def bit_by_bit(logits: np.ndarray, text: str) -> float:
-    by_known = starting_weights(len(SMALL.table_bits)).T
+def plain_logits(texts: list[str]) -> dict[tuple, np.ndarray]:
+    """The log-odds, in steps, at the forks of each context, which is told from the others by its very bytes."""
+    seen, logits = defaultdict(lambda: np.zeros((16, 2))), defaultdict(lambda: np.zeros(16))
+    for nibble, buckets in (half for text in texts for halves in nibbles_of(text) for half in halves):
+        for bucket, (fork, bit) in product(buckets, forks_of(nibble)):
+            seen[bucket][fork, bit] += 1
+    for bucket, counts in seen.items():
+        logits[bucket] = np.rint(np.log((counts[:, 1] + 0.4) / (counts[:, 0] + 0.4)) / LOGIT_STEP)
+        logits[bucket][1] = logits[bucket][1] or 1
+    return logits
+
+
+def fitted_buckets(docs) -> list[Buckets]:
+    frequent, rare = fit_predictors(docs.withColumn("held_out", F.lit(False)), SMALL)
+    return [frequent, Buckets.of(*rare.toArrow().columns)]
+
+
+def bit_by_bit(logits: dict[tuple, np.ndarray], text: str) -> float:
+    by_known = starting_weights(len(SMALL.orders) + 1).T
     weights = {(half, known): own for half in range(2) for known, own in enumerate(by_known)}
     corrections, pending, bits = defaultdict(float), [], 0.0
     for count, halves in enumerate(nibbles_of(text), 1):
         for half, (nibble, buckets) in enumerate(halves):
-            gate = half, np.count_nonzero(logits[buckets, 1])
+            forks = np.array([logits[bucket] for bucket in buckets])
+            gate = half, np.count_nonzero(forks[:, 1])
             for fork, bit in forks_of(nibble):
-                inputs = logits[buckets, fork] * LOGIT_STEP
+                inputs = forks[:, fork] * LOGIT_STEP
                 mixed = float(np.clip(weights[gate] @ inputs, -12, 12))
                 chance_of_one = 1 / (1 + math.exp(-mixed - corrections[round(mixed)]))
                 bits -= math.log2(chance_of_one if bit else 1 - chance_of_one)
@@ -90,25 +110,41 @@ def bit_by_bit(logits: np.ndarray, text: str) -> float:
 
 def test_counting_and_coding_equal_a_loop_over_single_bits(spark):
     training = [prose(seed, 40) for seed in range(12)] + ["", " A  b "]
-    logits = fit_predictors(documents(spark, enumerate(training)).repartition(3), SMALL)
-    seen = np.zeros((*logits.shape, 2))
-    for nibble, buckets in (half for text in training for halves in nibbles_of(text) for half in halves):
-        for fork, bit in forks_of(nibble):
-            seen[buckets, fork, bit] += 1
-    exact = np.log((seen[..., 1] + 0.4) / (seen[..., 0] + 0.4))
-    np.testing.assert_allclose(logits * LOGIT_STEP, exact, atol=1.5 * LOGIT_STEP)
+    frequent, rare = fitted_buckets(documents(spark, enumerate(training)).repartition(3))
+    logits = plain_logits(training)
+    exact = [
+        [[[logits[bucket][fork] for fork, _ in forks_of(nibble)] for bucket in buckets] for nibble, buckets in halves]
+        for text in training
+        for halves in nibbles_of(text)
+    ]
+    grams = read_grams(pa.array(training), SMALL)
+    found = path_logits(grams, SMALL, [frequent, rare])[grams.numbers]
+    np.testing.assert_array_equal(found, np.swapaxes(exact, 1, 3))
 
     texts = ["", "x" * (STEP_BYTES - 1), "x" * STEP_BYTES, prose(50, 300), "😀 ?" * 90]
-    coded = ContextMixer(logits, SMALL).code(pa.array(texts)).field("bits").to_pylist()
+    coded = ContextMixer(frequent, SMALL).code(pa.array(texts), rare).field("bits").to_pylist()
     assert coded == pytest.approx([bit_by_bit(logits, text) for text in texts], rel=1e-3)
-    assert coded[3] == ContextMixer(logits, SMALL).code(pa.array(texts[3:4]))[0]["bits"].as_py()
-
-
-def test_counts_sent_in_several_tallies_add_up_to_the_same_predictors(spark, monkeypatch):
-    docs = documents(spark, enumerate(prose(seed, 3000) for seed in range(6))).coalesce(1)
-    at_once = fit_predictors(docs, SMALL)
-    monkeypatch.setattr(bit_predictors, "_PARTS_PER_TALLY", 2)
-    np.testing.assert_array_equal(fit_predictors(docs, SMALL), at_once)
+    assert coded[3] == ContextMixer(frequent, SMALL).code(pa.array(texts[3:4]), rare)[0]["bits"].as_py()
+
+
+@pytest.mark.parametrize("bits", [10, 23])
+def test_contexts_keep_their_own_counts_however_few_are_sent_to_the_tasks(spark, bits):
+    # Made-up noise: the training texts hold far more than 3 * 2**10 contexts, and the digits are new to them.
+    alphabets = ["abcdefghijklmnopqrstuvwxyz "] * 6 + ["0123456789"]
+    texts = ["".join(random.Random(seed).choices(letters, k=800)) for seed, letters in enumerate(alphabets)]
+    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 5, Contexts(bits=bits))
+    logits = plain_logits(texts[:5])
+    expected = [-math.log10(2) * bit_by_bit(logits, text) for text in texts]
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected, rel=1e-3)
+
+
+def test_counts_sent_in_several_tallies_add_up_to_the_same_predictors(plain_spark, monkeypatch):
+    docs = documents(plain_spark, enumerate(prose(seed, 3000) for seed in range(6))).coalesce(1)
+    at_once = fitted_buckets(docs)
+    monkeypatch.setattr(bit_predictors, "_COUNT_BYTES", 1 << 15)
+    monkeypatch.setattr(bit_predictors, "_BATCHES_PER_TALLY", 2)
+    plain_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    np.testing.assert_equal(fitted_buckets(docs), at_once)
 
 
 def test_held_out_prose_costs_less_than_its_letters_in_another_order(spark):
