@@ -4,10 +4,12 @@ Block ``k`` (from 0) of a source of weight ``w`` is released at slot ``floor(k /
 ``ceil((k + 1) / w)``. Each slot takes the released block with the earliest deadline. After any number ``t`` of slots,
 every source is then less than one block from its share ``w * t`` (Baruah et al., "Proportionate Progress", 1996).
 
-Sorting by deadline alone would let a heavy source run ahead of its releases, and the true rule is sequential. But with
-weights in whole slots of a period the schedule repeats, so one period is worked out and arithmetic does the rest.
+Sorting by deadline alone would let a heavy source run ahead of its releases, and the true rule is sequential. But it
+forgets: once the blocks waiting at some slot are all due, it only matters how many they were, which is arithmetic. So
+each period of slots is worked out in a row of its own, after a run-up that gives it the sequential rule's very state.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +18,13 @@ from pyspark.sql import functions as F
 from marketframe.operators.partitioning import input_size, salted_lookup, task_count
 from marketframe.storage.scratch import staged
 
-# The most slots in a period. It bounds the timetable, which every task receives.
+# Sources due less than one in this many slots share a stream, the pool. That bounds the run-up of a period.
 RESOLUTION = 2000
+_POOL = 0
+_MIN_PERIOD = 256
+
+# Keeps a quotient that should be whole from falling on the wrong side of that number.
+_TOLERANCE = 1e-13
 
 # The table of all sources is sent to every task only up to this size as Parquet.
 _BROADCAST_BYTES = 2 << 20
@@ -50,99 +57,153 @@ def _floor_div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _release(block: Column, slots: Column, period: Column) -> Column:
-    return _floor_div(block * period, slots)
+def _release(block: Column, weight: Column) -> Column:
+    return F.floor(block / weight * (1 + _TOLERANCE))
+
+
+def _deadline(block: Column, weight: Column) -> Column:
+    return F.ceil((block + 1) / weight * (1 - _TOLERANCE))
 
 
-def _deadline(block: Column, slots: Column, period: Column) -> Column:
-    return _floor_div((block + 1) * period + slots - 1, slots)
+def _released_before(slot: Column, weight: Column) -> Column:
+    whole = F.floor(slot * weight)
+    return whole + (_release(whole, weight) < slot).cast("bigint")
 
 
-def _slot(block: Column) -> Column:
-    slots = F.col("slots")
-    return _floor_div(block, slots) * F.col("period") + F.get("turns", (block % slots).cast("int"))
+def _blocks_by_urgency(streams: Column, first: Column, end: Column) -> Column:
+    """All blocks released from slot ``first`` until ``end``. Equal deadlines go to the earlier stream.
+
+    A block of the pool is due at once. That puts the pool less than one block ahead, which makes no other block late.
+    """
+
+    def blocks_of(own: Column) -> Column:
+        def described(block: Column) -> Column:
+            release = _release(block, own.weight)
+            due = F.when(own.stream == _POOL, release + 1).otherwise(_deadline(block, own.weight))
+            fields = dict(due=due, stream=own.stream, block=block, release=release, left=own.blocks - block)
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+        low, high = _released_before(first, own.weight), _released_before(end, own.weight)
+        return F.transform(F.filter(F.sequence(low, high), lambda block: block < high), described)
 
-def _earliest_deadline_first(sources: Column, period: Column) -> Column:
-    """For each of the ``sources``, the slots that it gets in one period. Equal deadlines go to the earlier source."""
+    return F.sort_array(F.flatten(F.transform(streams, blocks_of)))
 
-    def fill(turns: Column, slot: Column) -> Column:
-        def claim(own: Column, source: Column) -> Column:
-            block = F.size(own)
-            return F.when(_release(block, source.slots, period) <= slot, _deadline(block, source.slots, period))
 
-        def award(winner: Column) -> Column:
-            return F.transform(turns, lambda own, at: F.when(at == winner, F.array_append(own, slot)).otherwise(own))
+def _earliest_free_slots(releases: Column, first: Column, waiting: Column, n_slots: int) -> Column:
+    """Give each block in turn the first free slot from its release on. ``waiting`` slots from ``first`` are taken."""
 
-        deadlines = F.zip_with(turns, sources, claim)
-        # Passing the winner through a one-element array has it computed once, and not once for each source.
-        return F.transform(F.array(F.array_position(deadlines, F.array_min(deadlines)) - 1), award)[0]
+    def place(state: Column, release: Column) -> Column:
+        def take(at: Column) -> Column:
+            marks, slots = F.overlay(state.marks, F.lit("x"), at), F.array_append(state.slots, first + at - 1)
+            return F.struct(marks.alias("marks"), slots.alias("slots"))
 
-    no_turns = F.transform(sources, lambda _: F.array()).cast("array<array<bigint>>")
-    return F.aggregate(F.sequence(F.lit(0), period - 1), no_turns, fill)
+        # Passing the place through a one-element array has it searched for once.
+        return F.transform(F.array(F.position(F.lit("."), state.marks, (release - first + 1).cast("int"))), take)[0]
+
+    marks = F.rpad(F.repeat(F.lit("x"), waiting.cast("int")), n_slots, ".")
+    start = F.struct(marks.alias("marks"), F.array().cast("array<bigint>").alias("slots"))
+    return F.aggregate(releases, start, place, lambda state: state.slots)
+
+
+def _has_slot(resolution: int) -> Column:
+    return F.col("weight") * resolution >= 1 - _TOLERANCE
 
 
 def _streams(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Each weighted source's ``size``, its ``share`` of a period's slots, and the ``stream`` in which it is scheduled.
+    """Each weighted source's ``size``, its ``weight`` as a share of all, and the ``stream`` in which it is scheduled.
 
-    Sources that are due a slot each have their own, numbered from 1. All lighter ones share stream 0.
+    Sources that are due one in ``resolution`` slots each have their own, numbered from 1. All lighter ones are pooled.
     """
     usable = weights.filter((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    wanted = usable.groupBy(_source_key().alias("source")).agg(F.sum("weight").alias("weight"))
+    wanted = usable.groupBy(_source_key().alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
     present = staged(sizes.join(wanted, "source"), "weighted-sources")
-    shares = present.withColumn("share", F.col("weight") / present.agg(F.sum("weight")).scalar() * resolution)
-    has_slot = _whole_slots(F.col("share")) > 0
+    shares = present.withColumn("weight", F.col("weight") / present.agg(F.sum("weight")).scalar())
+    has_slot = _has_slot(resolution)
     number = F.row_number().over(Window.partitionBy(has_slot).orderBy("source"))
     own, pooled = shares.filter(has_slot).withColumn("stream", number), shares.filter(~has_slot)
-    return staged(own.unionByName(pooled.withColumn("stream", F.lit(0))), "streams")
-
-
-def _whole_slots(share: Column) -> Column:
-    return F.floor(share + 1e-6)
-
-
-def _timetable(streams: DataFrame, block_size: int) -> DataFrame:
-    """For each scheduled stream: its ``slots`` in a ``period``, its ``turns`` there, and the mix's ``length``."""
-    blocks = _floor_div(F.sum("size") + block_size - 1, F.lit(block_size))
-    totals = streams.groupBy("stream").agg(_whole_slots(F.sum("share")).alias("slots"), blocks.alias("blocks"))
-    scheduled = totals.filter(F.col("slots") > 0).agg(
-        F.sort_array(F.collect_list(F.struct("stream", "slots", "blocks"))).alias("sources"),
-        F.sum("slots").alias("period"),
-    )
-    planned = scheduled.withColumn("turns", _earliest_deadline_first(F.col("sources"), F.col("period")))
-    rows = planned.select("period", F.inline(F.arrays_zip("sources", "turns"))).select("period", "sources.*", "turns")
-    first_unfilled = F.min(_slot(F.col("blocks"))).over(Window.partitionBy("period"))
-    return staged(rows.withColumn("length", first_unfilled), "timetable")
+    return staged(own.unionByName(pooled.withColumn("stream", F.lit(_POOL))), "streams")
+
+
+def _timetable(totals: DataFrame, with_surplus: bool) -> tuple[DataFrame, int]:
+    """The ``slot`` of each ``block`` of each ``stream`` but the pool, and the first slot that finds no block left."""
+    weight, blocks, is_pool = F.col("weight"), F.col("blocks"), F.col("stream") == _POOL
+    n_streams, stride, first_end, last_end, pool_end = totals.agg(
+        F.count("*"),
+        F.max(F.when(~is_pool, 1 / weight)),
+        F.min(_deadline(blocks, weight)),
+        F.max(F.when(~is_pool, _deadline(blocks, weight))),
+        F.min(F.when(is_pool, _release(blocks, weight))),
+    ).first()
+    run_up = math.ceil(stride or 0) + 1
+    period, n_slots = max(run_up, _MIN_PERIOD), (last_end if with_surplus else first_end) or 0
+
+    spark, start, streams = totals.sparkSession, F.col("id"), F.col("streams")
+    periods = spark.range(0, n_slots, period, min(n_slots // (16 * period) + 1, task_count(spark)))
+    periods = periods.crossJoin(F.broadcast(totals.agg(F.collect_list(F.struct("*")).alias("streams"))))
+    first = F.greatest(start - run_up, F.lit(0))
+    waiting = F.aggregate(streams, -first, lambda count, own: count + _released_before(first, own.weight))
+    queues = periods.withColumns({"waiting": waiting, "queue": _blocks_by_urgency(streams, first, start + period)})
+    slots = _earliest_free_slots(F.col("queue.release"), first, F.col("waiting"), run_up + period + n_streams + 1)
+    placed = queues.select(start, F.inline(F.arrays_zip("queue", slots.alias("slot")))).select(start, "queue.*", "slot")
+    wanted = F.col("slot").between(start, start + period - 1) & (F.col("left") >= 0) & ~is_pool
+    timetable = staged(placed.filter(wanted).select("stream", "block", "slot", "left"), "timetable")
+
+    (own_end,) = timetable.filter(F.col("left") == 0).agg(F.min("slot")).first()
+    return timetable.drop("left"), min((end for end in (own_end, pool_end) if end is not None), default=0)
 
 
 def _with_stream(rows: DataFrame, streams: DataFrame) -> DataFrame:
-    """Add each row's ``stream``, or -1 if its source has no weight. Any share of the rows may have one source."""
-    streams = streams.select("source", "stream")
+    """Add each row's ``stream``, or -1 if its source has no ``share``. Any part of the rows may have one source."""
+    streams = streams.select("source", "stream", F.col("weight").alias("share"))
     if input_size(streams).bytes <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(streams), "source", "left").fillna({"stream": -1})
     return salted_lookup(rows, streams, ["source"], "draw").fillna({"stream": -1})
 
 
-def _with_position(rows: DataFrame) -> DataFrame:
-    """Add ``position``: the size of all rows of the same ``stream`` with a lower ``draw``.
+def _with_position(rows: DataFrame, key: str, ranges: Column, *order: str) -> DataFrame:
+    """Set ``position``: the size of all rows of the same ``key`` that come earlier by ``ranges``, ``order`` and draw.
 
-    The draws' leading bits cut each stream into ranges, so that no window holds a whole source.
+    The ranges cut each key's rows into parts, so that no window holds a whole source.
     """
-    bits = (4 * task_count(rows.sparkSession)).bit_length()
-    ranged = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    totals = ranged.groupBy("stream", "range").agg(F.sum("size").alias("total"))
-    earlier = F.sum("total").over(Window.partitionBy("stream").orderBy("range")) - F.col("total")
-    starts = totals.select("stream", "range", earlier.alias("range_start"))
-    in_range = Window.partitionBy("stream", "range").orderBy("draw", "tie_break")
+    ranged = rows.withColumn("range", ranges)
+    totals = ranged.groupBy(key, "range").agg(F.sum("size").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(key).orderBy("range")) - F.col("total")
+    starts = totals.select(key, "range", earlier.alias("range_start"))
+    in_range = Window.partitionBy(key, "range").orderBy(*order, "draw", "tie_break")
     so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     position = F.col("range_start") + so_far - F.col("size")
-    return ranged.join(starts, ["stream", "range"]).withColumn("position", position)
+    return ranged.join(starts, [key, "range"]).withColumn("position", position).drop("range", "range_start")
+
+
+def _queued(rows: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add each row's ``stream`` and its ``position`` there. In the pool, each source advances by its own weight."""
+    bits = (4 * task_count(rows.sparkSession)).bit_length()
+    rows, by_draw, is_pool = _with_stream(rows, streams), F.shiftright("draw", 64 - bits), F.col("stream") == _POOL
+    n_pooled, lasts = streams.agg(F.count_if(is_pool), F.min(F.col("size") / F.col("weight"))).first()
+    if n_pooled < 2:
+        return _with_position(rows, "stream", by_draw)
+
+    # A document's turn is a random point of its extent, so that equal sources do not crowd into the same ranges.
+    point = (F.shiftrightunsigned(F.xxhash64("source", "draw"), 11) + 1) / float(2**53)
+    position, size, share = F.col("position"), F.col("size"), F.col("share")
+    pooled = _with_position(rows.filter(is_pool), "source", by_draw)
+    pooled = pooled.withColumn("turn", (position + point * size) / share)
+    is_surplus = (position + size) / share > lasts * (1 + _TOLERANCE)
+    by_turn = F.struct(is_surplus, F.floor(F.log2("turn") * 2**bits))
+    pooled = _with_position(pooled, "stream", by_turn, "turn").drop("turn")
+    return _with_position(rows.filter(~is_pool), "stream", by_draw).unionByName(pooled)
 
 
 def _scheduled_rows(
-    docs: DataFrame, weights: DataFrame | Mapping, block_size: int, size: Column | None, resolution: int, seed: int
+    docs: DataFrame,
+    weights: DataFrame | Mapping,
+    block_size: int,
+    size: Column | None,
+    resolution: int,
+    seed: int,
+    with_surplus: bool,
 ) -> DataFrame:
-    """Each document as the struct ``row``, beside its ``SCHEDULE_COLUMNS``."""
+    """Each document as the struct ``row``, beside its ``SCHEDULE_COLUMNS``; those past the mix ``with_surplus``."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
     if isinstance(weights, Mapping):
@@ -155,20 +216,26 @@ def _scheduled_rows(
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     ).withColumn("tie_break", F.xxhash64(F.col("row").cast("string")))
     streams = _streams(rows.groupBy("source").agg(F.sum("size").alias("size")), weights, resolution)
-    timetable = _timetable(streams, block_size)
-    placed = _with_position(_with_stream(rows, streams)).join(F.broadcast(timetable), "stream", "left")
-
-    block, slots, period = _floor_div(F.col("position"), F.lit(block_size)), F.col("slots"), F.col("period")
-    return placed.select(
+    blocks = _floor_div(F.sum("size") + block_size - 1, F.lit(block_size))
+    totals = streams.groupBy("stream").agg(F.sum("weight").alias("weight"), blocks.alias("blocks"))
+    totals = staged(totals, "stream-totals")
+    timetable, length = _timetable(totals, with_surplus)
+
+    position, block, weight = F.col("position"), F.col("block"), F.col("weight")
+    queued = _queued(rows, streams).join(F.broadcast(totals), "stream", "left")
+    placed = queued.withColumn("block", _floor_div(position, F.lit(block_size)))
+    slot = F.when(F.col("stream") == _POOL, _release(block, weight)).otherwise(F.col("slot"))
+    scheduled = placed.join(timetable, ["stream", "block"], "left").select(
         "row",
-        F.coalesce(slots / period, F.lit(0.0)).alias("weight"),
-        F.when(slots.isNotNull(), block).alias("block"),
-        _release(block, slots, period).alias("release"),
-        _deadline(block, slots, period).alias("deadline"),
-        _slot(block).alias("slot"),
-        F.when(slots.isNotNull(), F.col("position") % block_size).alias("block_offset"),
-        F.coalesce(_slot(block) < F.col("length"), F.lit(False)).alias("in_mix"),
+        F.coalesce(weight, F.lit(0.0)).alias("weight"),
+        F.when(weight.isNotNull(), block).alias("block"),
+        _release(block, weight).alias("release"),
+        _deadline(block, weight).alias("deadline"),
+        slot.alias("slot"),
+        F.when(weight.isNotNull(), position % block_size).alias("block_offset"),
+        F.coalesce(slot < length, F.lit(False)).alias("in_mix"),
     )
+    return scheduled if with_surplus else scheduled.filter("in_mix")
 
 
 def schedule_sources(
@@ -183,17 +250,17 @@ def schedule_sources(
 
     Each source is shuffled by ``seed`` and cut into blocks of ``block_size`` documents. With ``size``, such as a token
     count, blocks and weights are in that unit, and a document belongs to the block in which it starts. ``weights``
-    (``source``, ``weight``) are scaled to sum to one over the sources that have documents and rounded down to
-    multiples of ``1 / resolution``; ``weight`` is the share that results. Sources too light for that, however many,
-    are shuffled together and scheduled as one under the sum of their weights. The mix ends where the first source runs
-    out, and ``in_mix`` is false for the surplus of the others.
+    (``source``, ``weight``) are scaled to sum to one over the sources that have documents, and are not rounded.
+    Sources lighter than ``1 / resolution``, however many, fill shared blocks in proportion to their weights, and their
+    ``weight`` is the sum of those. The mix ends where the first source, or that pool, runs out, with each less than
+    a block from its share, and ``in_mix`` is false for the surplus of the others.
 
-    A null source is a source like any other. A source whose weight is missing, not finite or still rounds to zero has
+    A null source is a source like any other. A source whose weight is missing, not finite or not positive has
     null slots and is not in the mix. A null or smaller size counts as 1, and texts play no other part. Null ids and
     repeated rows each get a place, ties by a hash of the row. No rows give none, and other columns may have any name.
     """
     needed = docs.select("doc_id", "source", _size_of(size).alias("size"))
-    rows = _scheduled_rows(needed, weights, block_size, F.col("size"), resolution, seed)
+    rows = _scheduled_rows(needed, weights, block_size, F.col("size"), resolution, seed, with_surplus=True)
     return rows.select("row.doc_id", "row.source", *SCHEDULE_COLUMNS)
 
 
@@ -206,5 +273,5 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The rows that ``schedule_sources`` puts in the mix, in its order, with all their columns and no others."""
-    rows = _scheduled_rows(docs, weights, block_size, size, resolution, seed)
-    return rows.filter("in_mix").orderBy("slot", "block_offset").select("row.*")
+    rows = _scheduled_rows(docs, weights, block_size, size, resolution, seed, with_surplus=False)
+    return rows.orderBy("slot", "block_offset").select("row.*")

@@ -54,6 +54,32 @@ def test_blocks_get_the_slots_of_the_sequential_rule_over_many_periods(spark):
     assert rows_of(schedule_sources(docs.repartition(3), weights, block_size=3), *columns) == found
 
 
+def test_weights_that_fit_no_period_get_the_slots_of_the_sequential_rule(spark):
+    weights = {"heavy": 1009, "medium": 307, **{f"light {number}": 23 + 3 * number for number in range(9)}}
+    docs = documents(spark, of_sources(weights))
+    found = schedule_sources(docs, weights, block_size=1, resolution=100).filter("in_mix")
+    assert rows_of(found, "slot", "source", "block", "release", "deadline") == slot_by_slot(weights, weights)
+
+
+def test_a_long_tail_of_sources_keeps_to_the_requested_weights(spark):
+    sizes = {"hot": 2000, "odd": 24, **{f"small {number}": 40 for number in range(50)}}
+    docs = documents(spark, of_sources(sizes))
+    weights = dict(rows_of(tempered_weights(docs), "source", "weight"))
+    rows = rows_of(schedule_sources(docs, weights, resolution=120).filter("in_mix"), "slot", "source")
+    assert Counter(source for _, source in rows) == {**sizes, "hot": pytest.approx(weights["hot"], abs=8)}
+    shares = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+    assert list(dict(rows)) == list(range(len(dict(rows)))) and largest_deviation(list(dict(rows).values()), shares) < 1
+
+
+def test_pooled_sources_keep_to_their_own_weights(spark):
+    weights = {"heavy": 800, **{f"{kind} {number}": 5 for kind in ("whole", "thinned") for number in range(20)}}
+    docs = documents(spark, of_sources({s: 30 if "thinned" in s else weight for s, weight in weights.items()}))
+    kept = Counter(row.source for row in mix_sources(docs, weights, resolution=20).collect())
+    # The pool may end one block ahead of its share.
+    ahead = kept - Counter(weights)
+    assert kept >= Counter(weights) and ahead.total() == len(ahead) <= 4
+
+
 def test_weights_can_count_characters(spark):
     docs = documents(spark, [(n, "x" * (10 if n % 2 else 40), None, "short" if n % 2 else "long") for n in range(400)])
     mixed = mix_sources(docs, {"short": 1, "long": 1}, block_size=200, size=F.length("text"))
