@@ -80,6 +80,16 @@ def test_pooled_sources_keep_to_their_own_weights(spark):
     assert kept >= Counter(weights) and ahead.total() == len(ahead) <= 4
 
 
+@pytest.mark.parametrize("rare, size", [("rare", 5), (None, 1)])
+def test_a_single_source_below_the_resolution_is_used_in_full(spark, rare, size):
+    sizes = {"hot": 6000, **{f"even {number}": 2400 for number in range(5)}, rare: size}
+    docs = documents(spark, of_sources(sizes))
+    rows = rows_of(schedule_sources(docs, tempered_weights(docs)).filter("in_mix"), "slot", "source", "weight")
+    slots, shares = {row[0]: row[1] for row in rows}, {row[1]: row[2] for row in rows}
+    assert [row[1] for row in rows].count(rare) == size and 0 < shares[rare] < 1 / mixing.RESOLUTION
+    assert list(slots) == list(range(len(slots))) and largest_deviation(list(slots.values()), shares) < 1
+
+
 def test_weights_can_count_characters(spark):
     docs = documents(spark, [(n, "x" * (10 if n % 2 else 40), None, "short" if n % 2 else "long") for n in range(400)])
     mixed = mix_sources(docs, {"short": 1, "long": 1}, block_size=200, size=F.length("text"))
