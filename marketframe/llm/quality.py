@@ -25,7 +25,6 @@ REPEAT_WINDOW = 3
 _FRAGMENT_CHARS = 50
 
 SAMPLE_DOCUMENTS = 4000
-_LINES_PER_SAMPLE = 8
 _SEQUENCE_LINES = 16
 
 # Characters counted in each line. Commas, full stops, hyphens and apostrophes belong to prose.
@@ -125,21 +124,17 @@ def _read_lines(texts: pa.Array) -> _Lines:
 
 
 def _sample_features(texts: pa.Array) -> pa.Array:
-    """The features of a few lines of each text, one after the other, drawn evenly over its words."""
+    """The features of all lines of each text, one after the other."""
     lines = _read_lines(texts)
-    word_bounds = bounds_of(lines.counts["words"])
-    starts, sizes = word_bounds[lines.bounds[:-1]], np.diff(word_bounds[lines.bounds])
-    spots = starts[:, None] + sizes[:, None] * (np.arange(_LINES_PER_SAMPLE) + 0.5) / _LINES_PER_SAMPLE
-    chosen = np.unique(np.searchsorted(word_bounds, spots[sizes > 0], "right") - 1)
-    bounds = np.searchsorted(chosen, lines.bounds) * len(PRIOR_WEIGHTS)
-    return pa.ListArray.from_arrays(bounds, lines.features()[chosen].ravel())
+    return pa.ListArray.from_arrays(lines.bounds * len(PRIOR_WEIGHTS), lines.features().ravel())
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LineModel:
     """Fit the line model on at most ``sample_documents`` documents whose ``quality`` in ``labels`` is 1 or 0.
 
-    Lines take the label of their document. Short runs of lines from different documents are chained into sequences,
-    so the model also sees where labels change. Without lines of both labels the result is the prior ``LineModel()``.
+    All their lines take part, in order and with the label of their document. The documents are chained and cut into
+    sequences, so the model also sees where labels change; the last sequence is completed from the chain's start.
+    Without lines of both labels the result is the prior ``LineModel()``.
     """
     judged = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = bounded_sample(judged, "doc_id", sample_documents)
@@ -150,11 +145,10 @@ def train_line_model(docs: DataFrame, labels: DataFrame, sample_documents: int =
 
     width = len(PRIOR_WEIGHTS)
     is_content = np.repeat(quality.to_numpy() == 1, features.value_lengths().to_numpy() // width)
-    is_content = is_content[: len(is_content) // _SEQUENCE_LINES * _SEQUENCE_LINES].reshape(-1, _SEQUENCE_LINES)
     if is_content.all() or not is_content.any():
         return LineModel()
-    values = features.flatten().to_numpy()[: is_content.size * width]
-    return fit_line_model(values.reshape(*is_content.shape, width), is_content)
+    shape = -(-len(is_content) // _SEQUENCE_LINES), _SEQUENCE_LINES
+    return fit_line_model(np.resize(features.flatten().to_numpy(), (*shape, width)), np.resize(is_content, shape))
 
 
 def quality_measures(text: Column | str, model: LineModel) -> Column:

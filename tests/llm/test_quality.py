@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import queries
+from marketframe.llm import quality, queries
 from marketframe.llm.line_crf import PRIOR_WEIGHTS, LineModel, expected_counts, fit_line_model
 from marketframe.llm.quality import drop_low_quality, judge_quality, train_line_model
 from marketframe.llm.tables import CORPUS_TABLES, read_corpus_table
@@ -82,6 +82,15 @@ def test_held_out_labels_are_predicted(spark, tables):
     assert bad[1] < 0.05 and good[1] > 0.98
 
 
+def test_every_line_of_a_sampled_document_reaches_the_fit_in_order(spark, monkeypatch):
+    lines = [line for number in range(20) for line in (prose(number, 20), f"Menu {number}")]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, prose(99, 20))])
+    monkeypatch.setattr(quality, "fit_line_model", lambda *given: given)
+    features, is_content = train_line_model(docs, table(spark, CORPUS_TABLES["labels"], [(1, 0), (2, 1)]))
+    is_fragment = features[~is_content][:, list(PRIOR_WEIGHTS).index("is_fragment")]
+    assert is_fragment[:40].tolist() == [0, 1] * 20 and is_content.any()
+
+
 def test_neighbours_settle_a_doubtful_line_and_the_content_share_decides(spark):
     menu = [f"HOME {number} | SHOP {number} | CART {number}" for number in range(60)]
     texts = [[*menu[:2], "More", *menu[2:4], prose(1, 60), "Then", prose(2, 60)], [*menu, prose(3, 60)]]
