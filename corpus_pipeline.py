@@ -41,7 +41,10 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents, in the order of their files, into sequences of 1,024 tokens; one row for each piece."""
-    pieces = pack_documents(docs, window=1024, end_id=0, arrival=F.monotonically_increasing_id(), min_gap=MIN_GAP)
+    # A scan takes the largest files first, so the order in which they were written is that of their names.
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    arrival = F.struct(F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id())
+    pieces = pack_documents(docs, window=1024, end_id=0, arrival=arrival, min_gap=MIN_GAP)
     return with_piece_checksums(pieces)
 
 

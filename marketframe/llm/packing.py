@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.batches import bounds_of, cut_bytes, owners, raw_bytes, slices
 from marketframe.llm.tables import whole_text
 from marketframe.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, shared_encoder
+from marketframe.storage.scratch import staged
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     token_ids binary"""
@@ -26,7 +27,6 @@ MIN_GAP = 16
 SHARD_DOCUMENTS = 8192
 _MAX_SHARDS = 1 << 16
 _SEQUENCES_PER_SHARD = 1 << 40
-_ARRIVAL_RUN = 256
 
 _NO_WINDOW = 1 << 40
 
@@ -127,6 +127,30 @@ def _packed(batches: Iterable[pa.RecordBatch], packer: SumOfSquaresPacker, first
         yield placed(_cut(pieces, bounds_of([len(own) for own in parts]), places[:, 0]), places[:, 1:])
 
 
+def _in_arrival_ranges(queue: DataFrame, shards: int) -> DataFrame:
+    """The rows in ``shards`` partitions that hold equal, consecutive ranges of the order of ``arrival``.
+
+    The ranges come from exact ranks, as those of ``repartitionByRange`` differ from run to run.
+    """
+    ordered = queue.select("arrival").orderBy("arrival")
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = staged(ordered.withColumns(places), "arrivals")
+    parts = sorted(numbered.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    *starts, total = bounds_of([size for _, _, size in parts]).tolist()
+    shifts = [(part, start - lowest) for (part, lowest, _), start in zip(parts, starts)]
+    ranked = numbered.join(F.broadcast(queue.sparkSession.createDataFrame(shifts, "part int, shift bigint")), "part")
+    rank = F.col("place") + F.col("shift")
+    opening = ranked.filter((rank > 0) & (rank * shards % total < shards))
+    firsts = opening.agg(F.sort_array(F.collect_list("arrival"))).scalar()
+
+    def advance(shard: Column, by: Column) -> Column:
+        return F.when(F.get("firsts", shard + by - 1) <= F.col("arrival"), shard + by).otherwise(shard)
+
+    shard = F.aggregate(F.lit([1 << bit for bit in reversed(range(shards.bit_length()))]), F.lit(0), advance)
+    dealt = queue.withColumn("firsts", firsts).select(*queue.columns, shard.alias("shard"))
+    return dealt.repartitionById(shards, "shard")
+
+
 def pack_documents(
     docs: DataFrame,
     window: int = 1024,
@@ -146,7 +170,8 @@ def pack_documents(
     for each window still open. That leaves next to no padding; with 1, less than a window for each shard.
 
     Texts are shuffled once into shards, each packed as a stream, so the result depends on the rows alone. Documents
-    arrive in id order, unless ``arrival`` numbers them; runs of consecutive numbers then stay together and in order.
+    arrive in id order, unless ``arrival`` orders them; each shard then takes the next range of that order, so that
+    sequence ids rise with the arrival of the documents that open them.
 
     A null or empty text is its end id alone. Null ids and repeated rows are packed like any others, ties in order
     of their texts. No documents give no pieces, and columns besides ``doc_id`` and ``text`` are ignored.
@@ -164,9 +189,12 @@ def pack_documents(
     doc_id = F.col("doc_id").cast("bigint")
     number = doc_id if arrival is None else arrival
     queue = docs.select(doc_id.alias("doc_id"), whole_text("text").alias("text"), number.alias("arrival"))
-    together = F.xxhash64("doc_id", "text") if arrival is None else F.floor(F.col("arrival") / _ARRIVAL_RUN)
     shards = min(max(round(docs.count() / shard_documents), 1), _MAX_SHARDS)
-    ordered = queue.repartition(shards, together).sortWithinPartitions("arrival", "doc_id", "text")
+    if arrival is None or shards == 1:
+        dealt = queue.repartition(shards, F.xxhash64("doc_id", "text"))
+    else:
+        dealt = _in_arrival_ranges(queue, shards)
+    ordered = dealt.sortWithinPartitions("arrival", "doc_id", "text")
     return ordered.mapInArrow(pack_shard, PIECES)
 
 

@@ -98,6 +98,13 @@ def test_sequences_follow_the_order_of_arrival_and_are_padded(spark):
     ]
 
 
+def test_sequences_follow_the_order_of_arrival_across_even_shards(spark):
+    docs = documents(spark, [(number, "a") for number in range(1500)]).repartition(3)
+    pieces = pack_documents(docs, window=4, arrival=-F.col("doc_id") * F.col("doc_id"), shard_documents=300)
+    placed = rows_of(pieces.withColumn("shard", F.spark_partition_id()), "sequence_id", "offset", "doc_id", "shard")
+    assert [row[2:] for row in placed] == [(1499 - rank, rank // 300) for rank in range(1500)]
+
+
 def test_filling_every_gap_takes_the_fewest_sequences_whatever_the_batches(plain_spark):
     rows = [(0, None), *((number, prose(number, number * 7 % 45)) for number in range(1, 300))]
     columns = "doc_id", "start", "token_ids", "sequence_id", "offset", "length"

@@ -51,6 +51,12 @@ def test_mixing_thins_out_a_dominant_source(spark, folder):
     assert kept == {"small": 100, "large": pytest.approx(750, abs=35)}
 
 
+def test_sequences_keep_the_written_order_of_many_documents_in_files_of_any_size(spark, folder):
+    docs = spark.range(0, 26000, 1, 4).filter("id % 5 <= id div 6500").selectExpr("id AS doc_id", "'a' AS text")
+    pieces = corpus_pipeline.pack_sequences(spark, write_table(docs, f"{folder}/mixing"), folder)
+    assert [row[2:] for row in rows_of(pieces, "sequence_id", "offset", "doc_id")] == rows_of(docs, "doc_id")
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
