@@ -13,13 +13,16 @@ from pyspark.sql.types import StructType
 from marketframe.models import lstm
 from marketframe.models.base import SEQUENCE_COLUMNS, Weights, sequence_tensor
 from marketframe.operators.partitioning import fan_out
-from marketframe.operators.sequences import Sequences
-from marketframe.operators.series import STEP, calendar_series
+from marketframe.operators.sequences import TILE, Sequences, Tiling
 from marketframe.storage.scratch import checkpointed
 
-# A task scores one tile at a time: this many of a symbol's samples with about this many of its models.
+# A task scores one tile at a time: up to this many of a symbol's samples, with a block of its models.
+# There is at most one block for each so many models.
 TILE_SAMPLES, TILE_MODELS = 64, 8
 
+# Each block needs a copy of its symbol's sessions. Beyond the first few, one is made only for each so many weights.
+_FREE_COPIES, _WEIGHTS_PER_COPY = 4, 1 << 18
+
 WEIGHT_COLUMNS = (
     "input_kernel",
     "recurrent_kernel",
@@ -30,7 +33,6 @@ WEIGHT_COLUMNS = (
     "head_bias",
 )
 _SCALERS = ("feature_mean", "feature_scale", "price_mean", "price_scale")
-_TILE = ["symbol", "sample_block", "model_block"]
 _SCORES = "run_id bigint, symbol string, target_date date, predicted_close double, probabilities array<double>"
 
 
@@ -81,22 +83,19 @@ def score_with_models(
     """Each usable model's ``predicted_close`` and class ``probabilities`` for every sample of its symbol.
 
     A symbol's samples and models are cut into blocks and each pair of blocks is one group, so a symbol with a
-    long history or with thousands of models spreads over the cluster.
+    long history or with thousands of models spreads over the cluster. Only sessions and models are shuffled: the
+    sequences are put together in the task that scores them.
     """
-    model_blocks = models.groupBy("symbol").agg(F.ceil(F.count("*") / tile_models).alias("model_blocks"))
-    numbered = calendar_series(sequences.targets, "target_date").rows
-    sample_block = F.floor((F.col(STEP) - 1) / tile_samples).alias("sample_block")
-    in_blocks = numbered.select("symbol", "target_date", "real_steps", sample_block)
-    targets = checkpointed(in_blocks.join(model_blocks, "symbol"))
-
-    each_model_block = F.explode(F.sequence(F.lit(0), F.col("model_blocks") - 1)).alias("model_block")
-    samples = sequences.with_targets(lambda _: targets).samples()
-    sample_tiles = samples.select("symbol", "sample_block", each_model_block, "target_date", *SEQUENCE_COLUMNS)
-    blocks = targets.select("symbol", "sample_block", "model_blocks").distinct()
+    weights = sum(F.array_size(F.flatten(name)) for name in WEIGHT_COLUMNS if name.endswith("kernel"))
+    affordable = F.greatest(F.lit(_FREE_COPIES), F.ceil(F.sum(weights) / _WEIGHTS_PER_COPY))
+    copies = F.least(F.ceil(F.count("*") / tile_models), affordable).alias("copies")
+    tiling = Tiling(checkpointed(models.groupBy("symbol").agg(copies)), tile_samples)
+
+    sample_tiles = sequences.samples(tiling=tiling).select(*TILE, "target_date", *SEQUENCE_COLUMNS)
     model_tiles = (
-        models.join(blocks, "symbol")
-        .withColumn("model_block", F.pmod(F.xxhash64("run_id"), F.col("model_blocks")))
-        .select(*_TILE, "run_id", *_SCALERS, *WEIGHT_COLUMNS)
+        models.join(sequences.chunks(tiling), "symbol")
+        .withColumn("copy", F.pmod(F.xxhash64("run_id"), F.col("copies")))
+        .select(*TILE, "run_id", *_SCALERS, *WEIGHT_COLUMNS)
     )
     schema = to_arrow_schema(StructType.fromDDL(_SCORES))
 
@@ -111,5 +110,5 @@ def score_with_models(
             scored.append(pa.table(columns, schema=schema))
         return pa.concat_tables(scored)
 
-    tiles = fan_out(sample_tiles, *_TILE).groupBy(*_TILE).cogroup(fan_out(model_tiles, *_TILE).groupBy(*_TILE))
+    tiles = sample_tiles.groupBy(*TILE).cogroup(fan_out(model_tiles, *TILE).groupBy(*TILE))
     return tiles.applyInArrow(score, _SCORES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.arrays import feature_vector, one_hot, ordered_list, pad_front
 from marketframe.market import NOON, SESSION
 from marketframe.operators.scaling import fit_standard, scaled_step, scaled_target
-from marketframe.operators.series import STEP, Series, calendar_series, in_chunks
+from marketframe.operators.series import STEP, Series, calendar_series, chunk_of_step, in_chunks
 from marketframe.operators.sessions import up_to, value_as_of
 from marketframe.operators.splits import SplitRule, in_split, with_split
 from marketframe.schemas import require_columns
@@ -57,6 +57,7 @@ CHANGE_FEATURES = (
 SESSION_STEPS, MORNING_STEPS = 390, 30
 
 SAMPLE = ["symbol", "target_date"]
+TILE = ["symbol", "copy", "chunk"]
 
 _CHUNK_SESSIONS = 32
 
@@ -86,6 +87,14 @@ CLOSE_SHAPE = SequenceShape(CLOSE_FEATURES)
 CHANGE_SHAPE = SequenceShape(CHANGE_FEATURES)
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """Samples in chunks of so many ``sessions``, each as often as the table of ``copies`` says for its symbol."""
+
+    copies: DataFrame
+    sessions: int
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Packed ``sessions``, their ``numbers`` and bar counts, and the ``targets`` that samples can be made for."""
@@ -125,11 +134,20 @@ class Sequences:
         uses = F.size(F.filter("ranges", lambda held: (held["start"] <= place) & (place < held["end"])))
         return fit_standard(bars.withColumn("uses", uses), fitted, self.shape.length - F.col("real_steps"))
 
-    def samples(self, scalers: DataFrame | None = None) -> DataFrame:
+    def chunks(self, tiling: Tiling) -> DataFrame:
+        """Each ``chunk`` of a symbol that has samples, with its number of ``copies``."""
+        targets = self.numbers.join(self.targets, SAMPLE, "left_semi")
+        chunks = targets.select("symbol", chunk_of_step(tiling.sessions).alias("chunk")).distinct()
+        return chunks.join(tiling.copies, "symbol")
+
+    def samples(self, scalers: DataFrame | None = None, tiling: Tiling | None = None) -> DataFrame:
         """The targets with their real ``steps``, oldest first, and the ``padding`` step that goes in front.
 
         With ``scalers``, all of it is in scaled units, ``y_scaled`` and the target's scaler are added, and symbols
         without a scaler are left out.
+
+        With a ``tiling``, it is the sessions that are copied. The samples come with their ``copy`` and ``chunk``, and
+        can be grouped by ``TILE`` without a shuffle or a sort. Symbols without copies are left out.
         """
         marked = self.targets.withColumn("_is_target", F.lit(True))
         calendar = Series(self.numbers.select(*SAMPLE, STEP).join(marked, SAMPLE, "left"), ["symbol"])
@@ -137,6 +155,9 @@ class Sequences:
         wanted = calendar.rows.withColumn("_wanted", feeds_a_target).filter("_wanted")
         if scalers is not None:
             wanted = wanted.join(scalers, "symbol")
+        if tiling is not None:
+            each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+            wanted = wanted.join(tiling.copies.filter("copies > 0").select("symbol", each_copy), "symbol")
         # Spark cannot see how large the packed rows are, so it is told which side is the narrow one.
         rows = self.sessions.select(*SAMPLE, "bars", "morning_bars").join(wanted.hint("shuffle_hash"), SAMPLE)
 
@@ -147,17 +168,22 @@ class Sequences:
             y_scaled = scaled_target(F.col("y")).alias("y_scaled")
             scaled_columns = [y_scaled, "target_offset", "target_scale", "target_level"]
 
-        chunks = in_chunks(rows, ["symbol"], _CHUNK_SESSIONS, self.shape.lookback)
+        if tiling is None:
+            chunks, tile_columns = in_chunks(rows, ["symbol"], _CHUNK_SESSIONS, self.shape.lookback), {}
+        else:
+            chunks = in_chunks(rows, ["symbol", "copy"], tiling.sessions, self.shape.lookback)
+            tile_columns = {"copy": F.col("copy"), "chunk": F.col(chunks.partition[-1])}
         earlier = F.flatten(F.collect_list("bars").over(chunks.order.rowsBetween(-self.shape.lookback, -1)))
         history = F.concat(earlier, F.slice("bars", 1, F.col("morning_bars")))
         steps = F.slice(history, -F.col("real_steps"), F.col("real_steps"))
         return (
-            chunks.with_columns(steps=steps)
+            chunks.with_columns(steps=steps, **tile_columns)
             .result()
             .filter("_is_target")
             .select(
                 *self.targets.columns,
                 *scaled_columns,
+                *tile_columns,
                 "steps",
                 padding.alias("padding"),
                 (self.shape.length - F.col("real_steps")).alias("padding_steps"),

@@ -1,12 +1,16 @@
 """One local session for all tests. Its time zone is neither UTC nor New York, so any reliance on it shows."""
 
 import os
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
 from marketframe.session import SETTINGS, build_session
+from marketframe.storage.scratch import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +48,24 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def new_disk_bytes(spark) -> Callable[[], int]:
+    """Gives the size of the shuffle, spill and scratch files that have appeared since the call before."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders, seen = [*local, urlparse(shared_folder(spark)).path], set()
+
+    def measure() -> int:
+        size = 0
+        for file in (Path(parent, name) for top in folders for parent, _, names in os.walk(top) for name in names):
+            # Spark clears away the shuffles of earlier jobs at any time.
+            with suppress(FileNotFoundError):
+                size += 0 if file in seen else file.stat().st_size
+            seen.add(file)
+        return size
+
+    return measure
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A path that does not exist yet."""

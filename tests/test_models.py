@@ -207,6 +207,20 @@ def test_tiles_score_every_pair_of_model_and_sample_once(spark):
     np.testing.assert_allclose(found, [step_by_step(model, x) for model in models for x in xs], rtol=1e-10)
 
 
+def test_more_models_do_not_multiply_what_is_shuffled(spark, new_disk_bytes):
+    random, clocks = np.random.default_rng(0), [f"{hour}:{minute:02}" for hour in range(10, 15) for minute in range(60)]
+    bars = [bar(n, clock, round(random.uniform(1, 9), 4)) for n in range(40) for clock in clocks]
+    shape = SequenceShape(["close", "vwap"])
+    built = direction_sequences(with_session_features(session_bars(spark, bars)), shape)
+    models = table(spark, SAVED_MODELS, [saved_model(run_id) for run_id in range(40)])
+
+    new_disk_bytes()
+    scored = saved.score_with_models(built, models, tile_models=1)
+    pairs = [(row.run_id, row.target_date) for row in scored.collect()]
+    assert len(pairs) == len(set(pairs)) == 40 * 33
+    assert new_disk_bytes() < 15 * len(bars) * 8 * len(shape.features)
+
+
 def test_unusable_models_are_told_from_usable_ones(spark):
     flaws = [
         ({}, None),
