@@ -53,6 +53,21 @@ def run_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Which values begin a run of equal ones."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """A fast stable ``argsort`` of 64-bit integers that ignores as many low bits as a place among them takes."""
+    low = (1 << len(values).bit_length()) - 1
+    marked = values & ~low | np.arange(len(values))
+    marked.sort()
+    return marked & low
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts within ``max_bytes``. A longer text has a range to itself."""
     bounds, start = raw_bytes(texts)[1], 0

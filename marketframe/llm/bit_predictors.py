@@ -4,7 +4,7 @@ A byte is coded as two nibbles. Each context of a nibble has its own bucket of 1
 give the odds at the 15 forks of the nibble's binary tree. The buckets lie in a table that grows with the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -16,8 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import join_words, raw_bytes, slices, split_words
-from marketframe.storage.scratch import staged
+from marketframe.llm.batches import join_words, raw_bytes, rough_order, run_starts, slices, split_words
+from marketframe.llm.blocks import (
+    EVERY_BLOCK,
+    PARCELS,
+    Addressed,
+    Blocks,
+    answered,
+    in_blocks,
+    shard_of,
+    to_askers,
+    unpacked,
+)
 
 # No UTF-8 text holds this byte. It ends each text, and stands for what comes before its start.
 END = 0xFF
@@ -26,10 +36,11 @@ HISTORY_BYTES = 8
 # Log-odds are stored in one signed byte, in steps of this size.
 LOGIT_STEP = 1 / 12
 
-BUCKET_COLUMNS = ("key", "zero_branch", "one_branch")
+_BUCKETS = pa.schema({"key": pa.int64(), "zero_branch": pa.int64(), "one_branch": pa.int64()})
 
 _COUNT_BYTES = 8 << 20
 _CACHED_BYTES = 1 << 14
+_MAX_SLOT_BITS = 22
 _BATCHES_PER_TALLY = 16
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
@@ -84,13 +95,47 @@ class Contexts:
         spaces = (unspaced - _EACH_BYTE) & ~unspaced & (_EACH_BYTE * 0x80)
         return [*(np.uint64(256**order - 1) for order in self.orders), spaces ^ (spaces - 1)]
 
-    def keys(self, history: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The key of the bucket of each byte's two nibbles under each context, with axes (context, nibble, byte)."""
-        keys = np.empty((self.count, 2, len(byte)), np.uint64)
-        for number, (own, mask) in enumerate(zip(keys, self.masks(history))):
-            own[0] = _hashed(history & mask) + 32 * number
-            own[1] = own[0] + (1 + (byte >> 4))
-        return keys.view(np.int64)
+
+def _keys(seen: np.ndarray, context: int | np.ndarray) -> np.ndarray:
+    """The bucket of a byte's first nibble, by the history ``seen``. The second's lies 1 + the first nibble further."""
+    return (_hashed(seen) + 32 * context).view(np.int64)
+
+
+def _by_key_and_byte(keys: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """An order in which keys all but ascend, and nearly all equal pairs of key and byte are neighbours."""
+    return rough_order(keys >> 32 << 32 | byte.astype(np.int64) << 24)
+
+
+def _numbered(values_of: Callable[[slice], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Consecutive numbers for unsigned 64-bit values, the same for equal ones, and one place of each number.
+
+    Values are made a stretch at a time. The first to reach a slot keeps it; those that find theirs taken come last.
+    """
+    bits, count = min(size.bit_length() + 1, _MAX_SLOT_BITS), 0
+    slots, held, places = np.full(1 << bits, -1, np.int32), np.empty(1 << bits, np.uint64), np.empty(1 << bits, np.intp)
+    numbers, late_places, late_values = np.empty(size, np.int32), [places[:0]], [held[:0]]
+    for start in range(0, size, _CACHED_BYTES):
+        values = values_of(np.s_[start : start + _CACHED_BYTES])
+        slot = (values * _HASH_FACTORS[1] >> 64 - bits).view(np.int64)
+        number = slots.take(slot, mode="clip", out=numbers[start : start + _CACHED_BYTES])
+
+        free = np.flatnonzero(number < 0)
+        claimed = slot[free]
+        slots[claimed] = free
+        won = free[slots[claimed] == free]
+        new = np.arange(count, count + len(won))
+        slots[slot[won]], held[new], places[new] = new, values[won], start + won
+        number[free], count = slots[claimed], count + len(won)
+
+        late = np.flatnonzero(held.take(number, mode="clip") != values)
+        late_places.append(start + late)
+        late_values.append(values[late])
+
+    late, encoded = np.concatenate(late_places), pc.dictionary_encode(np.concatenate(late_values))
+    numbers[late] = count + encoded.indices.to_numpy()
+    places = np.append(places[:count], np.empty(len(encoded.dictionary), np.intp))
+    places[numbers[late]] = late
+    return numbers, places
 
 
 class Grams(NamedTuple):
@@ -108,19 +153,21 @@ class Grams(NamedTuple):
 def read_grams(texts: pa.Array, contexts: Contexts) -> Grams:
     """The grams of all bytes and ends of the texts."""
     data, bounds = coded_bytes(texts)
-    padded = np.insert(data, np.repeat(bounds, HISTORY_BYTES + 1), END)
-    is_coded = padded != END
-    is_coded[bounds[1:] + (HISTORY_BYTES + 1) * np.arange(1, len(bounds))] = True
-    history, byte = histories(padded)[is_coded[HISTORY_BYTES:]].astype(np.uint64), padded[is_coded]
+    padded = np.insert(data, np.append(np.zeros(HISTORY_BYTES, np.intp), bounds[1:]), END)
+    bounds, running, byte = bounds + np.arange(len(bounds)), histories(padded), padded[HISTORY_BYTES:]
+    # How many bytes of each history are of the same text. Those before them are overwritten with ends.
+    own_bytes = np.full(len(byte) + HISTORY_BYTES, HISTORY_BYTES, np.uint8)
+    for count in reversed(range(HISTORY_BYTES)):
+        own_bytes[bounds[:-1] + count] = count
+
+    def seen_at(places: slice | np.ndarray) -> np.ndarray:
+        history, own = running[places].astype(np.uint64), own_bytes[: len(byte)][places]
+        early = np.flatnonzero(own < HISTORY_BYTES)
+        history[early] |= (_EACH_BYTE * END) << 8 * own[early]
+        return history & reduce(np.bitwise_or, contexts.masks(history))
 
-    hashes = np.empty_like(history)
-    for part in (np.s_[start : start + _CACHED_BYTES] for start in range(0, len(byte), _CACHED_BYTES)):
-        history[part] &= reduce(np.bitwise_or, contexts.masks(history[part]))
-        hashes[part] = _hashed(history[part]) + byte[part]
-    numbers = pc.dictionary_encode(hashes).indices.to_numpy()
-    # Numbers rise in order of first appearance.
-    firsts = np.flatnonzero(np.append(True, numbers[1:] > np.maximum.accumulate(numbers)[:-1]))
-    return Grams(history[firsts], byte[firsts], numbers, bounds + np.arange(len(bounds)))
+    numbers, places = _numbered(lambda part: _hashed(seen_at(part)) + byte[part], len(byte))
+    return Grams(seen_at(places), byte[places], numbers, bounds)
 
 
 class Buckets(NamedTuple):
@@ -130,10 +177,17 @@ class Buckets(NamedTuple):
     branches: np.ndarray
 
     @classmethod
-    def of(cls, keys: pa.Array, *branches: pa.Array) -> "Buckets":
-        """From the ``BUCKET_COLUMNS`` of rows that may repeat."""
-        distinct, places = np.unique(keys.to_numpy(), return_index=True)
-        return cls(distinct, np.column_stack([branch.to_numpy()[places] for branch in branches]))
+    def of(cls, *parcels: pa.ChunkedArray) -> "Buckets":
+        """From the columns of some parcels, in which buckets may repeat."""
+        rows = unpacked(pa.table(list(parcels), PARCELS.names), _BUCKETS)
+        distinct, places = np.unique(rows["key"].to_numpy(), return_index=True)
+        branches = np.empty((len(distinct), 2), "<i8")
+        for number, own in enumerate(branches.T, 1):
+            own[:] = rows.column(number).to_numpy()[places]
+        # Arrow would hold on to several times the buckets' size, where numpy cannot use it.
+        del rows
+        pa.default_memory_pool().release_unused()
+        return cls(distinct, branches)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are here, and the places of those. Ascending keys are found fastest."""
@@ -143,7 +197,7 @@ class Buckets(NamedTuple):
 
 
 class Predictors(NamedTuple):
-    """All buckets of a corpus: the ``frequent`` ones, and the ``rare`` ones as a table of ``BUCKET_COLUMNS``."""
+    """All buckets of a corpus: the ``frequent`` ones, and parcels of the ``rare`` ones that each block needs."""
 
     frequent: Buckets
     rare: DataFrame
@@ -167,83 +221,90 @@ def as_branches(logits: np.ndarray) -> np.ndarray:
 
 def path_logits(grams: Grams, contexts: Contexts, tables: list[Buckets]) -> np.ndarray:
     """The log-odds at the forks that each gram passes, by (gram, fork, context, nibble); 0 where no table has any."""
-    logits = np.empty((4, contexts.count, 2, len(grams.byte)), np.int8)
-    keys, first = contexts.keys(grams.history, grams.byte), 8 * np.arange(len(grams.byte))
-    for context, half in np.ndindex(contexts.count, 2):
-        distinct, bucket = np.unique(keys[context, half], return_inverse=True)
-        branches = np.zeros((len(distinct), 2), "<i8")
+    logits = np.empty((len(grams.byte), 4, contexts.count), "<u2")
+    for context, mask in enumerate(contexts.masks(grams.history)):
+        keys = _keys(grams.history & mask, context)
+        order, paths = _by_key_and_byte(keys, grams.byte), np.empty(len(keys), "<i8")
+        for own in np.split(order, range(_CACHED_BYTES, len(order), _CACHED_BYTES)):
+            paths[own] = _paths(keys.take(own), grams.byte.take(own), tables).view("<i8").ravel()
+        logits[:, :, context] = paths.view("<u2").reshape(-1, 4)
+    return logits.view(np.int8).reshape(-1, 4, contexts.count, 2)
+
+
+def _paths(keys: np.ndarray, byte: np.ndarray, tables: list[Buckets]) -> np.ndarray:
+    """For each byte, the eight log-odds that it passes under one context, by fork and then by nibble."""
+    paths, first = np.empty((len(byte), 8), np.int8), 8 * np.arange(len(byte))
+    for half, (key, nibble) in enumerate([(keys, byte >> 4), (keys + (1 + (byte >> 4)), byte & 15)]):
+        starts = run_starts(key)
+        distinct, bucket = key.compress(starts), np.cumsum(starts) - 1
+        branches, missing = np.zeros((len(distinct), 2), "<i8"), np.arange(len(distinct))
         for table in tables:
-            found, places = table.find(distinct)
-            branches[found] = table.branches.take(places, axis=0)
-        nibble = grams.byte & 15 if half else grams.byte >> 4
+            found, places = table.find(distinct[missing])
+            branches[missing[found]], missing = table.branches.take(places, axis=0), missing[~found]
         forks, rest = branches.take(2 * bucket + (nibble >> 3)).view(np.int8), nibble & 7
-        for own, fork in zip(logits[:, context, half], (0, 1, 2 + (rest >> 2), 4 + (rest >> 1))):
-            own[:] = forks.take(first + fork)
-    return np.ascontiguousarray(np.moveaxis(logits, -1, 0))
-
-
-def _summed_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From counts of nibbles in order of their keys to one row for each bucket."""
-
-    def rows(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        branches = as_branches(_fork_logits(sums[:, :16]))
-        return pa.record_batch([keys, *branches.T, sums[:, 16]], [*BUCKET_COLUMNS, "seen"])
-
-    # A batch's last bucket may go on in the next batch.
-    open_key, open_sums = np.zeros(0, np.int64), np.zeros((0, 17), np.int64)
-    for batch in batches:
-        keys, bucket = np.unique(np.append(open_key, batch["key"].to_numpy()), return_inverse=True)
-        sums, bucket = np.zeros((len(keys), 17), np.int64), bucket[len(open_key) :]
-        sums[: len(open_key)] = open_sums
-        np.add.at(sums.ravel(), 17 * bucket + batch["nibble"].to_numpy(), batch["trained"].to_numpy())
-        np.add.at(sums.ravel(), 17 * bucket + 16, batch["seen"].to_numpy())
-        open_key, open_sums = keys[-1:], sums[-1:]
-        if len(keys) > 1:
-            yield rows(keys[:-1], sums[:-1])
-    if len(open_key):
-        yield rows(open_key, open_sums)
-
-
-def fit_predictors(corpus: DataFrame, contexts: Contexts = Contexts()) -> Predictors:
+        for level, fork in enumerate((0, 1, 2 + (rest >> 2), 4 + (rest >> 1))):
+            paths[:, 2 * level + half] = forks.take(first + fork)
+    return paths
+
+
+def _trained_grams(rows: pa.RecordBatch, contexts: Contexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The history and byte of every gram of the rows, and how often those that are not held out have it."""
+    history, byte, numbers, bounds = read_grams(rows["text"], contexts)
+    trains = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
+    trained = np.zeros(len(byte), np.uint32)
+    np.add.at(trained, numbers[trains], np.uint32(1))
+    return history, byte, trained
+
+
+def _summed_buckets(keys: np.ndarray, nibble: np.ndarray, trained: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The buckets of these counts, fullest first, and each count's row there. Empty buckets lie beyond the last row."""
+    bucket, places = _numbered(lambda part: keys[part].view(np.uint64), len(keys))
+    totals, by_key = np.bincount(bucket, trained).astype(np.int64), rough_order(keys[places])
+    order = by_key[rough_order(-np.minimum(totals[by_key], 2**31) << 32)]
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+
+    row, counts = ranks[bucket], np.zeros((len(order), 16), np.min_scalar_type(totals.max()))
+    np.add.at(counts.ravel(), 16 * row + nibble, trained.astype(counts.dtype))
+    parts = np.split(counts[: np.count_nonzero(totals)], range(_CACHED_BYTES, len(counts), _CACHED_BYTES))
+    branches = np.concatenate([as_branches(_fork_logits(part)) for part in parts])
+    return pa.table([keys[places[order[: len(branches)]]], *branches.T], schema=_BUCKETS), row
+
+
+def fit_predictors(corpus: DataFrame | Blocks, contexts: Contexts = Contexts()) -> Predictors:
     """The log-odds at the forks of every bucket, from every byte of every ``text`` that is not ``held_out``.
 
-    The buckets met most often, in held-out texts as well, count as frequent, so no rare one is a hot join key.
+    The fullest buckets of each shard count as frequent. A block sums its counts first, so no context is a hot key.
     """
-
-    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _COUNT_BYTES)):
-            history, byte, numbers, bounds = read_grams(rows["text"], contexts)
-            is_held_out = np.repeat(rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            seen = np.bincount(numbers)
-            trained = seen - np.bincount(numbers[is_held_out], minlength=len(seen))
-            yield pa.record_batch(
-                {"history": history.view(np.int64), "byte": byte.view(np.int8), "seen": seen, "trained": trained}
-            )
-
-    def count_nibbles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
-        for first in batches:
-            tally = pa.concat_batches([first, *islice(batches, _BATCHES_PER_TALLY - 1)])
-            history, byte, seen, trained = (column.to_numpy() for column in tally.columns)
-            for keys in contexts.keys(history.view(np.uint64), byte.view(np.uint8)):
-                for key, nibble in zip(keys, (byte >> 4 & 15, byte & 15)):
-                    cells = pa.table({"key": key, "nibble": nibble, "seen": seen, "trained": trained})
-                    grouped = cells.group_by(["key", "nibble"], use_threads=False)
-                    summed = grouped.aggregate([("seen", "sum"), ("trained", "sum")])
-                    yield from summed.rename_columns(cells.column_names).to_batches()
-
-    partial = corpus.mapInArrow(count_grams, "history bigint, byte tinyint, seen bigint, trained bigint")
-    grams = partial.groupBy("history", "byte").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
-    nibbles = grams.mapInArrow(count_nibbles, "key bigint, nibble tinyint, seen bigint, trained bigint")
-    ordered = nibbles.repartition("key").sortWithinPartitions("key")
-    summed = ordered.mapInArrow(_summed_buckets, "key bigint, zero_branch bigint, one_branch bigint, seen bigint")
-    buckets = staged(summed.select(*BUCKET_COLUMNS, F.floor(4 * F.log2("seen")).alias("tier")), "context-buckets")
-
-    by_tier = buckets.groupBy("tier").count().collect()
-    tiers, sizes = np.array(sorted(by_tier, reverse=True), np.int64).reshape(-1, 2).T
-    fitting = tiers[np.cumsum(sizes) <= contexts.count << contexts.bits]
-    is_frequent = F.col("tier") >= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return Predictors(
-        frequent=Buckets.of(*buckets.filter(is_frequent).select(*BUCKET_COLUMNS).toArrow().columns),
-        rare=buckets.filter(~is_frequent & (F.col("zero_branch") != 0)).select(*BUCKET_COLUMNS),
-    )
+    blocks = corpus if isinstance(corpus, Blocks) else in_blocks(corpus.select("text", "held_out"))
+    n_shards = blocks.n_shards
+
+    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+        parts = (batch[part] for batch in batches for part in slices(batch["text"], _COUNT_BYTES))
+        grams = (_trained_grams(rows, contexts) for rows in parts)
+        while tally := [np.concatenate(column) for column in zip(*islice(grams, _BATCHES_PER_TALLY))]:
+            history, byte, trained = tally
+            for context, mask in enumerate(contexts.masks(history)):
+                seen = history & mask
+                order = _by_key_and_byte(_keys(seen, context), byte)
+                seen, after = seen.take(order), byte.take(order)
+                starts = np.flatnonzero(run_starts(seen) | run_starts(after))
+                counts = {
+                    "context": np.full(len(starts), context, np.uint8),
+                    "seen": seen[starts],
+                    "byte": after[starts],
+                    "trained": np.add.reduceat(trained.take(order), starts, dtype=np.uint32),
+                }
+                yield pa.table(counts), shard_of(_keys(counts["seen"], context), n_shards)
+
+    def sum_buckets(counts: pa.Table, senders: np.ndarray) -> Iterator[Addressed]:
+        context, seen, byte, trained = (column.to_numpy() for column in counts.columns)
+        keys, quota = _keys(seen, context.astype(np.uint16)), (contexts.count << contexts.bits) // (2 * n_shards)
+        for key, nibble in (keys, byte >> 4), (keys + (1 + (byte >> 4)), byte & 15):
+            buckets, asked = _summed_buckets(key, nibble, trained)
+            known = asked < len(buckets)
+            yield to_askers(buckets, np.arange(min(quota, len(buckets))), asked[known], senders[known])
+
+    answers = answered(blocks, count_bytes, sum_buckets, "context-buckets")
+    is_frequent = F.col("address") == EVERY_BLOCK
+    return Predictors(Buckets.of(*answers.filter(is_frequent).toArrow().columns), answers.filter(~is_frequent))

@@ -7,24 +7,14 @@ Weights and map learn as a text is read, from bits already coded only, so the co
 distribution. Every text starts from the same state, and so its cost depends on no other text being scored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from marketframe.llm.batches import broadcast_model, per_text, slices
-from marketframe.llm.bit_predictors import (
-    BUCKET_COLUMNS,
-    LOGIT_STEP,
-    Buckets,
-    Contexts,
-    Predictors,
-    path_logits,
-    read_grams,
-)
-from marketframe.storage.scratch import staged
+
+from marketframe.llm.bit_predictors import LOGIT_STEP, Buckets, Contexts, Predictors, path_logits, read_grams
+from marketframe.llm.blocks import Blocks, Lookup, with_lookups
 
 # The state is updated after each stretch of this many bytes.
 STEP_BYTES = 128
@@ -36,7 +26,6 @@ _MAX_WEIGHT, _MAX_CORRECTION = 2.0, 3.0
 # Texts of similar length are coded side by side, in lanes, to give each array operation enough work.
 _MAX_LANES = 256
 _GROUP_BYTES = 16 << 20
-_LOOKUP_BYTES = 4 << 20
 
 _BIT_IN_NIBBLE = np.array([3, 2, 1, 0], np.uint8)[:, None]
 
@@ -52,20 +41,6 @@ class ContextMixer:
     def __init__(self, frequent: Buckets, contexts: Contexts = Contexts()):
         self._frequent, self._contexts = frequent, contexts
 
-    def rare_keys(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the keys of the buckets that it needs beyond the frequent ones, once each."""
-        grams = read_grams(texts, self._contexts)
-        keys = self._contexts.keys(grams.history, grams.byte).reshape(-1, len(grams.byte)).T
-        distinct, bucket = np.unique(keys.ravel(), return_inverse=True)
-        bucket = bucket.reshape(keys.shape)
-        is_rare = ~self._frequent.find(distinct)[0][bucket]
-
-        places = np.flatnonzero(is_rare.any(axis=1)[grams.numbers])
-        text, gram = np.searchsorted(grams.bounds, places, "right") - 1, grams.numbers[places]
-        pairs = np.sort((text[:, None] * len(distinct) + bucket[gram])[is_rare[gram]])
-        text, needed = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(distinct))
-        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), distinct[needed])
-
     def code(self, texts: pa.Array, *rare: Buckets) -> pa.StructArray:
         """Each text's cost in ``bits`` and its number of ``bytes``, the end mark included."""
         grams = read_grams(texts, self._contexts)
@@ -126,18 +101,17 @@ def _lane_groups(sizes: np.ndarray) -> Iterator[np.ndarray]:
         waiting = waiting[n_lanes:]
 
 
-def with_coding_cost(rows: DataFrame, predictors: Predictors, contexts: Contexts = Contexts()) -> DataFrame:
-    """The rows with ``ContextMixer.code`` as ``cost`` in place of their ``text``, and with a unique number ``row``."""
-    mixer = broadcast_model(rows.sparkSession, ContextMixer(predictors.frequent, contexts))
+def with_coding_cost(
+    blocks: Blocks, predictors: Predictors, contexts: Contexts = Contexts(), **others: Lookup
+) -> DataFrame:
+    """The rows with ``ContextMixer.code`` as ``cost``, and any other lookups, in place of their ``text``.
+
+    The predictors must have been fitted on these very blocks, in which texts that are only to be coded are held out.
+    """
+    frequent = blocks.parcels.sparkSession.sparkContext.broadcast(tuple(predictors.frequent))
 
-    def code(texts: pa.Array, buckets: pa.Array) -> pa.Array:
-        parts = ((texts[part], Buckets.of(*buckets[part].flatten().flatten())) for part in slices(texts, _LOOKUP_BYTES))
-        return pa.concat_arrays([mixer.value.code(*part) for part in parts])
+    def coder(answers: pa.Table) -> Callable[[pa.Array], pa.Array]:
+        mixer, rare = ContextMixer(Buckets(*frequent.value), contexts), Buckets.of(*answers.columns)
+        return lambda texts: mixer.code(texts, rare)
 
-    keys = per_text(lambda texts: mixer.value.rare_keys(texts), "text", "array<bigint>", _LOOKUP_BYTES)
-    numbered = rows.withColumn("keys", keys).withColumn("row", F.monotonically_increasing_id())
-    asking = staged(numbered, "rare-contexts", large_rows=True)
-    found = asking.select("row", F.explode("keys").alias("key")).join(predictors.rare, "key").repartition("row")
-    rare = found.groupBy("row").agg(F.collect_list(F.struct(*BUCKET_COLUMNS)).alias("buckets"))
-    cost = F.arrow_udf(code, "bits double, bytes bigint")("text", "buckets")
-    return asking.join(rare, "row", "left").withColumn("cost", cost).drop("text", "keys", "buckets")
+    return with_lookups(blocks, cost=Lookup(predictors.rare, coder, "bits double, bytes bigint"), **others)

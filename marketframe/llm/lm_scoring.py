@@ -1,17 +1,29 @@
 """Scoring every document under models learnt from the corpus: context mixing, and word frequencies as a baseline."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import bounds_of, per_text, run_sums, slices, split_words
+from marketframe.llm.batches import run_sums, split_words
 from marketframe.llm.bit_predictors import Contexts, fit_predictors
+from marketframe.llm.blocks import (
+    EVERY_BLOCK,
+    Addressed,
+    Blocks,
+    Lookup,
+    answered,
+    in_blocks,
+    shard_of,
+    to_askers,
+    unpacked,
+)
 from marketframe.llm.context_mixing import with_coding_cost
 from marketframe.llm.tables import whole_text
 from marketframe.operators.partitioning import use_all_cores
@@ -20,8 +32,11 @@ from marketframe.storage.scratch import staged
 # The most frequent words are sent to every task, up to this many bytes. All others are joined.
 FREQUENT_WORD_BYTES = 8 << 20
 
-_WORD_SLICE_BYTES = 8 << 20
-_LOOKED_UP = "n_words bigint, n_known bigint, log_counts double, rare array<string>"
+_COUNTS = pa.schema({"word": pa.large_binary(), "trained": pa.int64()})
+_LOOKED_UP = "n_words bigint, n_known bigint, log_counts double"
+
+# Each shard reports its numbers of all and of distinct training words, to an address that no block has.
+_SIZES, _SIZES_ADDRESS = pa.schema({"all": pa.int64(), "distinct": pa.int64()}), EVERY_BLOCK - 1
 
 
 class _Vocabulary(NamedTuple):
@@ -34,46 +49,58 @@ class _Vocabulary(NamedTuple):
     n_ends: int
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2 * _WORD_SLICE_BYTES)):
-        words, bounds = split_words(pc.ascii_lower(rows["text"]))
-        encoded = words.dictionary_encode()
-        numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-        in_training = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        seen, trained = np.bincount(numbers, minlength=size), np.bincount(numbers[in_training], minlength=size)
-        yield pa.record_batch({"word": encoded.dictionary, "seen": seen, "trained": trained})
-
-
-def _count_vocabulary(corpus: DataFrame, frequent_bytes: int) -> _Vocabulary:
-    """Count all words. Those met most often for their size count as frequent, so no rare word is a hot join key."""
-    partial = corpus.mapInArrow(_count_words, "word string, seen bigint, trained bigint")
-    size, trained = F.octet_length("word") + 12, F.col("trained")
-    tier = F.floor(2 * F.log2(F.sum("seen") / size))
-    counts = staged(partial.groupBy("word").agg(F.sum(trained).alias("trained"), tier.alias("tier")), "word-counts")
-
-    by_tier = counts.groupBy("tier").agg(F.sum(size), F.sum(trained), F.count_if(trained > 0)).collect()
-    tiers, sizes, tokens, distinct = np.array(sorted(by_tier, reverse=True), np.int64).reshape(-1, 4).T
-    fitting = tiers[np.cumsum(sizes) <= frequent_bytes]
-    is_frequent = F.col("tier") >= int(fitting[-1]) if len(fitting) else F.lit(False)
-    n_ends = corpus.filter(~F.col("held_out")).count()
+def _summed(words: pa.Array, trained: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The distinct words with the sums of their counts, and each word's row there."""
+    encoded = words.dictionary_encode()
+    row = encoded.indices.to_numpy()
+    sums = np.bincount(row, trained).astype(np.int64)
+    return pa.table([encoded.dictionary.cast(pa.large_binary()), sums], schema=_COUNTS), row
+
+
+def _word_counts(rows: pa.RecordBatch) -> pa.Table:
+    words, bounds = split_words(pc.ascii_lower(rows["text"]))
+    return _summed(words, np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds)))[0]
+
+
+def _count_vocabulary(blocks: Blocks, n_ends: int, frequent_bytes: int) -> _Vocabulary:
+    """Count all words. In each shard, those met most often for their size count as frequent."""
+    n_shards = blocks.n_shards
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+        counts = pa.concat_tables(map(_word_counts, batches))
+        counts, _ = _summed(counts["word"].combine_chunks(), counts["trained"].to_numpy())
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts["word"].to_numpy()), np.uint64, len(counts))
+        yield counts, shard_of(hashes, n_shards)
+
+    def sum_words(counts: pa.Table, senders: np.ndarray) -> Iterator[Addressed]:
+        totals, asked = _summed(counts["word"].combine_chunks(), counts["trained"].to_numpy())
+        trained, sizes = totals["trained"].to_numpy(), pc.binary_length(totals["word"]).to_numpy() + 16
+        order = np.argsort(-trained / sizes, kind="stable")[: np.count_nonzero(trained)]
+        frequent, known = order[np.cumsum(sizes[order]) <= frequent_bytes // n_shards], trained[asked] > 0
+        yield to_askers(totals, frequent, asked[known], senders[known])
+        yield pa.table([[trained.sum()], [len(order)]], schema=_SIZES), np.array([_SIZES_ADDRESS])
+
+    answers, address = answered(blocks, count_words, sum_words, "word-counts"), F.col("address")
+    by_shard = unpacked(answers.filter(address == _SIZES_ADDRESS).toArrow(), _SIZES)
     return _Vocabulary(
-        frequent=counts.filter(is_frequent).select("word", "trained").toArrow().combine_chunks(),
-        rare=counts.filter(~is_frequent & (trained > 0)).select("word", "trained"),
-        n_tokens=int(tokens.sum()) + n_ends,
-        n_distinct=int(distinct.sum()) + bool(n_ends),
+        frequent=unpacked(answers.filter(address == EVERY_BLOCK).toArrow(), _COUNTS),
+        rare=answers.filter(address >= 0),
+        n_tokens=sum(by_shard["all"].to_pylist()) + n_ends,
+        n_distinct=sum(by_shard["distinct"].to_pylist()) + bool(n_ends),
         n_ends=n_ends,
     )
 
 
-def _look_up_frequent(texts: pa.Array, frequent: pa.Table) -> pa.Array:
+def _look_up_words(texts: pa.Array, known: pa.Table) -> pa.Array:
     words, bounds = split_words(pc.ascii_lower(texts))
-    places = pc.index_in(words, frequent["word"]).fill_null(len(frequent)).to_numpy()
-    counts, is_rare = np.append(frequent["trained"].to_numpy(), 0)[places], places == len(frequent)
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    number, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+    counts = np.zeros(size + 1, np.int64)
+    counts[pc.index_in(known["word"], encoded.dictionary).fill_null(size).to_numpy()] = known["trained"].to_numpy()
     columns = {
         "n_words": np.diff(bounds),
-        "n_known": run_sums(counts > 0, bounds),
-        "log_counts": run_sums(np.log10(counts + 1), bounds, np.float64),
-        "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], words.filter(is_rare)),
+        "n_known": run_sums((counts > 0)[number], bounds),
+        "log_counts": run_sums(np.log10(counts + 1)[number], bounds, np.float64),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -95,24 +122,25 @@ def score_documents(
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     corpus = use_all_cores(docs.select("doc_id", whole_text("text").alias("text"), held_out), "doc_id")
-    vocabulary = _count_vocabulary(corpus, frequent_bytes)
-    predictors = fit_predictors(corpus, contexts)
-
+    blocks = in_blocks(corpus)
+    vocabulary = _count_vocabulary(blocks, corpus.filter(~F.col("held_out")).count(), frequent_bytes)
+    predictors = fit_predictors(blocks, contexts)
     frequent = spark.sparkContext.broadcast(vocabulary.frequent)
-    words = per_text(lambda texts: _look_up_frequent(texts, frequent.value), "text", _LOOKED_UP, _WORD_SLICE_BYTES)
-    scored = staged(with_coding_cost(corpus.withColumn("words", words), predictors, contexts), "scored-documents")
 
-    rare_words = scored.select("row", F.explode("words.rare").alias("word")).join(vocabulary.rare, "word")
-    rare = rare_words.groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_log_counts")
-    )
+    def word_reader(answers: pa.Table) -> Callable[[pa.Array], pa.Array]:
+        known = pa.concat_tables([frequent.value, unpacked(answers, _COUNTS)])
+        return lambda texts: _look_up_words(texts, known)
+
+    words = Lookup(vocabulary.rare, word_reader, _LOOKED_UP)
+    scored = staged(with_coding_cost(blocks, predictors, contexts, words=words), "scored-documents")
+
     n_tokens = F.col("words.n_words") + 1
-    log_counts = F.col("words.log_counts") + F.col("rare_log_counts") + math.log10(vocabulary.n_ends + 1)
-    return scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_log_counts"]).select(
+    log_counts = F.col("words.log_counts") + math.log10(vocabulary.n_ends + 1)
+    return scored.select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
-        (F.col("words.n_known") + F.col("rare_known") + int(vocabulary.n_ends > 0)).alias("n_known"),
+        (F.col("words.n_known") + int(vocabulary.n_ends > 0)).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
         (log_counts - n_tokens * math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)).alias("base_score"),
         (-math.log10(2) * F.col("cost.bits")).alias("score"),

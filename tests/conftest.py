@@ -49,10 +49,13 @@ def tables() -> str:
 
 
 @pytest.fixture
-def new_disk_bytes(spark) -> Callable[[], int]:
+def new_disk_bytes(spark, tmp_path, monkeypatch) -> Callable[[], int]:
     """Gives the size of the shuffle, spill and scratch files that have appeared since the call before."""
+    # Other sessions may write to the shared folder too, so only checkpoints stay there, in this session's subfolder.
+    shared_folder(spark)
+    monkeypatch.setattr("marketframe.storage.scratch.shared_folder", lambda _: str(tmp_path))
     local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
-    folders, seen = [*local, urlparse(shared_folder(spark)).path], set()
+    folders, seen = [*local, tmp_path, urlparse(spark.sparkContext.getCheckpointDir()).path], set()
 
     def measure() -> int:
         size = 0

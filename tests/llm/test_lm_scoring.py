@@ -147,6 +147,24 @@ def test_counts_sent_in_several_tallies_add_up_to_the_same_predictors(plain_spar
     np.testing.assert_equal(fitted_buckets(docs), at_once)
 
 
+def test_rare_contexts_take_disk_for_each_block_and_not_for_each_text(spark, new_disk_bytes):
+    texts = [prose(seed, 400) for seed in range(1500)]
+    docs = documents(spark, enumerate(texts)).coalesce(2)
+    new_disk_bytes()
+    scored = score_documents(docs, F.col("doc_id") % 7 == 2, Contexts(bits=0), frequent_bytes=0)
+    assert scored.count() == len(texts)
+    assert new_disk_bytes() < 2.5 * sum(map(len, texts))
+
+
+def test_scores_are_the_same_however_the_texts_fall_into_blocks(spark, monkeypatch):
+    docs = odd_documents(spark, [(100 + seed, prose(seed)) for seed in range(40)]).coalesce(2)
+    at_once = rows_of(score_documents(docs, F.col("doc_id") % 3 == 0), *BASE_COLUMNS, "score")
+    monkeypatch.setattr("marketframe.llm.blocks._PARCEL_BYTES", 2000)
+    monkeypatch.setattr("marketframe.llm.blocks._BLOCK_BYTES", 6000)
+    in_parts = score_documents(docs, F.col("doc_id") % 3 == 0, Contexts(bits=4), frequent_bytes=500)
+    assert rows_of(in_parts, *BASE_COLUMNS, "score") == at_once
+
+
 def test_held_out_prose_costs_less_than_its_letters_in_another_order(spark):
     natural = [prose(seed) for seed in range(300)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in natural[280:]]
