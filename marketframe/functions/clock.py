rollup_minute_bars: shuffle bars by week before copying them to timeframes

Symptom: Rolling up 23 MB of minute bars wrote and read 137 MB of shuffle.
Evidence: Choosing versions scatters a period's bars over all tasks, so partial sums barely merged: 1,507,183 wide rows (72 MB) were shuffled for 683,157 results.
Fix: roll_up_bars sends plain bars to the symbol and week in which their periods start and sums all timeframes there; periods that cross a week's end stay whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 300 -> 350 s, shuffle 1.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1186 -> 1132 s, shuffle 10.82 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 341 -> 350 s, shuffle 1.46 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -43,6 +43,12 @@ def monday_of(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The number of the week that holds an instant. Weeks start on Sunday in UTC, so before Monday in every zone."""
+    since_sunday = F.unix_seconds(instant) + 4 * DAY_SECONDS  # 1970 began on a Thursday.
+    return F.floor(since_sunday / (7 * DAY_SECONDS))
+
+
 def interval_start(instant: Column | str, seconds: int) -> Column:
     """The start of the clock interval of the given length that holds an instant."""
     elapsed = F.unix_seconds(instant)

@@ -7,9 +7,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.clock import clock_seconds, day_start, interval_start, local_date, monday_of, within_dates
+from marketframe.functions.clock import (
+    clock_seconds,
+    day_start,
+    interval_start,
+    local_date,
+    monday_of,
+    utc_week,
+    within_dates,
+)
 from marketframe.functions.numeric import nan_to_null
-from marketframe.market import NEW_YORK, PRICES, SESSION, MarketHours
+from marketframe.market import NEW_YORK, OHLCV, PRICES, SESSION, MarketHours
 from marketframe.operators.partitioning import by_key_size, fan_out
 from marketframe.operators.versions import latest_versions
 
@@ -100,15 +108,25 @@ def _ohlcv_of_period() -> list[Column]:
 
 
 def roll_up_bars(bars: DataFrame, timeframes: Sequence[str], hours: MarketHours = NEW_YORK) -> DataFrame:
-    """Closed bars rolled up into several coarser timeframes in one pass and one shuffle."""
-    periods = [
-        F.struct(F.lit(name).alias("timeframe"), period_start(F.col("bar_ts"), name, hours).alias("period_start"))
-        for name in timeframes
-    ]
+    """Closed bars rolled up into several coarser timeframes in one pass and one shuffle.
+
+    Choosing versions scatters a period's bars over all tasks, so a shuffle by period would move a bar once for each
+    timeframe. Instead it goes to the week in which its periods start, where they are all summed up. Only a bar whose
+    periods start in different weeks, as on a Sunday, moves more than once. The calendar bounds a symbol's week.
+    """
+    starts = {name: period_start(F.col("bar_ts"), name, hours) for name in timeframes}
+    weeks = F.array_distinct(F.array(*(utc_week(name) for name in timeframes)))
+    by_week = bars.withColumns(starts).select(F.explode(weeks).alias("week"), *BAR_KEY, *OHLCV, "number_of_trades")
+    if len(timeframes) > 1:
+        by_week = fan_out(by_week, "symbol", "week")
+    periods = [F.struct(F.lit(name).alias("timeframe"), F.col(name).alias("period_start")) for name in timeframes]
     return (
-        bars.select("*", F.inline(F.array(*periods)))
-        .groupBy("symbol", "timeframe", "period_start")
+        by_week.withColumns(starts)
+        .select("*", F.inline(F.array(*periods)))
+        .filter(utc_week("period_start").eqNullSafe(F.col("week")))
+        .groupBy("symbol", "week", "timeframe", "period_start")
         .agg(*_ohlcv_of_period(), F.sum("number_of_trades").alias("number_of_trades"), F.count("*").alias("bars"))
+        .drop("week")
     )
 
 

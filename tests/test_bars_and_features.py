@@ -4,11 +4,12 @@ from datetime import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from marketframe.market import MarketHours
 from marketframe.operators import features, sessions
-from marketframe.operators.bars import current_bars, roll_up_bars
+from marketframe.operators.bars import current_bars, period_start, roll_up_bars
 from marketframe.operators.logged_bars import bars_from_log, parse_bar_responses
 from marketframe.operators.trades import roll_up_trades, type_trades
 from marketframe.plans import intraday
@@ -160,6 +161,27 @@ def test_weeks_start_on_monday_midnight_across_a_clock_change(spark):
         roll_up_bars(bars, ["2Day"])
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati"])
+def test_periods_stay_whole_across_weekends_and_with_null_keys_or_repeats(spark, zone):
+    hours, timeframes = MarketHours(zone), ["5Min", "7Min", "5Hour", "500Hour", "1Day", "1Week"]
+    # Two weekends: one with a clock change, and one in 1852, when midnight fell inside a five-minute interval.
+    instants = [later(days * 86_400 + minutes * 60) for days in (4, 4 - 63_000) for minutes in range(0, 4_500, 2)]
+    rows = [bar(0, "10:00", n % 97, bar_ts=instant, volume=n) for n, instant in enumerate(instants)]
+    odd = [bar(0, "10:00", 1, None), bar(0, "10:00", 2, ""), bar(0, "10:00", 3, bar_ts=None), bar(0, "10:00", None)]
+    bars = minute_bars(spark, rows + [row | {"bar_id": 0, "volume": None} for row in odd * 2])
+
+    found = roll_up_bars(bars, timeframes, hours)
+    for name in timeframes:
+        expected = bars.groupBy("symbol", period_start(F.col("bar_ts"), name, hours).alias("period_start")).agg(
+            F.min_by("open", F.when(F.col("open").isNotNull(), F.col("bar_ts"))).alias("open"),
+            F.max_by("close", "bar_ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("bars"),
+        )
+        assert_same_rows(found.filter(F.col("timeframe") == name).select(expected.columns), expected)
+    assert roll_up_bars(bars.limit(0), timeframes, hours).isEmpty()
+
+
 def test_a_late_session_takes_its_first_close_as_reference_price(spark, output):
     bars = [bar(0, "11:55", 1), bar(0, "12:00", 2), bar(0, "12:05", 5), bar(1, "16:00", 7), bar(1, "17:00", 8)]
     priced = intraday.attach_reference_prices(session_bars(spark, bars), time(12), output)

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from marketframe.operators.bars import current_bars, select_bars
+from marketframe.operators.bars import current_bars, roll_up_bars, select_bars
 from marketframe.operators.features import with_intraday_features
 from marketframe.operators.logged_bars import bars_from_log, parse_bar_responses
 from marketframe.operators.page_chains import follow_tokens
@@ -79,6 +79,16 @@ def test_one_shuffle_serves_versions_and_results(spark, tables, query):
     assert plan.count("Exchange") == 1 and not re.search("Arrow|Pandas", plan)
 
 
+def test_minute_bars_are_copied_to_their_timeframes_after_the_last_shuffle(spark, tables):
+    last_stage, _, first_stage = final_plan(sessions.rollup_minute_bars(spark, tables)).split("Exchange")
+    assert "Generate inline" in last_stage and "partial_max_by" in first_stage
+
+
+def test_a_single_timeframe_is_reduced_before_it_is_shuffled(spark, tables):
+    _, first_stage = final_plan(roll_up_bars(read_table(spark, tables, "minute_bars"), ["1Day"])).split("Exchange")
+    assert "partial_sum" in first_stage
+
+
 def test_empty_histogram_bins_are_spread_over_tasks(spark, tables):
     assert re.search(r"Exchange hashpartitioning\([^)]*first#", final_plan(evaluation.error_histogram(spark, tables)))
 
