typed_trades: shuffle trade times as numbers instead of text

Symptom: Removing re-sent copies from 35 MB of trades wrote and read 128 MB of shuffle.
Evidence: 2,172,631 of 2,200,000 rows cross the one shuffle, each with its time as a text of up to 30 characters that was parsed only afterwards.
Fix: type_trades parses first and groups on a smaller key with nanoseconds and the text's length; invalid or out-of-range times keep their text, so the same rows count as copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 318 s, shuffle 1.35 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 1494 -> 1223 s, shuffle 8.05 -> 6.55 GB, spill 5.47 -> 0.29 GB, read 2.10 -> 2.10 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 1040 -> 919 MB; with hot keys, at 1 GB of input CPU 321 -> 306 s, shuffle 1.34 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -110,3 +110,8 @@ def extra_nanos(text: Column) -> Column:
 def epoch_nanos(instant: Column, nanos: Column) -> Column:
     """Nanoseconds since 1970; null outside the years 1677 to 2262, where they do not fit 64 bits."""
     return F.try_add(F.try_multiply(F.unix_micros(instant), F.lit(1000)), nanos)
+
+
+def instant_of_nanos(nanos: Column) -> Column:
+    """Nanoseconds since 1970 as an instant, cut to microseconds. The division is whole, as doubles lose digits."""
+    return F.timestamp_micros(F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000)))

@@ -7,6 +7,7 @@ from marketframe.functions.clock import (
     clock_seconds,
     epoch_nanos,
     extra_nanos,
+    instant_of_nanos,
     interval_start,
     local_date,
     parse_utc_instant,
@@ -31,11 +32,22 @@ def with_plain_names(trades: DataFrame) -> DataFrame:
 
 
 def type_trades(trades: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
-    """Each trade once, with its exact time, the exchange's clock, and how often and when it first arrived."""
-    distinct = trades.groupBy(*TRADE_IDENTITY).agg(
-        F.count("*").alias("copies"), F.min("received_at").alias("first_received_at")
+    """Each trade once, with its exact time, the exchange's clock, and how often and when it first arrived.
+
+    The text of its time is the costliest part of a trade to shuffle, so a number takes its place. The text's length
+    keeps ``01.5Z`` apart from ``01.50Z``. Only a text that is no time, or beyond the range of the number, stays.
+    """
+    text, ts_nanos = F.col("t"), F.col("ts_nanos")
+    # All of TRADE_IDENTITY. Columns with few values stand together, where they compress better.
+    identity = ["t", "t_length", "symbol", "z", "x", "c", "s", "p", "i", "ts_nanos"]
+    distinct = (
+        trades.withColumn("ts_nanos", epoch_nanos(parse_utc_instant(text), extra_nanos(text)))
+        .withColumns({"t_length": F.octet_length(text), "t": F.when(ts_nanos.isNull(), text)})
+        .groupBy(*identity)
+        .agg(F.count("*").alias("copies"), F.min("received_at").alias("first_received_at"))
     )
-    return with_plain_names(distinct).select(
+    named = with_plain_names(distinct).withColumn("trade_ts", F.coalesce(instant_of_nanos(ts_nanos), "trade_ts"))
+    return named.select(
         "symbol",
         "trade_id",
         "price",
@@ -43,7 +55,7 @@ def type_trades(trades: DataFrame, hours: MarketHours = NEW_YORK) -> DataFrame:
         "exchange",
         "tape",
         "conditions",
-        epoch_nanos(F.col("trade_ts"), extra_nanos(F.col("t"))).alias("ts_nanos"),
+        "ts_nanos",
         "trade_ts",
         local_date("trade_ts", hours.zone).alias("trade_date"),
         clock_seconds("trade_ts", hours.zone).alias("trade_time"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from marketframe.functions.clock import epoch_nanos, extra_nanos, parse_utc_instant
 from marketframe.market import MarketHours
 from marketframe.operators import features, sessions
 from marketframe.operators.bars import current_bars, period_start, roll_up_bars
@@ -147,6 +148,35 @@ def test_trades_are_ordered_by_nanosecond_then_id_then_price(spark):
     assert values(type_trades(trades).filter("copies > 1"), "price", "first_received_at") == [(0.0, later(-5))]
 
 
+def test_trades_are_copies_only_if_their_times_are_written_alike(spark):
+    fractions = ["", ".0", ".000000000", ".5", ".50", ".5000001", ".50000010", ".500000001", ".999999999"]
+    seconds = ["2025-03-03T14:30:01", "1969-12-31T23:59:59", "0001-01-01T00:00:00", "9999-12-31T23:59:59"]
+    texts = [f"{second}{fraction}Z" for second in seconds for fraction in fractions]
+    # Both ends of what 64 bits of nanoseconds hold, then times that are damaged on purpose.
+    texts += [f"1677-09-21T00:12:43.{nanos}Z" for nanos in (145224191, 145224192, 145224999, 145225000)]
+    texts += [f"2262-04-11T23:47:16.{nanos}Z" for nanos in (854775807, 854775808, 854775809)]
+    texts += [None, "", "n/a", "N/A", "2025-02-30T14:30:01Z", "2025-03-03T14:30:60Z", "2025-03-03T14:30:01z"]
+    rows = [("AAA", text, 1, 2.0, 3, "D", "A", ["@"], later(n)) for text in texts for n in (1, 0)]
+    trades = table(spark, TRADES, rows)
+
+    instant = parse_utc_instant(F.col("t"))
+    expected = trades.filter(F.col("received_at") == START).select(
+        epoch_nanos(instant, extra_nanos(F.col("t"))).alias("ts_nanos"),
+        instant.alias("trade_ts"),
+        F.lit(2).cast("bigint").alias("copies"),
+        F.col("received_at").alias("first_received_at"),
+    )
+    assert_same_rows(type_trades(trades).select(expected.columns), expected)
+
+
+def test_a_null_in_a_trade_equals_null_and_nothing_else(spark):
+    others = [{"symbol": ""}, {"i": 0}, {"p": float("nan")}, {"x": ""}, {"c": []}, {"c": [None]}, {"c": [""]}]
+    rows = [{"t": "2025-03-03T14:30:00Z", "received_at": START} | row for row in [{}, {}, *others]]
+    found = type_trades(table(spark, TRADES, rows))
+    assert values(found, "copies", "price", "trade_ts") == [(1, None, START)] * len(others) + [(2, None, START)]
+    assert type_trades(table(spark, TRADES, [])).isEmpty()
+
+
 def test_a_revision_replaces_its_bar_with_all_its_nulls(spark):
     versions = minute_bars(spark, [bar(0, "09:30", 1), bar(0, "09:30", None, direction=None), bar(0, "09:31", 2)])
     assert values(current_bars(versions), "bar_id", "close", "direction") == [(1, None, None), (2, 2, "UP")]

@@ -79,6 +79,12 @@ def test_one_shuffle_serves_versions_and_results(spark, tables, query):
     assert plan.count("Exchange") == 1 and not re.search("Arrow|Pandas", plan)
 
 
+def test_trade_times_are_shuffled_as_numbers_after_copies_are_reduced(spark, tables):
+    _, first_stage = final_plan(trades.typed_trades(spark, tables)).split("Exchange")
+    assert re.search(r"CASE WHEN isnull\(ts_nanos#\w+\) THEN t#\w+ END AS t#", first_stage)
+    assert "partial_count" in first_stage and first_stage.count("RLIKE") == 1
+
+
 def test_minute_bars_are_copied_to_their_timeframes_after_the_last_shuffle(spark, tables):
     last_stage, _, first_stage = final_plan(sessions.rollup_minute_bars(spark, tables)).split("Exchange")
     assert "Generate inline" in last_stage and "partial_max_by" in first_stage
